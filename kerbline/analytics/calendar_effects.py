@@ -16,7 +16,7 @@ def daily_severity_rate() -> Column:
 def day_type_averages(days: DataFrame) -> DataFrame:
     """Means per calendar day, with every day counted once by holiday, by weekend and by weather."""
     labels = {
-        "holiday": holiday_label("is_holiday"),
+        "holiday": holiday_label(F.col("is_holiday")),
         "weekend": weekend_label(),
         "weather": F.col("weather_condition"),
     }

@@ -34,10 +34,10 @@ def _casualties() -> Column:
 
 def _spots(reports: DataFrame, street_names: DataFrame) -> DataFrame:
     """The toll at each spot of each street. A crash counts on one street, so no casualty counts twice."""
-    names = (F.col("on_street_name"), address_street("off_street_name"), F.col("cross_street_name"))
+    names = ("on_street_name", "address_street", "cross_street_name")
     placed = each_once(
-        reports.where(is_located()),
-        F.coalesce(*[F.when(trimmed(name) != "", name) for name in names]).alias("street_name"),
+        reports.where(is_located()).withColumn("address_street", address_street("off_street_name")),
+        F.coalesce(*[F.when(trimmed(name) != "", F.col(name)) for name in names]).alias("street_name"),
         *[(F.rint(F.col(axis) * 10**_SPOT_DECIMALS) / 10**_SPOT_DECIMALS).alias(axis) for axis in ("latitude", "longitude")],
         *[F.greatest(name, F.lit(0)).alias(name) for name in ("injured", "killed")],
     )

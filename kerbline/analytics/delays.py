@@ -28,7 +28,7 @@ def delay_quantiles(crashes: DataFrame, accuracy: int = 5_000) -> DataFrame:
 
     Each quantile is a real delay whose rank is off by at most ``1 / accuracy`` of the group.
     """
-    delay = hours_between(moment("date", "crash_time"), "published_at")
+    delay = hours_between(moment("date", "crash_time"), F.col("published_at"))
     timed = crashes.withColumn("hours", evaluated_once(delay)).where(F.isnotnull("hours"))
     estimates = F.percentile_approx("hours", list(_QUANTILES.values()), accuracy)
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.config import FIRST_YEAR
 from kerbline.functions.geo import is_located
-from kerbline.functions.labels import or_label, weather_condition
+from kerbline.functions.labels import weather_condition
 from kerbline.operators.crashes import since_year
 from kerbline.operators.days import weather_by_date
 from kerbline.operators.proximity import with_nearest
@@ -29,7 +29,7 @@ def nearest_station_weather(
         (F.col("distance_m") / 1000).alias("distance_km"),
         "target.temp_max_c",
         "target.precipitation_mm",
-        or_label("target.condition", UNKNOWN_WEATHER).alias("weather_condition"),
+        F.coalesce("target.condition", F.lit(UNKNOWN_WEATHER)).alias("weather_condition"),
     )
 
 

@@ -1 +1,5 @@
-"""Column expressions shared by all jobs. Each one is built from Spark's own functions."""
+"""Column expressions shared by all jobs, built only from Spark's own functions.
+
+The cleaning rules take column names and are each written as one SQL expression. Every call of the Column API
+is several trips to the JVM, and with dozens of rules per table that would add a second to each job.
+"""

@@ -7,7 +7,7 @@ each have their own header, and their broken lines must be recognised.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, column
+from kerbline.functions.columns import quoted
 from kerbline.functions.numbers import DECIMAL_PATTERN, decimal_number, whole_number
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -20,14 +20,13 @@ _NEXT_CELL_TEXT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 CELL_TYPES = ("bigint", "double", "string")
 
 
-def split_cells(line: ColumnOrName) -> Column:
+def split_cells(line: str) -> Column:
     """A line's cells without their outer quotes, or null if its quoting is broken.
 
     Inner quotes are still doubled: pass the cells that are used through :func:`unescaped`.
     """
-    line = column(line)
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL_TEXT), 1)
-    return F.when(line.rlike(_WELL_QUOTED_LINE), cells)
+    return F.when(F.col(line).rlike(_WELL_QUOTED_LINE), cells)
 
 
 def unescaped(cell: Column) -> Column:
@@ -35,17 +34,17 @@ def unescaped(cell: Column) -> Column:
     return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
-def narrowest_type(cell: ColumnOrName) -> Column:
+def narrowest_type(cell: str) -> Column:
     """The index in ``CELL_TYPES`` of the first type that fits a cell; null if the cell is empty."""
-    cell = column(cell)
+    text = F.col(quoted(cell))
     number_type = F.when(whole_number(cell, "bigint").isNotNull(), 0).otherwise(1)
-    return F.when(cell.rlike(DECIMAL_PATTERN), number_type).when(cell != "", 2)
+    return F.when(text.rlike(DECIMAL_PATTERN), number_type).when(text != "", 2)
 
 
-def read_as(cell: ColumnOrName, data_type: str) -> Column:
+def read_as(cell: str, data_type: str) -> Column:
     """A cell as ``data_type``, or null if it does not fit."""
     if data_type in ("int", "bigint"):
         return whole_number(cell, data_type)
     if data_type == "double":
         return decimal_number(cell)
-    return column(cell).try_cast(data_type)
+    return F.col(quoted(cell)).try_cast(data_type)

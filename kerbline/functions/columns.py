@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
-def column(value: ColumnOrName) -> Column:
-    """A column as it is, or the column with exactly this name, whatever characters it holds."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def summed(*names: str) -> list[Column]:
+    """An aggregate for each column that sums it and keeps its name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in map(quoted, names)]
+
+
+def row_count(name: str) -> Column:
+    """An aggregate that counts rows, under the given name."""
+    return F.expr(f"count(*) AS {quoted(name)}")
 
 
 def evaluated_once(value: Column) -> Column:

@@ -5,71 +5,69 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, column
-
-MINUTES_PER_DAY = 24 * 60
+from kerbline.functions.columns import quoted
 
 _US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CLOCK_TIME = r"^(?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 
 
-def us_date(text: ColumnOrName) -> Column:
+def us_date(text: str) -> Column:
     """The day written as month/day/four-digit year; null if the text is not such a day."""
-    text = column(text)
-    return F.when(text.rlike(_US_DATE), F.try_to_date(text, "M/d/yyyy"))
+    text = quoted(text)
+    return F.expr(f"if({text} RLIKE r'{_US_DATE}', try_to_date({text}, 'M/d/yyyy'), NULL)")
 
 
-def iso_date(text: ColumnOrName) -> Column:
+def iso_date(text: str) -> Column:
     """The day written as YYYY-MM-DD; null if the text is not such a day."""
-    text = column(text).cast("string")
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    text = f"string({quoted(text)})"
+    return F.expr(f"if({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)")
 
 
-def hour_of_day(time: ColumnOrName) -> Column:
-    """The hour of a time from 0:00 to 23:59; null for any other text."""
-    time = column(time)
-    return F.when(time.rlike(_CLOCK_TIME), F.substring_index(time, ":", 1).try_cast("int"))
+def _minute_of_day(time: str) -> str:
+    time = quoted(time)
+    minutes = f"try_cast(substring_index({time}, ':', 1) AS int) * 60 + try_cast(right({time}, 2) AS int)"
+    return f"if({time} RLIKE r'{_CLOCK_TIME}', {minutes}, NULL)"
 
 
-def minute_of_day(time: ColumnOrName) -> Column:
-    """The minutes since midnight of a time from 0:00 to 23:59; null for any other text."""
-    return hour_of_day(time) * 60 + F.substring(column(time), -2, 2).try_cast("int")
+def hour_of_day(time: str) -> Column:
+    """The hour of a time written as 0:00 to 23:59; null for any other text."""
+    return F.expr(f"int({_minute_of_day(time)} DIV 60)")
 
 
-def epoch_minute(date: ColumnOrName, time: ColumnOrName) -> Column:
-    """A date and a written time of day as minutes since 1970."""
-    return F.unix_date(date).cast("bigint") * MINUTES_PER_DAY + minute_of_day(time)
+def epoch_minute(date: str, time: str) -> Column:
+    """A date and a written time of day as minutes since 1970; null if the time is not valid."""
+    return F.expr(f"unix_date({quoted(date)}) * 1440L + {_minute_of_day(time)}")
 
 
-def moment(date: ColumnOrName, time: ColumnOrName) -> Column:
-    """A date and a written time of day as a timestamp without zone."""
-    return column(date).cast("timestamp_ntz") + F.make_dt_interval(mins=minute_of_day(time))
+def moment(date: str, time: str) -> Column:
+    """A date and a written time of day as a timestamp without zone; null if the time is not valid."""
+    return F.expr(f"CAST({quoted(date)} AS timestamp_ntz) + make_dt_interval(0, 0, {_minute_of_day(time)})")
 
 
-def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def hours_between(start: Column, end: Column) -> Column:
     """The hours, with fractions, from one timestamp without zone to another."""
-    return (column(end) - column(start)).cast("decimal(18,6)").cast("double") / 3600
+    return (end - start).cast("decimal(18,6)").cast("double") / 3600
 
 
-def is_weekend(date: ColumnOrName) -> Column:
+def is_weekend(date: str) -> Column:
     """Whether a date is a Saturday or a Sunday."""
-    return F.weekday(date) >= 5
+    return F.expr(f"weekday({quoted(date)}) >= 5")
 
 
-def month_start(date: ColumnOrName) -> Column:
+def month_start(date: str) -> Column:
     """The first day of a date's month."""
-    return F.trunc(date, "month")
+    return F.expr(f"trunc({quoted(date)}, 'month')")
 
 
-def month_keys(date: ColumnOrName = "date") -> dict[str, Column]:
+def month_keys(date: str = "date") -> dict[str, Column]:
     """The ``year`` and ``month`` columns by which tables are partitioned."""
-    return {"year": F.year(date), "month": F.month(date)}
+    return {part: F.expr(f"{part}({quoted(date)})") for part in ("year", "month")}
 
 
 def date_literal(day: datetime.date | None) -> Column:
     """A date constant that keeps its type when it is null."""
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'" if day else "date(NULL)")
 
 
 def new_year(year: int) -> Column:

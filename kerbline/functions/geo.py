@@ -6,25 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, column
-
-EARTH_RADIUS_M = 6_371_000.0
+EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 
 def is_located() -> Column:
     """Whether a row has a usable position: on the globe, and not the (0, 0) placeholder."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+    return F.expr(
+        "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude != 0 OR longitude != 0)"
+    )
 
 
-def metres_to(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+def metres_to(latitude: str, longitude: str) -> Column:
     """The great-circle distance from a row's position to another one, by the haversine formula."""
-    north = F.sin(F.radians(column(latitude) - F.col("latitude")) / 2)
-    east = F.sin(F.radians(column(longitude) - F.col("longitude")) / 2)
-    shrink = F.cos(F.radians("latitude")) * F.cos(F.radians(latitude))
-    haversine = north * north + shrink * east * east
-    return F.asin(F.sqrt(haversine)) * (2 * EARTH_RADIUS_M)
+    north = f"sin(radians({latitude} - latitude) / 2)"
+    east = f"sin(radians({longitude} - longitude) / 2)"
+    haversine = f"pow({north}, 2) + cos(radians(latitude)) * cos(radians({latitude})) * pow({east}, 2)"
+    return F.expr(f"2 * {EARTH_RADIUS_M} * asin(sqrt({haversine}))")
 
 
 def map_cell(cells_per_degree: int) -> list[Column]:

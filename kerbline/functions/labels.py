@@ -7,37 +7,37 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, column
+from kerbline.functions.columns import quoted
 from kerbline.functions.numbers import whole_number
 from kerbline.schemas import IMPACT_TAGS
 
 
-def or_label(text: ColumnOrName, label: str) -> Column:
+def or_label(text: str, label: str) -> Column:
     """The text, or ``label`` where it is null. Blank text stays as it is."""
-    return F.coalesce(text, F.lit(label))
+    return F.expr(f"coalesce({quoted(text)}, {label!r})")
 
 
-def or_false(flag: ColumnOrName) -> Column:
+def or_false(flag: str) -> Column:
     """The flag, or false where it is null."""
-    return F.coalesce(flag, F.lit(False))
+    return F.expr(f"coalesce({quoted(flag)}, false)")
 
 
-def is_positive(reading: ColumnOrName) -> Column:
+def is_positive(reading: str) -> Column:
     """Whether a reading is known and above zero."""
-    return or_false(column(reading) > 0)
+    return F.expr(f"coalesce({quoted(reading)} > 0, false)")
 
 
-def any_code_set(*codes: ColumnOrName) -> Column:
+def any_code_set(*codes: str) -> Column:
     """Whether any weather-type code is the number 1. Unreadable codes count as not set."""
-    return or_false(reduce(or_, [whole_number(code) == 1 for code in codes]))
+    return reduce(or_, [whole_number(code).eqNullSafe(1) for code in codes])
 
 
-def has_any_tag(tags: ColumnOrName, wanted: Iterable[str]) -> Column:
+def has_any_tag(tags: str, wanted: Iterable[str]) -> Column:
     """Whether a list holds one of the wanted tags, compared exactly."""
-    return or_false(F.arrays_overlap(tags, F.lit(list(wanted))))
+    return F.expr(f"coalesce(arrays_overlap({quoted(tags)}, array({', '.join(map(repr, wanted))})), false)")
 
 
-def impact_flags(types: ColumnOrName = "types") -> dict[str, Column]:
+def impact_flags(types: str = "types") -> dict[str, Column]:
     """The three holiday impact flags. A holiday can set several of them, or none."""
     return {flag: has_any_tag(types, tags) for flag, tags in IMPACT_TAGS.items()}
 
@@ -52,11 +52,11 @@ def weather_condition() -> Column:
     )
 
 
-def holiday_label(is_holiday: ColumnOrName) -> Column:
+def holiday_label(is_holiday: Column) -> Column:
     """``Holiday`` or ``Regular Day``."""
-    return F.when(column(is_holiday), "Holiday").otherwise("Regular Day")
+    return F.when(is_holiday, "Holiday").otherwise("Regular Day")
 
 
-def weekend_label(is_weekend: ColumnOrName = "is_weekend") -> Column:
-    """``Weekend`` or ``Weekday``."""
-    return F.when(column(is_weekend), "Weekend").otherwise("Weekday")
+def weekend_label() -> Column:
+    """``Weekend`` or ``Weekday``, from a row's ``is_weekend``."""
+    return F.when(F.col("is_weekend"), "Weekend").otherwise("Weekday")

@@ -7,43 +7,47 @@ so the text is matched first. The results do not depend on the session's ANSI mo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, column
+from kerbline.functions.columns import quoted
 from kerbline.functions.text import SPACE
 
 WHOLE_PATTERN = rf"^{SPACE}*+([+-]?[0-9]++){SPACE}*+\z"
 DECIMAL_PATTERN = rf"^{SPACE}*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACE}*+\z"
 
 
-def whole_number(value: ColumnOrName, data_type: str = "int") -> Column:
-    """An optionally signed and padded run of digits; null if it is anything else or does not fit."""
-    text = column(value).cast("string")
+def _whole_number(name: str, data_type: str) -> str:
+    text = f"string({quoted(name)})"
     # Nearly every count is one digit, for which the cast alone is exact and much faster.
-    digits = F.when(F.octet_length(text) == 1, text).otherwise(F.regexp_extract(text, WHOLE_PATTERN, 1))
-    return digits.try_cast(data_type)
+    digits = f"if(octet_length({text}) = 1, {text}, regexp_extract({text}, r'{WHOLE_PATTERN}', 1))"
+    return f"try_cast({digits} AS {data_type})"
+
+
+def whole_number(name: str, data_type: str = "int") -> Column:
+    """An optionally signed and padded run of digits; null if it is anything else or does not fit."""
+    return F.expr(_whole_number(name, data_type))
 
 
-def count_or_zero(value: ColumnOrName) -> Column:
+def count_or_zero(name: str) -> Column:
     """A casualty count, with 0 for one that is missing or unreadable."""
-    return F.coalesce(whole_number(value), F.lit(0))
+    return F.expr(f"coalesce({_whole_number(name, 'int')}, 0)")
 
 
-def decimal_number(value: ColumnOrName) -> Column:
+def decimal_number(name: str) -> Column:
     """A finite, optionally padded decimal number as a double; null if it is anything else."""
-    number = F.regexp_extract(column(value).cast("string"), DECIMAL_PATTERN, 1).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = f"try_cast(regexp_extract(string({quoted(name)}), r'{DECIMAL_PATTERN}', 1) AS double)"
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
-def from_tenths(reading: Column) -> Column:
-    """Whole units from a reading in tenths of a unit."""
-    return reading / 10
+def from_tenths(reading: str) -> Column:
+    """Whole units from a number of tenths of a unit."""
+    return F.expr(f"{quoted(reading)} / 10")
 
 
-def celsius(reading: Column) -> Column:
-    """Degrees Celsius to one decimal from a reading in tenths of a degree."""
-    return F.round(from_tenths(reading), 1)
+def celsius(reading: str) -> Column:
+    """Degrees Celsius to one decimal from a number of tenths of a degree."""
+    return F.expr(f"round({quoted(reading)} / 10, 1)")
 
 
-def exact_square(count: ColumnOrName) -> Column:
+def exact_square(count: Column) -> Column:
     """The square of a count as a decimal, which cannot overflow or lose digits."""
-    wide = column(count).cast("decimal(15,0)")
+    wide = count.cast("decimal(15,0)")
     return wide * wide

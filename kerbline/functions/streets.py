@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ColumnOrName
-from kerbline.functions.text import SPACE, empty_as_null, street_label
+from kerbline.functions.text import SPACE, empty_as_null
 
 # Common abbreviations of street types, which follow the name.
 STREET_TYPES = {
@@ -61,7 +61,7 @@ def _expanded(word: Column, abbreviations: Mapping[str, str]) -> Column:
 
 def spelled_out(street: ColumnOrName) -> Column:
     """A street in upper case, with abbreviations expanded and without dots or ordinal endings."""
-    label = street_label(F.translate(street, ".,", "  "))
+    label = F.upper(empty_as_null(F.trim(F.regexp_replace(street, f"[.,{SPACE}]+", " "))))
     words = F.split(F.regexp_replace(label, r"(?<=[0-9])(?:ST|ND|RD|TH)\b", ""), " ")
     # A letter before a lone street type is the name itself, as in "E Street".
     is_lettered = (F.size(words) == 2) & (F.length(F.get(words, 0)) == 1)

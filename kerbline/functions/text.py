@@ -3,20 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, column
+from kerbline.functions.columns import quoted
 
 SPACE = r"\p{IsWhite_Space}"
 
-# The characters that SPACE matches.
-_WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0            "
-    "    　"
-)
+# The characters that SPACE matches: Python's white space, less four ASCII separators that Unicode omits.
+_WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 
 
-def trimmed(text: ColumnOrName) -> Column:
+def _trimmed(text: str) -> str:
+    return f"btrim(string({quoted(text)}), '{_WHITE_SPACE}')"
+
+
+def trimmed(text: str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(column(text).cast("string"), F.lit(_WHITE_SPACE))
+    return F.expr(_trimmed(text))
 
 
 def empty_as_null(text: Column) -> Column:
@@ -24,21 +25,21 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def category(text: ColumnOrName) -> Column:
+def category(text: str) -> Column:
     """A hand-typed code in comparable form: trimmed, in lower case and null if blank."""
-    return empty_as_null(F.lower(trimmed(text)))
+    return F.expr(f"lower(nullif({_trimmed(text)}, ''))")
 
 
-def borough_label(text: ColumnOrName) -> Column:
+def borough_label(text: str) -> Column:
     """A borough in comparable form: trimmed, in upper case and null if blank."""
-    return empty_as_null(F.upper(trimmed(text)))
+    return F.expr(f"upper(nullif({_trimmed(text)}, ''))")
 
 
-def street_label(text: ColumnOrName) -> Column:
+def street_label(text: str) -> Column:
     """A street in comparable form: upper case, single spaces between words and null if blank."""
-    return empty_as_null(F.upper(F.trim(F.regexp_replace(column(text), f"{SPACE}+", " "))))
+    return F.expr(f"upper(nullif(trim(regexp_replace({quoted(text)}, r'{SPACE}+', ' ')), ''))")
 
 
-def is_full_zip(text: ColumnOrName) -> Column:
+def is_full_zip(text: str) -> Column:
     """Whether a ZIP code has exactly five digits."""
-    return column(text).rlike(r"^[0-9]{5}\z")
+    return F.expr(quoted(text) + r" RLIKE r'^[0-9]{5}\z'")

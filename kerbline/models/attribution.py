@@ -10,7 +10,6 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.labels import or_label
 from kerbline.functions.text import borough_label
 from kerbline.operators.crashes import each_once
 from kerbline.operators.days import DateSpan, fill_calendar
@@ -23,7 +22,7 @@ _STRATUM = ("borough", "year", "month", "is_day_off")
 
 def _borough_days(crashes: DataFrame, days: DataFrame) -> DataFrame:
     """Each borough's outcomes on every day with known weather, and the day's stratum."""
-    borough = or_label(borough_label("borough"), UNKNOWN_BOROUGH).alias("borough")
+    borough = F.coalesce(borough_label("borough"), F.lit(UNKNOWN_BOROUGH)).alias("borough")
     context = days.where(F.col("weather_condition") != UNKNOWN_WEATHER).select(
         "date", "weather_condition", (F.col("is_weekend") | F.col("is_holiday")).alias("is_day_off")
     )

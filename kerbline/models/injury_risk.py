@@ -1,6 +1,6 @@
 """The probability that a crash hurts someone, given its circumstances."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from kerbline.functions.text import borough_label, category
 from kerbline.operators.crashes import each_once, since_year
 from kerbline.operators.days import with_day_type, with_day_weather
 from kerbline.schemas import FACTORS, VEHICLE_TYPES
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialize, scratch_path
 
 # Hashing fixes the model's size, however many areas and spellings the data has.
 _FEATURE_SLOTS = 2**16
@@ -32,6 +32,16 @@ def _circumstances() -> dict[str, Column]:
     }
 
 
+def _fit(training: DataFrame, rows: int) -> LogisticRegressionModel:
+    learner = LogisticRegression(regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=30, tol=1e-5)
+    model = learner.fit(training.withColumn("label", F.col("has_casualty").cast("double")))
+    # A freshly fitted model holds on to the session, which cannot be sent to the executors once it has
+    # observed metrics. A stored model does not.
+    path = scratch_path(training.sparkSession, "injury_risk")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def score_injury_risk(
     crashes: DataFrame, holidays: DataFrame, weather: DataFrame, from_year: int, first_year: int = FIRST_YEAR
 ) -> DataFrame:
@@ -56,7 +66,5 @@ def score_injury_risk(
     total, hurt = training.agg(F.count("*"), F.count_if("has_casualty")).first()
     if hurt in (0, total):
         return scored.select("collision_id", "has_casualty", F.lit((hurt + 1) / (total + 2)).alias("risk"))
-    model = LogisticRegression(regParam=_PRIOR_PRECISION / total, standardization=False, maxIter=30, tol=1e-5).fit(
-        training.withColumn("label", F.col("has_casualty").cast("double"))
-    )
-    return model.transform(scored).select("collision_id", "has_casualty", vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array(F.col("probability"))[1]
+    return _fit(training, total).transform(scored).select("collision_id", "has_casualty", risk.alias("risk"))

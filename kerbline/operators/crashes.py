@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ColumnOrName, evaluated_once
-from kerbline.functions.dates import new_year, us_date
+from kerbline.functions.dates import us_date
 from kerbline.functions.labels import or_label
 from kerbline.functions.numbers import count_or_zero
 from kerbline.schemas import INJURED, KILLED, UNKNOWN_BOROUGH
@@ -20,7 +20,7 @@ def _with_types(raw: DataFrame, date: Column) -> DataFrame:
         "injured": count_or_zero(INJURED),
         "killed": count_or_zero(KILLED),
     }
-    casualties = F.col("injured").cast("bigint") + F.col("killed")
+    casualties = F.expr("bigint(injured) + killed")
     return raw.withColumn("date", date).withColumns(cleaned).withColumn("casualties", casualties)
 
 
@@ -48,5 +48,5 @@ def each_once(reports: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def since_year(rows: DataFrame, year: int) -> DataFrame:
     """The rows dated in ``year`` or later. Earlier partitions of a stored table are not read."""
-    recent = F.col("date") >= new_year(year)
-    return rows.where(recent & (F.col("year") >= year) if "year" in rows.columns else recent)
+    recent = rows.where(f"date >= DATE '{year:04d}-01-01'")
+    return recent.where(f"year >= {year:d}") if "year" in rows.columns else recent

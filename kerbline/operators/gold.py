@@ -14,24 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.config import FIRST_YEAR
+from kerbline.functions.columns import quoted, row_count, summed
 from kerbline.functions.labels import impact_flags, or_false, or_label
 from kerbline.operators.crashes import each_once, since_year
 from kerbline.operators.days import weather_by_date
 from kerbline.schemas import AREA_DAY_KEYS, GOLD_KEYS, IMPACT_TAGS, METRICS, NO_HOLIDAY, WEATHER_FLAGS
 
-_WEATHER_COLUMNS = ("date", "temp_max_c", "temp_min_c", *WEATHER_FLAGS)
+_HOLIDAY_COLUMNS = ("holiday_name", "types")
+_WEATHER_COLUMNS = ("temp_max_c", "temp_min_c", *WEATHER_FLAGS)
 
 
 def _totals(metrics: Sequence[str]) -> list[Column]:
-    return [F.count("*").alias("total_accidents"), *[F.sum(name).alias(name) for name in metrics]]
+    return [row_count("total_accidents"), *summed(*metrics)]
 
 
-def _filled_flags() -> dict[str, Column]:
-    return {flag: or_false(flag) for flag in (*IMPACT_TAGS, *WEATHER_FLAGS)}
+def _filled(flags: Sequence[str]) -> dict[str, Column]:
+    return {flag: or_false(flag) for flag in flags}
 
 
-def _holiday_columns() -> dict[str, Column]:
-    return {"holiday_name": or_label("holiday_name", NO_HOLIDAY), **impact_flags()}
+def _holiday_name() -> dict[str, Column]:
+    return {"holiday_name": or_label("holiday_name", NO_HOLIDAY)}
 
 
 def temperatures() -> dict[str, Column]:
@@ -39,16 +41,19 @@ def temperatures() -> dict[str, Column]:
     return {"max_temp": F.col("temp_max_c"), "min_temp": F.col("temp_min_c")}
 
 
+def _join_on_date(rows: DataFrame, lookup: DataFrame, columns: Sequence[str]) -> DataFrame:
+    joined = rows.join(lookup.select("date", *columns), "date", "left")
+    return joined.selectExpr(*map(quoted, rows.columns), *columns)
+
+
 def join_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Pair each row with every holiday of its date; without one, the name and tags are null."""
-    lookup = holidays.select("date", "holiday_name", "types")
-    return rows.join(lookup, "date", "left").select(*rows.columns, "holiday_name", "types")
+    return _join_on_date(rows, holidays, _HOLIDAY_COLUMNS)
 
 
 def join_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Pair each row with every weather row of its date; without one, the readings are null."""
-    lookup = weather.select(*_WEATHER_COLUMNS)
-    return rows.join(lookup, "date", "left").select(*rows.columns, *_WEATHER_COLUMNS[1:])
+    return _join_on_date(rows, weather, _WEATHER_COLUMNS)
 
 
 def enrich(
@@ -59,7 +64,7 @@ def enrich(
         since_year(collisions, first_year)
         .transform(join_holidays, holidays)
         .transform(join_weather, weather)
-        .withColumns({**_holiday_columns(), **{flag: or_false(flag) for flag in WEATHER_FLAGS}, **temperatures()})
+        .withColumns(_holiday_name() | impact_flags() | _filled(WEATHER_FLAGS) | temperatures())
     )
 
 
@@ -68,7 +73,9 @@ def aggregate_enriched(enriched: DataFrame, metrics: Sequence[str] = METRICS) ->
     return enriched.groupBy(*GOLD_KEYS).agg(*_totals(metrics))
 
 
-def area_totals(collisions: DataFrame, metrics: Sequence[str] = METRICS, first_year: int = FIRST_YEAR) -> DataFrame:
+def area_totals(
+    collisions: DataFrame, metrics: Sequence[str] = METRICS, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Crashes and metric sums for each day, borough and ZIP code. Works on a stream too."""
     return since_year(collisions, first_year).groupBy(*AREA_DAY_KEYS).agg(*_totals(metrics))
 
@@ -82,17 +89,18 @@ def with_day_context(
     those counts. Each joined row is then a finished gold row.
     """
     holiday_variants = (
-        holidays.withColumns(_holiday_columns())
+        holidays.withColumns(_holiday_name() | impact_flags())
         .groupBy("date", "holiday_name", *IMPACT_TAGS)
-        .agg(F.count("*").alias("holiday_rows"))
+        .agg(row_count("holiday_rows"))
     )
-    weather_variants = weather.groupBy(*_WEATHER_COLUMNS).agg(F.count("*").alias("weather_rows"))
-    copies = F.coalesce("holiday_rows", F.lit(1)) * F.coalesce("weather_rows", F.lit(1))
+    weather_variants = weather.groupBy("date", *_WEATHER_COLUMNS).agg(row_count("weather_rows"))
+    copies = "coalesce(holiday_rows, 1) * coalesce(weather_rows, 1)"
+    multiplied = [f"{name} * {copies} AS {name}" for name in map(quoted, ["total_accidents", *metrics])]
     return (
         totals.join(holiday_variants, "date", "left")
         .join(weather_variants, "date", "left")
-        .withColumns({"holiday_name": or_label("holiday_name", NO_HOLIDAY), **_filled_flags(), **temperatures()})
-        .select(*GOLD_KEYS, *[(copies * F.col(name)).alias(name) for name in ("total_accidents", *metrics)])
+        .withColumns(_holiday_name() | _filled([*IMPACT_TAGS, *WEATHER_FLAGS]) | temperatures())
+        .selectExpr(*GOLD_KEYS, *multiplied)
     )
 
 
@@ -124,16 +132,17 @@ def counted_once(
     ``collisions`` is silver with ``collision_id``. A date's holiday rows are folded into one list of
     names and its weather rows into their extremes, so no repeated row can change a figure.
     """
-    keys = ("date", "borough", "zip_code")
-    totals = each_once(since_year(collisions, first_year), *keys, *METRICS).groupBy(*keys).agg(*_totals(METRICS))
+    keys, flags = ("date", "borough", "zip_code"), (*IMPACT_TAGS, *WEATHER_FLAGS)
+    crashes = each_once(since_year(collisions, first_year), *keys, *METRICS)
     holidays_by_date = holidays.groupBy("date").agg(
         F.sort_array(F.collect_set("holiday_name")).alias("holiday_names"),
         *[F.bool_or(is_set).alias(flag) for flag, is_set in impact_flags().items()],
     )
-    context = ("holiday_names", *IMPACT_TAGS, *WEATHER_FLAGS, "max_temp", "min_temp")
     return (
-        totals.join(holidays_by_date, "date", "left")
+        crashes.groupBy(*keys)
+        .agg(*_totals(METRICS))
+        .join(holidays_by_date, "date", "left")
         .join(weather_by_date(weather), "date", "left")
-        .withColumns({"holiday_names": F.coalesce("holiday_names", F.array()), **_filled_flags()})
-        .select(*keys, *context, "total_accidents", *METRICS)
+        .withColumns({"holiday_names": F.coalesce("holiday_names", F.array()), **_filled(flags)})
+        .selectExpr(*keys, "holiday_names", *flags, "max_temp", "min_temp", "total_accidents", *METRICS)
     )

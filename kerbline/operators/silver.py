@@ -1,15 +1,13 @@
 """The cleaning rules that turn raw crashes, holidays and weather into silver tables."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.config import DEFAULT_LAYOUT, FIRST_YEAR, CollisionLayout
-from kerbline.functions.columns import column, evaluated_once
+from kerbline.functions.columns import evaluated_once, quoted
 from kerbline.functions.dates import is_weekend, iso_date, month_keys, us_date
 from kerbline.functions.labels import any_code_set, is_positive, or_label
 from kerbline.functions.numbers import celsius, count_or_zero, decimal_number, from_tenths
@@ -26,30 +24,26 @@ FOG_CODES = ("wt01", "wt02")
 def select_by_header(raw: DataFrame, rename_map: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, then the mapped ones under their new names. A missing one is an error.
 
-    A header such as ``CRASH DATE`` also finds the table column ``crash_date``.
+    A header such as ``CRASH DATE`` and the table column ``crash_date`` stand for each other.
     """
     found = {export_header(name): name for name in raw.columns} | {name: name for name in raw.columns}
-    headers = [*map(export_header, keep), *rename_map]
-    missing = [header for header in headers if header not in found]
+    wanted = [(export_header(name), name) for name in keep] + list(rename_map.items())
+    missing = [header for header, _ in wanted if header not in found]
     if missing:
         raise ValueError(f"The source lacks these columns: {missing}")
-    return raw.select(*[column(found[header]) for header in headers]).toDF(*keep, *rename_map.values())
-
-
-def _select_fields(raw: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    return select_by_header(raw, {export_header(name): name for name in names}, keep)
+    return raw.selectExpr(*[f"{quoted(found[header])} AS {quoted(name)}" for header, name in wanted])
 
 
 def _screen(rows: DataFrame, parsed_from: Mapping[str, str], on_invalid: OnInvalid) -> DataFrame:
     """Deal with the rows in which a parsed column is null although its source column is not."""
     if on_invalid == "keep":
         return rows
-    valid = reduce(and_, [F.isnotnull(parsed) | F.isnull(source) for parsed, source in parsed_from.items()])
+    valid = " AND ".join(f"({parsed} IS NOT NULL OR {text} IS NULL)" for parsed, text in parsed_from.items())
     if on_invalid == "drop":
         return rows.where(valid)
     # As a filter, the check also runs when a later step does not use the offending column.
-    message = F.concat(F.lit("Invalid value in "), F.to_json(F.struct(*parsed_from.values())))
-    return rows.where(F.when(valid, True).otherwise(F.raise_error(message)))
+    message = f"'Invalid value in ' || to_json(struct({', '.join(parsed_from.values())}))"
+    return rows.where(f"if({valid}, true, raise_error({message}))")
 
 
 def clean_collisions(
@@ -68,16 +62,13 @@ def clean_collisions(
     if on_invalid == "keep":
         rows = rows.withColumn("date", us_date("crash_date"))
     else:
-        rows = rows.where(F.isnotnull("crash_date")).withColumn("date", evaluated_once(us_date("crash_date")))
-    return _screen(rows, {"date": "crash_date"}, on_invalid).withColumns(
-        {
-            "borough": or_label("borough", UNKNOWN_BOROUGH),
-            **{name: count_or_zero(name) for name in layout.metrics},
-            **({"zip_code": F.col("zip_code").cast("string")} if "zip_code" in rows.columns else {}),
-            "is_weekend": is_weekend("date"),
-            **month_keys(),
-        }
-    )
+        rows = rows.where("crash_date IS NOT NULL").withColumn("date", evaluated_once(us_date("crash_date")))
+    cleaned = {name: count_or_zero(name) for name in layout.metrics}
+    cleaned["borough"] = or_label("borough", UNKNOWN_BOROUGH)
+    if "zip_code" in layout.rename_map.values():
+        cleaned["zip_code"] = F.expr("string(zip_code)")
+    derived = {"is_weekend": is_weekend("date"), **month_keys()}
+    return _screen(rows, {"date": "crash_date"}, on_invalid).withColumns(cleaned | derived)
 
 
 def clean_holidays(raw: DataFrame, on_invalid: OnInvalid = "fail") -> DataFrame:
@@ -85,14 +76,10 @@ def clean_holidays(raw: DataFrame, on_invalid: OnInvalid = "fail") -> DataFrame:
 
     A date can keep several rows, and a record without a date stays.
     """
-    rows = _select_fields(raw, ("date", "name", "types")).withColumn("day", iso_date("date"))
+    rows = select_by_header(raw, {}, keep=("date", "name", "types")).withColumn("day", iso_date("date"))
     return (
         _screen(rows, {"day": "date"}, on_invalid)
-        .select(
-            F.col("day").alias("date"),
-            F.col("name").alias("holiday_name"),
-            F.col("types").cast("array<string>"),
-        )
+        .selectExpr("day AS date", "name AS holiday_name", "CAST(types AS array<string>) AS types")
         .distinct()
         .withColumns(month_keys())
     )
@@ -100,7 +87,7 @@ def clean_holidays(raw: DataFrame, on_invalid: OnInvalid = "fail") -> DataFrame:
 
 def written_since(raw: DataFrame, year: int) -> DataFrame:
     """The rows whose date text sorts into ``year`` or later. Older rows are dropped unparsed, at the scan."""
-    return raw.where(F.col("date") >= f"{year:04d}-01-01")
+    return raw.where(f"date >= '{year:04d}-01-01'")
 
 
 def clean_weather(
@@ -110,27 +97,22 @@ def clean_weather(
 
     Missing readings stay null, and repeated dates stay repeated.
     """
-    rows = (
-        _select_fields(raw, ("date", *READINGS, *FOG_CODES), keep)
-        .transform(written_since, first_year)
-        .withColumns({"day": iso_date("date"), **{f"{name}_value": decimal_number(name) for name in READINGS}})
-    )
-    parsed_from = {"day": "date", **{f"{name}_value": name for name in READINGS}}
-    return (
-        _screen(rows, parsed_from, on_invalid)
-        .select(
-            *keep,
-            F.col("day").alias("date"),
-            celsius(F.col("tmax_value")).alias("temp_max_c"),
-            celsius(F.col("tmin_value")).alias("temp_min_c"),
-            from_tenths(F.col("prcp_value")).alias("precipitation_mm"),
-            F.col("snow_value").alias("snow_mm"),
-            any_code_set(*FOG_CODES).alias("is_foggy"),
-            is_positive("prcp_value").alias("has_rain"),
-            is_positive("snow_value").alias("has_snow"),
-        )
-        .withColumns(month_keys())
-    )
+    readings = {f"{name}_value": name for name in READINGS}
+    parsed = {"day": iso_date("date")} | {value: decimal_number(text) for value, text in readings.items()}
+    rows = select_by_header(raw, {}, keep=(*keep, "date", *READINGS, *FOG_CODES))
+    rows = _screen(written_since(rows, first_year).withColumns(parsed), {"day": "date"} | readings, on_invalid)
+    cleaned = {
+        "date": F.col("day"),
+        "temp_max_c": celsius("tmax_value"),
+        "temp_min_c": celsius("tmin_value"),
+        "precipitation_mm": from_tenths("prcp_value"),
+        "snow_mm": F.col("snow_value"),
+        "is_foggy": any_code_set(*FOG_CODES),
+        "has_rain": is_positive("prcp_value"),
+        "has_snow": is_positive("snow_value"),
+        **month_keys("day"),
+    }
+    return rows.select(*keep, *cleaned.values()).toDF(*keep, *cleaned)
 
 
 def clean_station_weather(raw: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
@@ -139,4 +121,4 @@ def clean_station_weather(raw: DataFrame, first_year: int = FIRST_YEAR) -> DataF
     One faulty station must not stop the others, so an unreadable reading becomes null.
     """
     rows = clean_weather(raw, first_year, on_invalid="keep", keep=("station", "latitude", "longitude"))
-    return rows.where(F.isnotnull("date")).distinct()
+    return rows.where("date IS NOT NULL").distinct()

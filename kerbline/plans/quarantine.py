@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.dates import us_date
-from kerbline.functions.labels import or_false
 from kerbline.functions.numbers import whole_number
 from kerbline.operators.silver import clean_collisions
 from kerbline.schemas import COLLISION_FIELDS, METRICS, MONTH_KEYS
@@ -17,7 +16,7 @@ ACCEPTED = "accepted"
 
 
 def _outcome() -> Column:
-    bad_counts = [F.isnotnull(name) & ~or_false(whole_number(name) >= 0) for name in METRICS]
+    bad_counts = [F.isnotnull(name) & (F.coalesce(whole_number(name), F.lit(-1)) < 0) for name in METRICS]
     return (
         F.when(~F.col("has_all_fields"), "missing_column")
         .when(~F.col("is_well_formed"), "malformed_line")

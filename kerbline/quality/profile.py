@@ -28,7 +28,7 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(
             F.sum(rows).alias("row_count"),
             rows_where(~is_known).alias("null_count"),
-            rows_where(trimmed(value) == "").alias("blank_count"),
+            rows_where(trimmed("value") == "").alias("blank_count"),
             F.count(value).alias("distinct_count"),
             F.max(F.length(value)).alias("max_length"),
             F.min_by(value, F.when(is_known, F.struct(-rows, value))).alias("top_value"),

@@ -4,7 +4,9 @@ When a published figure looks wrong, these show what one rule makes of the data,
 next to the outcome.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.config import DEFAULT_LAYOUT, FIRST_YEAR
@@ -39,6 +41,10 @@ def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return Dataset(spark, data_dir).raw("station_weather").select("station", "date", *columns)
 
 
+def _with_rule(readings: DataFrame, name: str, rule: Callable[[str], Column], source: str) -> DataFrame:
+    return readings.withColumn(name, numbers.decimal_number(source)).withColumn(name, rule(name))
+
+
 def _crash_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.join_holidays(_crash_dates(spark, data_dir), Dataset(spark, data_dir).holidays())
 
@@ -140,20 +146,20 @@ def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_tenths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain as written, in tenths of a millimetre, and in millimetres."""
-    millimetres = numbers.from_tenths(numbers.decimal_number("prcp"))
-    return _readings(spark, data_dir, "prcp").withColumn("precipitation_mm", millimetres)
+    return _with_rule(_readings(spark, data_dir, "prcp"), "precipitation_mm", numbers.from_tenths, "prcp")
 
 
 def round_1dp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximum temperature as written and in degrees to one decimal."""
-    return _readings(spark, data_dir, "tmax").withColumn("temp_max_c", numbers.celsius(numbers.decimal_number("tmax")))
+    return _with_rule(_readings(spark, data_dir, "tmax"), "temp_max_c", numbers.celsius, "tmax")
 
 
 def positive_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain and snow flags next to the readings that set them."""
-    flags = {"has_rain": "prcp", "has_snow": "snow"}
-    return _readings(spark, data_dir, *flags.values()).withColumns(
-        {flag: labels.is_positive(numbers.decimal_number(reading)) for flag, reading in flags.items()}
+    return (
+        _readings(spark, data_dir, "prcp", "snow")
+        .transform(_with_rule, "has_rain", labels.is_positive, "prcp")
+        .transform(_with_rule, "has_snow", labels.is_positive, "snow")
     )
 
 

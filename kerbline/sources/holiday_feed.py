@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.config import HolidaySource
-from kerbline.functions.labels import or_false
 from kerbline.schemas import HOLIDAY_RECORD
 from kerbline.sources import filesystem
 from kerbline.sources.filesystem import PathLike
@@ -52,7 +51,7 @@ def _is_array_of_objects(body: Column) -> Column:
     # a marker that it cannot contain, shows whether it is exactly one value.
     marker = F.sha2(body, 256)
     wrapped = F.from_json(F.format_string('[%s,"%s"]', body, marker), "array<string>", _STRICT_JSON)
-    return or_false(F.forall(objects, F.isnotnull) & (F.get(wrapped, 1) == marker))
+    return objects.isNotNull() & F.forall(objects, F.isnotnull) & F.get(wrapped, 1).eqNullSafe(marker)
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
