@@ -26,7 +26,8 @@ def secondary_crashes(crashes: DataFrame, radius_m: float = 200, max_minutes: in
     """Crashes that follow others nearby, each linked to the latest of those as its likely primary."""
     events = _events(crashes)
     sites = to_sites(events, "collision_id")
-    primary = F.min(F.struct("minutes_after", F.col("other_id").alias("primary_id"), "distance_m"))
+    minutes_after = F.col("minutes_after").cast("int").alias("minutes_after")
+    primary = F.min(F.struct(minutes_after, F.col("other_id").alias("primary_id"), "distance_m"))
     followers = (
         earlier_neighbours(sites, radius_m, 1, max_minutes)
         .groupBy(*_PLACE_AND_TIME)

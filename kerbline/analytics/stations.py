@@ -8,7 +8,7 @@ from kerbline.functions.geo import is_located
 from kerbline.functions.labels import weather_condition
 from kerbline.operators.crashes import since_year
 from kerbline.operators.days import weather_by_date
-from kerbline.operators.proximity import with_nearest
+from kerbline.operators.nearest import with_nearest
 from kerbline.schemas import UNKNOWN_WEATHER
 
 

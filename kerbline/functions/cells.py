@@ -10,41 +10,43 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import quoted
 from kerbline.functions.numbers import DECIMAL_PATTERN, decimal_number, whole_number
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r'[^",]*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
-_WELL_QUOTED_LINE = rf"^{_CELL}(?:,{_CELL})*+\z"
-_NEXT_CELL_TEXT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
+# Quotes come only in runs of quoted pieces that fill a whole cell; "a""b" is two such pieces.
+_WELL_QUOTED_LINE = r'^[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
 
 # Column types from narrowest to widest; each can hold the values of those before it.
 CELL_TYPES = ("bigint", "double", "string")
 
 
 def split_cells(line: str) -> Column:
-    """A line's cells without their outer quotes, or null if its quoting is broken.
+    """A line's cells, to be read with :func:`cell_text`, or null if its quoting is broken.
 
-    Inner quotes are still doubled: pass the cells that are used through :func:`unescaped`.
+    Commas inside quotes are swapped for line feeds, which no line holds, so a plain split finds the cells.
     """
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL_TEXT), 1)
-    return F.when(F.col(line).rlike(_WELL_QUOTED_LINE), cells)
 
+    def hide_commas(piece: Column, index: Column) -> Column:
+        return F.when(index % 2 == 0, piece).otherwise(F.replace(piece, F.lit(","), F.lit("\n")))
 
-def unescaped(cell: Column) -> Column:
-    """A cell's text with doubled quotes made single."""
-    return F.replace(cell, F.lit('""'), F.lit('"'))
+    masked = F.array_join(F.transform(F.split(line, '"'), hide_commas), '"')
+    return F.when(F.col(line).rlike(_WELL_QUOTED_LINE), F.split(masked, ","))
 
 
-def narrowest_type(cell: str) -> Column:
-    """The index in ``CELL_TYPES`` of the first type that fits a cell; null if the cell is empty."""
-    text = F.col(quoted(cell))
-    number_type = F.when(whole_number(cell, "bigint").isNotNull(), 0).otherwise(1)
-    return F.when(text.rlike(DECIMAL_PATTERN), number_type).when(text != "", 2)
+def cell_text(cell: Column) -> Column:
+    """What one of :func:`split_cells` says: without its outer quotes, and with doubled quotes made single."""
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit("\n"), F.lit(","))).otherwise(cell)
 
 
-def read_as(cell: str, data_type: str) -> Column:
-    """A cell as ``data_type``, or null if it does not fit."""
+def narrowest_type(text: str) -> Column:
+    """The index in ``CELL_TYPES`` of the first type that fits a cell's text; null if that is empty."""
+    cell = F.col(quoted(text))
+    number_type = F.when(whole_number(text, "bigint").isNotNull(), 0).otherwise(1)
+    return F.when(cell != "", F.when(cell.rlike(DECIMAL_PATTERN), number_type).otherwise(2))
+
+
+def read_as(text: str, data_type: str) -> Column:
+    """A cell's text as ``data_type``, or null if it does not fit."""
     if data_type in ("int", "bigint"):
-        return whole_number(cell, data_type)
+        return whole_number(text, data_type)
     if data_type == "double":
-        return decimal_number(cell)
-    return F.col(quoted(cell)).try_cast(data_type)
+        return decimal_number(text)
+    return F.col(quoted(text)).try_cast(data_type)

@@ -36,7 +36,7 @@ def map_cell(cells_per_degree: int) -> list[Column]:
 
 @dataclass(frozen=True)
 class SearchGrid:
-    """Turns "within ``radius_m``" into a join on equal cells.
+    """Turns "within ``radius_m``" into a join on equal values of ``cell``.
 
     One side takes its home cell, the other every cell that its circle reaches, so each close pair
     meets exactly once. Bands of latitude are cut into sectors of about equal ground width, which
@@ -46,28 +46,32 @@ class SearchGrid:
     radius_m: float
     cell_m: float
 
-    KEYS = ("band", "sector")
-
     def with_home_cell(self, points: DataFrame) -> DataFrame:
-        """Add the cell that each point lies in, or nulls if it has no position."""
-        banded = points.withColumn("band", self._band(F.col("latitude")))
-        return banded.withColumn("sector", F.pmod(self._sector(F.col("longitude")), self._sectors()))
+        """Add the cell that each point lies in, which is null if its position is."""
+        return (
+            points.withColumn("band", self._band(F.col("latitude")))
+            .withColumn("sectors", self._sectors())
+            .withColumn("sector", self._sector(F.col("longitude")))
+            .transform(self._numbered)
+        )
 
     def with_reached_cells(self, points: DataFrame) -> DataFrame:
         """Repeat each point for every cell that may hold a position within the radius."""
-        latitude, longitude = F.col("latitude"), F.col("longitude")
+        latitude, longitude, half_width = F.col("latitude"), F.col("longitude"), F.col("half_width")
         # The margin keeps a pair at exactly the radius from being lost to rounding.
         reach = self.radius_m * 1.001 / METRES_PER_DEGREE
-        half_width = F.when(F.abs(latitude) + reach >= 90, 180.0).otherwise(
+        circle_half_width = F.when(F.abs(latitude) + reach >= 90, 180.0).otherwise(
             F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude))))
         )
         first = self._sector(longitude - half_width)
-        last = F.least(self._sector(longitude + half_width), first + self._sectors() - 1)
-        bands = F.sequence(self._band(latitude - reach), self._band(latitude + reach))
+        last = F.least(self._sector(longitude + half_width), first + F.col("sectors") - 1)
         return (
-            points.withColumn("band", F.explode(bands))
+            points.withColumn("half_width", circle_half_width)
+            .withColumn("band", F.explode(F.sequence(self._band(latitude - reach), self._band(latitude + reach))))
+            .withColumn("sectors", self._sectors())
             .withColumn("sector", F.explode(F.sequence(first, last)))
-            .withColumn("sector", F.pmod("sector", self._sectors()))
+            .drop("half_width")
+            .transform(self._numbered)
         )
 
     @property
@@ -82,5 +86,11 @@ class SearchGrid:
         polewards = (F.col("band") + 0.5) * (self._cell_degrees / 90)
         return F.greatest(F.floor((1 - polewards * polewards) * (360 / self._cell_degrees)), F.lit(1))
 
-    def _sector(self, longitude: Column) -> Column:
-        return F.floor((longitude + 180) / 360 * self._sectors())
+    @staticmethod
+    def _sector(longitude: Column) -> Column:
+        return F.floor((longitude + 180) / 360 * F.col("sectors"))
+
+    @staticmethod
+    def _numbered(points: DataFrame) -> DataFrame:
+        cell = F.expr("shiftleft(band, 32) + pmod(sector, sectors)")
+        return points.withColumn("cell", cell).drop("band", "sectors", "sector")

@@ -7,31 +7,40 @@ from kerbline.operators.crashes import each_once
 from kerbline.schemas import UNKNOWN_BOROUGH
 from kerbline.sources.scratch import materialize
 
-# Poisson draws are exact up to this mean. Twice the mean plus 20 terms cover all but 1e-9 of them.
+# Poisson quantiles are exact up to this mean, where the counts up to 80 cover all but 1e-12 of the mass.
 _EXACT_POISSON_MEAN = 30
+_LARGEST_EXACT_COUNT = 80
 
 
-def _normal_quantile(probability: Column) -> Column:
-    """Tukey's lambda approximation, which is within 0.01 for probabilities from 0.005 to 0.995."""
-    return 4.91 * (probability**0.14 - (1 - probability) ** 0.14)
+def _exact_poisson_quantiles(mean: Column, count: int) -> Column:
+    def add_value(state: Column, value: Column) -> Column:
+        cumulative = state["cumulative"] + state["mass"]
+        repeats = F.floor(cumulative * count + 0.5).cast("int") - F.size(state["quantiles"])
+        return F.struct(
+            (state["mass"] * mean / (value + 1)).alias("mass"),
+            cumulative.alias("cumulative"),
+            F.concat(state["quantiles"], F.array_repeat(value.cast("double"), repeats)).alias("quantiles"),
+        )
+
+    start = F.struct(
+        F.exp(-mean).alias("mass"),
+        F.lit(0.0).alias("cumulative"),
+        F.array().cast("array<double>").alias("quantiles"),
+    )
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_LARGEST_EXACT_COUNT)), start, add_value)["quantiles"]
 
 
-def poisson_quantile(mean: Column, probability: Column) -> Column:
-    """The smallest count whose cumulative Poisson probability reaches ``probability``."""
+def poisson_quantiles(mean: Column, count: int) -> Column:
+    """An array of ``count`` evenly spaced quantiles of the Poisson distribution with this mean."""
 
-    def add_term(state: Column, count: Column) -> Column:
-        mass = state["mass"] * mean / count
-        return F.struct(
-            mass.alias("mass"),
-            (state["cumulative"] + mass).alias("cumulative"),
-            F.when(state["cumulative"] < probability, count).otherwise(state["count"]).alias("count"),
-        )
+    def skew_corrected_normal(rank: Column) -> Column:
+        probability = (rank - 0.5) / count
+        # Tukey's lambda approximation of the normal quantile.
+        z = 4.91 * (probability**0.14 - (1 - probability) ** 0.14)
+        return F.rint(mean + F.sqrt(mean) * z + (z**2 - 1) / 6)
 
-    start = F.struct(F.exp(-mean).alias("mass"), F.exp(-mean).alias("cumulative"), F.lit(0).alias("count"))
-    exact = F.aggregate(F.sequence(F.lit(1), (mean * 2 + 20).cast("int")), start, add_term)["count"]
-    z = _normal_quantile(probability)
-    skew_corrected_normal = F.rint(mean + F.sqrt(mean) * z + (z * z - 1) / 6)
-    return F.when(mean <= _EXACT_POISSON_MEAN, exact).otherwise(skew_corrected_normal)
+    approximate = F.transform(F.sequence(F.lit(1), F.lit(count)), skew_corrected_normal)
+    return F.when(mean <= _EXACT_POISSON_MEAN, _exact_poisson_quantiles(mean, count)).otherwise(approximate)
 
 
 def severity_intervals(
@@ -50,7 +59,7 @@ def severity_intervals(
         .groupBy(*bar)
         .agg(F.count("*").alias("crashes"))
     )
-    shuffled = Window.partitionBy(*bar).orderBy(F.xxhash64(*bar, "resample"), "resample")
+    shuffled = Window.partitionBy(*bar).orderBy(F.xxhash64(*bar, "quantile"), "quantile")
 
     def mean_casualties(weight: str) -> Column:
         return F.try_divide(F.sum(F.col(weight) * F.col("casualties")), F.sum(weight))
@@ -59,9 +68,8 @@ def severity_intervals(
     return (
         histogram.withColumn("borough_crashes", F.sum("crashes").over(Window.partitionBy("borough")))
         .where(F.col("borough_crashes") >= min_crashes)
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("probability", (F.row_number().over(shuffled) - 0.5) / resamples)
-        .withColumn("drawn", poisson_quantile(F.col("crashes"), F.col("probability")))
+        .select("*", F.posexplode(poisson_quantiles(F.col("crashes"), resamples)).alias("quantile", "drawn"))
+        .withColumn("resample", F.row_number().over(shuffled))
         .groupBy("borough", "resample")
         .agg(
             F.sum("crashes").alias("crashes"),

@@ -1,10 +1,8 @@
-"""Joins on closeness in space and time that never compare all rows with each other."""
+"""Finding the events that are close to each other in both space and time."""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import METRES_PER_DEGREE, SearchGrid, metres_to
@@ -12,15 +10,12 @@ from kerbline.sources.scratch import materialize
 
 # Search cells are this many times wider, in space and in time, than the range looked for. Wider
 # cells copy fewer rows into neighbouring cells, but compare more rows within each.
-_CELL_TO_RANGE = 4
+_CELL_TO_RANGE = 6
 
 # Blocks are this many times narrower than the radius, so all sites of a block are within range of
 # each other.
 _BLOCKS_PER_RADIUS = 4
 
-# Each step of a nearest-neighbour search widens the radius by this factor.
-_WIDENING = 4
-
 
 def to_sites(events: DataFrame, id_column: str, keys: Sequence[str] = ()) -> DataFrame:
     """Merge events with the same keys, position and ``minute`` into one site.
@@ -35,15 +30,49 @@ def to_sites(events: DataFrame, id_column: str, keys: Sequence[str] = ()) -> Dat
     )
 
 
+def _block_cell(radius_m: float, latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    degrees = radius_m / _BLOCKS_PER_RADIUS / METRES_PER_DEGREE
+    return F.shiftleft(F.floor(F.col(latitude) / degrees), 32) + F.floor(F.col(longitude) / degrees)
+
+
 def _blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise each block by its first site and by how far any other can be from that one."""
     extent = F.hypot(F.max("latitude") - F.min("latitude"), F.max("longitude") - F.min("longitude"))
-    return members.groupBy(*keys, "other_minute", "block_row", "block_column").agg(
-        F.min("site_id").alias("block_id"),
-        F.min_by("latitude", "site_id").alias("block_latitude"),
-        F.min_by("longitude", "site_id").alias("block_longitude"),
-        F.sum("events").alias("block_events"),
-        (extent * METRES_PER_DEGREE).alias("spread_m"),
+    return (
+        members.groupBy(*keys, "other_minute", "block_cell")
+        .agg(
+            F.min("site_id").alias("block_id"),
+            F.min_by("latitude", "site_id").alias("latitude"),
+            F.min_by("longitude", "site_id").alias("longitude"),
+            F.sum("events").alias("events"),
+            (extent * METRES_PER_DEGREE).alias("spread_m"),
+        )
+        .drop("block_cell")
+    )
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({"latitude": "other_latitude", "longitude": "other_longitude"})
+
+
+def _meet(sites: DataFrame, blocks: DataFrame, radius_m: float, lags: range, keys: Sequence[str]) -> DataFrame:
+    """Pair each site with the blocks that are ``lags`` minutes earlier and may reach into its radius."""
+    grid = SearchGrid(radius_m * (1 + 2 / _BLOCKS_PER_RADIUS), radius_m * _CELL_TO_RANGE)
+    period_minutes = len(lags) * _CELL_TO_RANGE
+    periods = [F.floor((F.col("other_minute") + lag) / period_minutes) for lag in (lags[0], lags[-1])]
+    homes = grid.with_home_cell(sites).withColumn("period", F.floor(F.col("minute") / period_minutes))
+    reach = grid.with_reached_cells(blocks).withColumn("period", F.explode(F.sequence(*periods)))
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        # One well-spread number sorts much faster than several columns.
+        return rows.withColumn("cell", F.xxhash64("cell", "period")).drop("period")
+
+    return (
+        keyed(homes.drop("events"))
+        .join(_as_other(keyed(reach)).hint("merge"), ["cell", *keys])
+        .withColumn("minutes_after", F.col("minute") - F.col("other_minute"))
+        .where(F.col("minutes_after").between(lags[0], lags[-1]))
+        .withColumn("distance_m", metres_to("other_latitude", "other_longitude"))
     )
 
 
@@ -60,89 +89,25 @@ def earlier_neighbours(
     ``other_id`` and ``distance_m`` of the one with the smallest id; and ``block_id``, the smallest id in
     their block.
     """
-    grid = SearchGrid(radius_m, radius_m * _CELL_TO_RANGE)
-    period_minutes = (max_minutes - min_minutes + 1) * _CELL_TO_RANGE
-    block_degrees = radius_m / _BLOCKS_PER_RADIUS / METRES_PER_DEGREE
-    other_minute, distance, spread = F.col("other_minute"), F.col("distance_m"), F.col("spread_m")
-
-    members = sites.withColumnRenamed("minute", "other_minute").withColumns(
-        {
-            "block_row": F.floor(F.col("latitude") / block_degrees),
-            "block_column": F.floor(F.col("longitude") / block_degrees),
-        }
-    )
+    lags = range(min_minutes, max_minutes + 1)
+    distance, spread = F.col("distance_m"), F.col("spread_m")
+    members = sites.withColumnRenamed("minute", "other_minute").withColumn("block_cell", _block_cell(radius_m))
     blocks = materialize(_blocks(members, keys))
-    probes = grid.with_home_cell(sites.drop("events")).withColumn(
-        "period", F.floor(F.col("minute") / period_minutes)
-    )
-
-    def near(some_blocks: DataFrame) -> DataFrame:
-        placed = some_blocks.withColumns({"latitude": F.col("block_latitude"), "longitude": F.col("block_longitude")})
-        periods = F.sequence(*[F.floor((other_minute + lag) / period_minutes) for lag in (min_minutes, max_minutes)])
-        targets = grid.with_reached_cells(placed).drop("latitude", "longitude").withColumn("period", F.explode(periods))
-        return (
-            probes.join(targets, [*keys, *grid.KEYS, "period"])
-            .withColumn("minutes_after", (F.col("minute") - other_minute).cast("int"))
-            .where(F.col("minutes_after").between(min_minutes, max_minutes))
-            .withColumn("distance_m", metres_to("block_latitude", "block_longitude"))
-        )
 
     inside = (
-        near(blocks)
+        _meet(sites, blocks, radius_m, lags, keys)
         .where(distance + spread <= radius_m)
-        .withColumns({"events": F.col("block_events"), "other_id": F.col("block_id")})
-    )
-    others = members.withColumnsRenamed(
-        {"site_id": "other_id", "latitude": "other_latitude", "longitude": "other_longitude"}
+        .withColumn("other_id", F.col("block_id"))
     )
     on_rim = (
-        near(blocks.where(spread > 0))
+        _meet(sites, blocks.where(spread > 0), radius_m, lags, keys)
         .where((distance + spread > radius_m) & (distance - spread <= radius_m))
-        .join(others, [*keys, "other_minute", "block_row", "block_column"])
+        .withColumn("block_cell", _block_cell(radius_m, "other_latitude", "other_longitude"))
+        .drop("other_latitude", "other_longitude", "events")
+        .join(_as_other(members).withColumnRenamed("site_id", "other_id"), [*keys, "other_minute", "block_cell"])
         .withColumn("distance_m", metres_to("other_latitude", "other_longitude"))
         .where(distance <= radius_m)
     )
     site = ("site_id", "latitude", "longitude", "minute")
     columns = (*site, "minutes_after", "events", "other_id", "distance_m", "block_id")
     return inside.select(*columns).union(on_rim.select(*columns))
-
-
-def _nearest_in_one_step(points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
-    grid = SearchGrid(radius_m, radius_m * 2)
-    reach = grid.with_reached_cells(targets).withColumnsRenamed(
-        {"latitude": "target_latitude", "longitude": "target_longitude"}
-    )
-    homes = grid.with_home_cell(points)
-    distance = metres_to("target_latitude", "target_longitude")
-    same_cell = [F.col(f"home.{key}") == F.col(f"reach.{key}") for key in (*keys, *grid.KEYS)]
-    return (
-        homes.alias("home")
-        .join(reach.alias("reach"), [*same_cell, distance <= radius_m], "left")
-        .groupBy(*[f"home.{name}" for name in points.columns])
-        .agg(F.min(F.struct(distance.alias("distance_m"), "target")).alias("nearest"))
-        .select(*points.columns, "nearest.*")
-    )
-
-
-def with_nearest(
-    points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, crowded_cell: int = 64
-) -> DataFrame:
-    """Each different row of ``points`` with the nearest ``target`` in range and its ``distance_m``.
-
-    Only targets with the same ``keys`` count, and the smallest ``target`` value wins a tie. Points
-    with a null position, or with nothing in range, get nulls.
-
-    Where a cell holds more than ``crowded_cell`` targets, the search starts with a smaller radius and
-    widens it only for the points that found nothing. A match at any step is the true nearest one.
-    """
-    targets = materialize(targets.groupBy(*keys, "latitude", "longitude").agg(F.min("target").alias("target")))
-    cells = SearchGrid(radius_m, radius_m * 2).with_home_cell(targets).groupBy(*keys, *SearchGrid.KEYS).count()
-    crowding = (cells.agg(F.max("count")).first()[0] or 0) / crowded_cell
-    narrower_steps = math.ceil(math.log(crowding, _WIDENING**2)) if crowding > 1 else 0
-
-    settled = []
-    for step in range(narrower_steps, 0, -1):
-        tried = materialize(_nearest_in_one_step(points, targets, keys, radius_m / _WIDENING**step))
-        settled.append(tried.where(F.isnotnull("distance_m")))
-        points = tried.where(F.isnull("distance_m")).select(*points.columns)
-    return reduce(DataFrame.union, settled, _nearest_in_one_step(points, targets, keys, radius_m))

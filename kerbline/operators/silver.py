@@ -59,10 +59,9 @@ def clean_collisions(
     The ``keep`` columns are passed through in front.
     """
     rows = select_by_header(raw, layout.rename_map, keep)
-    if on_invalid == "keep":
-        rows = rows.withColumn("date", us_date("crash_date"))
-    else:
-        rows = rows.where("crash_date IS NOT NULL").withColumn("date", evaluated_once(us_date("crash_date")))
+    if on_invalid != "keep":
+        rows = rows.where("crash_date IS NOT NULL")
+    rows = rows.withColumn("date", evaluated_once(us_date("crash_date")))
     cleaned = {name: count_or_zero(name) for name in layout.metrics}
     cleaned["borough"] = or_label("borough", UNKNOWN_BOROUGH)
     if "zip_code" in layout.rename_map.values():

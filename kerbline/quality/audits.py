@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.config import FIRST_YEAR
+from kerbline.functions.columns import evaluated_once, summed
 from kerbline.functions.numbers import whole_number
 from kerbline.functions.text import borough_label, is_full_zip
 from kerbline.operators.crashes import each_once, since_year
@@ -125,11 +126,14 @@ def weather_gaps(crashes: DataFrame, weather: DataFrame, first_year: int = FIRST
 def zip_borough_conflicts(raw: DataFrame) -> DataFrame:
     """Five-digit ZIP codes reported under several boroughs, whatever the case and padding of those."""
     crashes = F.col("count")
-    placed = raw.where(is_full_zip("zip_code")).withColumn("borough", borough_label("borough"))
     return (
-        each_once(placed.dropna(subset="borough"), "zip_code", "borough")
+        each_once(raw.where(is_full_zip("zip_code")), "zip_code", "borough")
         .groupBy("zip_code", "borough")
         .count()
+        .withColumn("borough", evaluated_once(borough_label("borough")))
+        .dropna(subset="borough")
+        .groupBy("zip_code", "borough")
+        .agg(*summed("count"))
         .groupBy("zip_code")
         .agg(
             F.count("*").alias("boroughs"),

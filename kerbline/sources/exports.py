@@ -5,30 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.cells import CELL_TYPES, narrowest_type, split_cells, unescaped
-from kerbline.functions.columns import ColumnOrName
+from kerbline.functions.cells import CELL_TYPES, cell_text, narrowest_type, split_cells
 from kerbline.functions.numbers import whole_number
 from kerbline.functions.text import empty_as_null
 from kerbline.schemas import COLLISION_FIELDS, METRICS, export_header
 
-_LINE_END = r"\r?\n"
-_FIRST_LINE = r"^﻿?([^\n]*?)(?:\r?\n|\z)"
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 
 def complete_downloads(attempts: DataFrame) -> DataFrame:
-    """The download attempts that delivered a whole file."""
-    return attempts.where(F.col("completed") & F.col("content").isNotNull())
+    """The download attempts that delivered a whole file, with its ``lines``. Lines end in LF or CRLF."""
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    return attempts.where("completed AND content IS NOT NULL").withColumn("lines", lines)
 
 
-def data_lines(content: ColumnOrName) -> Column:
-    """A file's non-empty lines after the header."""
-    return F.array_remove(F.split(content, rf"^[^\n]*+\n?|{_LINE_END}"), "")
+def data_lines() -> Column:
+    """The non-empty ``lines`` after the header."""
+    return F.array_remove(F.slice("lines", 2, F.size("lines")), "")
 
 
 def _with_header(attempts: DataFrame) -> DataFrame:
-    line = empty_as_null(F.regexp_extract("content", _FIRST_LINE, 1))
-    names = F.transform(split_cells("header_line"), unescaped)
-    return complete_downloads(attempts).withColumn("header_line", line).withColumn("header", names)
+    return (
+        complete_downloads(attempts)
+        .withColumn("header", empty_as_null(F.regexp_replace(F.get("lines", 0), _BYTE_ORDER_MARK, "")))
+        .withColumn("header", F.transform(split_cells("header"), cell_text))
+    )
 
 
 def export_records(attempts: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -37,38 +38,35 @@ def export_records(attempts: DataFrame, fields: Sequence[str]) -> DataFrame:
     Besides the fields, a row has ``fetch_id``, ``line_no``, ``line``, ``has_all_fields`` (the header
     names every field) and ``is_well_formed`` (sound quoting, and as many cells as the header).
     """
-    positions = F.array(*[F.array_position("header", export_header(name)) for name in fields])
-    lines = (
-        _with_header(attempts)
-        .select(
+    headers = F.lit([export_header(name) for name in fields])
+    files = _with_header(attempts).select(
+        "fetch_id",
+        "lines",
+        F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
+        F.array_size("header").alias("width"),
+    )
+    texts = F.transform("positions", lambda position: cell_text(F.get("cells", position)))
+    return (
+        files.select("*", F.posexplode("lines").alias("line_index", "line"))
+        .where("line_index > 0 AND line != ''")
+        .withColumn("cells", split_cells("line"))
+        .withColumn("texts", texts)
+        .selectExpr(
             "fetch_id",
-            "content",
-            positions.cast("array<int>").alias("positions"),
-            F.array_size("header").alias("width"),
+            "line_index + 1 AS line_no",
+            "line",
+            "width IS NOT NULL AND array_min(positions) >= 0 AS has_all_fields",
+            "coalesce(array_size(cells) = width, false) AS is_well_formed",
+            *[f"nullif(texts[{index}], '') AS {name}" for index, name in enumerate(fields)],
         )
-        .select("*", F.posexplode(F.split("content", _LINE_END)).alias("line_index", "line"))
-        .where((F.col("line_index") > 0) & (F.col("line") != ""))
-        .withColumn("cells", split_cells("line"))
-    )
-    cells, found_at = F.col("cells"), F.col("positions")
-    return lines.select(
-        "fetch_id",
-        (F.col("line_index") + 1).alias("line_no"),
-        "line",
-        (F.col("width").isNotNull() & ~F.array_contains(found_at, 0)).alias("has_all_fields"),
-        (cells.isNotNull() & F.array_size(cells).eqNullSafe(F.col("width"))).alias("is_well_formed"),
-        *[
-            empty_as_null(unescaped(F.get(cells, found_at[index] - 1))).alias(name)
-            for index, name in enumerate(fields)
-        ],
     )
 
 
 def read_exports(attempts: DataFrame) -> DataFrame:
     """The records of all complete exports as one typed table. Whatever cannot be read is null."""
     fields = ("collision_id", *COLLISION_FIELDS)
-    numbers = {"collision_id": whole_number("collision_id", "bigint")}
-    numbers.update({name: whole_number(name) for name in METRICS})
+    numbers = {name: whole_number(name) for name in METRICS}
+    numbers["collision_id"] = whole_number("collision_id", "bigint")
     return export_records(attempts, fields).select("fetch_id", *fields).withColumns(numbers)
 
 
@@ -78,14 +76,15 @@ def infer_column_types(attempts: DataFrame, deciding_lines: int = 10_000) -> Dat
     The type is the narrowest one that fits the file's first ``deciding_lines`` data lines, which is
     what a loader that samples the head of a file would choose. Nulls are counted over all lines.
     """
-    files = _with_header(attempts).withColumn("lines", data_lines("content"))
-    columns = files.select("fetch_id", "header", F.size("lines").alias("line_count")).select(
+    files = _with_header(attempts).select("fetch_id", "header", data_lines().alias("lines"))
+    columns = files.withColumn("line_count", F.size("lines")).select(
         "fetch_id", "line_count", F.posexplode("header").alias("column_index", "column_name")
     )
     cell_type = F.col("cell_type")
     profiles = (
         files.select("fetch_id", F.posexplode("lines").alias("line_index", "line"))
         .select("fetch_id", "line_index", F.posexplode(split_cells("line")).alias("column_index", "cell"))
+        .withColumn("cell", cell_text(F.col("cell")))
         .withColumn("cell_type", narrowest_type("cell"))
         .groupBy("fetch_id", "column_index")
         .agg(
