@@ -17,6 +17,7 @@ from kerbline.sources.scratch import materialize
 # Places are compared in cells of about 200 metres.
 _CELLS_PER_DEGREE = 500
 _CELL = ["cell_row", "cell_column"]
+_OFF_THE_MAP = 360 * _CELLS_PER_DEGREE
 
 # A name with no more located mentions than this has too few for a comparison of places.
 _FEW_PLACES = 3
@@ -34,36 +35,33 @@ def _mentions(raw: DataFrame) -> DataFrame:
     )
 
 
-def _suspected_typos(keys: DataFrame, dominance: int) -> DataFrame:
-    """Each ``key`` with every ``target`` that leads one of its signatures and is far more common.
+def _look_alikes(keys: DataFrame) -> DataFrame:
+    """Each key with those of its typo signatures that another key has too."""
+    signed = keys.withColumn("signature", F.explode(typo_signatures(F.col("key"))))
+    return signed.join(signed.groupBy("signature").count().where("count > 1"), "signature", "left_semi")
+
+
+def _typos(keys: DataFrame, places: DataFrame, dominance: int) -> DataFrame:
+    """Each misspelt ``key`` with the ``target`` that it stands for.
 
-    Comparing with a signature's commonest key only keeps the work linear in the length of the names.
+    A key is compared only with the commonest of its look-alikes in each place, never with all of them.
+    All keys also meet in one extra place, for those that have too few places of their own.
     """
-    signed = keys.withColumn("signature", F.explode(typo_signatures(F.col("key"))))
+    anywhere = keys.select("key", *[F.lit(_OFF_THE_MAP)] * len(_CELL), F.lit(0))
+    sightings = materialize(_look_alikes(keys).join(places.union(anywhere), "key"))
     leader = F.max(F.struct(F.col("mentions").alias("target_mentions"), F.col("key").alias("target")))
-    leaders = signed.groupBy("signature").agg(leader.alias("leader")).select("signature", "leader.*")
+    leaders = sightings.groupBy("signature", *_CELL).agg(leader.alias("leader"))
+    shared, located = F.col("shared"), F.col("located")
     return (
-        signed.join(leaders, "signature")
-        .where(F.col("target_mentions") >= F.col("mentions") * dominance)
-        .select("key", "located", "target", "target_mentions")
+        sightings.join(leaders, ["signature", *_CELL])
+        .where(F.col("leader.target_mentions") >= F.col("mentions") * dominance)
+        .select("key", "located", "leader", *_CELL, "mentions_here")
         .distinct()
-    )
-
-
-def _confirmed_typos(suspects: DataFrame, places: DataFrame) -> DataFrame:
-    """For each suspect ``key``, the ``target`` that is named in most of its places, if any is."""
-    overlap = (
-        suspects.join(places, "key")
-        .join(places.withColumnRenamed("key", "target"), ["target", *_CELL], "left_semi")
-        .groupBy("key", "target")
-        .agg(F.sum("mentions").alias("shared"))
-    )
-    shared, located = F.zeroifnull("shared"), F.col("located")
-    return (
-        suspects.join(overlap, ["key", "target"], "left")
+        .groupBy("key", "located", "leader")
+        .agg(F.sum("mentions_here").alias("shared"))
         .where((located <= _FEW_PLACES) | (shared * 2 >= located))
         .groupBy("key")
-        .agg(F.max_by("target", F.struct(shared, "target_mentions", "target")).alias("target"))
+        .agg(F.max_by("leader.target", F.struct(shared, "leader")).alias("target"))
     )
 
 
@@ -97,8 +95,13 @@ def resolve_street_names(raw: DataFrame, dominance: int = 5) -> DataFrame:
     ).dropna(subset="key")
 
     keys = names.groupBy("key").agg(F.sum("mentions").alias("mentions"), F.sum("located").alias("located"))
-    places = mentions.join(names.select("street_name", "key"), "street_name").drop("street_name")
-    corrections = _follow_chains(_confirmed_typos(materialize(_suspected_typos(keys, dominance)), places))
+    places = (
+        mentions.dropna()
+        .join(names.select("street_name", "key"), "street_name")
+        .groupBy("key", *_CELL)
+        .agg(F.sum("mentions").alias("mentions_here"))
+    )
+    corrections = _follow_chains(_typos(keys, places, dominance))
 
     resolved = names.join(corrections, "key", "left").withColumn("street", F.coalesce("target", "key"))
     best_spelling = F.max_by("spelling", F.struct(F.isnull("target"), "mentions", "spelling"))

@@ -32,6 +32,12 @@ def temperature_rain_bands(days: DataFrame, band_c: int = 5) -> DataFrame:
     )
 
 
+def _moments(reading: Column) -> Column:
+    # Rounding can leave a constant reading with a tiny variance, so constancy is tested directly.
+    variance = F.when(F.min(reading) < F.max(reading), F.var_pop(reading))
+    return F.struct(F.count(reading).alias("days"), F.avg(reading).alias("mean"), variance.alias("variance"))
+
+
 def zip_sensitivity(crashes: DataFrame, days: DataFrame) -> DataFrame:
     """Per ZIP code: its wet-day to clear-day crash ratio, and its correlation with rain and temperature.
 
@@ -42,10 +48,7 @@ def zip_sensitivity(crashes: DataFrame, days: DataFrame) -> DataFrame:
     readings = {name: F.col(source) for name, source in _CORRELATED_READINGS.items()}
     overall = days.agg(
         *[F.count_if(is_kind).alias(f"{kind}_days") for kind, is_kind in kinds.items()],
-        *[
-            F.struct(F.count(value).alias("days"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")).alias(name)
-            for name, value in readings.items()
-        ],
+        *[_moments(value).alias(name) for name, value in readings.items()],
     ).first()
 
     count = F.col("count")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -62,16 +63,16 @@ def rate_ratios(days: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
         )
     )
     covariances = F.array(*[F.array(*[F.covar_pop(a, b) for b in terms]) for a in terms])
-    day_count, mean_crashes, covariance = design.agg(F.count("*"), F.avg("crashes"), covariances).first()
+    is_varying = F.array(*[F.min(name) < F.max(name) for name in terms])
+    day_count, mean_crashes, covariance, varies = design.agg(
+        F.count("*"), F.avg("crashes"), covariances, is_varying
+    ).first()
 
     coefficients = {}
-    if mean_crashes:
-        covariance = np.array(covariance)
-        varies = np.diag(covariance) > 0
-        if not varies.any():
-            coefficients = {INTERCEPT: math.log(mean_crashes)}
-        elif _are_independent(covariance[np.ix_(varies, varies)]):
-            coefficients = _fit(design, [name for name, is_used in zip(terms, varies) if is_used])
+    if mean_crashes and not any(varies):
+        coefficients = {INTERCEPT: math.log(mean_crashes)}
+    elif mean_crashes and _are_independent(np.array(covariance)[np.ix_(varies, varies)]):
+        coefficients = _fit(design, list(compress(terms, varies)))
 
     ratios = {name: math.exp(value) for name, value in coefficients.items()}
     rows = [(name, ratios.get(name), day_count) for name in (INTERCEPT, *terms)]

@@ -60,7 +60,7 @@ def with_nearest(
     hint = "broadcast" if total <= _BROADCAST_TARGETS else "merge"
     narrower_steps = math.ceil(math.log(max(fullest / crowded_cell, 1), _WIDENING**2))
 
-    settled = []
+    points, settled = points.distinct(), []
     for step in range(narrower_steps, 0, -1):
         tried = materialize(_search(points, targets, keys, radius_m / _WIDENING**step, hint))
         settled.append(tried.where("distance_m IS NOT NULL"))

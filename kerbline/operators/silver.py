@@ -38,12 +38,15 @@ def _screen(rows: DataFrame, parsed_from: Mapping[str, str], on_invalid: OnInval
     """Deal with the rows in which a parsed column is null although its source column is not."""
     if on_invalid == "keep":
         return rows
-    valid = " AND ".join(f"({parsed} IS NOT NULL OR {text} IS NULL)" for parsed, text in parsed_from.items())
-    if on_invalid == "drop":
-        return rows.where(valid)
-    # As a filter, the check also runs when a later step does not use the offending column.
-    message = f"'Invalid value in ' || to_json(struct({', '.join(parsed_from.values())}))"
-    return rows.where(f"if({valid}, true, raise_error({message}))")
+    valid = {parsed: f"({parsed} IS NOT NULL OR {text} IS NULL)" for parsed, text in parsed_from.items()}
+    if on_invalid == "fail":
+        # The column raises if a later filter reads it first, and the filter below if nothing else does.
+        strict = {
+            parsed: F.expr(f"if({valid[parsed]}, {parsed}, raise_error('Invalid value in {text}: ' || {text}))")
+            for parsed, text in parsed_from.items()
+        }
+        rows = rows.withColumns(strict)
+    return rows.where(" AND ".join(valid.values()))
 
 
 def clean_collisions(

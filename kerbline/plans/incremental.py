@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.dates import month_keys
 from kerbline.operators.crashes import each_once
 from kerbline.operators.gold import daily_stats
-from kerbline.operators.versions import latest_versions
+from kerbline.operators.versions import VERSION_ORDER, latest_versions
 from kerbline.schemas import AREA_DAY_KEYS, METRICS, MONTH_KEYS, gold_schema
 from kerbline.sources.filesystem import PathLike
 from kerbline.sources.readers import read_table
@@ -46,10 +46,14 @@ def refresh_amended_months(
     ``published`` and ``amended`` are all the versions so far. Each report counts once, in its last version.
     If ``published`` is stored by month, only its ids are read outside the touched months.
     """
-    with staged(published.join(amended, "collision_id", "left_semi").unionByName(amended)) as versions:
-        months = months_of(versions)
-        untouched = published.where(in_months(months)).join(amended, "collision_id", "left_anti")
-        crashes = gold_inputs_once(untouched.unionByName(latest_versions(versions)))
+    columns = (*VERSION_ORDER, *AREA_DAY_KEYS, *METRICS)
+    with staged(each_once(amended)) as amended_ids:
+        originals = each_once(published, *MONTH_KEYS).join(amended_ids, "collision_id", "left_semi")
+        months = months_of(originals) | months_of(amended)
+        # An undated report is in no month, but it still outranks an amendment that is older.
+        reports = each_once(published.where(in_months(months) | F.isnull("year")), *columns)
+        versions = reports.join(amended_ids, "collision_id", "left_semi").union(amended.select(reports.columns))
+        crashes = reports.join(amended_ids, "collision_id", "left_anti").union(latest_versions(versions))
         _replace(daily_stats(crashes, holidays, weather), table, months)
     return months
 

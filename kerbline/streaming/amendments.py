@@ -6,14 +6,18 @@ state. A stateful operator would give all amendments of one report to one task;
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.functions.columns import row_count, summed
+from kerbline.functions.dates import month_start
+from kerbline.operators.crashes import each_once
 from kerbline.operators.versions import (
     MONTHLY_FIGURES,
     VERSION_ORDER,
     amended_versions,
+    latest_versions,
     monthly_change,
     published_versions,
 )
@@ -22,13 +26,36 @@ from kerbline.sources.writers import replace_table
 from kerbline.streaming.runtime import StreamJob
 from kerbline.streaming.sinks import BatchLog, read_if_present
 
+UPGRADE_PERIOD = datetime.timedelta(days=30)
+
 _TOTALS = "month_start date, borough string, crashes bigint, injured bigint, killed bigint"
-_ALERTS = "update_id bigint, collision_id bigint, updated_at timestamp_ntz, added_injured bigint, added_killed bigint"
+_ALERTS = (
+    "update_id bigint, collision_id bigint, updated_at timestamp_ntz, "
+    "added_injured bigint, added_killed bigint"
+)
 
 # The batch number under which the published reports are logged, ahead of all amendments.
 _OPENING_BATCH = -1
 
 
+def _opening_balance(reports: DataFrame) -> DataFrame:
+    return (
+        reports.where("date IS NOT NULL")
+        .groupBy(month_start("date").alias("month_start"), "borough")
+        .agg(row_count("crashes"), F.sum(INJURED).alias("injured"), F.sum(KILLED).alias("killed"))
+    )
+
+
+def _booking(logged: DataFrame, batch_id: int) -> DataFrame:
+    """What one batch of logged versions adds to, or takes from, each month and borough."""
+    is_earlier = F.col("batch") < batch_id
+    arrived = logged.where(F.col("batch") == batch_id)
+    earlier = logged.where(is_earlier).join(arrived, "collision_id", "left_semi")
+    differences = [f"{name}_after - {name}_before AS {name}" for name in MONTHLY_FIGURES]
+    change = monthly_change(earlier.unionByName(arrived), was_known=is_earlier)
+    return change.selectExpr("month_start", "borough", *differences)
+
+
 def start_amended_totals(raw: DataFrame, updates: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep crashes, injured and killed by month and borough correct under a stream of amendments.
 
@@ -37,30 +64,23 @@ def start_amended_totals(raw: DataFrame, updates: DataFrame, job: StreamJob) ->
     books nothing. The totals are the sum of all bookings.
     """
     spark = updates.sparkSession
-    columns = ("collision_id", *VERSION_ORDER, "date", "borough", INJURED, KILLED)
-    amendments = amended_versions(updates).select(*columns)
+    columns = (*VERSION_ORDER, "date", "borough", INJURED, KILLED)
+    amendments = amended_versions(updates).select("collision_id", *columns)
     versions = BatchLog(spark, job.path("versions"), amendments.schema.toDDL())
     bookings = BatchLog(spark, job.path("bookings"), _TOTALS)
 
-    def book(batch: DataFrame, batch_id: int) -> None:
-        versions.write(batch, batch_id)
-        logged, batch_no = versions.read(), F.col("batch")
-        arrived = logged.where(batch_no == batch_id)
-        earlier = logged.where(batch_no < batch_id).join(arrived, "collision_id", "left_semi")
-        differences = [(F.col(f"{name}_after") - F.col(f"{name}_before")).alias(name) for name in MONTHLY_FIGURES]
-        change = monthly_change(earlier.unionByName(arrived), was_known=batch_no < batch_id)
-        bookings.write(change.select("month_start", "borough", *differences), batch_id)
-
     def publish() -> None:
-        totals = bookings.read().groupBy("month_start", "borough").agg(*[F.sum(name).alias(name) for name in MONTHLY_FIGURES])
-        replace_table(totals.where(F.col("crashes") > 0), job.path())
+        totals = bookings.read().groupBy("month_start", "borough").agg(*summed(*MONTHLY_FIGURES))
+        replace_table(totals.where("crashes > 0"), job.path())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        book(batch, batch_id)
+        versions.write(latest_versions(batch), batch_id)
+        bookings.write(_booking(versions.read(), batch_id), batch_id)
         publish()
 
     if not bookings.has(_OPENING_BATCH):
-        book(published_versions(raw).select(*columns), _OPENING_BATCH)
+        versions.write(each_once(published_versions(raw), *columns), _OPENING_BATCH)
+        bookings.write(_opening_balance(versions.read()), _OPENING_BATCH)
     if not bookings.has(0):
         publish()
     return job.start(spark, amendments.writeStream.foreachBatch(apply))
@@ -71,19 +91,19 @@ def read_amended_totals(spark: SparkSession, job: StreamJob) -> DataFrame:
     return read_if_present(spark, job.path(), _TOTALS)
 
 
-def _upgrades(versions: DataFrame, within: datetime.timedelta) -> DataFrame:
+def _upgrades(versions: DataFrame, period: datetime.timedelta) -> DataFrame:
     """The amendments among ``versions`` that add casualties to the published report soon after it."""
     different = versions.drop("batch").distinct()
-    report = different.where(F.isnull("update_id")).alias("report")
-    update = different.where(F.isnotnull("update_id")).alias("update")
+    report = different.where("update_id IS NULL").alias("report")
+    update = different.where("update_id IS NOT NULL").alias("update")
     published_at, updated_at = F.col("report.version_at"), F.col("update.version_at")
 
-    def added(count: str):
+    def added(count: str) -> Column:
         return F.col(f"update.{count}").cast("bigint") - F.col(f"report.{count}")
 
     return (
         update.join(report, "collision_id")
-        .where(updated_at.between(published_at, published_at + within))
+        .where(updated_at.between(published_at, published_at + period))
         .where(F.greatest(added(INJURED), added(KILLED)) > 0)
         .select(
             "update.update_id",
@@ -96,9 +116,9 @@ def _upgrades(versions: DataFrame, within: datetime.timedelta) -> DataFrame:
 
 
 def start_severity_upgrades(
-    raw: DataFrame, updates: DataFrame, job: StreamJob, within: datetime.timedelta = datetime.timedelta(days=30)
+    raw: DataFrame, updates: DataFrame, job: StreamJob, period: datetime.timedelta = UPGRADE_PERIOD
 ) -> StreamingQuery:
-    """Alert once on each amendment that adds injuries or deaths to a report ``within`` its publication.
+    """Alert once on each amendment that adds injuries or deaths within ``period`` of the publication.
 
     Both inputs are streams, and either side of a match may arrive first. A batch looks back only as far as
     its own oldest row requires, so older files of the log are skipped by their statistics.
@@ -107,21 +127,22 @@ def start_severity_upgrades(
     arrivals = (
         published_versions(raw)
         .unionByName(amended_versions(updates))
-        .where(~F.col("is_deleted"))
+        .where("NOT is_deleted")
         .select("collision_id", *VERSION_ORDER, INJURED, KILLED)
     )
     versions = BatchLog(spark, job.path("versions"), arrivals.schema.toDDL())
     alerts = BatchLog(spark, job.path(), _ALERTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions.write(batch, batch_id)
+        versions.write(batch.distinct(), batch_id)
         logged, is_earlier = versions.read(), F.col("batch") < batch_id
         arrived = logged.where(F.col("batch") == batch_id)
         oldest = arrived.agg(F.min("version_at").cast("string")).first()[0]
-        horizon = F.lit(oldest).cast("timestamp_ntz") - within
-        earlier = logged.where(is_earlier & (F.col("version_at") >= horizon)).join(arrived, "collision_id", "left_semi")
+        horizon = F.lit(oldest).cast("timestamp_ntz") - period
+        recent = logged.where(is_earlier & (F.col("version_at") >= horizon))
+        related = recent.join(each_once(arrived), "collision_id", "left_semi").unionByName(arrived)
         raised = alerts.read().where(is_earlier & (F.col("updated_at") >= horizon))
-        alerts.write(_upgrades(earlier.unionByName(arrived), within).join(raised, "update_id", "left_anti"), batch_id)
+        alerts.write(_upgrades(related, period).join(raised, "update_id", "left_anti"), batch_id)
 
     return job.start(spark, arrivals.writeStream.foreachBatch(apply))
 
