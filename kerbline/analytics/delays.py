@@ -29,10 +29,11 @@ def delay_quantiles(crashes: DataFrame, accuracy: int = 5_000) -> DataFrame:
     Each quantile is a real delay whose rank is off by at most ``1 / accuracy`` of the group.
     """
     delay = hours_between(moment("date", "crash_time"), F.col("published_at"))
-    timed = crashes.withColumn("hours", evaluated_once(delay)).where(F.isnotnull("hours"))
+    timed = crashes.withColumn("hours", evaluated_once(delay)).where("hours IS NOT NULL")
     estimates = F.percentile_approx("hours", list(_QUANTILES.values()), accuracy)
+    quantiles = [estimates[index].alias(name) for index, name in enumerate(_QUANTILES)]
     return (
         each_once(timed, "borough", F.year("date").alias("year"), "hours")
         .groupBy("borough", "year")
-        .agg(F.count("*").alias("crashes"), *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)])
+        .agg(F.count("*").alias("crashes"), *quantiles)
     )

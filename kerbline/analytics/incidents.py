@@ -9,17 +9,15 @@ from kerbline.functions.geo import is_located
 from kerbline.functions.text import category
 from kerbline.operators.components import connected_components
 from kerbline.operators.crashes import each_once
-from kerbline.operators.proximity import earlier_neighbours, to_sites
+from kerbline.operators.proximity import PLACE_AND_TIME, earlier_neighbours, to_sites
 from kerbline.schemas import VEHICLE_TYPES
 from kerbline.sources.scratch import materialize
 
-_PLACE_AND_TIME = ("latitude", "longitude", "minute")
-
 
 def _events(crashes: DataFrame, *columns: str) -> DataFrame:
     """Each crash that has a position and a valid time, once."""
     timed = crashes.where(is_located()).withColumn("minute", evaluated_once(epoch_minute("date", "crash_time")))
-    return materialize(each_once(timed.where(F.isnotnull("minute")), *_PLACE_AND_TIME, *columns))
+    return materialize(each_once(timed.where(F.isnotnull("minute")), *PLACE_AND_TIME, *columns))
 
 
 def secondary_crashes(crashes: DataFrame, radius_m: float = 200, max_minutes: int = 60) -> DataFrame:
@@ -30,10 +28,10 @@ def secondary_crashes(crashes: DataFrame, radius_m: float = 200, max_minutes: in
     primary = F.min(F.struct(minutes_after, F.col("other_id").alias("primary_id"), "distance_m"))
     followers = (
         earlier_neighbours(sites, radius_m, 1, max_minutes)
-        .groupBy(*_PLACE_AND_TIME)
+        .groupBy(*PLACE_AND_TIME)
         .agg(primary.alias("primary"), F.sum("events").alias("candidates"))
     )
-    return events.join(followers, list(_PLACE_AND_TIME)).select(
+    return events.join(followers, list(PLACE_AND_TIME)).select(
         "collision_id", "primary.primary_id", "primary.minutes_after", "primary.distance_m", "candidates"
     )
 
@@ -44,7 +42,7 @@ def duplicate_groups(crashes: DataFrame, radius_m: float = 25, max_minutes: int
     Two reports are linked if they are close in place and time and name the same first vehicle type. A
     group is everything that chains of links connect.
     """
-    site_key = ["vehicle", *_PLACE_AND_TIME]
+    site_key = ["vehicle", *PLACE_AND_TIME]
     typed = crashes.withColumn("vehicle", evaluated_once(category(VEHICLE_TYPES[0]))).dropna(subset="vehicle")
     events = _events(typed, "vehicle")
     sites = to_sites(events, "collision_id", ["vehicle"])

@@ -1,9 +1,9 @@
-"""Rankings of streets and intersections, with names compared regardless of case and spacing."""
+"""Rankings of streets and intersections."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import evaluated_once
+from kerbline.functions.columns import evaluated_once, summed
 from kerbline.functions.text import street_label
 from kerbline.operators.crashes import each_once
 from kerbline.sources.scratch import materialize
@@ -11,22 +11,42 @@ from kerbline.sources.scratch import materialize
 _CROSSING = ("on_street_name", "cross_street_name")
 
 
-def dangerous_intersections(crashes: DataFrame, count: int = 100) -> DataFrame:
+def _totals() -> list[Column]:
+    return [*summed("crashes", "casualties"), F.max("last_crash").alias("last_crash")]
+
+
+def _with_canonical_names(crossings: DataFrame, street_names: DataFrame) -> DataFrame:
+    lookup = street_names.select("street_name", "canonical_street")
+    for name in _CROSSING:
+        resolved = crossings.join(lookup.toDF(name, "canonical"), name)
+        crossings = resolved.drop(name).withColumnRenamed("canonical", name)
+    return crossings
+
+
+def dangerous_intersections(
+    crashes: DataFrame, street_names: DataFrame | None = None, count: int = 100
+) -> DataFrame:
     """The intersections with most casualties, whichever of their two streets a report names first.
 
-    Crashes are summed by the names as written, so each spelling is normalised once.
+    Names are compared regardless of case and spacing or, given the table of ``resolve_street_names``, by
+    their canonical street. Crashes are summed by the names as written before any name is looked at.
     """
-    first, second = (F.col(name) for name in _CROSSING)
-    totals = [F.sum("casualties").alias("casualties"), F.max("last_crash").alias("last_crash")]
+    written = (
+        each_once(crashes.dropna(subset=_CROSSING), *_CROSSING, "casualties", "date")
+        .withColumns({"crashes": F.lit(1), "last_crash": F.col("date")})
+        .groupBy(*_CROSSING)
+        .agg(*_totals())
+    )
+    if street_names is None:
+        named = written.withColumns({name: evaluated_once(street_label(name)) for name in _CROSSING})
+    else:
+        named = _with_canonical_names(written, street_names)
+
     ranking = [F.desc("casualties"), F.desc("crashes"), "street_a", "street_b"]
     worst = (
-        each_once(crashes.dropna(subset=_CROSSING), *_CROSSING, "casualties", F.col("date").alias("last_crash"))
-        .groupBy(*_CROSSING)
-        .agg(F.count("*").alias("crashes"), *totals)
-        .withColumns({name: evaluated_once(street_label(name)) for name in _CROSSING})
-        .where(first != second)
-        .groupBy(F.least(first, second).alias("street_a"), F.greatest(first, second).alias("street_b"))
-        .agg(F.sum("crashes").alias("crashes"), *totals)
+        named.groupBy(F.least(*_CROSSING).alias("street_a"), F.greatest(*_CROSSING).alias("street_b"))
+        .agg(*_totals())
+        .where("street_a != street_b")
         .orderBy(*ranking)
         .limit(count)
     )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import crashes, days, gold, silver, versions
+from kerbline.schemas import RAW_TABLES
 from kerbline.sources import filesystem
 from kerbline.sources.filesystem import PathLike
 
@@ -25,7 +26,11 @@ class Dataset:
         return filesystem.join(self.folder, f"{name}.parquet")
 
     def raw(self, name: str = "collisions_raw") -> DataFrame:
-        """A raw table as it is stored."""
+        """A raw table under its declared schema, which saves the job that would look it up."""
+        return self.spark.read.schema(RAW_TABLES[name]).parquet(self.path(name))
+
+    def as_stored(self, name: str = "collisions_raw") -> DataFrame:
+        """A raw table with the columns that it really has, for jobs that must notice a missing one."""
         return self.spark.read.parquet(self.path(name))
 
     def reports(self) -> DataFrame:

@@ -58,22 +58,31 @@ class SearchGrid:
     def with_reached_cells(self, points: DataFrame) -> DataFrame:
         """Repeat each point for every cell that may hold a position within the radius."""
         latitude, longitude, half_width = F.col("latitude"), F.col("longitude"), F.col("half_width")
-        # The margin keeps a pair at exactly the radius from being lost to rounding.
-        reach = self.radius_m * 1.001 / METRES_PER_DEGREE
+        reach = self._reach_degrees
         circle_half_width = F.when(F.abs(latitude) + reach >= 90, 180.0).otherwise(
             F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude))))
         )
         first = self._sector(longitude - half_width)
         last = F.least(self._sector(longitude + half_width), first + F.col("sectors") - 1)
+        bands = F.sequence(self._band(latitude - reach), self._band(latitude + reach))
         return (
             points.withColumn("half_width", circle_half_width)
-            .withColumn("band", F.explode(F.sequence(self._band(latitude - reach), self._band(latitude + reach))))
+            .withColumn("band", F.explode(bands))
             .withColumn("sectors", self._sectors())
             .withColumn("sector", F.explode(F.sequence(first, last)))
             .drop("half_width")
             .transform(self._numbered)
         )
 
+    def is_level_with(self, latitude: str) -> Column:
+        """Whether another latitude is in reach. This rules out most pairs without any trigonometry."""
+        return F.abs(F.col(latitude) - F.col("latitude")) <= self._reach_degrees
+
+    @property
+    def _reach_degrees(self) -> float:
+        # The margin keeps a pair at exactly the radius from being lost to rounding.
+        return self.radius_m * 1.001 / METRES_PER_DEGREE
+
     @property
     def _cell_degrees(self) -> float:
         return self.cell_m / METRES_PER_DEGREE

@@ -74,6 +74,6 @@ def rate_ratios(days: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     elif mean_crashes and _are_independent(np.array(covariance)[np.ix_(varies, varies)]):
         coefficients = _fit(design, list(compress(terms, varies)))
 
-    ratios = {name: math.exp(value) for name, value in coefficients.items()}
+    ratios = {name: float(np.exp(value)) for name, value in coefficients.items()}
     rows = [(name, ratios.get(name), day_count) for name in (INTERCEPT, *terms)]
     return small_table(days.sparkSession, rows, "term string, rate_ratio double, days bigint")

@@ -1,14 +1,15 @@
 """Clusters of ZIP areas whose crashes happen at similar times of day.
 
-This is k-means with a farthest-first start. Spark's own ``KMeans`` starts from a sample that depends on
-how the input is partitioned and may leave a cluster empty; an enforcement plan needs the same full set of
-groups on every run. Only the centres leave the executors.
+This is k-means with a farthest-first start. Spark's own ``KMeans`` starts from a sample that depends
+on how the input is partitioned and may leave a cluster empty; an enforcement plan needs the same full
+set of groups on every run. Only the centres leave the executors.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import evaluated_once
@@ -19,13 +20,11 @@ from kerbline.sources.scratch import materialize
 
 Centre = Sequence[float]
 
-_HOURS = range(24)
-
 
 def _profiles(raw: DataFrame, min_crashes: int) -> DataFrame:
     timed = raw.where(is_full_zip("zip_code")).withColumn("hour", evaluated_once(hour_of_day("crash_time")))
     crashes, hour = F.count("*"), F.col("hour")
-    shares = F.array(*[F.count_if(hour == each) / crashes for each in _HOURS])
+    shares = F.array(*[F.count_if(hour == each) / crashes for each in range(24)])
     return (
         each_once(timed.dropna(subset="hour"), "zip_code", "hour")
         .groupBy("zip_code")
@@ -34,56 +33,70 @@ def _profiles(raw: DataFrame, min_crashes: int) -> DataFrame:
     )
 
 
-def _assign(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """Add each profile's nearest centre as ``cluster``, counted from 1, and its ``distance``."""
+def _distances(centres: Sequence[Centre]) -> Column:
+    """An array with the distance from a row's profile to each centre."""
 
-    def candidate(centre, index):
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return F.struct(distance.alias("distance"), (index + 1).alias("cluster"))
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    candidates = F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), candidate)
-    return profiles.withColumn("nearest", F.array_min(candidates)).select(*profiles.columns, "nearest.*")
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
 
 
 def _top_up(profiles: DataFrame, centres: list[Centre], count: int) -> list[Centre]:
-    """Add the profile farthest from all centres until there are ``count``, or no other profile is left."""
+    """Add the profile farthest from all centres until there are ``count``, or no other is left."""
     while len(centres) < count:
-        farthest = _assign(profiles, centres).orderBy(F.desc("distance"), "zip_code").first()
+        measured = profiles.withColumn("distance", F.array_min(_distances(centres)))
+        farthest = measured.orderBy(F.desc("distance"), "zip_code").first()
         if farthest is None or (centres and farthest.distance < 1e-12):
             break
         centres = [*centres, farthest.profile]
     return centres
 
 
+def _assign(profiles: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Add the index of each profile's ``nearest`` centre."""
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    return profiles.withColumn("distances", _distances(centres)).withColumn("nearest", nearest)
+
+
 def _means(assigned: DataFrame) -> dict[int, Centre]:
-    """The mean profile of each cluster that has members, in the order of their smallest ZIP codes."""
+    """The mean of the profiles nearest to each centre, in the order of their smallest ZIP codes."""
     # Decimals add up to the same value in any order.
     mean = F.avg(F.col("share").cast("decimal(18,15)")).cast("double")
     rows = (
-        assigned.select("cluster", "zip_code", F.posexplode("profile").alias("hour", "share"))
-        .groupBy("cluster", "hour")
+        assigned.select("nearest", "zip_code", F.posexplode("profile").alias("hour", "share"))
+        .groupBy("nearest", "hour")
         .agg(F.min(F.col("zip_code").cast("int")).alias("first_zip"), mean.alias("mean"))
         .collect()
     )
     means = {}
     for row in sorted(rows, key=lambda row: (row.first_zip, row.hour)):
-        means.setdefault(row.cluster, []).append(row.mean)
+        means.setdefault(row.nearest, []).append(row.mean)
     return means
 
 
-def cluster_zips_by_hour(raw: DataFrame, clusters: int = 3, min_crashes: int = 50) -> DataFrame:
-    """Each five-digit ZIP code with enough timed crashes, with its ``cluster`` and ``distance`` to the centre.
+def cluster_zips_by_hour(
+    raw: DataFrame, clusters: int = 3, min_crashes: int = 50, tolerance: float = 1e-4
+) -> DataFrame:
+    """Each five-digit ZIP code with enough timed crashes, its ``cluster`` and ``distance`` to the centre.
 
-    A ZIP's profile is the 24 shares of its crashes by hour. The search runs until no ZIP changes cluster.
-    Clusters are numbered in the order of their smallest ZIP codes.
+    A ZIP's profile is the 24 shares of its crashes by hour. The search ends when no centre moves by more
+    than ``tolerance``, so no other centre is nearer to a ZIP than its own by more than twice that.
+    Clusters are numbered from 1 in the order of their smallest ZIP codes.
     """
     profiles = materialize(_profiles(raw, min_crashes))
-    centres = []
-    while True:
+    centres, largest_move = [], math.inf
+    while largest_move > tolerance:
         centres = _top_up(profiles, centres, clusters)
         assigned = _assign(profiles, centres)
-        means = list(_means(assigned).values())
-        if means == centres:
-            return assigned.select("zip_code", "crashes", "cluster", "distance")
-        centres = means
+        means = _means(assigned)
+        moves = [
+            math.dist(centre, means[index]) if index in means else math.inf
+            for index, centre in enumerate(centres)
+        ]
+        centres, largest_move = list(means.values()), max(moves, default=0)
+
+    cluster = F.array_position(F.lit(list(means)).cast("array<int>"), F.col("nearest")).cast("int")
+    distance = F.element_at(_distances(centres), cluster)
+    return assigned.select("zip_code", "crashes", cluster.alias("cluster"), distance.alias("distance"))

@@ -3,57 +3,61 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.sources.scratch import materialize
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """Replace each component by the one that ``merges`` gives for it, if any."""
+    joined = labels.join(merges.toDF("component", "merged_into"), "component", "left")
+    return joined.selectExpr("node", "coalesce(merged_into, component) AS component")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the one among itself and its neighbours that comes first in a hashed order."""
+    """Each node with its leader's leader. The first in a hashed order leads a node and its neighbours."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     leader = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    return materialize(
+    leaders = materialize(
         links.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("leader"))
         .groupBy("node")
         .agg(F.min_by("leader", priority("leader")).alias("component"))
     )
+    return _relabelled(leaders, leaders)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with its ``component``, named after one member.
 
-    ``links`` has the columns ``a`` and ``b``. Each pass merges nodes into neighbouring leaders and
-    keeps only the links between different leaders (randomised contraction: Bögeholz, Brand and
-    Todor, 2020). The graph shrinks by a steady factor whatever its shape, so even a long chain takes
-    a logarithmic number of passes, and no node's neighbours are ever gathered in one place.
+    ``links`` has the columns ``a`` and ``b``. Each pass merges nodes into nearby leaders and keeps only
+    the links between different leaders (randomised contraction: Bögeholz, Brand and Todor, 2020). The
+    graph shrinks by a steady factor whatever its shape, so even a long chain takes a logarithmic number
+    of passes, and no node's neighbours are ever gathered in one place.
     """
-    links = _undirected(links)
-    merges = []
+    links, merges = _undirected(links), []
     for seed in itertools.count():
         leaders = _choose_leaders(links, seed)
         merges.append(leaders)
         links = _undirected(
             links.join(leaders.toDF("a", "leader_a"), "a")
             .join(leaders.toDF("b", "leader_b"), "b")
-            .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
+            .selectExpr("leader_a AS a", "leader_b AS b")
         )
         if links.isEmpty():
             break
 
+    # Going backwards joins the small tables of the late passes first.
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("component", "merged_into"), "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+        labels = _relabelled(earlier, labels)
     return labels
 
 
@@ -69,9 +73,9 @@ def with_regions(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     run = F.struct(*keys, row, (column - F.row_number().over(along_row)).alias("gaps_before"))
     runs = materialize(cells.withColumn("node", run))
 
-    position = (*keys, "cell_row", "cell_column")
+    position = [*keys, "cell_row", "cell_column"]
     cells_above = runs.select(*keys, row + 1, F.explode(F.sequence(column - 1, column + 1)), "node")
-    links = cells_above.toDF(*position, "a").join(runs.select(*position, F.col("node").alias("b")), list(position))
+    links = cells_above.toDF(*position, "a").join(runs.withColumnRenamed("node", "b"), position)
     return runs.join(connected_components(links), "node", "left").select(
         *cells.columns, F.coalesce("component", "node").alias("region")
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import METRES_PER_DEGREE, SearchGrid, metres_to
+from kerbline.functions.geo import SearchGrid, metres_to
 from kerbline.sources.scratch import materialize
 
 # Each step of the search widens the radius by this factor.
@@ -30,8 +30,7 @@ def _search(points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m
     distance = metres_to("target_latitude", "target_longitude")
     in_range = [
         *[F.col(key) == F.col(f"target_{key}") for key in ("cell", *keys)],
-        # This rules out half of the pairs without any trigonometry.
-        F.abs(F.col("target_latitude") - F.col("latitude")) <= radius_m * 1.001 / METRES_PER_DEGREE,
+        grid.is_level_with("target_latitude"),
         distance <= radius_m,
     ]
     return (

@@ -1,16 +1,25 @@
-"""Finding the events that are close to each other in both space and time."""
+"""Finding the events that are close to each other in both space and time.
 
+Events with the same position and minute are merged into a *site*, and sites that are close together
+in the same minute into a *block*. Sites are then matched with blocks through a grid over space and
+time. A block that lies wholly within the radius is matched as one row, and only a block on the rim is
+opened, so a pile-up does not produce a row for every pair.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import METRES_PER_DEGREE, SearchGrid, metres_to
 from kerbline.sources.scratch import materialize
 
+PLACE_AND_TIME = ("latitude", "longitude", "minute")
+
 # Search cells are this many times wider, in space and in time, than the range looked for. Wider
 # cells copy fewer rows into neighbouring cells, but compare more rows within each.
-_CELL_TO_RANGE = 6
+_CELL_TO_RANGE = 5
 
 # Blocks are this many times narrower than the radius, so all sites of a block are within range of
 # each other.
@@ -18,28 +27,29 @@ _BLOCKS_PER_RADIUS = 4
 
 
 def to_sites(events: DataFrame, id_column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Merge events with the same keys, position and ``minute`` into one site.
-
-    A site has the number of its ``events`` and their smallest id as ``site_id``. However many events
-    share a position, they are then compared once per minute.
-    """
+    """One row per keys, position and ``minute``, with its number of ``events`` and their smallest id."""
     return materialize(
-        events.groupBy(*keys, "latitude", "longitude", "minute").agg(
+        events.groupBy(*keys, *PLACE_AND_TIME).agg(
             F.min(id_column).alias("site_id"), F.count("*").alias("events")
         )
     )
 
 
-def _block_cell(radius_m: float, latitude: str = "latitude", longitude: str = "longitude") -> Column:
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in PLACE_AND_TIME})
+
+
+def _with_block_cell(rows: DataFrame, radius_m: float, prefix: str = "") -> DataFrame:
     degrees = radius_m / _BLOCKS_PER_RADIUS / METRES_PER_DEGREE
-    return F.shiftleft(F.floor(F.col(latitude) / degrees), 32) + F.floor(F.col(longitude) / degrees)
+    row, column = (F.floor(F.col(prefix + axis) / degrees) for axis in ("latitude", "longitude"))
+    return rows.withColumn("block_cell", F.shiftleft(row, 32) + column)
 
 
 def _blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise each block by its first site and by how far any other can be from that one."""
     extent = F.hypot(F.max("latitude") - F.min("latitude"), F.max("longitude") - F.min("longitude"))
     return (
-        members.groupBy(*keys, "other_minute", "block_cell")
+        members.groupBy(*keys, "minute", "block_cell")
         .agg(
             F.min("site_id").alias("block_id"),
             F.min_by("latitude", "site_id").alias("latitude"),
@@ -51,27 +61,24 @@ def _blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"latitude": "other_latitude", "longitude": "other_longitude"})
-
-
-def _meet(sites: DataFrame, blocks: DataFrame, radius_m: float, lags: range, keys: Sequence[str]) -> DataFrame:
-    """Pair each site with the blocks that are ``lags`` minutes earlier and may reach into its radius."""
-    grid = SearchGrid(radius_m * (1 + 2 / _BLOCKS_PER_RADIUS), radius_m * _CELL_TO_RANGE)
-    period_minutes = len(lags) * _CELL_TO_RANGE
-    periods = [F.floor((F.col("other_minute") + lag) / period_minutes) for lag in (lags[0], lags[-1])]
-    homes = grid.with_home_cell(sites).withColumn("period", F.floor(F.col("minute") / period_minutes))
-    reach = grid.with_reached_cells(blocks).withColumn("period", F.explode(F.sequence(*periods)))
+def _meet(sites: DataFrame, blocks: DataFrame, reach_m: float, lags: range, keys: Sequence[str]) -> DataFrame:
+    """Pair each site with the blocks, ``lags`` minutes earlier, whose first site may be within reach."""
+    grid = SearchGrid(reach_m, cell_m=reach_m * _CELL_TO_RANGE)
+    minute, period_minutes = F.col("minute"), len(lags) * _CELL_TO_RANGE
+    later_periods = F.sequence(*[F.floor((minute + lag) / period_minutes) for lag in (lags[0], lags[-1])])
+    homes = grid.with_home_cell(sites).withColumn("period", F.floor(minute / period_minutes))
+    reach = grid.with_reached_cells(blocks).withColumn("period", F.explode(later_periods))
 
     def keyed(rows: DataFrame) -> DataFrame:
         # One well-spread number sorts much faster than several columns.
         return rows.withColumn("cell", F.xxhash64("cell", "period")).drop("period")
 
+    # Both sides grow with the events, so neither is ever broadcast.
     return (
         keyed(homes.drop("events"))
         .join(_as_other(keyed(reach)).hint("merge"), ["cell", *keys])
-        .withColumn("minutes_after", F.col("minute") - F.col("other_minute"))
-        .where(F.col("minutes_after").between(lags[0], lags[-1]))
+        .withColumn("minutes_after", minute - F.col("other_minute"))
+        .where(F.col("minutes_after").between(lags[0], lags[-1]) & grid.is_level_with("other_latitude"))
         .withColumn("distance_m", metres_to("other_latitude", "other_longitude"))
     )
 
@@ -81,17 +88,16 @@ def earlier_neighbours(
 ) -> DataFrame:
     """Match each of :func:`to_sites` with the events near it, ``min_minutes`` to ``max_minutes`` earlier.
 
-    Sites that are close together in the same minute form a block. A block that lies wholly within
-    the radius is matched as one row, and only a block on the rim is opened, so a pile-up does not
-    produce a row for every pair. Each matching event is counted in exactly one row.
+    Only events with the same ``keys`` match, and each is counted in exactly one row. A row has:
 
-    A row has the site's id, position and minute; ``minutes_after``; ``events``, how many it stands for;
-    ``other_id`` and ``distance_m`` of the one with the smallest id; and ``block_id``, the smallest id in
-    their block.
+    - the site's ``site_id``, position and ``minute``;
+    - ``events``, how many matches it stands for, and ``minutes_after``, which is the same for them all;
+    - ``other_id`` and ``distance_m`` of the match with the smallest id;
+    - ``block_id``, the smallest id in the block of the matches.
     """
     lags = range(min_minutes, max_minutes + 1)
     distance, spread = F.col("distance_m"), F.col("spread_m")
-    members = sites.withColumnRenamed("minute", "other_minute").withColumn("block_cell", _block_cell(radius_m))
+    members = _with_block_cell(sites, radius_m)
     blocks = materialize(_blocks(members, keys))
 
     inside = (
@@ -99,15 +105,16 @@ def earlier_neighbours(
         .where(distance + spread <= radius_m)
         .withColumn("other_id", F.col("block_id"))
     )
+    widest_spread_m = math.sqrt(2) * radius_m / _BLOCKS_PER_RADIUS
+    others = _as_other(members).withColumnRenamed("site_id", "other_id")
     on_rim = (
-        _meet(sites, blocks.where(spread > 0), radius_m, lags, keys)
+        _meet(sites, blocks.where(spread > 0), radius_m + widest_spread_m, lags, keys)
         .where((distance + spread > radius_m) & (distance - spread <= radius_m))
-        .withColumn("block_cell", _block_cell(radius_m, "other_latitude", "other_longitude"))
+        .transform(_with_block_cell, radius_m, prefix="other_")
         .drop("other_latitude", "other_longitude", "events")
-        .join(_as_other(members).withColumnRenamed("site_id", "other_id"), [*keys, "other_minute", "block_cell"])
+        .join(others, [*keys, "other_minute", "block_cell"])
         .withColumn("distance_m", metres_to("other_latitude", "other_longitude"))
         .where(distance <= radius_m)
     )
-    site = ("site_id", "latitude", "longitude", "minute")
-    columns = (*site, "minutes_after", "events", "other_id", "distance_m", "block_id")
+    columns = ("site_id", *PLACE_AND_TIME, "events", "minutes_after", "other_id", "distance_m", "block_id")
     return inside.select(*columns).union(on_rim.select(*columns))

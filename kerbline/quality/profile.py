@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import trimmed
+from kerbline.sources.readers import small_table
+
+_VALUE_COUNTS = "column_name string, value string, count bigint"
 
 
 def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,10 +23,13 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.sum(F.when(condition, rows).otherwise(0))
 
     is_known = value.isNotNull()
+    # These add nothing to any count, but give each column its row even if the table is empty.
+    placeholders = small_table(table.sparkSession, [(name, None, 0) for name in columns], _VALUE_COUNTS)
     return (
         table.unpivot([], list(columns), "column_name", "value")
         .groupBy("column_name", "value")
         .count()
+        .union(placeholders)
         .groupBy("column_name")
         .agg(
             F.sum(rows).alias("row_count"),

@@ -6,6 +6,7 @@ from kerbline.dataset import Dataset
 from kerbline.operators import versions
 from kerbline.operators.gold import daily_stats
 from kerbline.plans import current, incremental
+from kerbline.quality import feeds
 from kerbline.sources.scratch import scratch_path
 from kerbline.sources.writers import replace_table
 
@@ -33,6 +34,11 @@ def collision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(versions.version_history(data.published(), data.amended()), scratch_path(spark, "history"))
 
 
+def amendment_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's amendments changed, and how many casualties they added or took back."""
+    return feeds.amendment_kinds(collision_history(spark, data_dir))
+
+
 def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly borough figures that amendments change, before and after."""
     data = Dataset(spark, data_dir)

@@ -144,6 +144,12 @@ def resolve_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return street_names.resolve_street_names(Dataset(spark, data_dir).raw())
 
 
+def resolved_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred intersections with most casualties, with abbreviations and typos resolved."""
+    data = Dataset(spark, data_dir)
+    return streets.dangerous_intersections(data.crashes(), street_names.resolve_street_names(data.raw()))
+
+
 def high_injury_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked street stretches that hold most casualties on least road."""
     data = Dataset(spark, data_dir)

@@ -82,30 +82,31 @@ def quarantine_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the crash export and store it by year and month."""
-    return layers.build_silver_collisions(spark, Dataset(spark, data_dir).raw(), scratch_path(spark, "collisions"))
+    raw = Dataset(spark, data_dir).as_stored()
+    return layers.build_silver_collisions(spark, raw, scratch_path(spark, "collisions"))
 
 
 def silver_collisions_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver crashes in a narrower layout with ids and streets, set purely by configuration."""
-    raw = Dataset(spark, data_dir).raw()
+    raw = Dataset(spark, data_dir).as_stored()
     return layers.build_silver_collisions(spark, raw, scratch_path(spark, "collisions"), _STREET_LAYOUT)
 
 
 def silver_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the holiday records and store them by year."""
-    raw = Dataset(spark, data_dir).raw("holidays_raw")
+    raw = Dataset(spark, data_dir).as_stored("holidays_raw")
     return layers.build_silver_holidays(spark, raw, scratch_path(spark, "holidays"))
 
 
 def silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the main station's weather and store it by year and month."""
-    raw = Dataset(spark, data_dir).raw("weather_raw")
+    raw = Dataset(spark, data_dir).as_stored("weather_raw")
     return layers.build_silver_weather(spark, raw, scratch_path(spark, "weather"))
 
 
 def silver_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the station network's weather and store it by year and month."""
-    raw = Dataset(spark, data_dir).raw("station_weather")
+    raw = Dataset(spark, data_dir).as_stored("station_weather")
     return layers.build_silver_stations(spark, raw, scratch_path(spark, "stations"))
 
 

@@ -10,6 +10,7 @@ from kerbline.models.forecast import forecast_boroughs
 from kerbline.models.hour_clusters import cluster_zips_by_hour
 from kerbline.models.injury_risk import score_injury_risk
 from kerbline.models.level_shifts import level_shifts
+from kerbline.models.nowcast import nowcast_months
 
 # The predictive models learn from the years before this one and are applied from it on.
 HELD_OUT_FROM = 2025
@@ -32,6 +33,11 @@ def borough_crash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_boroughs(data.crashes(), data.days(), HELD_OUT_FROM)
 
 
+def monthly_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's crashes known on the latest crash date, and the total to expect once all are in."""
+    return nowcast_months(Dataset(spark, data_dir).crashes())
+
+
 def injury_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each held-out crash hurt someone, learned from earlier years."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.dataset import Dataset
 from kerbline.operators.silver import clean_weather
-from kerbline.quality import audits, repairs
+from kerbline.quality import audits, feeds, repairs
 from kerbline.quality.checks import FINDINGS, check_source
 from kerbline.quality.profile import profile_columns
 from kerbline.schemas import COLLISION_FIELDS
@@ -13,7 +13,9 @@ from kerbline.sources.readers import small_table
 
 
 def _findings(data: Dataset, critical: dict[str, list[str]]) -> DataFrame:
-    findings = [finding for name, columns in critical.items() for finding in check_source(data.raw(name), name, columns)]
+    findings = []
+    for name, columns in critical.items():
+        findings += check_source(data.as_stored(name), name, columns)
     return small_table(data.spark, findings, FINDINGS)
 
 
@@ -57,6 +59,16 @@ def holiday_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_responses(Dataset(spark, data_dir).raw("holiday_responses"))
 
 
+def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of columns that export files come with, and which of them silver cannot load."""
+    return feeds.export_layouts(Dataset(spark, data_dir).raw("collision_exports"))
+
+
+def station_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station readings that the rest of the network contradicts."""
+    return feeds.temperature_outliers(Dataset(spark, data_dir).stations())
+
+
 def weather_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of days without any weather row, and the crashes in them."""
     data = Dataset(spark, data_dir)

@@ -1,9 +1,13 @@
 WITH counted AS (
-    SELECT column_name, value, count(*) AS n
+    SELECT column_name, value, count(collision_id) AS n
     FROM (
-        SELECT crash_date, crash_time, borough, zip_code, COLUMNS('number_of_.*'), contributing_factor_vehicle_1
+        SELECT
+            collision_id, crash_date, crash_time, borough, zip_code,
+            COLUMNS('number_of_.*'), contributing_factor_vehicle_1
         FROM collisions_raw
-    ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+        UNION ALL BY NAME
+        SELECT NULL AS collision_id
+    ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE collision_id)))
     GROUP BY ALL
 )
 SELECT

@@ -74,6 +74,28 @@ RAW_UPDATES = _ddl(
     *_typed(COLLISION_FIELDS, "string"),
 )
 
+RAW_EXPORTS = "fetch_id bigint, file_name string, fetched_at timestamp_ntz, completed boolean, content string"
+
+RAW_HOLIDAYS = "date string, local_name string, name string, types array<string>"
+
+RAW_RESPONSES = "request_path string, country_code string, feed_year int, http_status int, body string"
+
+RAW_WEATHER = _ddl(
+    "station string, date string, latitude double, longitude double, name string",
+    *_typed(("prcp", "prcp_attributes", "snow", "tmax", "tmin", "wt01", "wt02"), "string"),
+)
+
+# The raw tables of a data folder, and the columns that are used of each.
+RAW_TABLES = {
+    "collisions_raw": RAW_COLLISIONS,
+    "collision_updates": RAW_UPDATES,
+    "collision_exports": RAW_EXPORTS,
+    "holidays_raw": RAW_HOLIDAYS,
+    "holiday_responses": RAW_RESPONSES,
+    "weather_raw": RAW_WEATHER,
+    "station_weather": RAW_WEATHER,
+}
+
 HOLIDAY_RECORD = _ddl(
     "date string, localName string, name string, countryCode string, fixed boolean, global boolean",
     "counties array<string>, launchYear int, types array<string>",

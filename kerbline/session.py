@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -24,7 +24,8 @@ def data_lines() -> Column:
     return F.array_remove(F.slice("lines", 2, F.size("lines")), "")
 
 
-def _with_header(attempts: DataFrame) -> DataFrame:
+def with_header(attempts: DataFrame) -> DataFrame:
+    """The complete downloads with the names in their ``header``, which is null if it is empty or broken."""
     return (
         complete_downloads(attempts)
         .withColumn("header", empty_as_null(F.regexp_replace(F.get("lines", 0), _BYTE_ORDER_MARK, "")))
@@ -39,7 +40,7 @@ def export_records(attempts: DataFrame, fields: Sequence[str]) -> DataFrame:
     names every field) and ``is_well_formed`` (sound quoting, and as many cells as the header).
     """
     headers = F.lit([export_header(name) for name in fields])
-    files = _with_header(attempts).select(
+    files = with_header(attempts).select(
         "fetch_id",
         "lines",
         F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
@@ -76,7 +77,7 @@ def infer_column_types(attempts: DataFrame, deciding_lines: int = 10_000) -> Dat
     The type is the narrowest one that fits the file's first ``deciding_lines`` data lines, which is
     what a loader that samples the head of a file would choose. Nulls are counted over all lines.
     """
-    files = _with_header(attempts).select("fetch_id", "header", data_lines().alias("lines"))
+    files = with_header(attempts).select("fetch_id", "header", data_lines().alias("lines"))
     columns = files.withColumn("line_count", F.size("lines")).select(
         "fetch_id", "line_count", F.posexplode("header").alias("column_index", "column_name")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.config import HolidaySource
-from kerbline.schemas import HOLIDAY_RECORD
+from kerbline.schemas import HOLIDAY_RECORD, RAW_RESPONSES
 from kerbline.sources import filesystem
 from kerbline.sources.filesystem import PathLike
 from kerbline.sources.readers import read_json_lines
@@ -15,8 +15,6 @@ from kerbline.sources.writers import replace_json_lines
 
 log = logging.getLogger(__name__)
 
-RESPONSES = "request_path string, country_code string, feed_year int, http_status int, body string"
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The feed's field names that differ from the table's column names.
@@ -32,7 +30,7 @@ _COLUMN_NAMES = {
 def read_responses(spark: SparkSession, source: HolidaySource) -> DataFrame:
     """A source's responses as a table. A saved file counts as a successful answer."""
     if source.format == "parquet":
-        return spark.read.schema(RESPONSES).parquet(source.path)
+        return spark.read.schema(RAW_RESPONSES).parquet(source.path)
     paths = {filesystem.join(source.path, str(year), source.country) for year in source.years}
     saved = sorted(path for path in paths if filesystem.exists(spark, path))
     year = F.element_at(F.split("_metadata.file_path", "/"), -2)

@@ -14,30 +14,12 @@ from pyspark.sql.types import StructType
 
 from kerbline.operators.crashes import dated_crashes
 from kerbline.operators.silver import clean_collisions, clean_holidays, clean_weather
-from kerbline.schemas import INJURED, KILLED, METRICS, RAW_COLLISIONS, RAW_UPDATES
-from kerbline.sources.holiday_feed import RESPONSES
+from kerbline.schemas import INJURED, KILLED, METRICS, RAW_TABLES
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
 PUBLISHED = datetime.datetime(2024, 6, 1, 12)
 
-_WEATHER = (
-    "station string, date string, latitude double, longitude double, name string, prcp string, "
-    "prcp_attributes string, snow string, tmax string, tmin string, wt01 string, wt02 string"
-)
-
-RAW_SCHEMAS = {
-    "collisions_raw": RAW_COLLISIONS,
-    "collision_updates": RAW_UPDATES,
-    "collision_exports": (
-        "fetch_id bigint, file_name string, fetched_at timestamp_ntz, completed boolean, content string"
-    ),
-    "holidays_raw": "date string, local_name string, name string, types array<string>",
-    "holiday_responses": RESPONSES,
-    "weather_raw": _WEATHER,
-    "station_weather": _WEATHER,
-}
-
 Rows = Iterable[Mapping | Sequence]
 
 
@@ -96,14 +78,14 @@ def download(fetch_id: int, content: str | None, file_name: str = "a.csv", hour:
 
 
 def _arrow(schema: str, rows: Rows) -> pa.Table:
-    row_type = StructType.fromDDL(RAW_SCHEMAS.get(schema, schema))
+    row_type = StructType.fromDDL(RAW_TABLES.get(schema, schema))
     records = [row if isinstance(row, Mapping) else dict(zip(row_type.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(row_type))
 
 
 def table(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
     """A table from dicts or tuples. ``schema`` is DDL or the name of a raw table."""
-    return spark.createDataFrame(_arrow(schema, rows), RAW_SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(_arrow(schema, rows), RAW_TABLES.get(schema, schema))
 
 
 def write_table(path: Path, schema: str, rows: Rows) -> None:

@@ -20,6 +20,7 @@ from kerbline.models.forecast import forecast_boroughs
 from kerbline.models.hour_clusters import cluster_zips_by_hour
 from kerbline.models.injury_risk import score_injury_risk
 from kerbline.models.level_shifts import level_shifts
+from kerbline.models.nowcast import nowcast_months
 from kerbline.models.severity import poisson_quantiles, severity_intervals
 from kerbline.operators.days import daily_series
 from kerbline.queries import models
@@ -163,6 +164,14 @@ def test_forecasts_learn_the_week_and_ignore_the_held_out_crashes(spark):
     assert_rows(forecast(50).select("date", "predicted"), [(row.date, row.predicted) for row in rows])
 
 
+def test_the_nowcast_comes_close_to_the_count_that_is_published_later(spark, sample_root):
+    crashes, june = Dataset(spark, sample_root / "sf0.1").crashes(), day("2025-06-01")
+    final = crashes.where(F.trunc("date", "month") == june).select("collision_id").distinct().count()
+    nowcast = nowcast_months(crashes, as_of=day("2025-06-30")).orderBy(F.desc("month_start")).first()
+    assert nowcast.month_start == june
+    assert abs(nowcast.expected_crashes - final) < (final - nowcast.known_crashes) / 3
+
+
 def brute_force_segments(counts, min_days):
     def squared_error(start, end):
         values = counts[start:end]

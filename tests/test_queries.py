@@ -4,8 +4,9 @@ import pytest
 
 from kerbline.queries import steps
 from kerbline.queries.catalog import all_queries, cross_check_sql
+from kerbline.schemas import RAW_TABLES
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import JOB_FAILURE, RAW_SCHEMAS, write_table
+from tests.builders import JOB_FAILURE, write_table
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
@@ -33,7 +34,7 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in RAW_SCHEMAS:
+    for name in RAW_TABLES:
         write_table(folder / f"{name}.parquet", name, [])
     return folder
 

@@ -6,10 +6,11 @@ import pytest
 
 from kerbline.analytics.corridors import high_injury_corridors
 from kerbline.analytics.street_names import resolve_street_names
+from kerbline.analytics.streets import dangerous_intersections
 from kerbline.functions.geo import METRES_PER_DEGREE
 from kerbline.operators.crashes import typed_reports
 from kerbline.queries import analytics
-from tests.builders import crash, raw_crashes
+from tests.builders import crash, raw_crashes, typed_crashes
 from tests.comparison import assert_rows
 
 
@@ -80,6 +81,18 @@ def test_a_typo_goes_to_the_look_alike_where_it_was_reported(spark):
     assert names == {"BRANDALE ROAD": "BRANDALE ROAD", "BRANVALE ROAD": "BRANVALE ROAD", "BRANALE ROAD": "BRANVALE ROAD"}
 
 
+def test_resolved_names_keep_an_intersection_in_one_piece(spark):
+    town = Town()
+    town.along("HALE ROAD", 20, cross_street_name="MILL LANE", injured=1)
+    town.along("Mill Ln", 4, cross_street_name="HALE RD", injured=1)
+    town.along("HAL ROAD", 1, cross_street_name="MILL LANE", injured=1)
+    town.along("HALE ROAD", 1, cross_street_name="HALE RD", injured=1)
+    crashes = typed_crashes(spark, town.rows)
+    assert dangerous_intersections(crashes).count() == 4
+    ranking = dangerous_intersections(crashes, resolved(spark, town))
+    assert_rows(ranking.drop("last_crash"), [(1, "HALE ROAD", "MILL LANE", 25, 25)])
+
+
 def test_corridors_are_the_planted_stretches(spark):
     town = Town()
     for north in range(0, 10_000, 50):
