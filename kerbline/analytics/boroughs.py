@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.dates import hour_of_day, month_start
 from kerbline.functions.geo import is_located
 from kerbline.functions.numbers import count_or_zero
@@ -39,8 +40,9 @@ def hour_weekday_profile(crashes: DataFrame) -> DataFrame:
     """Crashes and severity by borough, weekday (Monday is 1) and hour, which is null for a bad time."""
     count = F.col("crashes")
     return (
-        crashes.groupBy("borough", (F.weekday("date") + 1).alias("weekday"), hour_of_day("crash_time").alias("hour"))
-        .agg(F.count("*").alias("crashes"), F.sum("casualties").alias("casualties"))
+        crashes.withColumns({"weekday": F.weekday("date") + 1, "hour": hour_of_day("crash_time")})
+        .groupBy("borough", "weekday", "hour")
+        .agg(row_count("crashes"), *summed("casualties"))
         .withColumn("severity_rate", F.col("casualties") / count)
         .withColumn("share", count / F.sum(count).over(Window.partitionBy("borough")))
     )
@@ -50,7 +52,7 @@ def year_over_year(crashes: DataFrame) -> DataFrame:
     """Every borough's crashes in every month, against the month a year earlier and summed year to date."""
     monthly = materialize(
         crashes.groupBy("borough", month_start("date").alias("month_start")).agg(
-            F.count("*").alias("crashes"), F.sum("killed").alias("killed")
+            row_count("crashes"), *summed("killed")
         )
     )
     months = DateSpan.of(monthly, "month_start").each_month()
@@ -77,7 +79,7 @@ def distinct_sites(crashes: DataFrame, sketch_bits: int = 14) -> DataFrame:
     return (
         each_once(crashes.where(is_located()), "borough", F.year("date").alias("year"), site)
         .groupBy("borough", "year")
-        .agg(F.count("*").alias("crashes"), F.hll_sketch_agg("site", sketch_bits).alias("sketch"))
+        .agg(row_count("crashes"), F.hll_sketch_agg("site", sketch_bits).alias("sketch"))
         .groupingSets([["borough", "year"], ["borough"]], "borough", "year")
-        .agg(F.sum("crashes").alias("crashes"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"))
+        .agg(*summed("crashes"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"))
     )

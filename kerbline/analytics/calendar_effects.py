@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count
 from kerbline.functions.labels import holiday_label, weekend_label
 from kerbline.operators.reports import severity_rate
 from kerbline.schemas import NO_HOLIDAY
@@ -25,7 +26,7 @@ def day_type_averages(days: DataFrame) -> DataFrame:
         .unpivot(["crashes", "injured", "killed"], list(labels), "dimension", "label")
         .groupBy("dimension", "label")
         .agg(
-            F.count("*").alias("days"),
+            row_count("days"),
             F.avg("crashes").alias("avg_crashes"),
             F.avg("injured").alias("avg_injured"),
             daily_severity_rate(),
@@ -62,7 +63,7 @@ def holiday_lift(days: DataFrame, holidays: DataFrame, control_weeks: int = 4) -
         days.where(~F.col("is_holiday"))
         .withColumn("shift", F.explode(F.lit(shifts)))
         .groupBy(F.date_add("date", "shift").alias("date"))
-        .agg(F.count("*").alias("control_days"), F.avg("crashes").alias("baseline"))
+        .agg(row_count("control_days"), F.avg("crashes").alias("baseline"))
     )
     return (
         holidays.select(F.col("date").alias("holiday_date"), "holiday_name")

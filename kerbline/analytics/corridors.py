@@ -7,7 +7,8 @@ its road, and a sliding window finds the stretches where casualties are densest.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import METRES_PER_DEGREE, is_located, map_cell
+from kerbline.functions.columns import summed
+from kerbline.functions.geo import AXES, METRES_PER_DEGREE, is_located, map_cell
 from kerbline.functions.streets import address_street
 from kerbline.functions.text import trimmed
 from kerbline.operators.components import with_regions
@@ -16,7 +17,7 @@ from kerbline.operators.ordering import with_running_totals
 from kerbline.sources.scratch import materialize
 
 # Crashes are merged into spots of about 10 metres.
-_SPOT_DECIMALS = 4
+_SPOTS_PER_DEGREE = 10_000
 
 # Places with the same name are one road if cells of about 2 km join them up.
 _ROAD_CELLS_PER_DEGREE = 50
@@ -24,8 +25,8 @@ _ROAD_CELLS_PER_DEGREE = 50
 _TOLL = ("crashes", "injured", "killed")
 
 
-def _summed_toll() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _TOLL]
+def _length_m(block_m: int) -> Column:
+    return ((F.max("block") - F.min("block") + 1) * block_m).alias("length_m")
 
 
 def _casualties() -> Column:
@@ -38,13 +39,13 @@ def _spots(reports: DataFrame, street_names: DataFrame) -> DataFrame:
     placed = each_once(
         reports.where(is_located()).withColumn("address_street", address_street("off_street_name")),
         F.coalesce(*[F.when(trimmed(name) != "", F.col(name)) for name in names]).alias("street_name"),
-        *[(F.rint(F.col(axis) * 10**_SPOT_DECIMALS) / 10**_SPOT_DECIMALS).alias(axis) for axis in ("latitude", "longitude")],
+        *[(F.rint(F.col(axis) * _SPOTS_PER_DEGREE) / _SPOTS_PER_DEGREE).alias(axis) for axis in AXES],
         *[F.greatest(name, F.lit(0)).alias(name) for name in ("injured", "killed")],
     )
     return (
         placed.withColumn("crashes", F.lit(1))
         .groupBy("street_name", "latitude", "longitude")
-        .agg(*_summed_toll())
+        .agg(*summed(*_TOLL))
         .join(street_names.select("street_name", F.col("canonical_street").alias("street")), "street_name")
         .select("street", "latitude", "longitude", *map_cell(_ROAD_CELLS_PER_DEGREE), *_TOLL)
     )
@@ -61,7 +62,8 @@ def _blocks(spots: DataFrame, block_m: int) -> DataFrame:
     """The toll of each block of each road, numbered along the principal axis of the road's spots."""
     shrink = F.cos(F.radians(F.avg("latitude")))
     east_variance = F.var_pop("longitude") * shrink * shrink
-    bearing = F.atan2(2 * F.covar_pop("longitude", "latitude") * shrink, east_variance - F.var_pop("latitude")) / 2
+    covariance = F.covar_pop("longitude", "latitude") * shrink
+    bearing = F.atan2(2 * covariance, east_variance - F.var_pop("latitude")) / 2
     # Rounded, so that the order in which tasks add up cannot move a spot into another block.
     axes = spots.groupBy("road").agg(
         F.min("latitude").alias("origin_latitude"),
@@ -74,7 +76,7 @@ def _blocks(spots: DataFrame, block_m: int) -> DataFrame:
     return (
         spots.join(axes, "road")
         .groupBy("road", "street", F.floor((north + east) * (METRES_PER_DEGREE / block_m)).alias("block"))
-        .agg(*_summed_toll(), *[F.round(F.avg(axis), 6).alias(axis) for axis in ("latitude", "longitude")])
+        .agg(*summed(*_TOLL), *[F.round(F.avg(axis), 6).alias(axis) for axis in AXES])
     )
 
 
@@ -95,19 +97,15 @@ def _stretches(blocks: DataFrame, window_blocks: int, block_m: int) -> DataFrame
         .withColumn("stretch", F.count_if("is_break").over(along))
         .groupBy("road", "street", "stretch")
         .agg(
-            *[F.min_by(axis, "block").alias(f"from_{axis}") for axis in ("latitude", "longitude")],
-            *[F.max_by(axis, "block").alias(f"to_{axis}") for axis in ("latitude", "longitude")],
+            *[F.min_by(axis, "block").alias(f"from_{axis}") for axis in AXES],
+            *[F.max_by(axis, "block").alias(f"to_{axis}") for axis in AXES],
             _length_m(block_m),
-            *_summed_toll(),
+            *summed(*_TOLL),
         )
         .drop("road", "stretch")
     )
 
 
-def _length_m(block_m: int) -> Column:
-    return ((F.max("block") - F.min("block") + 1) * block_m).alias("length_m")
-
-
 def high_injury_corridors(
     reports: DataFrame,
     street_names: DataFrame,

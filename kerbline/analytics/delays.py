@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import evaluated_once
+from kerbline.functions.columns import evaluated_once, row_count
 from kerbline.functions.dates import hours_between, moment, month_start
 from kerbline.operators.crashes import each_once
 
@@ -18,7 +18,7 @@ def delay_triangle(crashes: DataFrame) -> DataFrame:
     return (
         each_once(crashes, month_start("date").alias("month_start"), lag.alias("lag_months"))
         .groupBy("month_start", "lag_months")
-        .agg(F.count("*").alias("crashes"))
+        .agg(row_count("crashes"))
         .withColumns({"known_crashes": known, "known_share": known / F.sum("crashes").over(same_month)})
     )
 
@@ -35,5 +35,5 @@ def delay_quantiles(crashes: DataFrame, accuracy: int = 5_000) -> DataFrame:
     return (
         each_once(timed, "borough", F.year("date").alias("year"), "hours")
         .groupBy("borough", "year")
-        .agg(F.count("*").alias("crashes"), *quantiles)
+        .agg(row_count("crashes"), *quantiles)
     )

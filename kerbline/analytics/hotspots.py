@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.geo import is_located, map_cell
 from kerbline.operators.components import with_regions
 from kerbline.operators.crashes import each_once
@@ -17,7 +18,7 @@ def hotspot_zones(reports: DataFrame, cells_per_degree: int = 500, times_mean: i
     cells = materialize(
         each_once(reports.where(is_located()), *map_cell(cells_per_degree), "casualties")
         .groupBy("cell_row", "cell_column")
-        .agg(F.count("*").alias("crashes"), F.sum("casualties").alias("casualties"))
+        .agg(row_count("crashes"), *summed("casualties"))
     )
     threshold = cells.agg(F.avg("crashes") * times_mean).scalar()
     corner = F.min(F.struct("cell_row", "cell_column"))
@@ -27,9 +28,8 @@ def hotspot_zones(reports: DataFrame, cells_per_degree: int = 500, times_mean: i
         .agg(
             corner["cell_row"].alias("zone_row"),
             corner["cell_column"].alias("zone_column"),
-            F.count("*").alias("cells"),
-            F.sum("crashes").alias("crashes"),
-            F.sum("casualties").alias("casualties"),
+            row_count("cells"),
+            *summed("crashes", "casualties"),
         )
         .drop("region")
     )

@@ -16,8 +16,9 @@ from kerbline.sources.scratch import materialize
 
 def _events(crashes: DataFrame, *columns: str) -> DataFrame:
     """Each crash that has a position and a valid time, once."""
-    timed = crashes.where(is_located()).withColumn("minute", evaluated_once(epoch_minute("date", "crash_time")))
-    return materialize(each_once(timed.where(F.isnotnull("minute")), *PLACE_AND_TIME, *columns))
+    minute = evaluated_once(epoch_minute("date", "crash_time"))
+    timed = crashes.where(is_located()).withColumn("minute", minute).where("minute IS NOT NULL")
+    return materialize(each_once(timed, *PLACE_AND_TIME, *columns))
 
 
 def secondary_crashes(crashes: DataFrame, radius_m: float = 200, max_minutes: int = 60) -> DataFrame:
@@ -43,7 +44,9 @@ def duplicate_groups(crashes: DataFrame, radius_m: float = 25, max_minutes: int
     group is everything that chains of links connect.
     """
     site_key = ["vehicle", *PLACE_AND_TIME]
-    typed = crashes.withColumn("vehicle", evaluated_once(category(VEHICLE_TYPES[0]))).dropna(subset="vehicle")
+    typed = crashes.withColumn("vehicle", evaluated_once(category(VEHICLE_TYPES[0]))).where(
+        "vehicle IS NOT NULL"
+    )
     events = _events(typed, "vehicle")
     sites = to_sites(events, "collision_id", ["vehicle"])
     # The sites of a block are all linked to each other, so one link to the block reaches them all.

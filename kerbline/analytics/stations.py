@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.config import FIRST_YEAR
-from kerbline.functions.geo import is_located
+from kerbline.functions.columns import row_count
+from kerbline.functions.geo import AXES, is_located
 from kerbline.functions.labels import weather_condition
 from kerbline.operators.crashes import since_year
 from kerbline.operators.days import weather_by_date
@@ -17,11 +18,10 @@ def nearest_station_weather(
 ) -> DataFrame:
     """Each crash once, with the weather of the nearest station in range that reported on its day."""
     located = is_located()
-    points = since_year(crashes, first_year).select(
-        "collision_id", "date", *[F.when(located, F.col(axis)).alias(axis) for axis in ("latitude", "longitude")]
-    )
+    position = [F.when(located, F.col(axis)).alias(axis) for axis in AXES]
+    points = since_year(crashes, first_year).select("collision_id", "date", *position)
     report = F.struct("station", "temp_max_c", "precipitation_mm", weather_condition().alias("condition"))
-    targets = stations.where(located).select("date", "latitude", "longitude", report.alias("target"))
+    targets = stations.where(located).select("date", *AXES, report.alias("target"))
     return with_nearest(points, targets, ["date"], radius_km * 1000).select(
         "collision_id",
         "date",
@@ -40,7 +40,7 @@ def agreement_with_main(stations: DataFrame, main_weather: DataFrame) -> DataFra
         stations.join(F.broadcast(main), "date", "left")
         .groupBy("station")
         .agg(
-            F.count("*").alias("days"),
+            row_count("days"),
             F.count("main").alias("shared_days"),
             F.avg((weather_condition() == F.col("main")).cast("int")).alias("agreement"),
             F.avg(F.abs(F.col("temp_max_c") - F.col("max_temp"))).alias("temp_gap_c"),

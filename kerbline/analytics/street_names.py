@@ -8,6 +8,7 @@ condition keeps apart real streets whose names happen to be alike.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.geo import map_cell
 from kerbline.functions.streets import address_street, matching_key, spelled_out, typo_signatures
 from kerbline.functions.text import street_label
@@ -29,9 +30,9 @@ def _mentions(raw: DataFrame) -> DataFrame:
     return (
         each_once(raw, names.alias("names"), *map_cell(_CELLS_PER_DEGREE))
         .select(F.explode("names").alias("street_name"), *_CELL)
-        .dropna(subset="street_name")
+        .where("street_name IS NOT NULL")
         .groupBy("street_name", *_CELL)
-        .agg(F.count("*").alias("mentions"))
+        .agg(row_count("mentions"))
     )
 
 
@@ -70,7 +71,7 @@ def _follow_chains(corrections: DataFrame) -> DataFrame:
     while True:
         corrections = materialize(corrections)
         onward = corrections.join(corrections.toDF("target", "next_target"), "target", "left")
-        if onward.dropna(subset="next_target").isEmpty():
+        if onward.where("next_target IS NOT NULL").isEmpty():
             return corrections
         corrections = onward.select("key", F.coalesce("next_target", "target").alias("target"))
 
@@ -89,12 +90,12 @@ def resolve_street_names(raw: DataFrame, dominance: int = 5) -> DataFrame:
     located = F.sum(F.when(F.isnotnull("cell_row"), F.col("mentions")).otherwise(0))
     names = materialize(
         mentions.groupBy("street_name")
-        .agg(F.sum("mentions").alias("mentions"), located.alias("located"))
+        .agg(*summed("mentions"), located.alias("located"))
         .withColumn("spelling", spelled_out("street_name"))
         .withColumn("key", matching_key("spelling"))
-    ).dropna(subset="key")
+    ).where("key IS NOT NULL")
 
-    keys = names.groupBy("key").agg(F.sum("mentions").alias("mentions"), F.sum("located").alias("located"))
+    keys = names.groupBy("key").agg(*summed("mentions", "located"))
     places = (
         mentions.dropna()
         .join(names.select("street_name", "key"), "street_name")

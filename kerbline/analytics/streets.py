@@ -64,6 +64,6 @@ def frequent_streets(raw: DataFrame, one_in: int = 200) -> DataFrame:
         .count()
         .groupBy(street_label("on_street_name").alias("street"))
         .agg(F.sum("count").alias("crashes"))
-    ).dropna(subset="street")
+    ).where("street IS NOT NULL")
     with_total = streets.withColumn("total_crashes", streets.agg(F.sum("crashes")).scalar())
     return with_total.where(F.col("crashes") * one_in >= F.col("total_crashes"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.analytics.calendar_effects import daily_severity_rate
 from kerbline.config import FIRST_YEAR
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.labels import weather_condition
 from kerbline.functions.numbers import exact_square
 from kerbline.functions.text import category
@@ -25,8 +26,8 @@ def temperature_rain_bands(days: DataFrame, band_c: int = 5) -> DataFrame:
     rain_band = F.when(rain <= 0, "dry").when(rain < HEAVY_RAIN_MM, "light").when(rain.isNotNull(), "heavy")
     temp_band = (F.floor(F.col("max_temp") / band_c) * float(band_c)).try_cast("int")
     return days.groupBy(temp_band.alias("temp_band_c"), rain_band.alias("rain_band")).agg(
-        F.count("*").alias("days"),
-        F.sum("crashes").alias("crashes"),
+        row_count("days"),
+        *summed("crashes"),
         F.avg("crashes").alias("avg_crashes"),
         daily_severity_rate(),
     )
@@ -65,7 +66,7 @@ def zip_sensitivity(crashes: DataFrame, days: DataFrame) -> DataFrame:
         return F.try_divide(co_movement, F.sqrt(count_spread.cast("double") * moments.variance))
 
     return (
-        crashes.dropna(subset="zip_code")
+        crashes.where("zip_code IS NOT NULL")
         .groupBy("zip_code", "date")
         .count()
         .join(F.broadcast(days.drop("crashes")), "date")
@@ -89,7 +90,8 @@ def factors_by_weather(crashes: DataFrame, weather: DataFrame, first_year: int =
     # Factors are free text and may be many, but there are only five conditions.
     conditions = counts.groupBy("weather_condition").agg(F.sum("crashes").alias("condition_crashes"))
     share = F.col("crashes") / F.col("condition_crashes")
-    overall_share = F.sum("crashes").over(Window.partitionBy("factor")) / counts.agg(F.sum("crashes")).scalar()
+    all_crashes = counts.agg(F.sum("crashes")).scalar()
+    overall_share = F.sum("crashes").over(Window.partitionBy("factor")) / all_crashes
     return counts.join(F.broadcast(conditions), "weather_condition").select(
         "weather_condition", "factor", "crashes", share.alias("share"), (share / overall_share).alias("lift")
     )
@@ -106,5 +108,5 @@ def borough_year_weather_cube(gold: DataFrame) -> DataFrame:
         .agg(*[F.sum(source).alias(name) for name, source in sums.items()])
         .withColumn("year", F.year("date"))
         .cube("borough", "year", "weather_condition")
-        .agg(*[F.sum(name).alias(name) for name in sums], F.count_distinct("date").alias("dates"))
+        .agg(*summed(*sums), F.count_distinct("date").alias("dates"))
     )

@@ -7,6 +7,7 @@ one row per calendar day.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.dates import date_literal
 from kerbline.functions.numbers import exact_square
 from kerbline.operators.crashes import each_once
@@ -22,9 +23,9 @@ def _days_around(first: int, last: int) -> WindowSpec:
 def rolling_totals(crashes: DataFrame) -> DataFrame:
     """For each ZIP code and day with a crash, the totals of the 7 and 28 calendar days that end on it."""
     return (
-        crashes.dropna(subset="zip_code")
+        crashes.where("zip_code IS NOT NULL")
         .groupBy("zip_code", "date")
-        .agg(F.count("*").alias("crashes"), F.sum("injured").alias("injured"))
+        .agg(row_count("crashes"), *summed("injured"))
         .withColumn("day_number", F.unix_date("date"))
         .select(
             "zip_code",
@@ -38,27 +39,30 @@ def rolling_totals(crashes: DataFrame) -> DataFrame:
 
 
 def top_zips(crashes: DataFrame, count: int = 3) -> DataFrame:
-    """The ZIP codes with most casualties in each known borough and year; crashes, then the code break ties."""
-    ranking = Window.partitionBy("borough", "year").orderBy(F.desc("casualties"), F.desc("crashes"), "zip_code")
+    """The ZIP codes with most casualties in each known borough and year. Ties go by crashes, then code."""
+    worst_first = F.desc("casualties"), F.desc("crashes"), "zip_code"
+    rank = F.row_number().over(Window.partitionBy("borough", "year").orderBy(*worst_first))
     return (
         crashes.where((F.col("borough") != UNKNOWN_BOROUGH) & F.isnotnull("zip_code"))
         .groupBy("borough", F.year("date").alias("year"), "zip_code")
-        .agg(F.count("*").alias("crashes"), F.sum("casualties").alias("casualties"))
-        .select("borough", "year", F.row_number().over(ranking).alias("rank"), "zip_code", "crashes", "casualties")
+        .agg(row_count("crashes"), *summed("casualties"))
+        .select("borough", "year", rank.alias("rank"), "zip_code", "crashes", "casualties")
         .where(F.col("rank") <= count)
     )
 
 
-def spike_days(crashes: DataFrame, baseline_days: int = 28, deviations: int = 4, min_crashes: int = 5) -> DataFrame:
+def spike_days(
+    crashes: DataFrame, baseline_days: int = 28, deviations: int = 4, min_crashes: int = 5
+) -> DataFrame:
     """Days on which a ZIP area had more crashes than ``deviations`` standard deviations above its baseline.
 
     The baseline is the ``baseline_days`` before the day, empty ones included, so the first days of the
     data are not judged. The test is multiplied out into whole numbers and never depends on rounding.
     """
     daily = materialize(
-        each_once(crashes.dropna(subset="zip_code"), "zip_code", "date")
+        each_once(crashes.where("zip_code IS NOT NULL"), "zip_code", "date")
         .groupBy("zip_code", "date")
-        .agg(F.count("*").alias("crashes"))
+        .agg(row_count("crashes"))
     )
     before = _days_around(-baseline_days, -1)
     count, total = F.col("crashes"), F.col("total")

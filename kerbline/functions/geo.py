@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+AXES = ("latitude", "longitude")
 EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
@@ -30,7 +31,7 @@ def map_cell(cells_per_degree: int) -> list[Column]:
     located = is_located()
     return [
         F.when(located, F.floor(F.col(axis) * cells_per_degree).cast("int")).alias(name)
-        for axis, name in (("latitude", "cell_row"), ("longitude", "cell_column"))
+        for axis, name in zip(AXES, ("cell_row", "cell_column"))
     ]
 
 

@@ -48,10 +48,12 @@ _PLAIN_LETTERS = {"Đ": "D", "Ł": "L", "Ø": "O"} | {
     if letter.isupper() and unicodedata.normalize("NFD", letter) != letter
 }
 
+_ADDRESS = rf"(?s)^{SPACE}*[0-9]+(?:-[0-9]+)?[A-Za-z]?{SPACE}++(.*)"
+
 
 def address_street(address: ColumnOrName) -> Column:
     """What follows the house number in an address; null for text that does not start with one."""
-    return empty_as_null(F.regexp_extract(address, rf"(?s)^{SPACE}*[0-9]+(?:-[0-9]+)?[A-Za-z]?{SPACE}++(.*)", 1))
+    return empty_as_null(F.regexp_extract(address, _ADDRESS, 1))
 
 
 def _expanded(word: Column, abbreviations: Mapping[str, str]) -> Column:

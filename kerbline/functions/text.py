@@ -8,7 +8,9 @@ from kerbline.functions.columns import quoted
 SPACE = r"\p{IsWhite_Space}"
 
 # The characters that SPACE matches: Python's white space, less four ASCII separators that Unicode omits.
-_WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
+_WHITE_SPACE = "".join(
+    chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F
+)
 
 
 def _trimmed(text: str) -> str:

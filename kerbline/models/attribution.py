@@ -10,6 +10,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.text import borough_label
 from kerbline.operators.crashes import each_once
 from kerbline.operators.days import DateSpan, fill_calendar
@@ -29,7 +30,7 @@ def _borough_days(crashes: DataFrame, days: DataFrame) -> DataFrame:
     totals = materialize(
         each_once(crashes, borough, "date", "casualties")
         .groupBy("borough", "date")
-        .agg(F.count("*").alias("crashes"), F.sum("casualties").alias("casualties"))
+        .agg(row_count("crashes"), *summed("casualties"))
     )
     return (
         fill_calendar(totals, "borough", "date", DateSpan.of(days).each_day())
@@ -46,17 +47,18 @@ def _cells(borough_days: DataFrame) -> DataFrame:
     """
     whole_borough = Window.partitionBy("borough")
     cells = borough_days.groupBy(*_STRATUM, "weather_condition").agg(
-        F.count("*").alias("days"),
-        *[F.sum(name).alias(name) for name in _OUTCOMES],
+        row_count("days"),
+        *summed(*_OUTCOMES),
         *[F.try_divide(F.var_samp(name), F.avg(name)).alias(f"{name}_dispersion") for name in _OUTCOMES],
     )
 
-    def pooled(ratio: Column) -> Column:
+    def pooled(outcome: str) -> Column:
+        ratio = F.col(f"{outcome}_dispersion")
         freedom = F.when(ratio.isNotNull(), F.col("days") - 1)
         mean = F.try_divide(F.sum(ratio * freedom).over(whole_borough), F.sum(freedom).over(whole_borough))
         return F.greatest(mean, F.lit(1.0))
 
-    return cells.withColumns({f"{name}_dispersion": pooled(F.col(f"{name}_dispersion")) for name in _OUTCOMES})
+    return cells.withColumns({f"{name}_dispersion": pooled(name) for name in _OUTCOMES})
 
 
 def _estimates(outcome: str, matched_days: Column, z: float) -> list[Column]:
@@ -76,7 +78,7 @@ def _estimates(outcome: str, matched_days: Column, z: float) -> list[Column]:
 
 
 def attributable_to_weather(crashes: DataFrame, days: DataFrame, confidence: float = 0.95) -> DataFrame:
-    """Per borough, year and kind of bad weather: what happened, and how much more that is than in clear weather.
+    """Per borough, year and kind of bad weather: what happened, and its excess over clear weather.
 
     Each estimate has a confidence interval from ``_low`` to ``_high``. ``matched_days`` counts the days that
     had clear days to compare with; if there are none, the estimates are null. Each report counts once, and
@@ -92,7 +94,7 @@ def attributable_to_weather(crashes: DataFrame, days: DataFrame, confidence: flo
         .where(~is_clear)
         .groupBy("borough", "year", "weather_condition")
         .agg(
-            F.sum("days").alias("days"),
+            *summed("days"),
             matched_days.alias("matched_days"),
             *[estimate for outcome in _OUTCOMES for estimate in _estimates(outcome, matched_days, z)],
         )

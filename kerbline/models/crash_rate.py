@@ -44,7 +44,8 @@ def _are_independent(covariance: np.ndarray) -> bool:
 def _fit(design: DataFrame, terms: Sequence[str]) -> dict[str, float]:
     """The maximum-likelihood coefficients, or none if they run off to infinity."""
     features = VectorAssembler(inputCols=list(terms), outputCol="features").transform(design)
-    model = GeneralizedLinearRegression(family="poisson", labelCol="crashes", maxIter=_MAX_STEPS, tol=1e-8).fit(features)
+    learner = GeneralizedLinearRegression(family="poisson", labelCol="crashes", maxIter=_MAX_STEPS, tol=1e-8)
+    model = learner.fit(features)
     if model.summary.numIterations >= _MAX_STEPS:
         return {}
     return {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients))}
@@ -58,7 +59,7 @@ def rate_ratios(days: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """
     terms = _terms(first_year)
     design = materialize(
-        days.dropna(subset="max_temp").select(
+        days.where("max_temp IS NOT NULL").select(
             "crashes", *[value.cast("double").alias(name) for name, value in terms.items()]
         )
     )

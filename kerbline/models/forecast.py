@@ -12,10 +12,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count
 from kerbline.functions.dates import new_year
 from kerbline.operators.days import DateSpan
 from kerbline.sources.scratch import materialize
 
+# Just enough of a penalty to keep the fit finite when some kind of day never had a crash.
+_RIDGE = 1e-3
+
 
 def _day_features() -> Column:
     season = F.dayofyear("date") * (2 * math.pi / 365.25)
@@ -40,7 +44,12 @@ def _day_factors(days: DataFrame, cutoff: Column) -> DataFrame:
     if training.isEmpty():
         return days.select("date", F.lit(1.0).alias("factor"))
     model = GeneralizedLinearRegression(
-        family="poisson", labelCol="crashes", offsetCol="log_level", predictionCol="factor", regParam=1e-3, tol=1e-4
+        family="poisson",
+        labelCol="crashes",
+        offsetCol="log_level",
+        predictionCol="factor",
+        regParam=_RIDGE,
+        tol=1e-4,
     ).fit(training)
     return model.transform(featured.withColumn("log_level", F.lit(0.0))).select("date", "factor")
 
@@ -58,7 +67,7 @@ def forecast_boroughs(
     is_recent = is_past & (F.col("date") >= F.date_sub(cutoff, level_days))
     factors = materialize(_day_factors(days, cutoff))
     daily = materialize(
-        crashes.groupBy("borough", "date").agg(F.count("*").alias("actual")).join(factors, "date", "left_semi")
+        crashes.groupBy("borough", "date").agg(row_count("actual")).join(factors, "date", "left_semi")
     )
 
     def crashes_when(condition: Column) -> Column:

@@ -26,7 +26,7 @@ def _profiles(raw: DataFrame, min_crashes: int) -> DataFrame:
     crashes, hour = F.count("*"), F.col("hour")
     shares = F.array(*[F.count_if(hour == each) / crashes for each in range(24)])
     return (
-        each_once(timed.dropna(subset="hour"), "zip_code", "hour")
+        each_once(timed.where("hour IS NOT NULL"), "zip_code", "hour")
         .groupBy("zip_code")
         .agg(crashes.alias("crashes"), shares.alias("profile"))
         .where(F.col("crashes") >= min_crashes)

@@ -33,7 +33,8 @@ def _circumstances() -> dict[str, Column]:
 
 
 def _fit(training: DataFrame, rows: int) -> LogisticRegressionModel:
-    learner = LogisticRegression(regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=30, tol=1e-5)
+    penalty = _PRIOR_PRECISION / rows
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-5)
     model = learner.fit(training.withColumn("label", F.col("has_casualty").cast("double")))
     # A freshly fitted model holds on to the session, which cannot be sent to the executors once it has
     # observed metrics. A stored model does not.
@@ -60,7 +61,8 @@ def score_injury_risk(
             *[value.alias(name) for name, value in inputs.items()],
         )
     )
-    hashed = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS).transform(examples)
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    hashed = hasher.transform(examples)
     training, scored = hashed.where("is_training"), hashed.where("NOT is_training")
 
     total, hurt = training.agg(F.count("*"), F.count_if("has_casualty")).first()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.dates import date_literal
 from kerbline.operators.crashes import each_once
 from kerbline.operators.days import DateSpan, fill_calendar
@@ -21,7 +22,8 @@ def _cut_once(series: DataFrame, min_days: int) -> DataFrame:
     is_allowed = F.least(days_before, days_after) >= min_days
     gain = F.when(is_allowed, contrast * contrast / ((days_before * days_after).cast("double") * days))
 
-    best = F.min_by(F.struct("segment_start", "date"), F.when(F.col("gain") > 0, F.struct(-F.col("gain"), "date")))
+    preference = F.when(F.col("gain") > 0, F.struct(-F.col("gain"), "date"))
+    best = F.min_by(F.struct("segment_start", "date"), preference)
     is_moved = (F.col("segment_start") == F.col("cut.segment_start")) & (F.col("date") >= F.col("cut.date"))
     return (
         series.withColumn("gain", gain)
@@ -31,14 +33,16 @@ def _cut_once(series: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def level_shifts(crashes: DataFrame, max_cuts: int = 3, min_days: int = 28, min_crashes: int = 100) -> DataFrame:
+def level_shifts(
+    crashes: DataFrame, max_cuts: int = 3, min_days: int = 28, min_crashes: int = 100
+) -> DataFrame:
     """Split each borough's daily series into periods with a level of their own.
 
     All boroughs are cut side by side, in windows that hold one row per calendar day. Boroughs with fewer
     than ``min_crashes`` are left out.
     """
     daily = materialize(
-        each_once(crashes, "borough", "date").groupBy("borough", "date").agg(F.count("*").alias("crashes"))
+        each_once(crashes, "borough", "date").groupBy("borough", "date").agg(row_count("crashes"))
     )
     span = DateSpan.of(daily)
     large = daily.groupBy("borough").agg(F.sum("crashes").alias("total")).where(F.col("total") >= min_crashes)
@@ -47,5 +51,5 @@ def level_shifts(crashes: DataFrame, max_cuts: int = 3, min_days: int = 28, min_
     for _ in range(max_cuts):
         series = _cut_once(series, min_days)
     return series.groupBy("borough", "segment_start").agg(
-        F.max("date").alias("segment_end"), F.sum("crashes").alias("crashes"), F.avg("crashes").alias("mean_crashes")
+        F.max("date").alias("segment_end"), *summed("crashes"), F.avg("crashes").alias("mean_crashes")
     )

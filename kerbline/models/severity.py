@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count, summed
 from kerbline.operators.crashes import each_once
 from kerbline.schemas import UNKNOWN_BOROUGH
 from kerbline.sources.scratch import materialize
@@ -57,7 +58,7 @@ def severity_intervals(
     histogram = (
         each_once(crashes.where(F.col("borough") != UNKNOWN_BOROUGH), *bar)
         .groupBy(*bar)
-        .agg(F.count("*").alias("crashes"))
+        .agg(row_count("crashes"))
     )
     shuffled = Window.partitionBy(*bar).orderBy(F.xxhash64(*bar, "quantile"), "quantile")
 
@@ -72,7 +73,7 @@ def severity_intervals(
         .withColumn("resample", F.row_number().over(shuffled))
         .groupBy("borough", "resample")
         .agg(
-            F.sum("crashes").alias("crashes"),
+            *summed("crashes"),
             mean_casualties("crashes").alias("severity_rate"),
             mean_casualties("drawn").alias("resampled_rate"),
         )
@@ -90,10 +91,11 @@ def smoothed_casualty_rates(crashes: DataFrame) -> DataFrame:
     This is an empirical Bayes estimate. The variance between areas is whatever their spread exceeds that
     of chance by, and an area keeps more of its own rate the more crashes it has.
     """
+    is_harmful = (F.col("casualties") > 0).alias("is_harmful")
     zips = materialize(
-        each_once(crashes.dropna(subset="zip_code"), "zip_code", (F.col("casualties") > 0).alias("is_harmful"))
+        each_once(crashes.where("zip_code IS NOT NULL"), "zip_code", is_harmful)
         .groupBy("zip_code")
-        .agg(F.count("*").alias("crashes"), F.count_if("is_harmful").alias("harmful"))
+        .agg(row_count("crashes"), F.count_if("is_harmful").alias("harmful"))
     )
     count = F.col("crashes")
     rate = F.col("harmful") / count
@@ -102,6 +104,5 @@ def smoothed_casualty_rates(crashes: DataFrame) -> DataFrame:
     excess_variance = F.sum(count * (rate - overall) ** 2 - chance_variance) / F.sum(count)
     between = max(zips.agg(excess_variance).first()[0] or 0.0, 0.0)
     weight = between / (between + chance_variance / count) if between else 0.0
-    return zips.select(
-        "zip_code", "crashes", rate.alias("raw_rate"), (overall + weight * (rate - overall)).alias("smoothed_rate")
-    )
+    smoothed = overall + weight * (rate - overall)
+    return zips.select("zip_code", "crashes", rate.alias("raw_rate"), smoothed.alias("smoothed_rate"))

@@ -34,7 +34,7 @@ def typed_reports(raw: DataFrame) -> DataFrame:
 
 def dated_crashes(raw: DataFrame) -> DataFrame:
     """The :func:`typed_reports` that have a valid date."""
-    return _with_types(raw, evaluated_once(us_date("crash_date"))).where(F.isnotnull("date"))
+    return _with_types(raw, evaluated_once(us_date("crash_date"))).where("date IS NOT NULL")
 
 
 def each_once(reports: DataFrame, *columns: ColumnOrName) -> DataFrame:

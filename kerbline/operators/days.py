@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.config import FIRST_YEAR
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.dates import date_literal, is_weekend
 from kerbline.functions.labels import or_false, or_label, weather_condition
 from kerbline.operators.crashes import since_year
@@ -32,16 +33,20 @@ class DateSpan:
 
     def each_day(self) -> Column:
         """A generator column with one row for every day of the span."""
-        return F.explode(F.sequence(date_literal(self.first), date_literal(self.last)))
+        return self._steps("1 DAY")
 
     def each_month(self) -> Column:
         """A generator column that steps through the span one month at a time."""
-        return F.explode(F.sequence(date_literal(self.first), date_literal(self.last), F.expr("INTERVAL 1 MONTH")))
+        return self._steps("1 MONTH")
 
     def calendar(self, spark: SparkSession) -> DataFrame:
         """A table with the span's days as ``date``."""
         return spark.range(1, numPartitions=1).select(self.each_day().alias("date"))
 
+    def _steps(self, interval: str) -> Column:
+        first, last = date_literal(self.first), date_literal(self.last)
+        return F.explode(F.sequence(first, last, F.expr(f"INTERVAL {interval}")))
+
 
 def fill_calendar(totals: DataFrame, key: str, date: str, dates: Column) -> DataFrame:
     """Give every ``key`` a row for each of the generated ``dates``, with 0 in all other columns if new."""
@@ -90,7 +95,7 @@ def daily_series(
     totals = materialize(
         since_year(crashes, first_year)
         .groupBy("date")
-        .agg(F.count("*").alias("crashes"), F.sum("injured").alias("injured"), F.sum("killed").alias("killed"))
+        .agg(row_count("crashes"), *summed("injured", "killed"))
     )
     days = DateSpan.of(totals).calendar(crashes.sparkSession).join(totals, "date", "left").fillna(0)
     return with_day_weather(with_day_type(days, holidays), weather)

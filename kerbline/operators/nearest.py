@@ -22,7 +22,9 @@ def _grid(radius_m: float) -> SearchGrid:
     return SearchGrid(radius_m, cell_m=radius_m * 2)
 
 
-def _search(points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, hint: str) -> DataFrame:
+def _search(
+    points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, hint: str
+) -> DataFrame:
     grid = _grid(radius_m)
     reach = grid.with_reached_cells(targets).withColumnsRenamed(
         {name: f"target_{name}" for name in ("cell", *keys, "latitude", "longitude")}
@@ -53,7 +55,9 @@ def with_nearest(
     Where a cell holds more than ``crowded_cell`` targets, the search starts with a smaller radius and
     widens it only for the points that found nothing. A match at any step is the true nearest one.
     """
-    targets = materialize(targets.groupBy(*keys, "latitude", "longitude").agg(F.min("target").alias("target")))
+    targets = materialize(
+        targets.groupBy(*keys, "latitude", "longitude").agg(F.min("target").alias("target"))
+    )
     cells = _grid(radius_m).with_home_cell(targets).groupBy("cell", *keys).count()
     total, fullest = cells.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     hint = "broadcast" if total <= _BROADCAST_TARGETS else "merge"

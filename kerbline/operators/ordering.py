@@ -21,13 +21,12 @@ def with_running_totals(
     """
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.struct(*[F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in totals])
     offsets = (
         sliced.groupBy(*keys, "slice")
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(*keys, "slice", *[F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in totals])
+        .select(*keys, "slice", offset.alias("offset"))
     )
     so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (F.zeroifnull(f"{name}_before") + F.sum(value).over(so_far)).alias(name) for name, value in totals.items()
-    ]
-    return sliced.join(offsets, [*keys, "slice"]).select(*rows.columns, *running)
+    running = {name: F.col("offset")[name] + F.sum(value).over(so_far) for name, value in totals.items()}
+    return sliced.join(offsets, [*keys, "slice"]).withColumns(running).select(*rows.columns, *totals)

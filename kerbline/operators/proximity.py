@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import METRES_PER_DEGREE, SearchGrid, metres_to
+from kerbline.functions.columns import row_count, summed
+from kerbline.functions.geo import AXES, METRES_PER_DEGREE, SearchGrid, metres_to
 from kerbline.sources.scratch import materialize
 
-PLACE_AND_TIME = ("latitude", "longitude", "minute")
+PLACE_AND_TIME = (*AXES, "minute")
 
 # Search cells are this many times wider, in space and in time, than the range looked for. Wider
 # cells copy fewer rows into neighbouring cells, but compare more rows within each.
@@ -30,7 +31,7 @@ def to_sites(events: DataFrame, id_column: str, keys: Sequence[str] = ()) -> Dat
     """One row per keys, position and ``minute``, with its number of ``events`` and their smallest id."""
     return materialize(
         events.groupBy(*keys, *PLACE_AND_TIME).agg(
-            F.min(id_column).alias("site_id"), F.count("*").alias("events")
+            F.min(id_column).alias("site_id"), row_count("events")
         )
     )
 
@@ -41,7 +42,7 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 def _with_block_cell(rows: DataFrame, radius_m: float, prefix: str = "") -> DataFrame:
     degrees = radius_m / _BLOCKS_PER_RADIUS / METRES_PER_DEGREE
-    row, column = (F.floor(F.col(prefix + axis) / degrees) for axis in ("latitude", "longitude"))
+    row, column = (F.floor(F.col(prefix + axis) / degrees) for axis in AXES)
     return rows.withColumn("block_cell", F.shiftleft(row, 32) + column)
 
 
@@ -54,7 +55,7 @@ def _blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.min("site_id").alias("block_id"),
             F.min_by("latitude", "site_id").alias("latitude"),
             F.min_by("longitude", "site_id").alias("longitude"),
-            F.sum("events").alias("events"),
+            *summed("events"),
             (extent * METRES_PER_DEGREE).alias("spread_m"),
         )
         .drop("block_cell")

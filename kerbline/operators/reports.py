@@ -7,6 +7,7 @@ not over calendar days. ``analytics.calendar_effects`` has the per-day figures.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.dates import month_start
 from kerbline.functions.labels import holiday_label, weather_condition, weekend_label
 from kerbline.schemas import INJURED, KILLED, NO_HOLIDAY, UNKNOWN_BOROUGH
@@ -26,7 +27,8 @@ def severity_rate() -> Column:
 
 def holiday_vs_regular(gold: DataFrame) -> DataFrame:
     """Mean crashes and injuries on holidays and on other days."""
-    return gold.groupBy(holiday_label(F.col("holiday_name") != NO_HOLIDAY).alias("day_type")).agg(*row_means())
+    day_type = holiday_label(F.col("holiday_name") != NO_HOLIDAY).alias("day_type")
+    return gold.groupBy(day_type).agg(*row_means())
 
 
 def borough_severity(gold: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def monthly_trend(gold: DataFrame) -> DataFrame:
     """Crashes and injuries of each month that has any, oldest first."""
     return (
         gold.groupBy(month_start("date").alias("month_start"))
-        .agg(F.sum("total_accidents").alias("total_accidents"), F.sum(INJURED).alias("total_injured"))
+        .agg(*summed("total_accidents"), F.sum(INJURED).alias("total_injured"))
         .orderBy("month_start")
     )
 
@@ -53,7 +55,7 @@ def holiday_means(gold: DataFrame) -> DataFrame:
     return (
         gold.where(F.col("holiday_name") != NO_HOLIDAY)
         .groupBy("holiday_name")
-        .agg(F.avg("total_accidents").alias("avg_accidents"), F.count("*").alias("gold_rows"))
+        .agg(F.avg("total_accidents").alias("avg_accidents"), row_count("gold_rows"))
         .where(F.col("gold_rows") > 1)
         .drop("gold_rows")
     )
@@ -79,7 +81,7 @@ def weather_impact(gold: DataFrame) -> DataFrame:
     rounded_means = [F.round(F.avg(source), 1).alias(name) for name, source in _MEANS.items()]
     return (
         gold.groupBy(weather_condition().alias("weather_condition"))
-        .agg(*rounded_means, F.count("*").alias("days_observed"))
+        .agg(*rounded_means, row_count("days_observed"))
         .orderBy(F.desc("avg_accidents"), "weather_condition")
     )
 

@@ -41,11 +41,9 @@ def _screen(rows: DataFrame, parsed_from: Mapping[str, str], on_invalid: OnInval
     valid = {parsed: f"({parsed} IS NOT NULL OR {text} IS NULL)" for parsed, text in parsed_from.items()}
     if on_invalid == "fail":
         # The column raises if a later filter reads it first, and the filter below if nothing else does.
-        strict = {
-            parsed: F.expr(f"if({valid[parsed]}, {parsed}, raise_error('Invalid value in {text}: ' || {text}))")
-            for parsed, text in parsed_from.items()
-        }
-        rows = rows.withColumns(strict)
+        for parsed, text in parsed_from.items():
+            error = f"raise_error('Invalid value in {text}: ' || {text})"
+            rows = rows.withColumn(parsed, F.expr(f"if({valid[parsed]}, {parsed}, {error})"))
     return rows.where(" AND ".join(valid.values()))
 
 
@@ -102,7 +100,8 @@ def clean_weather(
     readings = {f"{name}_value": name for name in READINGS}
     parsed = {"day": iso_date("date")} | {value: decimal_number(text) for value, text in readings.items()}
     rows = select_by_header(raw, {}, keep=(*keep, "date", *READINGS, *FOG_CODES))
-    rows = _screen(written_since(rows, first_year).withColumns(parsed), {"day": "date"} | readings, on_invalid)
+    rows = written_since(rows, first_year).withColumns(parsed)
+    rows = _screen(rows, {"day": "date"} | readings, on_invalid)
     cleaned = {
         "date": F.col("day"),
         "temp_max_c": celsius("tmax_value"),

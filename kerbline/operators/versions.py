@@ -74,7 +74,7 @@ def monthly_change(versions: DataFrame, was_known: Column) -> DataFrame:
     return (
         both_sides.unpivot([], ["before", "after"], "side", "figures")
         .select("side", "figures.*")
-        .where(F.isnotnull("month_start"))
+        .where("month_start IS NOT NULL")
         .groupBy("month_start", "borough")
         .agg(*sums)
     )
@@ -95,7 +95,8 @@ def _chain_by_window(versions: DataFrame) -> DataFrame:
 
 
 def _chain_by_slices(versions: DataFrame) -> DataFrame:
-    numbered = materialize(with_running_totals(versions, ["collision_id"], VERSION_ORDER, {"version_no": F.lit(1)}))
+    running_count = {"version_no": F.lit(1)}
+    numbered = materialize(with_running_totals(versions, ["collision_id"], VERSION_ORDER, running_count))
     successors = numbered.select(
         "collision_id", (F.col("version_no") - 1).alias("version_no"), F.col("version_at").alias("valid_to")
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count
 from kerbline.operators.reports import STANDARD_REPORTS
 from kerbline.sources.filesystem import PathLike
 
@@ -26,5 +27,5 @@ def standard_reports(gold: DataFrame) -> dict[str, DataFrame]:
 def report_sizes(gold: DataFrame) -> DataFrame:
     """The number of rows in the gold view and in each standard report."""
     tables = {GOLD_VIEW: gold, **standard_reports(gold)}
-    sizes = [table.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, table in tables.items()]
+    sizes = [table.agg(F.lit(name).alias("report"), row_count("row_count")) for name, table in tables.items()]
     return reduce(DataFrame.union, sizes)

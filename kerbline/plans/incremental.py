@@ -52,8 +52,9 @@ def refresh_amended_months(
         months = months_of(originals) | months_of(amended)
         # An undated report is in no month, but it still outranks an amendment that is older.
         reports = each_once(published.where(in_months(months) | F.isnull("year")), *columns)
-        versions = reports.join(amended_ids, "collision_id", "left_semi").union(amended.select(reports.columns))
-        crashes = reports.join(amended_ids, "collision_id", "left_anti").union(latest_versions(versions))
+        contested = reports.join(amended_ids, "collision_id", "left_semi")
+        winners = latest_versions(contested.union(amended.select(reports.columns)))
+        crashes = reports.join(amended_ids, "collision_id", "left_anti").union(winners)
         _replace(daily_stats(crashes, holidays, weather), table, months)
     return months
 
@@ -65,7 +66,11 @@ def changed_weather(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def refresh_weather_months(
-    collisions: DataFrame, holidays: DataFrame, old_weather: DataFrame, new_weather: DataFrame, table: PathLike
+    collisions: DataFrame,
+    holidays: DataFrame,
+    old_weather: DataFrame,
+    new_weather: DataFrame,
+    table: PathLike,
 ) -> set[Month]:
     """Rebuild, and return, the months in which weather was added, corrected or withdrawn."""
     months = months_of(changed_weather(old_weather, new_weather))

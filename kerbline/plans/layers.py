@@ -64,7 +64,7 @@ def build_silver_weather(
 def build_silver_stations(
     spark: SparkSession, source: TableOrPath, target: PathLike, first_year: int = FIRST_YEAR
 ) -> DataFrame:
-    """Clean a station network's table or CSV files, store it by year and month, and return the stored table."""
+    """Clean a station table or CSV file, store it by year and month, and return the stored table."""
     read = partial(read_csv_typed, spark, types={"LATITUDE": "double", "LONGITUDE": "double"})
     raw = as_table(source, read, "stations")
     return replace_table(silver.clean_station_weather(raw, first_year), target, MONTH_KEYS)

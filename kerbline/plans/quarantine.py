@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count
 from kerbline.functions.dates import us_date
 from kerbline.functions.numbers import whole_number
 from kerbline.operators.silver import clean_collisions
@@ -41,8 +42,8 @@ def load_exports(attempts: DataFrame, silver: PathLike, quarantine: PathLike) ->
         .withColumn("line", F.when(~is_accepted, F.col("line")))
     )
     write_parquet(clean_collisions(records.where(is_accepted)), silver, MONTH_KEYS)
-    rejected = records.where(~is_accepted).select("fetch_id", "line_no", F.col("outcome").alias("reason"), "line")
+    rejected = records.where(~is_accepted).selectExpr("fetch_id", "line_no", "outcome AS reason", "line")
     write_parquet(rejected, quarantine)
     return records.groupBy("fetch_id", "outcome").agg(
-        F.count("*").alias("records"), F.min("line_no").alias("first_line")
+        row_count("records"), F.min("line_no").alias("first_line")
     )

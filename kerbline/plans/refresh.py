@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,21 +31,23 @@ def run_refresh(
     exports are reused and everything else is replaced. ``after_step`` is told of each finished step, and
     can stop the run by raising.
     """
-    collisions = land_once(spark, config.collisions, join(config.bronze, "collisions_raw.csv"))
+    bronze, silver = partial(join, config.bronze), partial(join, config.silver)
+
+    collisions = land_once(spark, config.collisions, bronze("collisions_raw.csv"))
     require_rows(collisions, "collisions")
-    holidays = ingest_holidays(spark, config.holidays, join(config.bronze, "holidays_raw.json"))
+    holidays = ingest_holidays(spark, config.holidays, bronze("holidays_raw.json"))
     check_source(holidays, "holidays", ["date"])
-    weather = land_once(spark, config.weather, join(config.bronze, "weather_raw.csv"), header=str.upper)
+    weather = land_once(spark, config.weather, bronze("weather_raw.csv"), header=str.upper)
     check_source(weather, "weather", ["DATE"])
     after_step("bronze")
 
     # The crash export is by far the largest source, so its nulls are counted while it is cleaned.
     with nulls_watched(collisions, "collisions", ["CRASH DATE"]) as watched:
-        collisions = layers.build_silver_collisions(spark, watched, join(config.silver, "collisions"), config.layout)
+        collisions = layers.build_silver_collisions(spark, watched, silver("collisions"), config.layout)
     after_step("silver collisions")
-    holidays = layers.build_silver_holidays(spark, holidays, join(config.silver, "holidays"))
+    holidays = layers.build_silver_holidays(spark, holidays, silver("holidays"))
     after_step("silver holidays")
-    weather = layers.build_silver_weather(spark, weather, join(config.silver, "weather"), config.first_year)
+    weather = layers.build_silver_weather(spark, weather, silver("weather"), config.first_year)
     after_step("silver weather")
 
     metrics = config.layout.metrics

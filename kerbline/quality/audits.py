@@ -2,11 +2,11 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.config import FIRST_YEAR
-from kerbline.functions.columns import evaluated_once, summed
+from kerbline.functions.columns import evaluated_once, row_count, summed
 from kerbline.functions.numbers import whole_number
 from kerbline.functions.text import borough_label, is_full_zip
 from kerbline.operators.crashes import each_once, since_year
@@ -21,7 +21,7 @@ def inconsistent_casualties(crashes: DataFrame) -> DataFrame:
     ``has_unreadable`` says that one of the four counts was filled with 0, which may be the cause.
     """
 
-    def comparison(outcome: str):
+    def comparison(outcome: str) -> Column:
         names = [name for name in METRICS if name.endswith(outcome)]
         persons, pedestrians, cyclists, motorists = (F.zeroifnull(name) for name in names)
         return F.struct(
@@ -42,7 +42,7 @@ def inconsistent_casualties(crashes: DataFrame) -> DataFrame:
 def _multiplying_dates(holidays: DataFrame, weather: DataFrame, first_year: int) -> DataFrame:
     """The reported dates with several lookup rows, and the ``copies`` that each of their crashes gets."""
     is_holiday = F.col("is_holiday")
-    rows = holidays.select("date", F.lit(True).alias("is_holiday")).union(weather.select("date", F.lit(False)))
+    rows = holidays.selectExpr("date", "true AS is_holiday").union(weather.selectExpr("date", "false"))
     return (
         since_year(rows, first_year)
         .groupBy("date")
@@ -56,7 +56,7 @@ def join_fanout(
     crashes: DataFrame, holidays: DataFrame, weather: DataFrame, first_year: int = FIRST_YEAR
 ) -> DataFrame:
     """The dates on which gold counts crashes more than once, and by how much."""
-    per_date = crashes.groupBy("date").agg(F.count("*").alias("crashes"))
+    per_date = crashes.groupBy("date").agg(row_count("crashes"))
     count, copies = F.zeroifnull("crashes"), F.col("copies")
     return (
         _multiplying_dates(holidays, weather, first_year)
@@ -83,7 +83,7 @@ def reconcile_layers(
     year, rows = F.year("date"), F.col("raw_rows")
     expected = (
         reports.groupBy("date")
-        .agg(F.count("*").alias("raw_rows"), F.count_distinct("collision_id").alias("reports"))
+        .agg(row_count("raw_rows"), F.count_distinct("collision_id").alias("reports"))
         .join(_multiplying_dates(holidays, weather, first_year), "date", "left")
         .groupBy(year.alias("year"))
         .agg(
@@ -95,7 +95,7 @@ def reconcile_layers(
         )
     )
     actual = gold.groupBy(year.alias("year")).agg(
-        F.count("*").alias("gold_rows"), F.sum("total_accidents").alias("gold_accidents")
+        row_count("gold_rows"), F.sum("total_accidents").alias("gold_accidents")
     )
     both = expected.join(actual, "year", "full")
     return both.fillna(0, [name for name in both.columns if name != "year"])
@@ -103,7 +103,7 @@ def reconcile_layers(
 
 def weather_gaps(crashes: DataFrame, weather: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     """The runs of reported days without a weather row, with the crashes that therefore count as clear."""
-    per_date = materialize(since_year(crashes, first_year).groupBy("date").agg(F.count("*").alias("crashes")))
+    per_date = materialize(since_year(crashes, first_year).groupBy("date").agg(row_count("crashes")))
     span = DateSpan(datetime.date(first_year, 1, 1), DateSpan.of(per_date).last)
     # The window holds at most one row per calendar day. Consecutive days share date minus rank.
     run = F.date_sub("date", F.row_number().over(Window.orderBy("date")))
@@ -131,12 +131,12 @@ def zip_borough_conflicts(raw: DataFrame) -> DataFrame:
         .groupBy("zip_code", "borough")
         .count()
         .withColumn("borough", evaluated_once(borough_label("borough")))
-        .dropna(subset="borough")
+        .where("borough IS NOT NULL")
         .groupBy("zip_code", "borough")
         .agg(*summed("count"))
         .groupBy("zip_code")
         .agg(
-            F.count("*").alias("boroughs"),
+            row_count("boroughs"),
             F.min_by("borough", F.struct(-crashes, "borough")).alias("main_borough"),
             F.sum(crashes).alias("crashes"),
             (F.sum(crashes) - F.max(crashes)).alias("conflicting_crashes"),

@@ -18,7 +18,8 @@ def backfill_areas(raw: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     cell = ["cell_row", "cell_column"]
     columns = ("zip_code", "borough", *map_cell(cells_per_degree))
     donors = raw.where(is_located() & F.isnotnull("borough") & is_full_zip("zip_code"))
-    commonest = F.min_by(F.struct("zip_code", "borough", "count"), F.struct(-F.col("count"), "zip_code", "borough"))
+    preference = F.struct(-F.col("count"), "zip_code", "borough")
+    commonest = F.min_by(F.struct("zip_code", "borough", "count"), preference)
     areas = (
         each_once(donors, *columns)
         .groupBy(*cell, "zip_code", "borough")
@@ -45,10 +46,11 @@ def fill_temperature_gaps(stations: DataFrame, carry_days: int = 3) -> DataFrame
     """
     by_date = Window.partitionBy("station").orderBy("date")
     reading = F.when(F.isnotnull("temp_max_c"), F.struct("temp_max_c", F.col("date").alias("measured_on")))
+    latest_reading = F.last(reading, ignorenulls=True).over(by_date)
     until_next_row = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), "date")
     is_fresh = F.datediff("date", "latest.measured_on") <= carry_days
     return (
-        stations.withColumns({"latest": F.last(reading, ignorenulls=True).over(by_date), "until": until_next_row})
+        stations.withColumns({"latest": latest_reading, "until": until_next_row})
         .select("station", F.explode(F.sequence("date", "until")).alias("date"), "latest")
         .withColumn("latest", F.when(is_fresh, F.col("latest")))
         .select("station", "date", "latest.*")

@@ -23,7 +23,8 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold from the published reports, then rebuild only the months that amendments touch."""
     data, table = Dataset(spark, data_dir), scratch_path(spark, "gold")
     published, holidays, weather = data.published(), data.holidays(), data.weather()
-    incremental.store_monthly_gold(daily_stats(incremental.gold_inputs_once(published), holidays, weather), table)
+    first_edition = daily_stats(incremental.gold_inputs_once(published), holidays, weather)
+    incremental.store_monthly_gold(first_edition, table)
     incremental.refresh_amended_months(published, data.amended(), holidays, weather, table)
     return incremental.read_monthly_gold(spark, table)
 
@@ -31,7 +32,8 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def collision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every report with the period in which it was valid."""
     data = Dataset(spark, data_dir)
-    return replace_table(versions.version_history(data.published(), data.amended()), scratch_path(spark, "history"))
+    history = versions.version_history(data.published(), data.amended())
+    return replace_table(history, scratch_path(spark, "history"))
 
 
 def amendment_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,9 +130,9 @@ def gold_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, publish gold from those folders alone, and return the CSV export read back."""
     data = Dataset(spark, data_dir)
-    collisions, holidays, weather = (scratch_path(spark, name) for name in ("collisions", "holidays", "weather"))
-    write_parquet(data.collisions().drop("collision_id"), collisions, MONTH_KEYS)
-    write_parquet(data.holidays(), holidays, ["year"])
-    write_parquet(data.weather(), weather, MONTH_KEYS)
-    files = layers.publish_gold(spark, collisions, holidays, weather, scratch_path(spark, "gold"))
+    silver = {name: scratch_path(spark, name) for name in ("collisions", "holidays", "weather")}
+    write_parquet(data.collisions().drop("collision_id"), silver["collisions"], MONTH_KEYS)
+    write_parquet(data.holidays(), silver["holidays"], ["year"])
+    write_parquet(data.weather(), silver["weather"], MONTH_KEYS)
+    files = layers.publish_gold(spark, **silver, folder=scratch_path(spark, "gold"))
     return read_csv_export(spark, files.csv, gold_schema())

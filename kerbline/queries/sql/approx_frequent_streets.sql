@@ -1,5 +1,5 @@
 SELECT
-    upper(trim(regexp_replace(on_street_name, '[\s\p{Z}\x0B\x85]+', ' ', 'g'))) AS street,
+    upper(trim(regexp_replace(on_street_name, '[\s\pZ\v\x85]+', ' ', 'g'))) AS street,
     count(*) AS crashes,
     (sum(count(*)) OVER ())::BIGINT AS total_crashes
 FROM collisions_raw

@@ -3,7 +3,7 @@
 WITH events AS MATERIALIZED (
     SELECT
         collision_id, moment, latitude, longitude,
-        nullif(lower(regexp_replace(vehicle_type_code_1, '^[\s\p{Z}\x0B\x85]+|[\s\p{Z}\x0B\x85]+$', '', 'g')), '') AS vehicle
+        nullif(lower(regexp_replace(vehicle_type_code_1, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')), '') AS vehicle
     FROM unique_crashes WHERE located AND moment IS NOT NULL
 )
 SELECT

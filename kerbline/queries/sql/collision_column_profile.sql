@@ -14,7 +14,7 @@ SELECT
     column_name,
     sum(n)::BIGINT AS row_count,
     coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS null_count,
-    coalesce(sum(n) FILTER (regexp_full_match(value, '[\s\p{Z}\x0B\x85]*')), 0)::BIGINT AS blank_count,
+    coalesce(sum(n) FILTER (regexp_full_match(value, '[\s\pZ\v\x85]*')), 0)::BIGINT AS blank_count,
     count(value) AS distinct_count,
     max(length(value))::INTEGER AS max_length,
     first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,

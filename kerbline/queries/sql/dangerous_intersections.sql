@@ -1,6 +1,6 @@
 -- uses: unique_crashes
 WITH named AS (
-    SELECT date, casualties, upper(trim(regexp_replace(COLUMNS('(on|cross)_street_name'), '[\s\p{Z}\x0B\x85]+', ' ', 'g')))
+    SELECT date, casualties, upper(trim(regexp_replace(COLUMNS('(on|cross)_street_name'), '[\s\pZ\v\x85]+', ' ', 'g')))
     FROM unique_crashes
 ), summed AS (
     SELECT

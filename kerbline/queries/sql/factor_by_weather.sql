@@ -2,7 +2,7 @@
 WITH counted AS (
     SELECT
         coalesce(weather_condition, 'Unknown') AS weather_condition,
-        nullif(lower(regexp_replace(contributing_factor_vehicle_1, '^[\s\p{Z}\x0B\x85]+|[\s\p{Z}\x0B\x85]+$', '', 'g')), '')
+        nullif(lower(regexp_replace(contributing_factor_vehicle_1, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')), '')
             AS factor,
         count(*) AS crashes
     FROM crashes LEFT JOIN weather_days USING (date)

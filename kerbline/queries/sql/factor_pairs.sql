@@ -1,7 +1,7 @@
 WITH written AS (
     SELECT collision_id, unnest(list_value(*COLUMNS('contributing_factor_.*'))) AS text FROM collisions_raw
 ), factors AS (
-    SELECT DISTINCT collision_id, lower(regexp_replace(text, '^[\s\p{Z}\x0B\x85]+|[\s\p{Z}\x0B\x85]+$', '', 'g')) AS factor
+    SELECT DISTINCT collision_id, lower(regexp_replace(text, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')) AS factor
     FROM written WHERE factor <> ''
 ), counted AS (
     SELECT *, count(*) OVER (PARTITION BY factor) AS n FROM factors

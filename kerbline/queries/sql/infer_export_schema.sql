@@ -8,7 +8,7 @@ WITH headers AS (
 ), kinds AS (
     SELECT
         fetch_id, column_no, column_name, data_line,
-        regexp_replace(nullif(cells[column_no], ''), '^[\s\p{Z}\x0B\x85]+|[\s\p{Z}\x0B\x85]+$', '', 'g') AS cell,
+        regexp_replace(nullif(cells[column_no], ''), '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g') AS cell,
         CASE
             WHEN regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL THEN 1
             WHEN regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 2

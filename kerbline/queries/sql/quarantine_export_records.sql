@@ -9,7 +9,7 @@ WITH judged AS (
         WHEN NOT regexp_full_match(crash_date, '\d{1,2}/\d{1,2}/\d{4}')
             OR try_strptime(crash_date, '%m/%d/%Y') IS NULL THEN 'invalid_date'
         WHEN 0 > list_min([
-            coalesce(try_cast(regexp_extract(cell, '^[\s\p{Z}\x0B\x85]*([+-]?\d+)[\s\p{Z}\x0B\x85]*$', 1) AS INTEGER), -1)
+            coalesce(try_cast(regexp_extract(cell, '^[\s\pZ\v\x85]*([+-]?\d+)[\s\pZ\v\x85]*$', 1) AS INTEGER), -1)
             FOR cell IN counts IF cell IS NOT NULL
         ]) THEN 'invalid_count'
         ELSE 'accepted' END AS outcome

@@ -6,7 +6,7 @@ WITH raw AS (
 ), trimmed AS (
     SELECT
         is_main, station, latitude, longitude, try_cast(date AS DATE) AS date,
-        regexp_replace(COLUMNS('^(tmax|tmin|prcp|snow|wt01|wt02)$'), '^[\s\p{Z}\x0B\x85]+|[\s\p{Z}\x0B\x85]+$', '', 'g')
+        regexp_replace(COLUMNS('^(tmax|tmin|prcp|snow|wt01|wt02)$'), '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')
     FROM raw
     WHERE date >= '2020-01-01' AND regexp_full_match(date, '\d{4}-\d\d-\d\d') AND try_cast(date AS DATE) IS NOT NULL
 ), numbers AS (

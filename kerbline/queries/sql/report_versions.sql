@@ -4,7 +4,7 @@ WITH amendments AS (
     SELECT
         collision_id, update_id, updated_at AS version_at, change_type = 'delete' AS is_deleted,
         crash_date, crash_time, coalesce(borough, 'UNKNOWN') AS borough, zip_code,
-        coalesce(try_cast(regexp_extract(COLUMNS('number_of_.*'), '^[\s\p{Z}\x0B\x85]*([+-]?\d+)[\s\p{Z}\x0B\x85]*$', 1)
+        coalesce(try_cast(regexp_extract(COLUMNS('number_of_.*'), '^[\s\pZ\v\x85]*([+-]?\d+)[\s\pZ\v\x85]*$', 1)
             AS INTEGER), 0),
         contributing_factor_vehicle_1,
         CASE WHEN regexp_full_match(crash_date, '\d{1,2}/\d{1,2}/\d{4}') AND crash_date NOT LIKE '%0000'

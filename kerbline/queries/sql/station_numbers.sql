@@ -2,7 +2,7 @@
 SELECT
     *,
     try_cast(regexp_extract(COLUMNS('^(tmax|prcp|snow)$'),
-        '^[\s\p{Z}\x0B\x85]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?)[\s\p{Z}\x0B\x85]*$', 1) AS DOUBLE) AS '\1_value',
+        '^[\s\pZ\v\x85]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?)[\s\pZ\v\x85]*$', 1) AS DOUBLE) AS '\1_value',
     try_cast(regexp_extract(COLUMNS('^(wt01|wt02)$'),
-        '^[\s\p{Z}\x0B\x85]*([+-]?\d+)[\s\p{Z}\x0B\x85]*$', 1) AS INTEGER) AS '\1_code'
+        '^[\s\pZ\v\x85]*([+-]?\d+)[\s\pZ\v\x85]*$', 1) AS INTEGER) AS '\1_code'
 FROM station_weather

@@ -1,7 +1,7 @@
 WITH counted AS (
     SELECT
         zip_code,
-        upper(regexp_replace(borough, '^[\s\p{Z}\x0B\x85]+|[\s\p{Z}\x0B\x85]+$', '', 'g')) AS name,
+        upper(regexp_replace(borough, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')) AS name,
         count(DISTINCT collision_id) AS n
     FROM collisions_raw
     WHERE regexp_full_match(zip_code, '\d{5}') AND name <> ''

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbline.config import DEFAULT_LAYOUT, FIRST_YEAR
 from kerbline.dataset import Dataset
 from kerbline.functions import dates, labels, numbers
+from kerbline.functions.columns import row_count, summed
 from kerbline.functions.text import trimmed
 from kerbline.operators import gold, reports, silver
 from kerbline.operators.crashes import since_year
@@ -55,7 +56,7 @@ def _crash_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the crash export, or an error if it is empty."""
     raw = checks.require_rows(Dataset(spark, data_dir).raw(), "collisions_raw")
-    return raw.agg(F.count("*").alias("row_count"))
+    return raw.agg(row_count("row_count"))
 
 
 def count_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +67,10 @@ def count_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and amendments appended by column name, with nulls where a feed lacks a column."""
-    updates = Dataset(spark, data_dir).raw("collision_updates").select("update_id", "crash_date", "collision_id")
-    return _reports(spark, data_dir, "crash_date", "published_at").unionByName(updates, allowMissingColumns=True)
+    data = Dataset(spark, data_dir)
+    published = data.raw().select("collision_id", "crash_date", "published_at")
+    updates = data.raw("collision_updates").select("update_id", "crash_date", "collision_id")
+    return published.unionByName(updates, allowMissingColumns=True)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that have a crash date at all."""
-    return _reports(spark, data_dir, "crash_date").where(F.isnotnull("crash_date"))
+    return _reports(spark, data_dir, "crash_date").where("crash_date IS NOT NULL")
 
 
 def rename_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +109,14 @@ def is_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough as written and with a missing one labelled."""
-    return _reports(spark, data_dir, "borough").withColumn("filled", labels.or_label("borough", UNKNOWN_BOROUGH))
+    filled = labels.or_label("borough", UNKNOWN_BOROUGH)
+    return _reports(spark, data_dir, "borough").withColumn("filled", filled)
 
 
 def fill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's eight counts as whole numbers, 0 where missing or unreadable."""
-    return _reports(spark, data_dir, *METRICS).withColumns({name: numbers.count_or_zero(name) for name in METRICS})
+    counts = {name: numbers.count_or_zero(name) for name in METRICS}
+    return _reports(spark, data_dir, *METRICS).withColumns(counts)
 
 
 # Cleaning weather
@@ -129,7 +134,8 @@ def parse_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings without their padding."""
-    return _readings(spark, data_dir, *silver.READINGS).withColumns({name: trimmed(name) for name in silver.READINGS})
+    stripped = {name: trimmed(name) for name in silver.READINGS}
+    return _readings(spark, data_dir, *silver.READINGS).withColumns(stripped)
 
 
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +171,8 @@ def positive_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_code_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fog flag next to the two codes that set it."""
-    return _readings(spark, data_dir, *silver.FOG_CODES).withColumn("is_foggy", labels.any_code_set(*silver.FOG_CODES))
+    is_foggy = labels.any_code_set(*silver.FOG_CODES)
+    return _readings(spark, data_dir, *silver.FOG_CODES).withColumn("is_foggy", is_foggy)
 
 
 # Adding holidays and weather
@@ -188,7 +195,7 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_string_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crashes that meet each list of holiday tags, as silver types it."""
-    return _crash_holidays(spark, data_dir).groupBy("types").agg(F.count("*").alias("crashes"))
+    return _crash_holidays(spark, data_dir).groupBy("types").agg(row_count("crashes"))
 
 
 def array_has_any(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +239,7 @@ def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of gold rows."""
-    return Dataset(spark, data_dir).gold().agg(F.count("*").alias("row_count"))
+    return Dataset(spark, data_dir).gold().agg(row_count("row_count"))
 
 
 # Reporting
@@ -240,7 +247,8 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three labels under which each gold row is reported."""
-    return Dataset(spark, data_dir).gold().select(
+    stats = Dataset(spark, data_dir).gold()
+    return stats.select(
         "date",
         "borough",
         "zip_code",
@@ -263,8 +271,8 @@ def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_by_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes by month and weather label."""
-    keys = dates.month_start("date").alias("month_start"), labels.weather_condition().alias("weather_condition")
-    return Dataset(spark, data_dir).gold().groupBy(*keys).agg(F.sum("total_accidents").alias("total_accidents"))
+    keys = {"month_start": dates.month_start("date"), "weather_condition": labels.weather_condition()}
+    return Dataset(spark, data_dir).gold().withColumns(keys).groupBy(*keys).agg(*summed("total_accidents"))
 
 
 def group_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,9 +288,8 @@ def ratio_of_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def sum_of_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP code's casualties added up row by row, and the severity rate that follows from them."""
     casualties = F.sum(F.col(INJURED) + F.col(KILLED))
-    return Dataset(spark, data_dir).gold().groupBy("zip_code").agg(
-        casualties.alias("casualties"), (casualties / F.sum("total_accidents")).alias("severity_rate")
-    )
+    rate = (casualties / F.sum("total_accidents")).alias("severity_rate")
+    return Dataset(spark, data_dir).gold().groupBy("zip_code").agg(casualties.alias("casualties"), rate)
 
 
 def having_count(spark: SparkSession, data_dir: str) -> DataFrame:

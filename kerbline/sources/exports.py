@@ -40,11 +40,9 @@ def export_records(attempts: DataFrame, fields: Sequence[str]) -> DataFrame:
     names every field) and ``is_well_formed`` (sound quoting, and as many cells as the header).
     """
     headers = F.lit([export_header(name) for name in fields])
+    positions = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
     files = with_header(attempts).select(
-        "fetch_id",
-        "lines",
-        F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
-        F.array_size("header").alias("width"),
+        "fetch_id", "lines", positions.alias("positions"), F.array_size("header").alias("width")
     )
     texts = F.transform("positions", lambda position: cell_text(F.get("cells", position)))
     return (

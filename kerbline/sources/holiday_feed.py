@@ -1,7 +1,6 @@
 """The holiday feed, which answers with one JSON array for each country and year."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +61,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(F.json_array_length(body) == 0, "empty")
         .otherwise("ok")
     )
-    usable_body = F.when(F.col("outcome") == "ok", body).otherwise("[]")
-    return responses.withColumn("outcome", outcome).withColumn("records", F.from_json(usable_body, "array<string>"))
+    records = F.from_json(F.when(F.col("outcome") == "ok", body).otherwise("[]"), "array<string>")
+    return responses.withColumn("outcome", outcome).withColumn("records", records)
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:

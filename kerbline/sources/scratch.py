@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor.
 
-Each scratch folder is created here under a new random name. These folders are the only things
-that the library ever deletes.
+Each scratch folder is created here under a new random name, and these are the only paths that the
+library itself deletes.
 """
 
 import functools

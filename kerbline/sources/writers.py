@@ -1,7 +1,7 @@
 """Writers that replace a table, or some months of it, without putting the old rows at risk.
 
-All replacing is left to Spark's own overwrite mode, and a folder that holds anything but a table
-written by Spark is refused.
+All replacing is left to Spark's own overwrite mode, and a folder whose entries are not those of a
+Spark table is refused.
 """
 
 import os
@@ -56,7 +56,11 @@ def write_parquet(
 def write_csv(frame: DataFrame, path: PathLike) -> None:
     """Overwrite a folder of headed CSV files, with standard quoting and all padding kept."""
     overwriter(frame, path).csv(
-        os.fspath(path), header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        os.fspath(path),
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
 
 
@@ -97,7 +101,9 @@ def replace_months(frame: DataFrame, path: PathLike, months: Collection[Month])
     write_parquet(frame, path, MONTH_KEYS, "dynamic")
     if not emptied:
         return
-    table = spark.read.schema(frame.schema).option("partitionOverwriteMode", "static").parquet(os.fspath(path))
+    # Dynamic overwrite only knows the months that it has rows for, so the others are named one by one.
+    reader = spark.read.schema(frame.schema).option("partitionOverwriteMode", "static")
+    table = reader.parquet(os.fspath(path))
     for year, month in sorted(months_of(table.where(in_months(emptied)))):
         spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION (year = {year:d}, month = {month:d}) TABLE {{rows}}",

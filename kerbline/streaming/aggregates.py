@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.columns import evaluated_once
+from kerbline.functions.columns import evaluated_once, row_count, summed
 from kerbline.functions.dates import moment, us_date
 from kerbline.operators.crashes import dated_crashes
 from kerbline.operators.gold import area_totals, with_day_context
@@ -49,7 +49,7 @@ def start_feed_health(raw: DataFrame, job: StreamJob, late_after_days: int = 30)
         raw.withColumns({"published_on": F.col("published_at").cast("date"), "date": us_date("crash_date")})
         .groupBy("published_on")
         .agg(
-            F.count("*").alias("row_count"),
+            row_count("row_count"),
             undated.alias("undated_rows"),
             F.count_if(F.isnull("borough")).alias("unplaced_rows"),
             F.count_if(F.datediff("published_on", "date") > late_after_days).alias("late_rows"),
@@ -72,7 +72,7 @@ def start_borough_windows(
         dated_crashes(raw)
         .withColumn("moment", evaluated_once(moment("date", "crash_time")))
         .groupBy("borough", F.window("moment", length, slide))
-        .agg(F.count("*").alias("crashes"), F.sum("casualties").alias("casualties"))
+        .agg(row_count("crashes"), *summed("casualties"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .drop("window")
     )

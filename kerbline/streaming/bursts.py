@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.columns import evaluated_once
+from kerbline.functions.columns import evaluated_once, summed
 from kerbline.functions.dates import moment
 from kerbline.operators.crashes import dated_crashes
 from kerbline.schemas import MONTH_KEYS
@@ -21,15 +21,16 @@ from kerbline.streaming.sinks import maintain_monthly_table, read_if_present
 
 MAX_GAP = datetime.timedelta(hours=1)
 
-_RUNS = "zip_code string, burst_start timestamp_ntz, burst_end timestamp_ntz, crashes bigint, casualties bigint"
+_RUNS = (
+    "zip_code string, burst_start timestamp_ntz, burst_end timestamp_ntz, crashes bigint, casualties bigint"
+)
 
 
 def _merged_run() -> list[Column]:
     return [
         F.min("burst_start").alias("burst_start"),
         F.max("burst_end").alias("burst_end"),
-        F.sum("crashes").alias("crashes"),
-        F.sum("casualties").alias("casualties"),
+        *summed("crashes", "casualties"),
     ]
 
 
@@ -57,9 +58,10 @@ def _add_crashes(stored: DataFrame, crashes: DataFrame) -> DataFrame:
 def start_bursts(raw: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep the runs current. Each report counts once, and a late one can extend a run or join two."""
     crashes = (
-        dated_crashes(raw.where(F.isnotnull("zip_code")))
-        .select("collision_id", "zip_code", "casualties", evaluated_once(moment("date", "crash_time")).alias("burst_start"))
-        .where(F.isnotnull("burst_start"))
+        dated_crashes(raw.where("zip_code IS NOT NULL"))
+        .withColumn("burst_start", evaluated_once(moment("date", "crash_time")))
+        .where("burst_start IS NOT NULL")
+        .select("collision_id", "zip_code", "casualties", "burst_start")
     )
     single_crash_runs = (
         first_deliveries(crashes)

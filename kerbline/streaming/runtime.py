@@ -23,7 +23,9 @@ _STATE_ON_DISK = {
 }
 
 
-def arriving_files(spark: SparkSession, path: PathLike, schema: str, batch_bytes: int = 64 << 30) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, path: PathLike, schema: str, batch_bytes: int = 64 << 30
+) -> DataFrame:
     """Stream the Parquet files that appear in a folder, about ``batch_bytes`` at a time.
 
     A path that names a single file is a stream of just that file.
@@ -69,4 +71,4 @@ class StreamJob:
         """Start or resume the query that feeds the table ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with default_settings(spark, _STATE_ON_DISK):
-            return writer.option("checkpointLocation", self.path(f"{name}_progress")).trigger(**trigger).start()
+            return writer.trigger(**trigger).start(checkpointLocation=self.path(f"{name}_progress"))

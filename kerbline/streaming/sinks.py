@@ -63,26 +63,38 @@ def upsert_on(keys: Sequence[str]) -> Reviser:
     return revise
 
 
-def maintain_monthly_table(changes: DataFrame, job: StreamJob, date: str, revise: Reviser) -> StreamingQuery:
-    """Fold an update-mode stream into the job's table, rewriting only the months of ``date`` that it touches.
+@dataclass(frozen=True)
+class _MonthlyTable:
+    """A table by year and month into which batches are folded.
 
-    A batch's new months go to a journal before they go to the table. If the job dies while months are being
-    swapped, the replay publishes the journal again instead of revising a half-written table.
+    A batch's new months go to a journal before they go to the table. If the job dies while months are
+    being swapped, the replay publishes the journal again instead of revising a half-written table.
     """
-    spark, table, journal = changes.sparkSession, job.path(), job.path("journal")
+
+    path: str
+    journal: str
+    revise: Reviser
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        if batch_id == 0:
+            # There is nothing to build on yet, so a replay simply writes the table again.
+            write_parquet(self.revise(rows.limit(0), rows), self.path, MONTH_KEYS)
+        elif months := months_of(rows):
+            entry = filesystem.join(self.journal, f"batch={batch_id}")
+            if not (filesystem.is_committed(spark, self.journal) and filesystem.exists(spark, entry)):
+                stored = read_table(spark, self.path, rows.schema).where(in_months(months))
+                revised = self.revise(stored, rows).withColumn("batch", F.lit(batch_id))
+                overwriter(revised, self.journal).parquet(self.journal, partitionBy="batch")
+            write_parquet(read_table(spark, entry, rows.schema), self.path, MONTH_KEYS, "dynamic")
+
+
+def maintain_monthly_table(changes: DataFrame, job: StreamJob, date: str, revise: Reviser) -> StreamingQuery:
+    """Fold an update-mode stream into the job's table, rewriting only the touched months of ``date``."""
+    spark, table = changes.sparkSession, _MonthlyTable(job.path(), job.path("journal"), revise)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with staged(batch.withColumns(month_keys(date)), read_by=spark) as rows:
-            if batch_id == 0:
-                write_parquet(revise(rows.limit(0), rows), table, MONTH_KEYS)
-                return
-            entry = filesystem.join(journal, f"batch={batch_id}")
-            if not (filesystem.is_committed(spark, journal) and filesystem.exists(spark, entry)):
-                months = months_of(rows)
-                if not months:
-                    return
-                revised = revise(read_table(spark, table, rows.schema).where(in_months(months)), rows)
-                overwriter(revised.withColumn("batch", F.lit(batch_id)), journal).parquet(journal, partitionBy="batch")
-            write_parquet(read_table(spark, entry, rows.schema), table, MONTH_KEYS, "dynamic")
+            table.apply(rows, batch_id)
 
     return job.start(spark, changes.writeStream.outputMode("update").foreachBatch(apply))

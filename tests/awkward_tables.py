@@ -13,8 +13,9 @@ _DAYS = [*days_from("2019-12-30", 5), *days_from("2020-02-28", 3), *days_from("2
 _LATER_DAYS = [*days_from("2021-01-01", 2), *days_from("2024-12-31", 3)]
 
 _BAD_DATES = [None, "", "02/30/2020", " 01/01/2020", "01/01/2020\n", "1/1/20", "2020-01-01", "13/01/2020"]
-_TIMES = ["0:00", "0:05", "00:10", "1:00", "1:59", "2:30", "3:00", "23:00", "23:55", "23:59", "24:00", "9:5", None]
-_COUNTS = ["0"] * 8 + ["1", "2", " 3\t", "\xa04", "+1", "-1", "007", "1.0", "x", "", "2147483647", "2147483648", None]
+_TIMES = [*"0:00 0:05 00:10 1:00 1:59 2:30 3:00 23:00 23:55 23:59 24:00 9:5".split(), None]
+_ODD_COUNTS = [" 3\t", "\xa04", "+1", "-1", "007", "1.0", "x", "", "2147483647", "2147483648", None]
+_COUNTS = ["0"] * 8 + ["1", "2", *_ODD_COUNTS]
 _BOROUGHS = ["NORTH"] * 4 + ["north", " NORTH ", "SÜD", "UNKNOWN", 'A, "B"', "two\nlines", "", " ", None]
 _ZIPS = ["01001"] * 4 + ["01002", "1001", "01001\n", "", " ", None]
 _STREETS = ["Elm  Street", " ELM STREET\t", "ELM ST", "oak\xa0road", "Élan Way", "ÉLAN WAY", " ", "", None]
@@ -48,7 +49,8 @@ def _fields(rng: random.Random) -> dict:
 
 
 def _stamp(rng: random.Random) -> datetime.datetime:
-    return datetime.datetime(2020, 2, 7, 2, 30) + datetime.timedelta(hours=rng.choice([0, 0, 1, 720, 721, -5]))
+    hours = rng.choice([0, 0, 1, 720, 721, -5])
+    return datetime.datetime(2020, 2, 7, 2, 30) + datetime.timedelta(hours=hours)
 
 
 def _report(rng: random.Random, collision_id: int) -> dict:
@@ -92,12 +94,14 @@ def _export(rng: random.Random) -> str:
 
     names = [*COLLISION_FIELDS, "collision_id", "extra", "borough"]
     names = rng.sample(names, len(names) - (rng.random() < 0.2))
-    lines = [rng.choice(["", "﻿"]) + ",".join(cell(export_header(name)) for name in names)]
+    lines = [rng.choice(["", "\ufeff"]) + ",".join(cell(export_header(name)) for name in names)]
     for _ in range(rng.choice([0, 1, 25])):
         sound_counts = dict.fromkeys(METRICS[rng.choice([1, 8]) :], "1")
         extras = {"collision_id": rng.choice(["7", " 8", "9" * 19]), "extra": rng.choice(["1.5", "2e3", ""])}
         line = ",".join(cell((_fields(rng) | sound_counts | extras)[name]) for name in names)
-        lines.append(rng.choice([line] * 6 + ["", " ", line + ",more", line[:20], line + '"', '"x"y,' + line]))
+        lines.append(
+            rng.choice([line] * 6 + ["", " ", line + ",more", line[:20], line + '"', '"x"y,' + line])
+        )
     ending = rng.choice(["\n", "\r\n"])
     return ending.join(lines) + rng.choice(["", ending])
 
@@ -113,22 +117,44 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     dates = [str(date) for date in _DAYS + _LATER_DAYS] + ["2020-02-30", "2020-1-2", "soon"]
     tags = [["Public"], ["Bank", "School"], ["School", "Bank"], ["public"], ["Observance", None], [], None]
     names = ["Lantern Day", "Kite Day", " Kite Day", "Non-Holiday", None]
-    bodies = ["[]", "{}", "[1]", "[null]", '[{"date": "a"}] x', '[{"date": ', None, '[{}, {"date": "a"}, {"date": "a"}]']
+    bodies = [
+        "[]",
+        "{}",
+        "[1]",
+        "[null]",
+        '[{"date": "a"}] x',
+        '[{"date": ',
+        None,
+        '[{}, {"date": "a"}, {"date": "a"}]',
+    ]
     positions = {f"S{number}": _position(rng, 0.03) for number in range(40)}
     tables = {
         "collisions_raw": _with_copies(rng, [_report(rng, number) for number in range(1200)]),
         "collision_updates": _with_copies(rng, [_amendment(rng, number) for number in range(-5, 300)]),
-        "holidays_raw": [holiday(rng.choice([*dates[::2], None]), rng.choice(names), rng.choice(tags)) for _ in range(30)],
+        "holidays_raw": [
+            holiday(rng.choice([*dates[::2], None]), rng.choice(names), rng.choice(tags)) for _ in range(30)
+        ],
         "weather_raw": [_weather(rng, "MAIN", rng.choice([*dates, None])) for _ in range(30)],
         "station_weather": _with_copies(
-            rng, [_weather(rng, name, date) | place for name, place in positions.items() for date in rng.sample(dates, 9)]
+            rng,
+            [
+                _weather(rng, name, date) | place
+                for name, place in positions.items()
+                for date in rng.sample(dates, 9)
+            ],
         ),
         "holiday_responses": [
             ("2020/US", "US", 2020, 200, json.dumps([holiday("2020-01-01")], indent=1)),
             *[(f"{year}/XA", "XA", year, 200, body) for year, body in enumerate(bodies, 2000)],
         ],
         "collision_exports": [
-            download(number, rng.choice([_export(rng)] * 8 + [None, ""]), rng.choice("abcdefghi"), rng.randrange(3), number % 5 > 0)
+            download(
+                number,
+                rng.choice([_export(rng)] * 8 + [None, ""]),
+                rng.choice("abcdefghi"),
+                rng.randrange(3),
+                number % 5 > 0,
+            )
             for number in range(60)
         ],
     }

@@ -50,7 +50,11 @@ def _report_fields(when: object, injured: object, killed: object, fields: Mappin
 
 
 def crash(collision_id: int, when: object = "01/01/2024", injured: object = 0, killed: object = 0, **fields):
-    return {"collision_id": collision_id, "published_at": PUBLISHED, **_report_fields(when, injured, killed, fields)}
+    return {
+        "collision_id": collision_id,
+        "published_at": PUBLISHED,
+        **_report_fields(when, injured, killed, fields),
+    }
 
 
 def update(update_id: int, collision_id: int, hours: float, when="01/01/2024", injured=0, killed=0, **fields):

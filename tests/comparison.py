@@ -33,8 +33,9 @@ def _same(actual: object, expected: object) -> bool:
 
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence] | DataFrame) -> None:
     """Assert equal rows in any order, allowing floats to differ by rounding."""
-    found = sorted(map(tuple, actual.collect()), key=_sort_key)
-    wanted = sorted(map(tuple, expected.collect() if isinstance(expected, DataFrame) else expected), key=_sort_key)
+    if isinstance(expected, DataFrame):
+        expected = expected.collect()
+    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual.collect(), expected))
     for found_row, wanted_row in zip(found, wanted):
         is_equal = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
         assert is_equal, f"got {found_row}, expected {wanted_row} ({len(found)} and {len(wanted)} rows)"

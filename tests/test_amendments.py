@@ -71,7 +71,9 @@ def stored(spark, tmp_path):
     return tmp_path
 
 
-@pytest.mark.parametrize("batches", [[UPDATES * 2], [UPDATES[1::2], UPDATES[::2]], [UPDATES[::2], UPDATES[1::2]]])
+@pytest.mark.parametrize(
+    "batches", [[UPDATES * 2], [UPDATES[1::2], UPDATES[::2]], [UPDATES[::2], UPDATES[1::2]]]
+)
 def test_any_order_of_batches_gives_the_last_versions(spark, stored, batches):
     january = data_files(stored / JANUARY)
     for batch in batches:
@@ -85,7 +87,9 @@ def test_a_repeated_or_failing_merge_touches_no_file(spark, stored):
     files = data_files(stored)
     current.merge_updates(updates(spark), stored)
     with pytest.raises(JOB_FAILURE):
-        current.merge_updates(updates(spark).withColumn("borough", F.raise_error("broken").cast("string")), stored)
+        current.merge_updates(
+            updates(spark).withColumn("borough", F.raise_error("broken").cast("string")), stored
+        )
     assert data_files(stored) == files
 
 
@@ -113,16 +117,27 @@ def test_history_is_the_same_when_a_hot_report_is_spread_over_tasks(spark, many_
 
 def test_amendments_rebuild_only_the_months_they_touch(spark, tmp_path):
     published = versions.published_versions(raw_crashes(spark, REPORTS))
-    lookups = silver_holidays(spark, [holiday("2024-04-01"), holiday("2024-04-01", types=["Bank"])]), silver_weather(spark)
+    two_holidays = [holiday("2024-04-01"), holiday("2024-04-01", types=["Bank"])]
+    lookups = silver_holidays(spark, two_holidays), silver_weather(spark)
     incremental.store_monthly_gold(daily_stats(incremental.gold_inputs_once(published), *lookups), tmp_path)
     january = data_files(tmp_path / JANUARY)
 
     for _ in range(2):
-        months = incremental.refresh_amended_months(published, versions.amended_versions(updates(spark)), *lookups, tmp_path)
+        months = incremental.refresh_amended_months(
+            published, versions.amended_versions(updates(spark)), *lookups, tmp_path
+        )
         assert months == {(2024, 2), (2024, 3), (2024, 4)}
         assert_rows(
-            incremental.read_monthly_gold(spark, tmp_path).select(F.col("date").cast("string"), "total_accidents", INJURED),
-            [("2024-01-10", 1, 0), ("2024-03-10", 1, 0), ("2024-03-12", 1, 2), ("2024-03-13", 1, 0), ("2024-04-01", 2, 0)],
+            incremental.read_monthly_gold(spark, tmp_path).select(
+                F.col("date").cast("string"), "total_accidents", INJURED
+            ),
+            [
+                ("2024-01-10", 1, 0),
+                ("2024-03-10", 1, 0),
+                ("2024-03-12", 1, 2),
+                ("2024-03-13", 1, 0),
+                ("2024-04-01", 2, 0),
+            ],
         )
     assert data_files(tmp_path / JANUARY) == january
     assert partitions(tmp_path) == {JANUARY, "year=2024/month=3", "year=2024/month=4"}
@@ -132,11 +147,14 @@ def test_late_and_repeated_weather_rebuilds_only_its_months(spark, tmp_path):
     collisions, holidays = silver_crashes(spark, REPORTS), silver_holidays(spark)
     first_load = [reading("2024-01-10"), reading("2024-02-10")]
     old = silver_weather(spark, first_load)
-    new = silver_weather(spark, [*first_load, reading("2024-02-10"), reading("2024-03-10"), reading("2024-09-01")])
+    new = silver_weather(
+        spark, [*first_load, reading("2024-02-10"), reading("2024-03-10"), reading("2024-09-01")]
+    )
     incremental.store_monthly_gold(daily_stats(collisions, holidays, old), tmp_path)
     january = data_files(tmp_path / JANUARY)
 
-    assert incremental.refresh_weather_months(collisions, holidays, old, new, tmp_path) == {(2024, 2), (2024, 3), (2024, 9)}
+    months = incremental.refresh_weather_months(collisions, holidays, old, new, tmp_path)
+    assert months == {(2024, 2), (2024, 3), (2024, 9)}
     assert incremental.refresh_weather_months(collisions, holidays, new, new, tmp_path) == set()
     assert_rows(incremental.read_monthly_gold(spark, tmp_path), daily_stats(collisions, holidays, new))
     assert data_files(tmp_path / JANUARY) == january

@@ -63,15 +63,20 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
 def test_regions_join_cells_that_touch_under_the_same_key(spark):
     rng = random.Random(4)
     cells = rng.sample(list(itertools.product("ab", range(-8, 8), range(-8, 8))), 170)
-    touching = [(p, q) for p in cells for q in cells if p[0] == q[0] and max(abs(p[1] - q[1]), abs(p[2] - q[2])) <= 1]
-    regions = with_regions(table(spark, "key string, cell_row int, cell_column int", cells), ["key"]).collect()
+    touching = [
+        (p, q) for p in cells for q in cells if p[0] == q[0] and max(abs(p[1] - q[1]), abs(p[2] - q[2])) <= 1
+    ]
+    grid = table(spark, "key string, cell_row int, cell_column int", cells)
+    regions = with_regions(grid, ["key"]).collect()
     assert groups_of((row[:3], row.region) for row in regions) == brute_force_components(touching)
 
 
 def test_earlier_neighbours_are_counted_exactly_anywhere_on_the_globe(spark):
     rng = random.Random(5)
     places = [scattered(rng, 0.0012) for _ in range(500)]
-    events = [(number, *rng.choice(places), rng.choice([-1, 0, 1, 5, 6, 29, 30, 31])) for number in range(900)]
+    events = [
+        (number, *rng.choice(places), rng.choice([-1, 0, 1, 5, 6, 29, 30, 31])) for number in range(900)
+    ]
     sites = to_sites(table(spark, EVENTS, events), "id")
     found = earlier_neighbours(sites, 100, 1, 5).groupBy("site_id").agg(F.sum("events"), F.min("other_id"))
 
@@ -89,7 +94,9 @@ def test_earlier_neighbours_are_counted_exactly_anywhere_on_the_globe(spark):
 
 def test_a_pile_up_does_not_produce_a_row_for_every_pair(spark):
     rng = random.Random(6)
-    events = [(number, 41 + rng.gauss(0, 3e-5), -45 + rng.gauss(0, 3e-5), number % 2) for number in range(6000)]
+    events = [
+        (number, 41 + rng.gauss(0, 3e-5), -45 + rng.gauss(0, 3e-5), number % 2) for number in range(6000)
+    ]
     matches = earlier_neighbours(to_sites(table(spark, EVENTS, events), "id"), 200, 1, 60)
     rows, pairs = matches.agg(F.count("*"), F.sum("events")).first()
     assert pairs == 3000 * 3000
@@ -108,7 +115,9 @@ def test_the_nearest_target_is_found_anywhere_on_the_globe(spark, crowded_cell):
         distance, name = min((metres(place, spot), name) for name, other, *spot in targets if other == key)
         expected.append((number, round(distance, 3), name) if distance <= 5000 else (number, None, None))
     found = with_nearest(
-        table(spark, "id int, key int, latitude double, longitude double", points * 2 + [(-1, 0, None, None)]),
+        table(
+            spark, "id int, key int, latitude double, longitude double", points * 2 + [(-1, 0, None, None)]
+        ),
         table(spark, "target string, key int, latitude double, longitude double", targets),
         ["key"],
         5000,
@@ -119,7 +128,9 @@ def test_the_nearest_target_is_found_anywhere_on_the_globe(spark, crowded_cell):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_carry_across_slices(many_tasks, keys):
-    rows = [("hot" if position % 5 else f"k{position % 15}", position, position % 7) for position in range(500)]
+    rows = [
+        ("hot" if position % 5 else f"k{position % 15}", position, position % 7) for position in range(500)
+    ]
     totals, expected = Counter(), []
     for key, position, amount in reversed(rows):
         group = key if keys else None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import cells, dates, geo, labels, numbers, streets, text
 from tests.builders import day, days_from, table
+from tests.comparison import assert_rows
 
 # The corrupt values in this module are made up for the tests.
 
@@ -32,7 +33,7 @@ def either_mode(spark, settings, request):
 
 
 def test_whole_numbers_are_signed_digits_within_32_bits(either_mode):
-    readable = {"7": 7, " 12\t": 12, " 3\xa0": 3, "+4": 4, "-2147483648": -(2**31), "0" * 30 + "5": 5}
+    readable = {"7": 7, " 12\t": 12, "\u20033\xa0": 3, "+4": 4, "-2147483648": -(2**31), "0" * 30 + "5": 5}
     unreadable = ["", " ", "-", "x", "1.0", "1e2", "1 2", "\x011", "٣", "2147483648", "1L", None]
     assert_rule(either_mode, numbers.whole_number("value"), readable | dict.fromkeys(unreadable))
     assert_rule(either_mode, numbers.count_or_zero("value"), readable | dict.fromkeys(unreadable, 0))
@@ -46,18 +47,32 @@ def test_decimal_numbers_are_finite(either_mode):
 
 def test_crash_dates_are_real_days_without_padding(either_mode):
     valid = {"12/31/2023": day("2023-12-31"), "2/9/2024": day("2024-02-09"), "02/29/2000": day("2000-02-29")}
-    invalid = ["02/29/2023", "13/01/2022", "7/4/21", " 1/1/2024", "1/1/2024\n", "001/1/2024", "1/1/0000", "", None]
+    invalid = [
+        "02/29/2023",
+        "13/01/2022",
+        "7/4/21",
+        " 1/1/2024",
+        "1/1/2024\n",
+        "001/1/2024",
+        "1/1/0000",
+        "",
+        None,
+    ]
     assert_rule(either_mode, dates.us_date("value"), valid | dict.fromkeys(invalid))
 
 
 def test_iso_dates_need_every_digit(either_mode):
     invalid = ["2024-1-2", "2024-02-30", "2024-01-02T00", "2024", " 2024-01-02", None]
-    assert_rule(either_mode, dates.iso_date("value"), {"2024-01-02": day("2024-01-02")} | dict.fromkeys(invalid))
+    assert_rule(
+        either_mode, dates.iso_date("value"), {"2024-01-02": day("2024-01-02")} | dict.fromkeys(invalid)
+    )
 
 
 def test_times_run_from_midnight_to_one_minute_before_it(either_mode):
     invalid = ["24:00", "9:75", "9:5", "0930", "noon", " 9:30", None]
-    assert_rule(either_mode, dates.hour_of_day("value"), {"0:00": 0, "09:30": 9, "23:59": 23} | dict.fromkeys(invalid))
+    assert_rule(
+        either_mode, dates.hour_of_day("value"), {"0:00": 0, "09:30": 9, "23:59": 23} | dict.fromkeys(invalid)
+    )
 
 
 def test_moments_ignore_daylight_saving(spark):
@@ -65,7 +80,7 @@ def test_moments_ignore_daylight_saving(spark):
     row = (skipped_hour.date(), "2:30", skipped_hour + datetime.timedelta(minutes=45))
     moment = dates.moment("date", "time")
     rows = table(spark, "date date, time string, later timestamp_ntz", [row])
-    assert tuple(rows.select(moment, dates.hours_between(moment, F.col("later"))).first()) == (skipped_hour, 0.75)
+    assert_rows(rows.select(moment, dates.hours_between(moment, F.col("later"))), [(skipped_hour, 0.75)])
 
 
 def test_the_weekend_is_saturday_and_sunday(spark):
@@ -96,7 +111,8 @@ def test_labels_ignore_case_and_spacing(spark):
     ],
 )
 def test_impact_flags_are_independent_and_never_null(spark, tags, flags):
-    assert outcomes(spark, F.array(*labels.impact_flags("value").values()), [tags], "array<string>") == [flags]
+    all_flags = F.array(*labels.impact_flags("value").values())
+    assert outcomes(spark, all_flags, [tags], "array<string>") == [flags]
 
 
 def test_only_the_code_one_means_fog(spark):
@@ -105,18 +121,23 @@ def test_only_the_code_one_means_fog(spark):
 
 
 @hypothesis.settings(max_examples=10, deadline=None, database=None)
-@hypothesis.given(st.lists(st.lists(st.text('a é,"\\\r', max_size=5), min_size=1, max_size=5), min_size=20, max_size=40))
+@hypothesis.given(
+    st.lists(st.lists(st.text('a é,"\\\r', max_size=5), min_size=1, max_size=5), min_size=20, max_size=40)
+)
 def test_cells_survive_a_standard_csv_writer(spark, rows):
     def written(row):
         buffer = io.StringIO()
         csv.writer(buffer, lineterminator="").writerow(row)
         return buffer.getvalue()
 
-    assert outcomes(spark, F.transform(cells.split_cells("value"), cells.cell_text), map(written, rows)) == rows
+    texts = F.transform(cells.split_cells("value"), cells.cell_text)
+    assert outcomes(spark, texts, map(written, rows)) == rows
 
 
 def test_lines_with_broken_quoting_have_no_cells(spark):
-    assert_rule(spark, cells.split_cells("value"), dict.fromkeys(['"open', 'a,"b"c', 'a"b",c', '"', 'a, "b"']))
+    assert_rule(
+        spark, cells.split_cells("value"), dict.fromkeys(['"open', 'a,"b"c', 'a"b",c', '"', 'a, "b"'])
+    )
 
 
 def test_a_very_long_cell_is_read_whole(spark):

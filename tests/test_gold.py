@@ -35,7 +35,13 @@ def tangled(spark):
     """Inputs in which both lookups multiply crashes, and with text that is hard on CSV."""
     boroughs = ["NORTH", ' A, "B" ', "", "SÜD\nOST"]
     crashes = [
-        crash(number, date, injured=number % 3, borough=boroughs[number % 4], zip_code=["007", "", None][number % 3])
+        crash(
+            number,
+            date,
+            injured=number % 3,
+            borough=boroughs[number % 4],
+            zip_code=["007", "", None][number % 3],
+        )
         for number, date in enumerate(days_from("2019-12-30", 7) * 5)
     ]
     holidays = [holiday("2020-01-01"), holiday("2020-01-01", types=["Bank"]), holiday("2020-01-02", None)]
@@ -50,7 +56,9 @@ def test_crashes_from_2020_get_their_holiday_and_weather(spark):
         [holiday("2020-01-01", types=["National", "Public"])],
         [reading("2020-01-01", tmax="105", prcp="3")],
     )
-    enriched = gold.enrich(*inputs).select("collision_id", "holiday_name", *IMPACT_TAGS, *WEATHER_FLAGS, "max_temp")
+    enriched = gold.enrich(*inputs).select(
+        "collision_id", "holiday_name", *IMPACT_TAGS, *WEATHER_FLAGS, "max_temp"
+    )
     assert_rows(enriched, [(1, "Lantern Day", True, False, False, True, False, False, 10.5)])
 
 
@@ -58,11 +66,15 @@ def test_a_date_alone_is_enough_and_empty_lookups_keep_the_crash(spark):
     dates = table(spark, "date date", [(day("2024-06-01"),)])
     enriched = gold.enrich(dates, silver_holidays(spark), silver_weather(spark))
     expected = ("Non-Holiday", *[False] * 6, None, None)
-    assert_rows(enriched.select("holiday_name", *IMPACT_TAGS, *WEATHER_FLAGS, "max_temp", "min_temp"), [expected])
+    assert_rows(
+        enriched.select("holiday_name", *IMPACT_TAGS, *WEATHER_FLAGS, "max_temp", "min_temp"), [expected]
+    )
 
 
 def test_crashes_with_equal_keys_share_a_row_even_if_keys_are_null(spark):
-    stats = gold.daily_stats(*silver(spark, [crash(1, injured=1, zip_code=None), crash(2, injured=2, zip_code=None)]))
+    stats = gold.daily_stats(
+        *silver(spark, [crash(1, injured=1, zip_code=None), crash(2, injured=2, zip_code=None)])
+    )
     assert_rows(stats.select("zip_code", "max_temp", "total_accidents", INJURED), [(None, None, 2, 3)])
 
 
@@ -99,7 +111,9 @@ def test_both_published_copies_hold_gold_in_date_order(spark, tmp_path, tangled)
         assert_rows(read_csv_export(spark, files.csv, gold_schema()), expected)
 
     parts = sorted((tmp_path / "gold" / "daily_stats.csv").glob("part-*"))
-    dates = [row["date"] for part in parts for row in csv.DictReader(part.read_text().splitlines(keepends=True))]
+    dates = [
+        row["date"] for part in parts for row in csv.DictReader(part.read_text().splitlines(keepends=True))
+    ]
     assert dates == sorted(str(row.date) for row in expected)
 
 
@@ -144,7 +158,9 @@ def test_reports_on_the_view_come_in_their_order(spark, tmp_path):
         crash(4, "01/01/2024", borough=None),
     ]
     view = analysis.open_gold(spark, publish_gold(spark, *silver(spark, crashes), tmp_path).parquet)
-    tables = {name: list(map(tuple, report.collect())) for name, report in analysis.standard_reports(view).items()}
+    tables = {
+        name: list(map(tuple, report.collect())) for name, report in analysis.standard_reports(view).items()
+    }
     assert tables["borough_severity"] == [("SOUTH", 2, 1.0), ("NORTH", 1, 3.0)]
     assert tables["monthly_trend"] == [(day("2024-01-01"), 3, 3), (day("2024-03-01"), 1, 1)]
     assert spark.sql("SELECT sum(total_accidents) FROM gold_data").first()[0] == 4

@@ -22,6 +22,7 @@ from kerbline.models.injury_risk import score_injury_risk
 from kerbline.models.level_shifts import level_shifts
 from kerbline.models.nowcast import nowcast_months
 from kerbline.models.severity import poisson_quantiles, severity_intervals
+from kerbline.operators.crashes import each_once
 from kerbline.operators.days import daily_series
 from kerbline.queries import models
 from kerbline.schemas import FACTORS, VEHICLE_TYPES
@@ -39,7 +40,10 @@ from tests.builders import (
 )
 from tests.comparison import assert_rows
 
-DAYS = "date date, crashes bigint, is_weekend boolean, is_holiday boolean, max_temp double, weather_condition string"
+DAYS = (
+    "date date, crashes bigint, is_weekend boolean, is_holiday boolean, "
+    "max_temp double, weather_condition string"
+)
 TERMS = ["intercept", "weekend", "holiday", "snow", "rain", "fog", "temp_10c", "years"]
 
 
@@ -65,7 +69,9 @@ def random_days(conditions=("Clear", "Snow", "Rain", "Fog")):
 
 
 def fitted_ratios(spark, days):
-    return {row.term: row.rate_ratio for row in rate_ratios(table(spark, DAYS, days.to_dict("records"))).collect()}
+    return {
+        row.term: row.rate_ratio for row in rate_ratios(table(spark, DAYS, days.to_dict("records"))).collect()
+    }
 
 
 def test_the_rate_model_solves_the_likelihood_equations(spark):
@@ -114,27 +120,33 @@ def area_under_curve(scores, labels):
 def test_the_injury_model_beats_the_main_factor_on_held_out_crashes(spark, sample_root):
     folder = str(sample_root / "sf0.01")
     crashes = Dataset(spark, folder).crashes()
-    known = crashes.select("collision_id", F.year("date").alias("year"), FACTORS[0], "casualties").distinct().toPandas()
+    known = each_once(crashes, F.year("date").alias("year"), FACTORS[0], "casualties").toPandas()
     training = known[known.year.between(2020, 2024)].assign(hurt=lambda rows: rows.casualties > 0)
     scored = models.injury_risk_classifier(spark, folder).toPandas().merge(known)
     baseline = scored[FACTORS[0]].map(training.groupby(FACTORS[0]).hurt.mean()).fillna(training.hurt.mean())
 
     assert len(scored) == (known.year >= 2025).sum()
-    assert area_under_curve(scored.risk, scored.has_casualty) > area_under_curve(baseline, scored.has_casualty) + 0.03
+    hurt = scored.has_casualty
+    assert area_under_curve(scored.risk, hurt) > area_under_curve(baseline, hurt) + 0.03
     assert scored.risk.mean() == pytest.approx(scored.has_casualty.mean(), abs=0.03)
 
 
 def test_risks_ignore_the_outcomes_of_the_scored_crashes(spark):
     def risks(training, injured):
         later = [
-            crash(-number, "01/01/2025", injured, crash_time=None, zip_code=None, **{VEHICLE_TYPES[0]: vehicle})
+            crash(
+                -number, "01/01/2025", injured, crash_time=None, zip_code=None, **{VEHICLE_TYPES[0]: vehicle}
+            )
             for number, vehicle in enumerate([" BIKE", "Van", "Airship", None], 1)
         ]
         crashes = typed_crashes(spark, training + later * 2)
         scored = score_injury_risk(crashes, silver_holidays(spark), silver_weather(spark), 2025)
         return [row.risk for row in scored.orderBy(F.desc("collision_id")).collect()]
 
-    training = [crash(number, injured=number % 2, **{VEHICLE_TYPES[0]: ["Van", "Bike"][number % 2]}) for number in range(200)]
+    training = [
+        crash(number, injured=number % 2, **{VEHICLE_TYPES[0]: ["Van", "Bike"][number % 2]})
+        for number in range(200)
+    ]
     bike, van, unseen, missing = risks(training, injured=0)
     assert 0 < van < unseen < bike < 1 and van < missing < bike
     assert risks(training, injured=5) == pytest.approx([bike, van, unseen, missing], abs=1e-9)
@@ -156,7 +168,9 @@ def test_forecasts_learn_the_week_and_ignore_the_held_out_crashes(spark):
         counts = {("NORTH", date): 6 if date.weekday() == 4 else 2 for date in days_from("2024-10-01", 92)}
         counts |= {("TINY", day("2024-12-01")): 1, ("NORTH", day("2025-01-03")): later_count}
         crashes = typed_crashes(spark, crashes_from_counts(counts))
-        return forecast_boroughs(crashes, daily_series(crashes, silver_holidays(spark), silver_weather(spark)), 2025)
+        return forecast_boroughs(
+            crashes, daily_series(crashes, silver_holidays(spark), silver_weather(spark)), 2025
+        )
 
     rows = forecast(1).orderBy("date").collect()
     assert [(row.borough, row.actual) for row in rows] == [("NORTH", 0), ("NORTH", 0), ("NORTH", 1)]
@@ -198,10 +212,18 @@ def test_level_shifts_match_an_exhaustive_search(spark):
         "TIED": [0] * 50 + [3] * 50 + [0] * 50,
         "EDGE": [20] * 5 + [0] * 145,
     }
-    counts = {(borough, date): count for borough, values in series.items() for date, count in zip(dates, values)}
+    counts = {
+        (borough, date): count for borough, values in series.items() for date, count in zip(dates, values)
+    }
     rows = crashes_from_counts(counts | {("SMALL", dates[9]): 99})
     expected = [
-        (borough, dates[start], dates[end - 1], sum(values[start:end]), sum(values[start:end]) / (end - start))
+        (
+            borough,
+            dates[start],
+            dates[end - 1],
+            sum(values[start:end]),
+            sum(values[start:end]) / (end - start),
+        )
         for borough, values in series.items()
         for start, end in brute_force_segments(values, 28)
     ]
@@ -210,12 +232,18 @@ def test_level_shifts_match_an_exhaustive_search(spark):
 
 def timed_crashes(hours_by_zip):
     times = [(zip_code, hour) for zip_code, hours in hours_by_zip.items() for hour in hours]
-    return [crash(number, None, zip_code=zip_code, crash_time=f"{hour}:30") for number, (zip_code, hour) in enumerate(times)]
+    return [
+        crash(number, None, zip_code=zip_code, crash_time=f"{hour}:30")
+        for number, (zip_code, hour) in enumerate(times)
+    ]
 
 
 def test_hour_clusters_are_a_stable_k_means_solution(spark):
     rng = random.Random(3)
-    hours = {f"{number:05}": [int(rng.gauss(6 + number % 4 * 3, 4)) % 24 for _ in range(60)] for number in range(40)}
+    hours = {
+        f"{number:05}": [int(rng.gauss(6 + number % 4 * 3, 4)) % 24 for _ in range(60)]
+        for number in range(40)
+    }
     raw = raw_crashes(spark, timed_crashes(hours | {"123": [1] * 60, "99999": [1] * 49 + [24]}))
     rows = sorted(cluster_zips_by_hour(raw).collect())
 
@@ -231,8 +259,12 @@ def test_hour_clusters_are_a_stable_k_means_solution(spark):
 
 
 def test_there_are_no_more_hour_clusters_than_profiles(spark):
-    raw = raw_crashes(spark, timed_crashes({"00001": [1, 2, 3] * 20, "00002": [5] * 50, "00003": [1, 2, 3] * 30}))
-    assert_rows(cluster_zips_by_hour(raw), [("00001", 60, 1, 0.0), ("00002", 50, 2, 0.0), ("00003", 90, 1, 0.0)])
+    raw = raw_crashes(
+        spark, timed_crashes({"00001": [1, 2, 3] * 20, "00002": [5] * 50, "00003": [1, 2, 3] * 30})
+    )
+    assert_rows(
+        cluster_zips_by_hour(raw), [("00001", 60, 1, 0.0), ("00002", 50, 2, 0.0), ("00003", 90, 1, 0.0)]
+    )
 
 
 @pytest.mark.parametrize("mean", [1, 7, 30, 31, 10**9])
@@ -244,7 +276,11 @@ def test_poisson_quantiles_have_the_right_mean_and_variance(spark, mean):
 
 def test_severity_intervals_match_a_plain_bootstrap(spark):
     rng = np.random.default_rng(4)
-    samples = {"MILD": rng.poisson(0.4, 1500), "OUTLIER": np.array([0] * 110 + [1] * 9 + [40]), "SAFE": np.zeros(100, int)}
+    samples = {
+        "MILD": rng.poisson(0.4, 1500),
+        "OUTLIER": np.array([0] * 110 + [1] * 9 + [40]),
+        "SAFE": np.zeros(100, int),
+    }
     everything = samples | {"SMALL": np.ones(99, int), None: np.ones(200, int)}
     pairs = [(borough, value) for borough, values in everything.items() for value in values]
     rows = [crash(number, injured=value, borough=borough) for number, (borough, value) in enumerate(pairs)]
@@ -254,7 +290,9 @@ def test_severity_intervals_match_a_plain_bootstrap(spark):
     for row, values in zip(found, samples.values()):
         ends = np.quantile(rng.choice(values, (5000, len(values))).mean(axis=1), [0.025, 0.975])
         assert (row.crashes, row.severity_rate) == pytest.approx((len(values), values.mean()))
-        assert [row.ci_low, row.ci_high] == pytest.approx(ends, abs=0.3 * values.std() / math.sqrt(len(values)))
+        assert [row.ci_low, row.ci_high] == pytest.approx(
+            ends, abs=0.3 * values.std() / math.sqrt(len(values))
+        )
     assert sorted(severity_intervals(typed_crashes(spark, rows[::-1] * 2)).collect()) == found
 
 
@@ -280,8 +318,13 @@ def test_attribution_finds_a_planted_effect_and_is_not_fooled_by_the_season(spar
 
 def test_without_clear_days_nothing_is_attributed(spark):
     crashes = typed_crashes(spark, [crash(1)])
-    days = daily_series(crashes, silver_holidays(spark), silver_weather(spark, [reading("2024-01-01", snow="3")]))
-    assert_rows(attributable_to_weather(crashes, days), [("NORTH", 2024, "Snow", 1, 0, 1, *[None] * 3, 0, *[None] * 3)])
+    days = daily_series(
+        crashes, silver_holidays(spark), silver_weather(spark, [reading("2024-01-01", snow="3")])
+    )
+    assert_rows(
+        attributable_to_weather(crashes, days),
+        [("NORTH", 2024, "Snow", 1, 0, 1, *[None] * 3, 0, *[None] * 3)],
+    )
 
 
 def test_site_estimates_are_close_and_count_a_site_once_over_all_years(spark):
@@ -306,7 +349,8 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark):
         crash(number, start, published_at=start + datetime.timedelta(seconds=delay))
         for number, delay in enumerate(seconds)
     ]
-    (found,) = delay_quantiles(typed_crashes(spark, rows + rows[:3000] + [crash(-1, crash_time="noon")])).collect()
+    rows += [*rows[:3000], crash(-1, crash_time="noon")]
+    (found,) = delay_quantiles(typed_crashes(spark, rows)).collect()
     assert found.crashes == len(seconds)
     for quantile, hours in ((0.5, found.p50_hours), (0.9, found.p90_hours), (0.99, found.p99_hours)):
         assert seconds.index(round(hours * 3600)) + 1 == pytest.approx(quantile * len(seconds), abs=15)

@@ -42,7 +42,8 @@ def test_gold_shuffles_crashes_once_and_joins_only_their_sums(spark, folder):
 
 def test_lookups_are_shuffled_once_they_are_too_large_to_broadcast(spark, folder, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "1")
-    assert [step for step in operators(layers.enrich_collisions(spark, folder)) if "Join" in step] == ["SortMergeJoin"] * 2
+    steps = operators(layers.enrich_collisions(spark, folder))
+    assert [step for step in steps if "Join" in step] == ["SortMergeJoin"] * 2
 
 
 def test_a_report_reads_only_the_columns_and_years_that_it_needs(spark, folder):

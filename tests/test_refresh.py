@@ -12,7 +12,7 @@ from kerbline.plans.refresh import run_refresh
 from kerbline.quality.checks import EmptySourceError, check_source
 from kerbline.schemas import INJURED
 from kerbline.session import default_settings
-from tests.builders import JOB_FAILURE, crash, data_files, day, holiday, raw_crashes
+from tests.builders import JOB_FAILURE, crash, day, holiday, raw_crashes
 from tests.comparison import assert_rows
 
 CRASH_HEADER = "CRASH DATE,BOROUGH,ZIP CODE,HURT,DEAD,OTHER\n"
@@ -76,7 +76,9 @@ def test_a_stopped_run_resumes_without_its_sources(spark, config, tmp_path, last
     assert not Path(config.gold).exists()
 
     gone = ExportSource(str(tmp_path / "gone"))
-    assert_rows(summary(run_refresh(spark, dataclasses.replace(config, collisions=gone, weather=gone))), EXPECTED)
+    assert_rows(
+        summary(run_refresh(spark, dataclasses.replace(config, collisions=gone, weather=gone))), EXPECTED
+    )
     assert spark.read.parquet(f"{config.silver}/collisions").count() == 3
 
 
@@ -134,7 +136,9 @@ def test_default_settings_yield_to_the_user_and_do_not_linger(spark):
     assert spark.conf.get(unset, None) is None
 
 
-def test_the_command_line_refreshes_reports_and_queries(spark, config, tmp_path, sample_root, capsys, monkeypatch):
+def test_the_command_line_refreshes_reports_and_queries(
+    spark, config, tmp_path, sample_root, capsys, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["refresh", str(tmp_path / "refresh.toml")])
     cli.main(["report", config.gold])

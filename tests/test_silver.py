@@ -9,7 +9,17 @@ from kerbline.operators.silver import clean_collisions, clean_station_weather, c
 from kerbline.plans import layers
 from kerbline.schemas import INJURED, export_header
 from kerbline.sources.writers import write_csv
-from tests.builders import JOB_FAILURE, crash, data_files, day, holiday, partitions, raw_crashes, reading, table
+from tests.builders import (
+    JOB_FAILURE,
+    crash,
+    data_files,
+    day,
+    holiday,
+    partitions,
+    raw_crashes,
+    reading,
+    table,
+)
 from tests.comparison import assert_rows
 
 CRASHES = [
@@ -38,11 +48,19 @@ def test_a_csv_export_in_any_column_order_gives_the_rows_of_its_table(spark, tmp
     raw = raw_crashes(spark, CRASHES)
     reordered = raw.select(*reversed(raw.columns))
     write_csv(reordered.toDF(*map(export_header, reordered.columns)), tmp_path / "export")
-    assert_rows(layers.build_silver_collisions(spark, tmp_path / "export", tmp_path / "silver"), clean_collisions(raw))
+    assert_rows(
+        layers.build_silver_collisions(spark, tmp_path / "export", tmp_path / "silver"), clean_collisions(raw)
+    )
 
 
 def test_a_layout_chooses_renames_and_orders_the_columns(spark):
-    rename_map = {"HURT": "hurt", "Day.Of": "crash_date", "AREA": "borough", "ZIP": "zip_code", "NOTE": "note"}
+    rename_map = {
+        "HURT": "hurt",
+        "Day.Of": "crash_date",
+        "AREA": "borough",
+        "ZIP": "zip_code",
+        "NOTE": "note",
+    }
     raw = table(
         spark,
         "`Day.Of` string, AREA string, ZIP int, HURT bigint, NOTE string, OTHER string",
@@ -110,7 +128,8 @@ def test_an_unreadable_reading_drops_the_row_or_just_the_reading(spark):
 
 def test_station_files_keep_their_positions(spark, tmp_path):
     (tmp_path / "stations.csv").write_text(
-        "STATION,DATE,LATITUDE,LONGITUDE,TMAX,TMIN,PRCP,SNOW,WT01,WT02\nS1,2024-01-01,41.5,-45.25,10,0,0,0,,\n"
+        "STATION,DATE,LATITUDE,LONGITUDE,TMAX,TMIN,PRCP,SNOW,WT01,WT02\n"
+        "S1,2024-01-01,41.5,-45.25,10,0,0,0,,\n"
     )
     stored = layers.build_silver_stations(spark, tmp_path / "stations.csv", tmp_path / "silver")
     assert_rows(stored.select("station", "latitude", "longitude", "temp_max_c"), [("S1", 41.5, -45.25, 1.0)])

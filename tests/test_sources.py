@@ -25,7 +25,9 @@ def test_csv_round_trips_any_text(spark, tmp_path):
 
 
 def test_inference_reads_padded_numbers_and_leaves_dates_and_times_as_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("whole,real,time,day,mixed,none\n  1,1,14:30,2024-01-01,1,\n,2.5,9:00,,x,\n")
+    (tmp_path / "a.csv").write_text(
+        "whole,real,time,day,mixed,none\n  1,1,14:30,2024-01-01,1,\n,2.5,9:00,,x,\n"
+    )
     inferred = readers.read_csv_inferred(spark, tmp_path)
     assert [data_type for _, data_type in inferred.dtypes] == ["bigint", "double", *["string"] * 4]
     assert_rows(inferred.select("whole", "real"), [(1, 1.0), (None, 2.5)])
@@ -65,7 +67,9 @@ def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
 
 
 def test_replacing_months_rewrites_empties_and_adds_only_those(spark, tmp_path):
-    writers.write_parquet(table(spark, MONTHLY, [(1, 2024, 1), (2, 2024, 2), (3, 2024, 3)]), tmp_path, MONTH_KEYS)
+    writers.write_parquet(
+        table(spark, MONTHLY, [(1, 2024, 1), (2, 2024, 2), (3, 2024, 3)]), tmp_path, MONTH_KEYS
+    )
     january = data_files(tmp_path / "year=2024/month=1")
     months = [(2024, month) for month in (2, 3, 4, 5)]
     writers.replace_months(table(spark, MONTHLY, [(20, 2024, 2), (40, 2024, 4)]), tmp_path, months)
@@ -90,7 +94,10 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_landing_keeps_text_as_it_is_and_happens_once(spark, tmp_path):
     write_table(tmp_path / "source.parquet", "row_no int, free_text string", enumerate(HARD_TEXTS))
     expected = [(str(number), text or None) for number, text in enumerate(HARD_TEXTS)]
-    for source in (ExportSource(str(tmp_path / "source.parquet"), "parquet"), ExportSource(str(tmp_path / "gone"))):
+    for source in (
+        ExportSource(str(tmp_path / "source.parquet"), "parquet"),
+        ExportSource(str(tmp_path / "gone")),
+    ):
         landed = landing.land_once(spark, source, tmp_path / "bronze")
         assert landed.columns == ["ROW NO", "FREE TEXT"]
         assert_rows(landed, expected)
@@ -98,7 +105,9 @@ def test_landing_keeps_text_as_it_is_and_happens_once(spark, tmp_path):
 
 def test_a_file_placed_in_bronze_counts_as_landed(spark, tmp_path):
     (tmp_path / "bronze.csv").write_text("a\n999\n")
-    assert_rows(landing.land_once(spark, ExportSource(str(tmp_path / "gone")), tmp_path / "bronze.csv"), [("999",)])
+    assert_rows(
+        landing.land_once(spark, ExportSource(str(tmp_path / "gone")), tmp_path / "bronze.csv"), [("999",)]
+    )
 
 
 def test_a_landing_that_breaks_off_leaves_nothing_and_is_tried_again(spark, tmp_path):
@@ -110,7 +119,9 @@ def test_a_landing_that_breaks_off_leaves_nothing_and_is_tried_again(spark, tmp_
         landing.land_once(spark, ExportSource(str(source)), tmp_path / "bronze")
     assert not data_files(tmp_path / "bronze")
     (source / "b.csv").write_text("x,y\n3,4\n")
-    assert_rows(landing.land_once(spark, ExportSource(str(source)), tmp_path / "bronze"), [("1", "2"), ("3", "4")])
+    assert_rows(
+        landing.land_once(spark, ExportSource(str(source)), tmp_path / "bronze"), [("1", "2"), ("3", "4")]
+    )
 
 
 def test_the_first_complete_download_of_a_name_lands_and_stays(spark, tmp_path):
@@ -132,8 +143,9 @@ def test_the_first_complete_download_of_a_name_lands_and_stays(spark, tmp_path):
 
 
 def test_exports_are_read_by_their_own_headers(spark):
+    header = '\ufeff"ZIP CODE",COLLISION ID,BOROUGH,BOROUGH\r\n'
     files = [
-        download(1, '﻿"ZIP CODE",COLLISION ID,BOROUGH,BOROUGH\r\n007, 5 ,"A, ""B""",other,surplus\r\n\r\n"",x\r\n'),
+        download(1, header + '007, 5 ,"A, ""B""",other,surplus\r\n\r\n"",x\r\n'),
         download(2, 'BOROUGH,COLLISION ID\n pad ,6\n"open,7'),
     ]
     records = exports.read_exports(table(spark, "collision_exports", files))
@@ -169,13 +181,32 @@ def test_every_export_line_ends_in_silver_or_in_quarantine(spark, tmp_path):
     quarantined = [(1, number, *item) for number, item in enumerate(rejected.items(), 4)]
     quarantined.append((2, 2, "missing_column", "1/2/2024"))
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), quarantined)
-    assert_rows(spark.read.parquet(str(tmp_path / "silver")).select("date", "borough"), [(day("2024-01-02"), "UNKNOWN")])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "silver")).select("date", "borough"),
+        [(day("2024-01-02"), "UNKNOWN")],
+    )
     assert partitions(tmp_path / "silver") == {"year=2024/month=1"}
-    assert_rows(summary, [(1, "accepted", 1, 2), *[(file, reason, 1, number) for file, number, reason, _ in quarantined]])
+    assert_rows(
+        summary,
+        [(1, "accepted", 1, 2), *[(file, reason, 1, number) for file, number, reason, _ in quarantined]],
+    )
 
 
 def test_only_a_well_formed_array_of_objects_is_usable(spark):
-    malformed = ["{}", "[1]", "[null]", "[[]]", '["{}"]', "[{}] x", "[{}]]", "[{}],[]", "[{'a': 1}]", "[{},]", "", None]
+    malformed = [
+        "{}",
+        "[1]",
+        "[null]",
+        "[[]]",
+        '["{}"]',
+        "[{}] x",
+        "[{}]]",
+        "[{}],[]",
+        "[{'a': 1}]",
+        "[{},]",
+        "",
+        None,
+    ]
     answers = [
         (None, "[{}]", "no_response", 0, 0),
         (400, "[{}]", "http_error", 0, 0),
@@ -183,7 +214,9 @@ def test_only_a_well_formed_array_of_objects_is_usable(spark):
         (399, '[{"date": "a"}, {"date": "a"}, {"date": null}, {"types": 5}]\n', "ok", 4, 1),
         *[(200, body, "bad_json", 0, 0) for body in malformed],
     ]
-    responses = table(spark, "holiday_responses", [("p", "XA", year, *row[:2]) for year, row in enumerate(answers)])
+    responses = table(
+        spark, "holiday_responses", [("p", "XA", year, *row[:2]) for year, row in enumerate(answers)]
+    )
     audit = holiday_feed.audit_responses(responses).drop("request_path", "country_code")
     assert_rows(audit, [(year, *row[2:]) for year, row in enumerate(answers)])
 
@@ -195,11 +228,18 @@ def test_holiday_years_load_or_are_skipped_with_a_warning(spark, tmp_path, caplo
         (tmp_path / str(year) / "XA").write_text(body)
     target = tmp_path / "bronze"
 
-    stored = holiday_feed.ingest_holidays(spark, HolidaySource(str(tmp_path), "json", "XA", [2023, 2024, 2025]), target)
+    stored = holiday_feed.ingest_holidays(
+        spark, HolidaySource(str(tmp_path), "json", "XA", [2023, 2024, 2025]), target
+    )
     expected = [("2023-01-01", "Lanterntide", "Fête", None, None, None, None, 1950, ["Public"])] * 2
     assert_rows(stored, expected)
-    assert [json.loads(line) for part in target.glob("part-*") for line in part.read_text().splitlines()] == [record] * 2
-    assert caplog.messages == ["No holidays for XA in 2024: bad_json", "No holidays for XA in 2025: no_response"]
+    assert [
+        json.loads(line) for part in target.glob("part-*") for line in part.read_text().splitlines()
+    ] == [record] * 2
+    assert caplog.messages == [
+        "No holidays for XA in 2024: bad_json",
+        "No holidays for XA in 2025: no_response",
+    ]
 
     for years in ([2024], [2025]):
         with pytest.raises(RuntimeError, match="No holiday records"):

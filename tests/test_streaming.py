@@ -34,7 +34,9 @@ class Feed:
     def deliver(self, piece):
         for name in ("collisions_raw", "collision_updates"):
             rows = pq.read_table(self.data.path(name))
-            pq.write_table(rows.take(list(range(piece, len(rows), PIECES))), self.folder / name / f"{piece}.parquet")
+            pq.write_table(
+                rows.take(list(range(piece, len(rows), PIECES))), self.folder / name / f"{piece}.parquet"
+            )
 
 
 STREAMS = {
@@ -88,7 +90,9 @@ def test_restarts_and_replayed_batches_lose_and_double_nothing(spark, tmp_path,
     for piece in range(PIECES):
         feed.deliver(piece)
         if piece < PIECES - 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ConnectionError"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="ConnectionError"
+            ):
                 die_after_writing(patch)
                 start(feed, job).awaitTermination()
         start(feed, job).awaitTermination()
@@ -129,7 +133,10 @@ def test_late_reports_join_bursts_across_months_even_if_a_month_is_lost_midway(s
         patch.setattr(sinks, "write_parquet", lose_january_and_die)
         run()
     run()
-    assert_rows(bursts.read_bursts(spark, job), [("01001", moment("2024-01-31 22:00"), moment("2024-02-01 00:30"), 4, 4)])
+    assert_rows(
+        bursts.read_bursts(spark, job),
+        [("01001", moment("2024-01-31 22:00"), moment("2024-02-01 00:30"), 4, 4)],
+    )
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):

@@ -78,7 +78,11 @@ def test_a_typo_goes_to_the_look_alike_where_it_was_reported(spark):
     town.along("7   BRANALE ROAD", 5, column="off_street_name")
     town.along("near the BRANALE ROAD gate", 5, column="off_street_name")
     names = {row.street_name: row.canonical_street for row in resolved(spark, town).collect()}
-    assert names == {"BRANDALE ROAD": "BRANDALE ROAD", "BRANVALE ROAD": "BRANVALE ROAD", "BRANALE ROAD": "BRANVALE ROAD"}
+    assert names == {
+        "BRANDALE ROAD": "BRANDALE ROAD",
+        "BRANVALE ROAD": "BRANVALE ROAD",
+        "BRANALE ROAD": "BRANVALE ROAD",
+    }
 
 
 def test_resolved_names_keep_an_intersection_in_one_piece(spark):
@@ -107,9 +111,14 @@ def test_corridors_are_the_planted_stretches(spark):
     town.add(None, 0, injured=500)
 
     first, second = corridors(spark, town, target_share=0.85)
-    assert [(row.rank, row.street, row.killed) for row in (first, second)] == [(1, "LONG ROAD", 14), (2, "SLANT AVENUE", 0)]
+    assert [(row.rank, row.street, row.killed) for row in (first, second)] == [
+        (1, "LONG ROAD", 14),
+        (2, "SLANT AVENUE", 0),
+    ]
     assert (first.length_km, second.length_km) == pytest.approx((1.0, 1.0), abs=0.11)
-    ends = sorted((latitude - 0.5) * METRES_PER_DEGREE for latitude in (first.from_latitude, first.to_latitude))
+    ends = sorted(
+        (latitude - 0.5) * METRES_PER_DEGREE for latitude in (first.from_latitude, first.to_latitude)
+    )
     assert ends == pytest.approx([2550, 3450], abs=100)
     assert second.casualty_share >= 0.85
     assert second.length_share == pytest.approx(0.1, abs=0.01)
