@@ -1,39 +1,31 @@
 """Reports that belong together because they are close in place and time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbline.functions.columns import evaluated_once
 from kerbline.functions.dates import epoch_minute
-from kerbline.functions.geo import is_located
+from kerbline.functions.geo import AXES, is_located
 from kerbline.functions.text import category
-from kerbline.operators.components import connected_components
 from kerbline.operators.crashes import each_once
-from kerbline.operators.proximity import PLACE_AND_TIME, earlier_neighbours, to_sites
+from kerbline.operators.proximity import earlier_neighbours, linked_groups
 from kerbline.schemas import VEHICLE_TYPES
-from kerbline.sources.scratch import materialize
 
 
 def _events(crashes: DataFrame, *columns: str) -> DataFrame:
     """Each crash that has a position and a valid time, once."""
     minute = evaluated_once(epoch_minute("date", "crash_time"))
     timed = crashes.where(is_located()).withColumn("minute", minute).where("minute IS NOT NULL")
-    return materialize(each_once(timed, *PLACE_AND_TIME, *columns))
+    return each_once(timed, *AXES, "minute", *columns).withColumnRenamed("collision_id", "event_id")
 
 
 def secondary_crashes(crashes: DataFrame, radius_m: float = 200, max_minutes: int = 60) -> DataFrame:
     """Crashes that follow others nearby, each linked to the latest of those as its likely primary."""
-    events = _events(crashes)
-    sites = to_sites(events, "collision_id")
-    minutes_after = F.col("minutes_after").cast("int").alias("minutes_after")
-    primary = F.min(F.struct(minutes_after, F.col("other_id").alias("primary_id"), "distance_m"))
-    followers = (
-        earlier_neighbours(sites, radius_m, 1, max_minutes)
-        .groupBy(*PLACE_AND_TIME)
-        .agg(primary.alias("primary"), F.sum("events").alias("candidates"))
-    )
-    return events.join(followers, list(PLACE_AND_TIME)).select(
-        "collision_id", "primary.primary_id", "primary.minutes_after", "primary.distance_m", "candidates"
+    return earlier_neighbours(_events(crashes), radius_m, max_minutes).selectExpr(
+        "event_id AS collision_id",
+        "latest_id AS primary_id",
+        "int(minutes_after) AS minutes_after",
+        "distance_m",
+        "neighbours AS candidates",
     )
 
 
@@ -43,23 +35,7 @@ def duplicate_groups(crashes: DataFrame, radius_m: float = 25, max_minutes: int
     Two reports are linked if they are close in place and time and name the same first vehicle type. A
     group is everything that chains of links connect.
     """
-    site_key = ["vehicle", *PLACE_AND_TIME]
-    typed = crashes.withColumn("vehicle", evaluated_once(category(VEHICLE_TYPES[0]))).where(
-        "vehicle IS NOT NULL"
-    )
-    events = _events(typed, "vehicle")
-    sites = to_sites(events, "collision_id", ["vehicle"])
-    # The sites of a block are all linked to each other, so one link to the block reaches them all.
-    links = earlier_neighbours(sites, radius_m, 0, max_minutes, ["vehicle"]).select("site_id", "block_id")
-    components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "site_id")
-    grouped_sites = materialize(
-        sites.join(components, "site_id", "left")
-        .where(F.isnotnull("component") | (F.col("events") > 1))
-        .withColumn("component", F.coalesce("component", "site_id"))
-    )
-    groups = grouped_sites.groupBy("component").agg(
-        F.min("site_id").alias("group_id"), F.sum("events").alias("group_size")
-    )
-    return events.join(grouped_sites.join(groups, "component"), site_key).select(
-        "collision_id", "group_id", "group_size"
-    )
+    vehicle = evaluated_once(category(VEHICLE_TYPES[0]))
+    events = _events(crashes.withColumn("vehicle", vehicle).where("vehicle IS NOT NULL"), "vehicle")
+    groups = linked_groups(events, radius_m, max_minutes, keys=["vehicle"])
+    return groups.withColumnRenamed("event_id", "collision_id")

@@ -61,6 +61,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after further ``links``, whose ends are components or nodes that had no label yet."""
+    merges = connected_components(links)
+    return _relabelled(labels, merges).union(merges.join(labels, "node", "left_anti"))
+
+
 def with_regions(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add a ``region`` that is shared by all cells which touch, by a side or a corner, in any chain.
 

@@ -7,15 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import SearchGrid, metres_to
+from kerbline.functions.geo import AXES, SearchGrid, metres_to
+from kerbline.operators.salting import salted
 from kerbline.sources.scratch import materialize
 
 # Each step of the search widens the radius by this factor.
 _WIDENING = 4
 
-# Up to this many targets are broadcast. Each is copied into about four cells, which Spark's own size
-# estimate does not see.
-_BROADCAST_TARGETS = 100_000
+# A cell with more points than this is shared out between tasks.
+_POINTS_PER_SALT = 100_000
 
 
 def _grid(radius_m: float) -> SearchGrid:
@@ -23,21 +23,23 @@ def _grid(radius_m: float) -> SearchGrid:
 
 
 def _search(
-    points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, hint: str
+    points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, few_targets: bool
 ) -> DataFrame:
-    grid = _grid(radius_m)
-    reach = grid.with_reached_cells(targets).withColumnsRenamed(
-        {name: f"target_{name}" for name in ("cell", *keys, "latitude", "longitude")}
-    )
+    grid, on = _grid(radius_m), ["cell", *keys]
+    homes, reach = grid.with_home_cell(points), grid.with_reached_cells(targets)
+    if not few_targets:
+        homes, reach = salted(homes, reach, on, _POINTS_PER_SALT)
+        on.append("salt")
+    reach = reach.withColumnsRenamed({name: f"target_{name}" for name in (*on, *AXES)})
+
     distance = metres_to("target_latitude", "target_longitude")
     in_range = [
-        *[F.col(key) == F.col(f"target_{key}") for key in ("cell", *keys)],
+        *[F.col(name) == F.col(f"target_{name}") for name in on],
         grid.is_level_with("target_latitude"),
         distance <= radius_m,
     ]
     return (
-        grid.with_home_cell(points)
-        .join(reach.hint(hint), in_range, "left")
+        homes.join(reach.hint("broadcast" if few_targets else "merge"), in_range, "left")
         .groupBy(*points.columns)
         .agg(F.min(F.struct(distance.alias("distance_m"), "target")).alias("nearest"))
         .select(*points.columns, "nearest.*")
@@ -45,7 +47,12 @@ def _search(
 
 
 def with_nearest(
-    points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, crowded_cell: int = 64
+    points: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    radius_m: float,
+    crowded_cell: int = 64,
+    broadcast_targets: int = 100_000,
 ) -> DataFrame:
     """Each different row of ``points`` with the nearest ``target`` in range and its ``distance_m``.
 
@@ -54,18 +61,20 @@ def with_nearest(
 
     Where a cell holds more than ``crowded_cell`` targets, the search starts with a smaller radius and
     widens it only for the points that found nothing. A match at any step is the true nearest one.
+
+    Up to ``broadcast_targets`` targets are broadcast. They are counted here, because each is copied into
+    about four cells and Spark's own size estimate does not see that.
     """
-    targets = materialize(
-        targets.groupBy(*keys, "latitude", "longitude").agg(F.min("target").alias("target"))
-    )
+    targets = materialize(targets.groupBy(*keys, *AXES).agg(F.min("target").alias("target")))
     cells = _grid(radius_m).with_home_cell(targets).groupBy("cell", *keys).count()
     total, fullest = cells.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    hint = "broadcast" if total <= _BROADCAST_TARGETS else "merge"
+    few_targets = total <= broadcast_targets
     narrower_steps = math.ceil(math.log(max(fullest / crowded_cell, 1), _WIDENING**2))
 
-    points, settled = points.distinct(), []
+    points = points.distinct() if few_targets else materialize(points.distinct())
+    settled = []
     for step in range(narrower_steps, 0, -1):
-        tried = materialize(_search(points, targets, keys, radius_m / _WIDENING**step, hint))
+        tried = materialize(_search(points, targets, keys, radius_m / _WIDENING**step, few_targets))
         settled.append(tried.where("distance_m IS NOT NULL"))
         points = tried.where("distance_m IS NULL").select(*points.columns)
-    return reduce(DataFrame.union, settled, _search(points, targets, keys, radius_m, hint))
+    return reduce(DataFrame.union, settled, _search(points, targets, keys, radius_m, few_targets))

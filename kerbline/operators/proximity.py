@@ -1,121 +1,189 @@
 """Finding the events that are close to each other in both space and time.
 
-Events with the same position and minute are merged into a *site*, and sites that are close together
-in the same minute into a *block*. Sites are then matched with blocks through a grid over space and
-time. A block that lies wholly within the radius is matched as one row, and only a block on the rim is
-opened, so a pile-up does not produce a row for every pair.
+An event has an ``event_id``, a position and a ``minute``. Events that are close together in the same
+minute are merged into a *block*, and blocks find each other through a grid over space and time. Two blocks
+that are wholly within range are dealt with as one pair, however many events they hold. Only blocks that the
+rim of the range runs through are opened, so a pile-up does not produce a row for every pair of its events.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import row_count, summed
 from kerbline.functions.geo import AXES, METRES_PER_DEGREE, SearchGrid, metres_to
+from kerbline.operators.components import connected_components, merge_components
+from kerbline.operators.salting import salted
 from kerbline.sources.scratch import materialize
 
-PLACE_AND_TIME = (*AXES, "minute")
-
 # Search cells are this many times wider, in space and in time, than the range looked for. Wider
 # cells copy fewer rows into neighbouring cells, but compare more rows within each.
 _CELL_TO_RANGE = 5
 
-# Blocks are this many times narrower than the radius, so all sites of a block are within range of
+# Blocks are this many times narrower than the radius, so all events of a block are within range of
 # each other.
 _BLOCKS_PER_RADIUS = 4
 
+# A search cell with more blocks than this is shared out between tasks.
+_BLOCKS_PER_SALT = 500
 
-def to_sites(events: DataFrame, id_column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per keys, position and ``minute``, with its number of ``events`` and their smallest id."""
-    return materialize(
-        events.groupBy(*keys, *PLACE_AND_TIME).agg(
-            F.min(id_column).alias("site_id"), row_count("events")
-        )
-    )
 
+def _as_other(rows: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
+    return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in PLACE_AND_TIME})
 
+def _distance() -> Column:
+    return metres_to("other_latitude", "other_longitude")
 
-def _with_block_cell(rows: DataFrame, radius_m: float, prefix: str = "") -> DataFrame:
-    degrees = radius_m / _BLOCKS_PER_RADIUS / METRES_PER_DEGREE
-    row, column = (F.floor(F.col(prefix + axis) / degrees) for axis in AXES)
-    return rows.withColumn("block_cell", F.shiftleft(row, 32) + column)
 
+class _Blocks:
+    """Events, and a ``summary`` row for each of their blocks. Both have the columns named in ``key``."""
 
-def _blocks(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise each block by its first site and by how far any other can be from that one."""
-    extent = F.hypot(F.max("latitude") - F.min("latitude"), F.max("longitude") - F.min("longitude"))
-    return (
-        members.groupBy(*keys, "minute", "block_cell")
-        .agg(
-            F.min("site_id").alias("block_id"),
-            F.min_by("latitude", "site_id").alias("latitude"),
-            F.min_by("longitude", "site_id").alias("longitude"),
-            *summed("events"),
-            (extent * METRES_PER_DEGREE).alias("spread_m"),
+    def __init__(self, events: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> None:
+        self.radius_m, self.match_keys = radius_m, list(keys)
+        self.key = [*keys, "minute", "block_cell"]
+        degrees = radius_m / _BLOCKS_PER_RADIUS / METRES_PER_DEGREE
+        row, column = (F.floor(F.col(axis) / degrees) for axis in AXES)
+        self.events = materialize(events.withColumn("block_cell", F.shiftleft(row, 32) + column))
+
+        diagonal = F.hypot(*[F.max(axis) - F.min(axis) for axis in AXES])
+        self.summary = materialize(
+            self.events.groupBy(*self.key).agg(
+                F.min("event_id").alias("block_id"),
+                row_count("events"),
+                *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES],
+                (diagonal / 2 * METRES_PER_DEGREE).alias("spread_m"),
+            )
         )
-        .drop("block_cell")
+
+    def close_pairs(self, lags: range) -> DataFrame:
+        """Each block with every other one, ``lags`` minutes earlier, that may have an event in range.
+
+        ``is_inside`` says that all events of the one are in range of all events of the other.
+        """
+        reach_m = self.radius_m * (1 + math.sqrt(2) / _BLOCKS_PER_RADIUS)
+        grid = SearchGrid(reach_m, cell_m=reach_m * _CELL_TO_RANGE)
+        minute, period_minutes = F.col("minute"), len(lags) * _CELL_TO_RANGE
+        later_periods = F.sequence(*[F.floor((minute + lag) / period_minutes) for lag in (lags[0], lags[-1])])
+        homes = grid.with_home_cell(self.summary).withColumn("period", F.floor(minute / period_minutes))
+        reach = grid.with_reached_cells(self.summary).withColumn("period", F.explode(later_periods))
+        # One well-spread number sorts much faster than several columns.
+        homes, reach = (side.withColumn("cell", F.xxhash64("cell", "period")) for side in (homes, reach))
+        homes, reach = salted(homes, reach, ["cell"], _BLOCKS_PER_SALT)
+
+        on = ["cell", "salt", *self.match_keys]
+        spread = F.col("spread_m") + F.col("other_spread_m")
+        # Both sides grow with the events, so neither is ever broadcast.
+        return (
+            homes.join(_as_other(reach, shared=on).hint("merge"), on)
+            .withColumn("minutes_after", minute - F.col("other_minute"))
+            .where(F.col("minutes_after").between(lags[0], lags[-1]) & grid.is_level_with("other_latitude"))
+            .where("block_id != other_block_id")
+            .where(_distance() - spread <= self.radius_m)
+            .withColumn("is_inside", _distance() + spread <= self.radius_m)
+        )
+
+    def opened(self, pairs: DataFrame) -> DataFrame:
+        """For pairs of ``block_id`` and ``other_block_id``, their pairs of positions that are in range."""
+        block_ids = pairs.selectExpr("explode(array(block_id, other_block_id)) AS block_id").distinct()
+        needed = self.summary.join(block_ids, "block_id", "left_semi").select(*self.key, "block_id")
+        positions = materialize(
+            self.events.join(needed, self.key)
+            .groupBy("block_id", "minute", *AXES)
+            .agg(F.min("event_id").alias("event_id"), row_count("events"))
+        )
+        # A few bytes of pairs can stand for much work, so they are spread evenly whatever their size.
+        tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (
+            pairs.repartition(tasks, "block_id")
+            .join(positions, "block_id")
+            .join(_as_other(positions), "other_block_id")
+            .where(_distance() <= self.radius_m)
+        )
+
+
+def _counted_on_the_rim(blocks: _Blocks, pairs: DataFrame) -> DataFrame:
+    """For each event, its ``neighbours`` in the blocks that it is paired with and the ``latest`` of them."""
+    site = ["minute", *AXES]
+    per_minute = (
+        blocks.opened(pairs)
+        .groupBy(*site, (F.col("minute") - F.col("other_minute")).alias("minutes_after"))
+        .agg(F.sum("other_events").alias("neighbours"), F.min("other_event_id").alias("latest_id"))
     )
+    latest = F.min(F.struct("minutes_after", "latest_id")).alias("latest")
+    return blocks.events.join(per_minute.groupBy(*site).agg(*summed("neighbours"), latest), site)
 
 
-def _meet(sites: DataFrame, blocks: DataFrame, reach_m: float, lags: range, keys: Sequence[str]) -> DataFrame:
-    """Pair each site with the blocks, ``lags`` minutes earlier, whose first site may be within reach."""
-    grid = SearchGrid(reach_m, cell_m=reach_m * _CELL_TO_RANGE)
-    minute, period_minutes = F.col("minute"), len(lags) * _CELL_TO_RANGE
-    later_periods = F.sequence(*[F.floor((minute + lag) / period_minutes) for lag in (lags[0], lags[-1])])
-    homes = grid.with_home_cell(sites).withColumn("period", F.floor(minute / period_minutes))
-    reach = grid.with_reached_cells(blocks).withColumn("period", F.explode(later_periods))
+def earlier_neighbours(events: DataFrame, radius_m: float, max_minutes: int) -> DataFrame:
+    """Each event that has others within the radius, 1 to ``max_minutes`` minutes earlier.
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        # One well-spread number sorts much faster than several columns.
-        return rows.withColumn("cell", F.xxhash64("cell", "period")).drop("period")
-
-    # Both sides grow with the events, so neither is ever broadcast.
-    return (
-        keyed(homes.drop("events"))
-        .join(_as_other(keyed(reach)).hint("merge"), ["cell", *keys])
-        .withColumn("minutes_after", minute - F.col("other_minute"))
-        .where(F.col("minutes_after").between(lags[0], lags[-1]) & grid.is_level_with("other_latitude"))
-        .withColumn("distance_m", metres_to("other_latitude", "other_longitude"))
+    ``neighbours`` counts them. ``latest_id`` is the last of them, or the smallest id among the last, and
+    ``minutes_after`` and ``distance_m`` are measured from that one.
+    """
+    blocks = _Blocks(events, radius_m)
+    rim_block = F.when(~F.col("is_inside"), F.col("other_block_id")).alias("rim_block")
+    latest = F.min(F.struct("minutes_after", F.col("other_block_id").alias("latest_id"))).alias("latest")
+    # Everything that is wholly in range of a block is added up in its one row without a rim block.
+    matches = materialize(
+        blocks.close_pairs(range(1, max_minutes + 1))
+        .groupBy(*blocks.key, "block_id", rim_block)
+        .agg(F.sum("other_events").alias("neighbours"), latest)
+    )
+
+    columns = ("event_id", *AXES, "neighbours", "latest")
+    counted = blocks.events.join(matches.where("rim_block IS NULL"), blocks.key).select(*columns)
+    on_rim = matches.where("rim_block IS NOT NULL").selectExpr("block_id", "rim_block AS other_block_id")
+    if not on_rim.isEmpty():
+        counted = (
+            counted.union(_counted_on_the_rim(blocks, on_rim).select(*columns))
+            .groupBy("event_id", *AXES)
+            .agg(*summed("neighbours"), F.min("latest").alias("latest"))
+        )
+    with_latest = counted.join(_as_other(blocks.events), F.col("latest.latest_id") == F.col("other_event_id"))
+    return with_latest.select(
+        "event_id", "neighbours", "latest.latest_id", "latest.minutes_after", _distance().alias("distance_m")
     )
 
 
-def earlier_neighbours(
-    sites: DataFrame, radius_m: float, min_minutes: int, max_minutes: int, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Match each of :func:`to_sites` with the events near it, ``min_minutes`` to ``max_minutes`` earlier.
+def _linked_blocks(blocks: _Blocks, max_minutes: int) -> DataFrame:
+    """The ``component`` of each block, as ``node``, that is linked to another."""
+    pairs = blocks.close_pairs(range(max_minutes + 1))
+    pairs = materialize(pairs.select("block_id", "other_block_id", "is_inside"))
+    components = connected_components(pairs.where("is_inside").drop("is_inside").toDF("a", "b"))
+
+    # In a crowd, blocks on the rim are nearly always connected through others and need not be opened.
+    on_rim = pairs.where("NOT is_inside")
+    if on_rim.isEmpty():
+        return components
+    components = materialize(components)
+    undecided = materialize(
+        on_rim.join(components.toDF("block_id", "a"), "block_id", "left")
+        .join(components.toDF("other_block_id", "b"), "other_block_id", "left")
+        .withColumns({"a": F.coalesce("a", "block_id"), "b": F.coalesce("b", "other_block_id")})
+        .where("a != b")
+    )
+    return components if undecided.isEmpty() else merge_components(components, blocks.opened(undecided))
 
-    Only events with the same ``keys`` match, and each is counted in exactly one row. A row has:
 
-    - the site's ``site_id``, position and ``minute``;
-    - ``events``, how many matches it stands for, and ``minutes_after``, which is the same for them all;
-    - ``other_id`` and ``distance_m`` of the match with the smallest id;
-    - ``block_id``, the smallest id in the block of the matches.
+def linked_groups(
+    events: DataFrame, radius_m: float, max_minutes: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each event that is linked to another, with the smallest id of its group and the ``group_size``.
+
+    Two events with the same ``keys`` are linked if they are within the radius and at most ``max_minutes``
+    apart. A group is everything that chains of links connect.
     """
-    lags = range(min_minutes, max_minutes + 1)
-    distance, spread = F.col("distance_m"), F.col("spread_m")
-    members = _with_block_cell(sites, radius_m)
-    blocks = materialize(_blocks(members, keys))
-
-    inside = (
-        _meet(sites, blocks, radius_m, lags, keys)
-        .where(distance + spread <= radius_m)
-        .withColumn("other_id", F.col("block_id"))
+    blocks = _Blocks(events, radius_m, keys)
+    components = _linked_blocks(blocks, max_minutes).toDF("block_id", "component")
+    grouped = materialize(
+        blocks.summary.join(components, "block_id", "left")
+        .where("component IS NOT NULL OR events > 1")
+        .select(*blocks.key, "block_id", "events", F.coalesce("component", "block_id").alias("component"))
     )
-    widest_spread_m = math.sqrt(2) * radius_m / _BLOCKS_PER_RADIUS
-    others = _as_other(members).withColumnRenamed("site_id", "other_id")
-    on_rim = (
-        _meet(sites, blocks.where(spread > 0), radius_m + widest_spread_m, lags, keys)
-        .where((distance + spread > radius_m) & (distance - spread <= radius_m))
-        .transform(_with_block_cell, radius_m, prefix="other_")
-        .drop("other_latitude", "other_longitude", "events")
-        .join(others, [*keys, "other_minute", "block_cell"])
-        .withColumn("distance_m", metres_to("other_latitude", "other_longitude"))
-        .where(distance <= radius_m)
+    groups = grouped.groupBy("component").agg(
+        F.min("block_id").alias("group_id"), F.sum("events").alias("group_size")
     )
-    columns = ("site_id", *PLACE_AND_TIME, "events", "minutes_after", "other_id", "distance_m", "block_id")
-    return inside.select(*columns).union(on_rim.select(*columns))
+    members = blocks.events.join(grouped.join(groups, "component"), blocks.key)
+    return members.select("event_id", "group_id", "group_size")

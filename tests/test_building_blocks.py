@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from kerbline.operators.components import connected_components, with_regions
 from kerbline.operators.nearest import with_nearest
 from kerbline.operators.ordering import with_running_totals
-from kerbline.operators.proximity import earlier_neighbours, to_sites
+from kerbline.operators.proximity import earlier_neighbours, linked_groups
+from kerbline.operators.salting import salted
 from tests.builders import table
 from tests.comparison import assert_rows
 
-EVENTS = "id bigint, latitude double, longitude double, minute bigint"
+EVENTS = "event_id bigint, latitude double, longitude double, minute bigint"
 CENTRES = [(41.0, -45.0), (-20.0, 180.0), (89.999, 0.0), (0.0, 0.0)]
 
 
@@ -71,40 +72,63 @@ def test_regions_join_cells_that_touch_under_the_same_key(spark):
     assert groups_of((row[:3], row.region) for row in regions) == brute_force_components(touching)
 
 
-def test_earlier_neighbours_are_counted_exactly_anywhere_on_the_globe(spark):
-    rng = random.Random(5)
-    places = [scattered(rng, 0.0012) for _ in range(500)]
-    events = [
-        (number, *rng.choice(places), rng.choice([-1, 0, 1, 5, 6, 29, 30, 31])) for number in range(900)
+def crowded_events(rng, count, degrees):
+    places = [scattered(rng, degrees) for _ in range(count // 2)]
+    return [
+        (number, *rng.choice(places), rng.choice([-1, 0, 1, 5, 6, 24, 25, 31])) for number in range(count)
     ]
-    sites = to_sites(table(spark, EVENTS, events), "id")
-    found = earlier_neighbours(sites, 100, 1, 5).groupBy("site_id").agg(F.sum("events"), F.min("other_id"))
 
-    expected = []
-    for site in sites.collect():
+
+def test_earlier_neighbours_are_exact_anywhere_on_the_globe(spark):
+    events, expected = crowded_events(random.Random(5), 900, 0.0012), []
+    for number, *place, minute in events:
+        earlier = [(minute - when, other, metres(place, spot)) for other, *spot, when in events]
         near = [
-            number
-            for number, *place, minute in events
-            if 1 <= site.minute - minute <= 5 and metres((site.latitude, site.longitude), place) <= 100
+            (lag, other, distance) for lag, other, distance in earlier if 1 <= lag <= 5 and distance <= 100
         ]
         if near:
-            expected.append((site.site_id, len(near), min(near)))
-    assert_rows(found, expected)
+            lag, other, distance = min(near)
+            expected.append((number, len(near), other, lag, round(distance, 3)))
+    found = earlier_neighbours(table(spark, EVENTS, events), 100, 5)
+    assert_rows(found.withColumn("distance_m", F.round("distance_m", 3)), expected)
 
 
-def test_a_pile_up_does_not_produce_a_row_for_every_pair(spark):
-    rng = random.Random(6)
-    events = [
-        (number, 41 + rng.gauss(0, 3e-5), -45 + rng.gauss(0, 3e-5), number % 2) for number in range(6000)
+def test_linked_groups_are_exact_anywhere_on_the_globe(spark):
+    events = crowded_events(random.Random(6), 1200, 0.005)
+    events += [(-number - 1, north - 1e-4, east, minute) for number, north, east, minute in events[:600]]
+    links = [
+        (a[0], b[0])
+        for a, b in itertools.combinations(events, 2)
+        if abs(a[3] - b[3]) <= 5 and metres(a[1:3], b[1:3]) <= 100
     ]
-    matches = earlier_neighbours(to_sites(table(spark, EVENTS, events), "id"), 200, 1, 60)
-    rows, pairs = matches.agg(F.count("*"), F.sum("events")).first()
-    assert pairs == 3000 * 3000
-    assert rows <= 3000 * 4
+    expected = [
+        (number, min(group), len(group)) for group in brute_force_components(links) for number in group
+    ]
+    assert_rows(linked_groups(table(spark, EVENTS, events), 100, 5), expected)
+
+
+def test_a_pile_up_with_billions_of_pairs_is_handled_in_bulk(spark):
+    position = [(F.rand(seed) * 3e-4 + 41).alias(axis) for seed, axis in enumerate(["latitude", "longitude"])]
+    events = spark.range(200_000).select(F.col("id").alias("event_id"), *position, F.expr("id % 2 AS minute"))
+    followers = earlier_neighbours(events, 200, 60).groupBy("neighbours", "latest_id").count()
+    assert_rows(followers, [(100_000, 0, 100_000)])
+    assert_rows(
+        linked_groups(events, 25, 10).groupBy("group_id", "group_size").count(), [(0, 200_000, 200_000)]
+    )
+
+
+def test_salting_splits_a_hot_key_and_keeps_the_rows_of_the_join(spark):
+    left = spark.range(300).selectExpr("if(id < 200, 0, id % 7) AS key", "id AS a")
+    right = spark.range(20).selectExpr("id % 10 AS key", "id AS b")
+    dealt, copied = salted(left, right, ["key"], rows_per_salt=50)
+    assert_rows(dealt.join(copied, ["key", "salt"]).drop("salt"), left.join(right, "key"))
+    assert dealt.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 75
 
 
-@pytest.mark.parametrize("crowded_cell", [1000, 1], ids=["one step", "widening"])
-def test_the_nearest_target_is_found_anywhere_on_the_globe(spark, crowded_cell):
+@pytest.mark.parametrize(
+    "options", [{}, {"crowded_cell": 1}, {"broadcast_targets": 0}], ids=["broadcast", "widening", "shuffled"]
+)
+def test_the_nearest_target_is_found_anywhere_on_the_globe(spark, options):
     rng = random.Random(7)
     points = [(number, number % 2, *scattered(rng, 0.06)) for number in range(300)]
     places = [scattered(rng, 0.02) for _ in range(100)]
@@ -121,7 +145,7 @@ def test_the_nearest_target_is_found_anywhere_on_the_globe(spark, crowded_cell):
         table(spark, "target string, key int, latitude double, longitude double", targets),
         ["key"],
         5000,
-        crowded_cell,
+        **options,
     )
     assert_rows(found.select("id", F.round("distance_m", 3), "target"), expected)
 
