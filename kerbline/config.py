@@ -47,13 +47,13 @@ DEFAULT_LAYOUT = CollisionLayout()
 class ExportSource:
     """A raw export: headed CSV, or a Parquet table with the same columns.
 
-    Set ``multi_line`` if quoted cells may hold line breaks. Spark cannot split such a file
-    between tasks, so it is off by default.
+    ``multi_line`` says whether quoted cells hold line breaks. Setting it saves the pass over the
+    file that would find out.
     """
 
     path: str
     format: Literal["csv", "parquet"] = "csv"
-    multi_line: bool = False
+    multi_line: bool | None = None
 
     def __post_init__(self) -> None:
         _require_choice(self.format, ("csv", "parquet"))

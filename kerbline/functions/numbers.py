@@ -14,11 +14,16 @@ WHOLE_PATTERN = rf"^{SPACE}*+([+-]?[0-9]++){SPACE}*+\z"
 DECIMAL_PATTERN = rf"^{SPACE}*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACE}*+\z"
 
 
+def _matched(name: str, pattern: str) -> str:
+    # Null rather than empty text, because a cast that fails costs as much as a hundred that succeed.
+    return f"nullif(regexp_extract(string({quoted(name)}), r'{pattern}', 1), '')"
+
+
 def _whole_number(name: str, data_type: str) -> str:
     text = f"string({quoted(name)})"
-    # Nearly every count is one digit, for which the cast alone is exact and much faster.
-    digits = f"if(octet_length({text}) = 1, {text}, regexp_extract({text}, r'{WHOLE_PATTERN}', 1))"
-    return f"try_cast({digits} AS {data_type})"
+    # Nearly every count is one digit, which needs no pattern.
+    is_digit = f"octet_length({text}) = 1 AND contains('0123456789', {text})"
+    return f"try_cast(if({is_digit}, {text}, {_matched(name, WHOLE_PATTERN)}) AS {data_type})"
 
 
 def whole_number(name: str, data_type: str = "int") -> Column:
@@ -33,8 +38,9 @@ def count_or_zero(name: str) -> Column:
 
 def decimal_number(name: str) -> Column:
     """A finite, optionally padded decimal number as a double; null if it is anything else."""
-    number = f"try_cast(regexp_extract(string({quoted(name)}), r'{DECIMAL_PATTERN}', 1) AS double)"
-    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
+    number = f"try_cast({_matched(name, DECIMAL_PATTERN)} AS double)"
+    # The remainder by infinity is the number itself, or NaN if it overflowed. The text is parsed once.
+    return F.expr(f"nanvl({number} % double('inf'), NULL)")
 
 
 def from_tenths(reading: str) -> Column:

@@ -1,18 +1,31 @@
 """Crash exports stored as rows of a table, each a whole CSV file with a layout of its own."""
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.cells import CELL_TYPES, cell_text, narrowest_type, split_cells
 from kerbline.functions.numbers import whole_number
 from kerbline.functions.text import empty_as_null
 from kerbline.schemas import COLLISION_FIELDS, METRICS, export_header
+from kerbline.sources.filesystem import PathLike
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 
+def downloads_from_files(spark: SparkSession, path: PathLike) -> DataFrame:
+    """Export files on disk as complete download attempts. Each file is one row and must fit in memory."""
+    return spark.read.text(os.fspath(path), wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS fetch_id",
+        "_metadata.file_name",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
+        "true AS completed",
+        "value AS content",
+    )
+
+
 def complete_downloads(attempts: DataFrame) -> DataFrame:
     """The download attempts that delivered a whole file, with its ``lines``. Lines end in LF or CRLF."""
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")

@@ -31,23 +31,34 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(row_type))))
 
 
-def read_csv_text(spark: SparkSession, path: PathLike, multi_line: bool = False) -> DataFrame:
+def _has_line_breaks_in_cells(spark: SparkSession, path: PathLike) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(os.fspath(path)).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_text(spark: SparkSession, path: PathLike, multi_line: bool | None = None) -> DataFrame:
     """Read headed CSV with every cell as text. Empty cells are null; padding and zeros stay.
 
-    ``multi_line`` allows line breaks in quoted cells, at the price of one task per file.
+    ``multi_line`` says whether quoted cells hold line breaks, in which case Spark cannot split a file
+    between tasks. Left open, it is found out by a quick pass over the lines.
     """
+    if multi_line is None:
+        multi_line = _has_line_breaks_in_cells(spark, path)
     return spark.read.csv(os.fspath(path), header=True, escape='"', multiLine=multi_line, enforceSchema=False)
 
 
+def _converted(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return text.withColumns({name: read_as(name, data_type) for name, data_type in types.items()})
+
+
 def read_csv_typed(
-    spark: SparkSession, path: PathLike, types: Mapping[str, str], multi_line: bool = False
+    spark: SparkSession, path: PathLike, types: Mapping[str, str], multi_line: bool | None = None
 ) -> DataFrame:
     """Read headed CSV and convert the columns named in ``types``. A cell that does not fit is null."""
-    text = read_csv_text(spark, path, multi_line)
-    return text.withColumns({name: read_as(name, data_type) for name, data_type in types.items()})
+    return _converted(read_csv_text(spark, path, multi_line), types)
 
 
-def read_csv_inferred(spark: SparkSession, path: PathLike, multi_line: bool = False) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: PathLike, multi_line: bool | None = None) -> DataFrame:
     """Read headed CSV with each column as the first of bigint, double and string that fits all of it.
 
     This takes one extra pass and drops the leading zeros of codes, so it is meant for exploring a
@@ -56,7 +67,7 @@ def read_csv_inferred(spark: SparkSession, path: PathLike, multi_line: bool = Fa
     text = read_csv_text(spark, path, multi_line)
     widest = text.agg(*[F.max(narrowest_type(name)) for name in text.columns]).first()
     types = {name: CELL_TYPES[index] for name, index in zip(text.columns, widest) if index is not None}
-    return read_csv_typed(spark, path, types, multi_line)
+    return _converted(text, types)
 
 
 def read_csv_export(spark: SparkSession, path: PathLike, schema: str | StructType) -> DataFrame:

@@ -41,7 +41,7 @@ def test_whole_numbers_are_signed_digits_within_32_bits(either_mode):
 
 def test_decimal_numbers_are_finite(either_mode):
     readable = {"  -50 ": -50.0, ".5": 0.5, "5.": 5.0, "+1e2": 100.0}
-    unreadable = ["", ".", "NaN", "Infinity", "1d", "0x1p3", "1e999", "1,5", None]
+    unreadable = ["", ".", "NaN", "Infinity", "1d", "0x1p3", "1e999", "-1e999", "1,5", None]
     assert_rule(either_mode, numbers.decimal_number("value"), readable | dict.fromkeys(unreadable))
 
 

@@ -35,10 +35,23 @@ def test_inference_reads_padded_numbers_and_leaves_dates_and_times_as_text(spark
 
 
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    (tmp_path / "a.csv").write_text("BOROUGH,ZIP CODE\nNORTH,007\n")
+    (tmp_path / "b.csv").write_text("ZIP CODE,BOROUGH\n007,NORTH\n")
     with pytest.raises(JOB_FAILURE):
         readers.read_csv_text(spark, tmp_path).collect()
+    by_own_header = exports.read_exports(exports.downloads_from_files(spark, tmp_path))
+    assert_rows(by_own_header.select("borough", "zip_code"), [("NORTH", "007")] * 2)
+
+
+@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
+def test_a_csv_file_is_split_between_tasks_unless_its_cells_hold_line_breaks(
+    spark, tmp_path, settings, note, is_split
+):
+    settings("spark.sql.files.maxPartitionBytes", "200")
+    (tmp_path / "a.csv").write_text("\ufeffid,note\r\n" + f'1,"{note}"\r\n' * 50)
+    rows = readers.read_csv_text(spark, tmp_path)
+    assert_rows(rows.select("id", "note"), [("1", note)] * 50)
+    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
 
 
 def test_a_cut_off_json_array_is_an_error(spark, tmp_path):
