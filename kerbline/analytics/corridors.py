@@ -4,7 +4,7 @@ No road map is needed. Roads are traced from where crashes name them, each crash
 its road, and a sliding window finds the stretches where casualties are densest.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import summed
@@ -44,10 +44,10 @@ def _spots(reports: DataFrame, street_names: DataFrame) -> DataFrame:
     )
     return (
         placed.withColumn("crashes", F.lit(1))
-        .groupBy("street_name", "latitude", "longitude")
+        .groupBy("street_name", *AXES)
         .agg(*summed(*_TOLL))
         .join(street_names.select("street_name", F.col("canonical_street").alias("street")), "street_name")
-        .select("street", "latitude", "longitude", *map_cell(_ROAD_CELLS_PER_DEGREE), *_TOLL)
+        .select("street", *AXES, *map_cell(_ROAD_CELLS_PER_DEGREE), *_TOLL)
     )
 
 
@@ -88,6 +88,22 @@ def _scored(blocks: DataFrame, window_blocks: int) -> DataFrame:
     return blocks.withColumn("ahead", ahead).withColumn("score", best).drop("ahead")
 
 
+def _total_and_cutoff(blocks: DataFrame, target_share: float) -> Row:
+    """All casualties, and the highest score whose blocks and all better ones hold the target share."""
+    # The window has one row per different score, and n casualties allow only about sqrt(n) of those.
+    best_first = Window.orderBy(F.desc("score"))
+    everything = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    casualties = F.sum("casualties")
+    return (
+        blocks.groupBy("score")
+        .agg(F.sum(_casualties()).alias("casualties"))
+        .withColumns({"held": casualties.over(best_first), "total": casualties.over(everything)})
+        .where(F.col("held") >= F.col("total") * target_share)
+        .agg(F.max("total"), F.max("score"))
+        .first()
+    )
+
+
 def _stretches(blocks: DataFrame, window_blocks: int, block_m: int) -> DataFrame:
     """Join blocks into stretches, across gaps that are shorter than a window."""
     along = Window.partitionBy("road").orderBy("block")
@@ -115,9 +131,10 @@ def high_injury_corridors(
 ) -> DataFrame:
     """The densest street stretches that together hold at least ``target_share`` of the casualties.
 
-    ``street_names`` comes from ``resolve_street_names``. Corridors are ranked by casualties per
-    kilometre. ``casualty_share`` and ``length_share`` are cumulative down the ranking, as parts of all
-    casualties with a position and a street and of all road length on which crashes were seen.
+    ``street_names`` comes from ``resolve_street_names``. Corridors are ranked by casualties per kilometre,
+    with a short one taken to be a window long so that a single junction does not lead the list.
+    ``casualty_share`` and ``length_share`` are cumulative down the ranking, as parts of all casualties with
+    a position and a street and of all road length on which crashes were seen.
 
     A road is measured along a straight axis, which understates the length of one that bends sharply.
     """
@@ -125,14 +142,14 @@ def high_injury_corridors(
     blocks = materialize(_scored(_blocks(spots, block_m), window_blocks))
     network_m = blocks.groupBy("road").agg(_length_m(block_m)).agg(F.sum("length_m")).first()[0]
     harmful = blocks.where(_casualties() > 0)
-    cutoff = F.percentile("score", 1 - target_share, _casualties())
-    total, cutoff = harmful.agg(F.sum(_casualties()), cutoff).first()
+    total, cutoff = _total_and_cutoff(harmful, target_share)
 
     length_km = F.col("length_m") / 1000
     corridors = _stretches(harmful.where(F.col("score") >= cutoff), window_blocks, block_m).withColumns(
         {"length_km": length_km, "casualties_per_km": _casualties() / length_km}
     )
-    order = [F.desc("casualties_per_km"), F.desc("killed"), "street", "from_latitude", "from_longitude"]
+    priority = _casualties() / F.greatest("length_m", F.lit(window_blocks * block_m))
+    order = [priority.desc(), F.desc("killed"), "street", "from_latitude", "from_longitude"]
     running = {"rank": F.lit(1), "casualties_so_far": _casualties(), "metres_so_far": F.col("length_m")}
     return (
         with_running_totals(corridors, [], order, running)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.config import ExportSource, HolidaySource, RefreshConfig
 from kerbline.operators import crashes, days, gold, silver, versions
 from kerbline.schemas import RAW_TABLES
 from kerbline.sources import filesystem
@@ -33,6 +34,17 @@ class Dataset:
         """A raw table with the columns that it really has, for jobs that must notice a missing one."""
         return self.spark.read.parquet(self.path(name))
 
+    def refresh_config(self, output: PathLike) -> RefreshConfig:
+        """Settings for a full refresh from these tables, with the three layers under ``output``."""
+        return RefreshConfig(
+            bronze=filesystem.join(output, "bronze"),
+            silver=filesystem.join(output, "silver"),
+            gold=filesystem.join(output, "gold"),
+            collisions=ExportSource(self.path("collisions_raw"), "parquet"),
+            holidays=HolidaySource(self.path("holiday_responses"), "parquet"),
+            weather=ExportSource(self.path("weather_raw"), "parquet"),
+        )
+
     def reports(self) -> DataFrame:
         """All crash reports with typed dates and casualties, dated or not."""
         return crashes.typed_reports(self.raw())

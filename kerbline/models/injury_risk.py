@@ -3,42 +3,58 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.config import FIRST_YEAR
+from kerbline.functions.columns import row_count
 from kerbline.functions.dates import hour_of_day, new_year
-from kerbline.functions.text import borough_label, category
+from kerbline.functions.text import category
 from kerbline.operators.crashes import each_once, since_year
 from kerbline.operators.days import with_day_type, with_day_weather
 from kerbline.schemas import FACTORS, VEHICLE_TYPES
 from kerbline.sources.scratch import materialize, scratch_path
 
-# Hashing fixes the model's size, however many areas and spellings the data has.
-_FEATURE_SLOTS = 2**16
+# The model's inputs, all categorical. None of them is an id or derives from a casualty count.
+_CIRCUMSTANCES = ("hour", "is_day_off", "weather_condition", "borough", *FACTORS, *VEHICLE_TYPES)
+
+# Hashing fixes the model's size, however many spellings the data has.
+_FEATURE_SLOTS = 2**15
 
 # The precision of the normal prior on each coefficient. Its pull fades as the data grows.
 _PRIOR_PRECISION = 4.0
 
 
-def _circumstances() -> dict[str, Column]:
-    """The model's inputs, all categorical. None of them is an id or derives from a casualty count."""
-    return {
-        "hour": hour_of_day("crash_time").cast("string"),
-        "borough": borough_label("borough"),
-        "vehicles": sum(F.isnotnull(name).cast("int") for name in VEHICLE_TYPES).cast("string"),
-        **{name: category(name) for name in (*FACTORS, *VEHICLE_TYPES)},
-        **{name: F.col(name) for name in ("zip_code", "is_weekend", "is_holiday", "weather_condition")},
+def _examples(crashes: DataFrame, holidays: DataFrame, weather: DataFrame) -> DataFrame:
+    derived = {
+        "hour": hour_of_day("crash_time"),
+        "is_day_off": F.col("is_weekend") | F.col("is_holiday"),
+        "has_casualty": F.col("casualties") > 0,
     }
+    in_context = with_day_weather(with_day_type(crashes, holidays), weather).withColumns(derived)
+    return each_once(in_context, "date", "has_casualty", *_CIRCUMSTANCES)
+
 
+def _with_features(examples: DataFrame) -> DataFrame:
+    vehicles = F.size(F.array_compact(F.array(*VEHICLE_TYPES))).cast("string")
+    inputs = [*_CIRCUMSTANCES, "vehicles"]
+    labelled = examples.withColumns({name: category(name) for name in _CIRCUMSTANCES})
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURE_SLOTS)
+    return hasher.transform(labelled.withColumn("vehicles", vehicles))
 
-def _fit(training: DataFrame, rows: int) -> LogisticRegressionModel:
-    penalty = _PRIOR_PRECISION / rows
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-5)
-    model = learner.fit(training.withColumn("label", F.col("has_casualty").cast("double")))
+
+def _fit(situations: DataFrame, total_crashes: int) -> LogisticRegressionModel:
+    learner = LogisticRegression(
+        weightCol="crashes",
+        regParam=_PRIOR_PRECISION / total_crashes,
+        standardization=False,
+        maxIter=30,
+        tol=1e-5,
+    )
+    model = learner.fit(_with_features(situations).withColumn("label", F.col("has_casualty").cast("double")))
     # A freshly fitted model holds on to the session, which cannot be sent to the executors once it has
     # observed metrics. A stored model does not.
-    path = scratch_path(training.sparkSession, "injury_risk")
+    path = scratch_path(situations.sparkSession, "injury_risk")
     model.save(path)
     return LogisticRegressionModel.load(path)
 
@@ -48,25 +64,22 @@ def score_injury_risk(
 ) -> DataFrame:
     """Each crash from ``from_year`` on with ``has_casualty`` and the ``risk`` that earlier years predict.
 
-    The model is a logistic regression. A missing or unseen value adds nothing to a crash's score. If the
-    earlier crashes all had the same outcome, or there are none, every crash gets the same risk.
+    The model is a logistic regression. Crashes with the same circumstances and outcome are one weighted row
+    to it, so its many passes run over a table that grows far more slowly than the crashes do.
+
+    A missing or unseen value adds nothing to a crash's score. If the earlier crashes all had the same
+    outcome, or there are none, every crash gets the same risk.
     """
-    inputs = _circumstances()
-    in_context = with_day_weather(with_day_type(since_year(crashes, first_year), holidays), weather)
-    examples = materialize(
-        each_once(
-            in_context,
-            (F.col("date") < new_year(from_year)).alias("is_training"),
-            (F.col("casualties") > 0).alias("has_casualty"),
-            *[value.alias(name) for name, value in inputs.items()],
-        )
-    )
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    hashed = hasher.transform(examples)
-    training, scored = hashed.where("is_training"), hashed.where("NOT is_training")
-
-    total, hurt = training.agg(F.count("*"), F.count_if("has_casualty")).first()
-    if hurt in (0, total):
-        return scored.select("collision_id", "has_casualty", F.lit((hurt + 1) / (total + 2)).alias("risk"))
-    risk = vector_to_array(F.col("probability"))[1]
-    return _fit(training, total).transform(scored).select("collision_id", "has_casualty", risk.alias("risk"))
+    examples = _examples(since_year(crashes, first_year), holidays, weather)
+    is_past = F.col("date") < new_year(from_year)
+    past, scored = examples.where(is_past), examples.where(~is_past)
+    situations = materialize(past.groupBy("has_casualty", *_CIRCUMSTANCES).agg(row_count("crashes")))
+
+    outcomes = dict(situations.groupBy("has_casualty").sum("crashes").collect())
+    total = sum(outcomes.values())
+    if len(outcomes) < 2:
+        risk = F.lit((outcomes.get(True, 0) + 1) / (total + 2))
+    else:
+        scored = _fit(situations, total).transform(_with_features(scored))
+        risk = vector_to_array(F.col("probability"))[1]
+    return scored.select("collision_id", "has_casualty", risk.alias("risk"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.config import CollisionLayout, ExportSource, HolidaySource, RefreshConfig
+from kerbline.config import CollisionLayout, ExportSource, HolidaySource
 from kerbline.dataset import Dataset
 from kerbline.operators import gold
 from kerbline.plans import layers
@@ -12,7 +12,7 @@ from kerbline.schemas import MONTH_KEYS, gold_schema
 from kerbline.sources import exports, landing
 from kerbline.sources.holiday_feed import ingest_holidays
 from kerbline.sources.readers import read_csv_export
-from kerbline.sources.scratch import scratch_path
+from kerbline.sources.scratch import scratch_folder, scratch_path
 from kerbline.sources.writers import write_parquet
 
 _WEATHER_TEXT = ("station", "date", "name", "prcp", "prcp_attributes", "snow", "tmax", "tmin", "wt01", "wt02")
@@ -33,16 +33,7 @@ _STREET_LAYOUT = CollisionLayout(
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, check and clean the three sources, publish gold and return it as stored."""
-    data = Dataset(spark, data_dir)
-    config = RefreshConfig(
-        bronze=scratch_path(spark, "bronze"),
-        silver=scratch_path(spark, "silver"),
-        gold=scratch_path(spark, "gold"),
-        collisions=ExportSource(data.path("collisions_raw"), "parquet"),
-        holidays=HolidaySource(data.path("holiday_responses"), "parquet"),
-        weather=ExportSource(data.path("weather_raw"), "parquet"),
-    )
-    return run_refresh(spark, config)
+    return run_refresh(spark, Dataset(spark, data_dir).refresh_config(scratch_folder(spark)))
 
 
 def land_collision_exports(spark: SparkSession, data_dir: str) -> DataFrame:

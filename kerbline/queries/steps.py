@@ -237,6 +237,13 @@ def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.in_date_order(group_count(spark, data_dir))
 
 
+def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold the long way, by enriching every crash and then grouping, as a check on the short way."""
+    data = Dataset(spark, data_dir)
+    enriched = gold.enrich(data.collisions(), data.holidays(), data.weather())
+    return gold.in_date_order(gold.aggregate_enriched(enriched))
+
+
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of gold rows."""
     return Dataset(spark, data_dir).gold().agg(row_count("row_count"))
@@ -292,6 +299,12 @@ def sum_of_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).gold().groupBy("zip_code").agg(casualties.alias("casualties"), rate)
 
 
+def unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight casualty totals of weekends and of weekdays, one row each."""
+    totals = Dataset(spark, data_dir).gold().groupBy(labels.weekend_label().alias("day_type"))
+    return totals.agg(*summed(*METRICS)).unpivot("day_type", list(METRICS), "Metric", "Count")
+
+
 def having_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """All holidays that qualify for the holiday ranking."""
     return reports.holiday_means(Dataset(spark, data_dir).gold())

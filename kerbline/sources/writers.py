@@ -1,4 +1,4 @@
-"""Writers that replace a table, or some months of it, without putting the old rows at risk.
+"""Writers that replace a table, or some months of it, such that bad data cannot cost the old rows.
 
 All replacing is left to Spark's own overwrite mode, and a folder whose entries are not those of a
 Spark table is refused.
@@ -15,7 +15,7 @@ from kerbline.schemas import MONTH_KEYS
 from kerbline.session import default_settings
 from kerbline.sources import filesystem
 from kerbline.sources.filesystem import PathLike
-from kerbline.sources.readers import read_table, small_table
+from kerbline.sources.readers import read_table
 from kerbline.sources.scratch import staged
 
 Month = tuple[int, int]
@@ -93,20 +93,13 @@ def in_months(months: Collection[Month]) -> Column:
 def replace_months(frame: DataFrame, path: PathLike, months: Collection[Month]) -> None:
     """Make ``frame`` the content of the given months of a table, and leave its other files alone.
 
-    Spark swaps the partitions in only after every task has succeeded. A month for which ``frame``
-    has no rows ends up empty.
+    Spark swaps the partitions in only after every task has succeeded. A stored month for which ``frame``
+    has no rows keeps its folder, with an empty file in it.
     """
-    spark = frame.sparkSession
     emptied = set(months) - months_of(frame)
     write_parquet(frame, path, MONTH_KEYS, "dynamic")
-    if not emptied:
-        return
-    # Dynamic overwrite only knows the months that it has rows for, so the others are named one by one.
-    reader = spark.read.schema(frame.schema).option("partitionOverwriteMode", "static")
-    table = reader.parquet(os.fspath(path))
-    for year, month in sorted(months_of(table.where(in_months(emptied)))):
-        spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION (year = {year:d}, month = {month:d}) TABLE {{rows}}",
-            table=table,
-            rows=small_table(spark, [], frame.drop(*MONTH_KEYS).schema.toDDL()),
-        )
+    # Dynamic overwrite only knows the months that it has rows for, so the others are written one by one.
+    for year, month in sorted(emptied):
+        folder = filesystem.join(path, f"year={year}", f"month={month}")
+        if filesystem.exists(frame.sparkSession, folder):
+            write_parquet(frame.drop(*MONTH_KEYS).limit(0), folder)

@@ -14,7 +14,6 @@ from tests.builders import (
     data_files,
     day,
     holiday,
-    partitions,
     raw_crashes,
     reading,
     silver_crashes,
@@ -140,7 +139,7 @@ def test_amendments_rebuild_only_the_months_they_touch(spark, tmp_path):
             ],
         )
     assert data_files(tmp_path / JANUARY) == january
-    assert partitions(tmp_path) == {JANUARY, "year=2024/month=3", "year=2024/month=4"}
+    assert writers.months_of(spark.read.parquet(str(tmp_path))) == {(2024, 1), (2024, 3), (2024, 4)}
 
 
 def test_late_and_repeated_weather_rebuilds_only_its_months(spark, tmp_path):

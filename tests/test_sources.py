@@ -88,7 +88,8 @@ def test_replacing_months_rewrites_empties_and_adds_only_those(spark, tmp_path):
     writers.replace_months(table(spark, MONTHLY, [(20, 2024, 2), (40, 2024, 4)]), tmp_path, months)
     assert_rows(readers.read_table(spark, tmp_path, MONTHLY), [(1, 2024, 1), (20, 2024, 2), (40, 2024, 4)])
     assert data_files(tmp_path / "year=2024/month=1") == january
-    assert not (tmp_path / "year=2024/month=3").exists()
+    assert spark.read.parquet(str(tmp_path / "year=2024/month=3")).isEmpty()
+    assert not (tmp_path / "year=2024/month=5").exists()
 
 
 def test_a_staged_copy_lives_in_the_shared_folder_until_its_block_ends(spark):
