@@ -10,7 +10,7 @@ from kerbline.functions.labels import weather_condition
 from kerbline.functions.numbers import exact_square
 from kerbline.functions.text import category
 from kerbline.operators.crashes import since_year
-from kerbline.operators.days import with_day_weather
+from kerbline.operators.days import DateSpan, described_days, totals_by_day, with_day_weather
 from kerbline.schemas import FACTORS, INJURED, KILLED
 from kerbline.sources.scratch import materialize
 
@@ -39,12 +39,16 @@ def _moments(reading: Column) -> Column:
     return F.struct(F.count(reading).alias("days"), F.avg(reading).alias("mean"), variance.alias("variance"))
 
 
-def zip_sensitivity(crashes: DataFrame, days: DataFrame) -> DataFrame:
+def zip_sensitivity(
+    crashes: DataFrame, holidays: DataFrame, weather: DataFrame, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Per ZIP code: its wet-day to clear-day crash ratio, and its correlation with rain and temperature.
 
     Days without a crash count as 0, but are never generated: they add nothing to a ZIP's sums, and
     the number, mean and variance of the days are the same for all ZIP codes.
     """
+    daily = totals_by_day(crashes, ["zip_code"], first_year, row_count("count"))
+    days = described_days(DateSpan.of(daily), holidays, weather)
     kinds = {kind: F.col("weather_condition").isin(labels) for kind, labels in _DAY_KINDS.items()}
     readings = {name: F.col(source) for name, source in _CORRELATED_READINGS.items()}
     overall = days.agg(
@@ -66,10 +70,8 @@ def zip_sensitivity(crashes: DataFrame, days: DataFrame) -> DataFrame:
         return F.try_divide(co_movement, F.sqrt(count_spread.cast("double") * moments.variance))
 
     return (
-        crashes.where("zip_code IS NOT NULL")
-        .groupBy("zip_code", "date")
-        .count()
-        .join(F.broadcast(days.drop("crashes")), "date")
+        daily.where("zip_code IS NOT NULL")
+        .join(F.broadcast(days), "date")
         .groupBy("zip_code")
         .agg(
             F.sum(count).alias("crashes"),

@@ -10,32 +10,29 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.config import FIRST_YEAR
 from kerbline.functions.columns import row_count, summed
+from kerbline.functions.dates import month_keys
 from kerbline.functions.text import borough_label
 from kerbline.operators.crashes import each_once
-from kerbline.operators.days import DateSpan, fill_calendar
+from kerbline.operators.days import DateSpan, described_days, fill_calendar, totals_by_day
 from kerbline.schemas import UNKNOWN_BOROUGH, UNKNOWN_WEATHER
-from kerbline.sources.scratch import materialize
 
 _OUTCOMES = ("crashes", "casualties")
 _STRATUM = ("borough", "year", "month", "is_day_off")
 
 
-def _borough_days(crashes: DataFrame, days: DataFrame) -> DataFrame:
+def _borough_days(crashes: DataFrame, holidays: DataFrame, weather: DataFrame, first_year: int) -> DataFrame:
     """Each borough's outcomes on every day with known weather, and the day's stratum."""
     borough = F.coalesce(borough_label("borough"), F.lit(UNKNOWN_BOROUGH)).alias("borough")
-    context = days.where(F.col("weather_condition") != UNKNOWN_WEATHER).select(
-        "date", "weather_condition", (F.col("is_weekend") | F.col("is_holiday")).alias("is_day_off")
-    )
-    totals = materialize(
-        each_once(crashes, borough, "date", "casualties")
-        .groupBy("borough", "date")
-        .agg(row_count("crashes"), *summed("casualties"))
-    )
+    reports = each_once(crashes, borough, "date", "casualties")
+    totals = totals_by_day(reports, ["borough"], first_year, row_count("crashes"), *summed("casualties"))
+    span = DateSpan.of(totals)
+    days = described_days(span, holidays, weather).where(F.col("weather_condition") != UNKNOWN_WEATHER)
     return (
-        fill_calendar(totals, "borough", "date", DateSpan.of(days).each_day())
-        .join(F.broadcast(context), "date")
-        .withColumns({"year": F.year("date"), "month": F.month("date")})
+        fill_calendar(totals, "borough", "date", span.each_day())
+        .join(F.broadcast(days), "date")
+        .withColumns({"is_day_off": F.col("is_weekend") | F.col("is_holiday"), **month_keys()})
     )
 
 
@@ -77,7 +74,13 @@ def _estimates(outcome: str, matched_days: Column, z: float) -> list[Column]:
     ]
 
 
-def attributable_to_weather(crashes: DataFrame, days: DataFrame, confidence: float = 0.95) -> DataFrame:
+def attributable_to_weather(
+    crashes: DataFrame,
+    holidays: DataFrame,
+    weather: DataFrame,
+    confidence: float = 0.95,
+    first_year: int = FIRST_YEAR,
+) -> DataFrame:
     """Per borough, year and kind of bad weather: what happened, and its excess over clear weather.
 
     Each estimate has a confidence interval from ``_low`` to ``_high``. ``matched_days`` counts the days that
@@ -89,7 +92,7 @@ def attributable_to_weather(crashes: DataFrame, days: DataFrame, confidence: flo
     clear = F.max(F.when(is_clear, F.struct("days", *_OUTCOMES))).over(Window.partitionBy(*_STRATUM))
     matched_days = F.sum(F.when(F.isnotnull("clear"), F.col("days")).otherwise(0))
     return (
-        _cells(_borough_days(crashes, days))
+        _cells(_borough_days(crashes, holidays, weather, first_year))
         .withColumn("clear", clear)
         .where(~is_clear)
         .groupBy("borough", "year", "weather_condition")

@@ -12,9 +12,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.config import FIRST_YEAR
 from kerbline.functions.columns import row_count
 from kerbline.functions.dates import new_year
-from kerbline.operators.days import DateSpan
+from kerbline.operators.days import DateSpan, described_days, totals_by_day
 from kerbline.sources.scratch import materialize
 
 # Just enough of a penalty to keep the fit finite when some kind of day never had a crash.
@@ -55,9 +56,15 @@ def _day_factors(days: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def forecast_boroughs(
-    crashes: DataFrame, days: DataFrame, from_year: int, min_crashes: int = 100, level_days: int = 365
+    crashes: DataFrame,
+    holidays: DataFrame,
+    weather: DataFrame,
+    from_year: int,
+    first_year: int = FIRST_YEAR,
+    min_crashes: int = 100,
+    level_days: int = 365,
 ) -> DataFrame:
-    """The ``predicted`` and ``actual`` crashes of each borough on each of ``days`` from ``from_year`` on.
+    """The ``predicted`` and ``actual`` crashes of each borough and day from ``from_year`` to the last crash.
 
     Predictions use a day's calendar and weather, but only earlier crashes. The level is taken over the
     last ``level_days`` of those. Boroughs with fewer than ``min_crashes`` to learn from are left out.
@@ -65,10 +72,10 @@ def forecast_boroughs(
     cutoff = new_year(from_year)
     is_past = F.col("date") < cutoff
     is_recent = is_past & (F.col("date") >= F.date_sub(cutoff, level_days))
-    factors = materialize(_day_factors(days, cutoff))
-    daily = materialize(
-        crashes.groupBy("borough", "date").agg(row_count("actual")).join(factors, "date", "left_semi")
-    )
+    daily = totals_by_day(crashes, ["borough"], first_year, row_count("actual"))
+    region = daily.groupBy("date").agg(F.sum("actual").alias("crashes"))
+    days = described_days(DateSpan.of(daily), holidays, weather).join(region, "date", "left")
+    factors = materialize(_day_factors(days.fillna(0, "crashes"), cutoff))
 
     def crashes_when(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("actual")).otherwise(0))

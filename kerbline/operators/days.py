@@ -5,6 +5,7 @@ safe to broadcast them or to run a window along them.
 """
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,14 +89,21 @@ def with_day_type(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_day(crashes: DataFrame, keys: Sequence[str], first_year: int, *totals: Column) -> DataFrame:
+    """The reported crashes summed by ``keys`` and date, and stored so that they are scanned only once."""
+    return materialize(since_year(crashes, first_year).groupBy(*keys, "date").agg(*totals))
+
+
+def described_days(span: DateSpan, holidays: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every day of a span with its day type and weather."""
+    return with_day_weather(with_day_type(span.calendar(holidays.sparkSession), holidays), weather)
+
+
 def daily_series(
     crashes: DataFrame, holidays: DataFrame, weather: DataFrame, first_year: int = FIRST_YEAR
 ) -> DataFrame:
     """Every day from the first reported crash to the last, with its true totals, day type and weather."""
-    totals = materialize(
-        since_year(crashes, first_year)
-        .groupBy("date")
-        .agg(row_count("crashes"), *summed("injured", "killed"))
-    )
-    days = DateSpan.of(totals).calendar(crashes.sparkSession).join(totals, "date", "left").fillna(0)
-    return with_day_weather(with_day_type(days, holidays), weather)
+    figures = ["crashes", "injured", "killed"]
+    totals = totals_by_day(crashes, [], first_year, row_count("crashes"), *summed("injured", "killed"))
+    days = described_days(DateSpan.of(totals), holidays, weather)
+    return days.join(totals, "date", "left").fillna(0, figures).select("date", *figures, *days.columns[1:])

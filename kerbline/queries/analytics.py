@@ -48,7 +48,7 @@ def temperature_rain_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each ZIP area's daily crashes follow rain and temperature."""
     data = Dataset(spark, data_dir)
-    return weather_effects.zip_sensitivity(data.crashes(), data.days())
+    return weather_effects.zip_sensitivity(data.crashes(), data.holidays(), data.weather())
 
 
 def factor_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,13 @@ def crash_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_attributable_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crashes and casualties that bad weather adds in each borough and year, with intervals."""
     data = Dataset(spark, data_dir)
-    return attributable_to_weather(data.crashes(), data.days())
+    return attributable_to_weather(data.crashes(), data.holidays(), data.weather())
 
 
 def borough_crash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's predicted and actual crashes on every held-out day."""
     data = Dataset(spark, data_dir)
-    return forecast_boroughs(data.crashes(), data.days(), HELD_OUT_FROM)
+    return forecast_boroughs(data.crashes(), data.holidays(), data.weather(), HELD_OUT_FROM)
 
 
 def monthly_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:

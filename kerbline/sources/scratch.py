@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from kerbline.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 @functools.cache
 def _single_machine_folder() -> str:
@@ -38,9 +41,32 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = filesystem.locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+def _give_back(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = filesystem.locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch folders that a block makes when it ends, rather than with the application.
+
+    This is for long-lived sessions. Results that were built inside must be written or collected inside.
+    """
+    folders = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            _give_back(spark, folder)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A free path called ``name`` in a new scratch folder."""
     return filesystem.join(scratch_folder(spark), name)
@@ -72,6 +98,4 @@ def staged(frame: DataFrame, read_by: SparkSession | None = None) -> Iterator[Da
     try:
         yield _stored_in(frame, folder, spark)
     finally:
-        file_system, location = filesystem.locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _give_back(spark, folder)

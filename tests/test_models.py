@@ -23,7 +23,6 @@ from kerbline.models.level_shifts import level_shifts
 from kerbline.models.nowcast import nowcast_months
 from kerbline.models.severity import poisson_quantiles, severity_intervals
 from kerbline.operators.crashes import each_once
-from kerbline.operators.days import daily_series
 from kerbline.queries import models
 from kerbline.schemas import FACTORS, VEHICLE_TYPES
 from tests.builders import (
@@ -168,9 +167,7 @@ def test_forecasts_learn_the_week_and_ignore_the_held_out_crashes(spark):
         counts = {("NORTH", date): 6 if date.weekday() == 4 else 2 for date in days_from("2024-10-01", 92)}
         counts |= {("TINY", day("2024-12-01")): 1, ("NORTH", day("2025-01-03")): later_count}
         crashes = typed_crashes(spark, crashes_from_counts(counts))
-        return forecast_boroughs(
-            crashes, daily_series(crashes, silver_holidays(spark), silver_weather(spark)), 2025
-        )
+        return forecast_boroughs(crashes, silver_holidays(spark), silver_weather(spark), 2025)
 
     rows = forecast(1).orderBy("date").collect()
     assert [(row.borough, row.actual) for row in rows] == [("NORTH", 0), ("NORTH", 0), ("NORTH", 1)]
@@ -307,8 +304,8 @@ def test_attribution_finds_a_planted_effect_and_is_not_fooled_by_the_season(spar
         weather.append(reading(date, prcp=str(int(is_wet)), wt01=str(int(is_foggy))))
         added_by_rain += extra
     crashes = typed_crashes(spark, crashes_from_counts(counts, injured=2) * 2)
-    days = daily_series(crashes, silver_holidays(spark), silver_weather(spark, weather))
-    fog, rain = sorted(attributable_to_weather(crashes, days).collect())
+    estimates = attributable_to_weather(crashes, silver_holidays(spark), silver_weather(spark, weather))
+    fog, rain = sorted(estimates.collect())
 
     assert 0 < rain.attributable_crashes_low < added_by_rain < rain.attributable_crashes_high
     assert rain.attributable_crashes == pytest.approx(added_by_rain, rel=0.2)
@@ -318,11 +315,9 @@ def test_attribution_finds_a_planted_effect_and_is_not_fooled_by_the_season(spar
 
 def test_without_clear_days_nothing_is_attributed(spark):
     crashes = typed_crashes(spark, [crash(1)])
-    days = daily_series(
-        crashes, silver_holidays(spark), silver_weather(spark, [reading("2024-01-01", snow="3")])
-    )
+    snow = silver_weather(spark, [reading("2024-01-01", snow="3")])
     assert_rows(
-        attributable_to_weather(crashes, days),
+        attributable_to_weather(crashes, silver_holidays(spark), snow),
         [("NORTH", 2024, "Snow", 1, 0, 1, *[None] * 3, 0, *[None] * 3)],
     )
 

@@ -5,6 +5,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from kerbline.config import ExportSource, HolidaySource
 from kerbline.plans.quarantine import load_exports
@@ -71,6 +73,19 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, tmp_path):
     assert_rows(writers.replace_table(stored.where("id > 0"), tmp_path), [(1,), (2,)])
 
 
+def test_tasks_that_die_halfway_and_are_retried_double_no_rows(spark, tmp_path):
+    @F.udf("bigint", useArrow=False)
+    def flaky(number):
+        if number % 1000 == 900 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return number
+
+    rows = spark.range(0, 3000, numPartitions=3).select(flaky("id").alias("id"), F.expr("id % 2 AS part"))
+    for partition_by in ([], ["part"]):
+        stored = writers.replace_table(rows, tmp_path / "table", partition_by)
+        assert_rows(stored, [(number, number % 2) for number in range(3000)])
+
+
 def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):
@@ -99,6 +114,14 @@ def test_a_staged_copy_lives_in_the_shared_folder_until_its_block_ends(spark):
     assert not file.exists()
 
 
+def test_a_scope_gives_back_only_the_scratch_folders_made_inside_it(spark):
+    outside = Path(scratch.scratch_folder(spark))
+    with scratch.scratch_scope(spark):
+        inside = Path(scratch.scratch_folder(spark))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
