@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import row_count, summed
 from kerbline.functions.geo import map_cell
-from kerbline.functions.streets import address_street, matching_key, spelled_out, typo_signatures
+from kerbline.functions.streets import (
+    address_street,
+    matching_key,
+    spelled_out,
+    telling_marks,
+    typo_signatures,
+)
 from kerbline.functions.text import street_label
 from kerbline.operators.crashes import each_once
 from kerbline.sources.scratch import materialize
@@ -38,7 +44,11 @@ def _mentions(raw: DataFrame) -> DataFrame:
 
 def _look_alikes(keys: DataFrame) -> DataFrame:
     """Each key with those of its typo signatures that another key has too."""
-    signed = keys.withColumn("signature", F.explode(typo_signatures(F.col("key"))))
+    signed = (
+        keys.withColumn("marks", telling_marks("key"))
+        .withColumn("signature", F.explode(typo_signatures("key", "marks")))
+        .drop("marks")
+    )
     return signed.join(signed.groupBy("signature").count().where("count > 1"), "signature", "left_semi")
 
 

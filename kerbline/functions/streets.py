@@ -86,14 +86,14 @@ def telling_marks(key: ColumnOrName) -> Column:
     return F.regexp_extract_all(key, F.lit(r"[0-9]+|\b(?:[A-Z]|NORTH|SOUTH|EAST|WEST)\b"), 0)
 
 
-def typo_signatures(key: Column) -> Column:
+def typo_signatures(key: str, marks: str) -> Column:
     """Hashes of a key and of each way to leave one character out of it.
 
     Two keys share a signature if one has a character added, dropped, changed or swapped with the
-    next, and if their telling marks are equal.
+    next, and if their :func:`telling_marks` are equal.
     """
 
     def without(position: Column) -> Column:
-        return F.xxhash64(F.overlay(key, F.lit(""), position, F.lit(1)), telling_marks(key))
+        return F.xxhash64(F.overlay(key, F.lit(""), position, F.lit(1)), marks)
 
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(key) + 1), without))

@@ -1,7 +1,7 @@
 -- Each holiday response with its outcome and, if usable, its records.
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document FROM holiday_responses
-), judged AS (
+), classified AS (
     SELECT *, CASE
         WHEN http_status IS NULL THEN 'no_response'
         WHEN http_status >= 400 THEN 'http_error'
@@ -11,4 +11,4 @@ WITH parsed AS (
         ELSE 'ok' END AS outcome
     FROM parsed
 )
-SELECT *, CASE WHEN outcome = 'ok' THEN json_extract(document, '$[*]') ELSE [] END AS items FROM judged
+SELECT *, CASE WHEN outcome = 'ok' THEN json_extract(document, '$[*]') ELSE [] END AS items FROM classified

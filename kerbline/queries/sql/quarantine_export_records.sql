@@ -1,5 +1,5 @@
 -- uses: export_records
-WITH judged AS (
+WITH classified AS (
     SELECT fetch_id, line_no, CASE
         WHEN header IS NULL OR 13 > len(list_distinct([name FOR name IN header IF regexp_full_match(name,
             'CRASH (DATE|TIME)|BOROUGH|ZIP CODE|CONTRIBUTING FACTOR VEHICLE 1'
@@ -15,4 +15,4 @@ WITH judged AS (
         ELSE 'accepted' END AS outcome
     FROM (SELECT *, list_value(*COLUMNS('number_of_.*')) AS counts FROM export_records)
 )
-SELECT fetch_id, outcome, count(*) AS records, min(line_no)::INTEGER AS first_line FROM judged GROUP BY ALL
+SELECT fetch_id, outcome, count(*) AS records, min(line_no)::INTEGER AS first_line FROM classified GROUP BY ALL

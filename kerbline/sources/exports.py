@@ -14,6 +14,9 @@ from kerbline.sources.filesystem import PathLike
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
+_EVEN_TASKS_PER_CORE = 3
+_LINES_PER_RUN = 256
+
 
 def downloads_from_files(spark: SparkSession, path: PathLike) -> DataFrame:
     """Export files on disk as complete download attempts. Each file is one row and must fit in memory."""
@@ -46,20 +49,35 @@ def with_header(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _each_line(files: DataFrame) -> DataFrame:
+    """One row for each of a file's ``lines``, as ``line_index`` and ``line``.
+
+    Parsing costs far more than reading, so where the scan has too few tasks to even out large and small
+    files, runs of lines are dealt out over all cores. A large input is not shuffled.
+    """
+    # The plain generator would make Spark split every file twice more, to filter out empty ones.
+    lines = files.select("*", F.posexplode_outer("lines").alias("line_index", "line")).drop("lines")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.select("fetch_id").rdd.getNumPartitions() >= _EVEN_TASKS_PER_CORE * cores:
+        return lines
+    return lines.repartition(cores, "fetch_id", F.expr(f"line_index DIV {_LINES_PER_RUN}"))
+
+
 def export_records(attempts: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per data line, with the text of each field found through its own file's header.
 
     Besides the fields, a row has ``fetch_id``, ``line_no``, ``line``, ``has_all_fields`` (the header
     names every field) and ``is_well_formed`` (sound quoting, and as many cells as the header).
     """
-    headers = F.lit([export_header(name) for name in fields])
-    positions = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
+    positions = F.array(
+        *[F.expr(f"int(array_position(header, '{export_header(name)}')) - 1") for name in fields]
+    )
     files = with_header(attempts).select(
         "fetch_id", "lines", positions.alias("positions"), F.array_size("header").alias("width")
     )
     texts = F.transform("positions", lambda position: cell_text(F.get("cells", position)))
     return (
-        files.select("*", F.posexplode("lines").alias("line_index", "line"))
+        _each_line(files)
         .where("line_index > 0 AND line != ''")
         .withColumn("cells", split_cells("line"))
         .withColumn("texts", texts)
@@ -89,12 +107,14 @@ def infer_column_types(attempts: DataFrame, deciding_lines: int = 10_000) -> Dat
     what a loader that samples the head of a file would choose. Nulls are counted over all lines.
     """
     files = with_header(attempts).select("fetch_id", "header", data_lines().alias("lines"))
-    columns = files.withColumn("line_count", F.size("lines")).select(
-        "fetch_id", "line_count", F.posexplode("header").alias("column_index", "column_name")
+    columns = (
+        files.withColumn("line_count", F.size("lines"))
+        .select("fetch_id", "line_count", F.posexplode_outer("header").alias("column_index", "column_name"))
+        .where("column_index IS NOT NULL")
     )
     cell_type = F.col("cell_type")
     profiles = (
-        files.select("fetch_id", F.posexplode("lines").alias("line_index", "line"))
+        _each_line(files)
         .select("fetch_id", "line_index", F.posexplode(split_cells("line")).alias("column_index", "cell"))
         .withColumn("cell", cell_text(F.col("cell")))
         .withColumn("cell_type", narrowest_type("cell"))

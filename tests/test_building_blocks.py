@@ -79,7 +79,9 @@ def crowded_events(rng, count, degrees):
     ]
 
 
-def test_earlier_neighbours_are_exact_anywhere_on_the_globe(spark):
+@pytest.mark.parametrize("blocks_per_salt", [500, 10], ids=["plain", "salted"])
+def test_earlier_neighbours_are_exact_anywhere_on_the_globe(spark, monkeypatch, blocks_per_salt):
+    monkeypatch.setattr("kerbline.operators.proximity._BLOCKS_PER_SALT", blocks_per_salt)
     events, expected = crowded_events(random.Random(5), 900, 0.0012), []
     for number, *place, minute in events:
         earlier = [(minute - when, other, metres(place, spot)) for other, *spot, when in events]
@@ -128,7 +130,8 @@ def test_salting_splits_a_hot_key_and_keeps_the_rows_of_the_join(spark):
 @pytest.mark.parametrize(
     "options", [{}, {"crowded_cell": 1}, {"broadcast_targets": 0}], ids=["broadcast", "widening", "shuffled"]
 )
-def test_the_nearest_target_is_found_anywhere_on_the_globe(spark, options):
+def test_the_nearest_target_is_found_anywhere_on_the_globe(spark, monkeypatch, options):
+    monkeypatch.setattr("kerbline.operators.nearest._POINTS_PER_SALT", 5)
     rng = random.Random(7)
     points = [(number, number % 2, *scattered(rng, 0.06)) for number in range(300)]
     places = [scattered(rng, 0.02) for _ in range(100)]
