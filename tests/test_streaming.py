@@ -139,13 +139,14 @@ def test_late_reports_join_bursts_across_months_even_if_a_month_is_lost_midway(s
     )
 
 
-def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
+def test_a_job_with_an_interval_keeps_running_with_its_state_on_disk(spark, tmp_path):
     write_table(tmp_path / "feed/1.parquet", "collisions_raw", [crash(1)])
     job = StreamJob(tmp_path / "job", interval="1 second")
     query = aggregates.start_feed_health(arriving_files(spark, tmp_path / "feed", RAW_COLLISIONS), job)
     try:
         query.processAllAvailable()
         assert query.isActive
+        assert "RocksDB" in (tmp_path / "job/table_progress/offsets/0").read_text()
         assert_rows(aggregates.read_feed_health(spark, job).select("row_count", "late_rows"), [(1, 1)])
     finally:
         query.stop()
