@@ -1,7 +1,7 @@
 """The cleaning rules that turn raw crashes, holidays and weather into silver tables."""
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ def select_by_header(raw: DataFrame, rename_map: Mapping[str, str], keep: Sequen
 
 def _screen(rows: DataFrame, parsed_from: Mapping[str, str], on_invalid: OnInvalid) -> DataFrame:
     """Deal with the rows in which a parsed column is null although its source column is not."""
+    if on_invalid not in get_args(OnInvalid):
+        raise ValueError(f"on_invalid must be one of {get_args(OnInvalid)}, not {on_invalid!r}")
     if on_invalid == "keep":
         return rows
     valid = {parsed: f"({parsed} IS NOT NULL OR {text} IS NULL)" for parsed, text in parsed_from.items()}

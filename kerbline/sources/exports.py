@@ -14,6 +14,7 @@ from kerbline.sources.filesystem import PathLike
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
+# A scan with this many tasks for each core evens out by itself. A narrower one is dealt out in runs.
 _EVEN_TASKS_PER_CORE = 3
 _LINES_PER_RUN = 256
 

@@ -76,6 +76,11 @@ def test_a_missing_column_is_named(spark):
         clean_collisions(raw_crashes(spark, CRASHES).drop("zip_code"))
 
 
+def test_a_misspelt_policy_does_not_silently_drop_rows(spark):
+    with pytest.raises(ValueError, match="'fial'"):
+        clean_collisions(raw_crashes(spark, CRASHES), on_invalid="fial")
+
+
 def test_an_invalid_date_fails_even_a_count(spark):
     with pytest.raises(JOB_FAILURE, match="02/30/2024"):
         clean_collisions(raw_crashes(spark, [crash(1, "02/30/2024")])).count()
