@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import frees_scratch, materialize
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return _relabelled(leaders, leaders)
 
 
+@frees_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with its ``component``, named after one member.
 
@@ -58,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabelled(earlier, labels)
-    return labels
+    return materialize(labels)
 
 
 def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,6 +68,7 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     return _relabelled(labels, merges).union(merges.join(labels, "node", "left_anti"))
 
 
+@frees_scratch
 def with_regions(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add a ``region`` that is shared by all cells which touch, by a side or a corner, in any chain.
 

@@ -1,30 +1,85 @@
-"""Spreading the hot keys of a join over many tasks."""
+"""Joins that stay even when one key holds much of a table: checked broadcasts, and salting beyond them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from kerbline.sources.scratch import materialize
 
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
+ROWS_PER_SALT = 100_000
+
+_MAX_HOT_KEYS = 10_000
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is measured to be small enough for every executor to hold."""
+    if stored.count() > BROADCAST_ROWS:
+        return False
+    if all(isinstance(field.dataType, NumericType | BooleanType) for field in stored.schema):
+        return True
+    return (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast only if it is measured to fit."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
 
 def salted(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_salt: int,
+    key_counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``salt`` column, to be joined on along with ``keys``. The join's rows stay the same.
 
     A key with more than ``rows_per_salt`` left rows has them dealt out over several salts, and its right
     rows copied to each. Spark's own skew handling goes by bytes, so it misses a key that is small but whose
-    rows each meet many others.
+    rows each meet many others. The 10,000 hottest keys are salted, which leaves no other key with more
+    than a ten-thousandth of the rows. ``key_counts`` (``keys`` and ``count``) saves counting the left side.
     """
     keys = list(keys)
+    counts = left.groupBy(*keys).count() if key_counts is None else key_counts
     hot = materialize(
-        left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts")).where("salts > 1")
+        counts.where(F.col("count") > rows_per_salt)
+        .select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("salts"))
+        .orderBy(F.desc("salts"))
+        .limit(_MAX_HOT_KEYS)
     )
     if hot.isEmpty():
         return left.withColumn("salt", F.lit(0)), right.withColumn("salt", F.lit(0))
 
-    salts = F.coalesce("salts", F.lit(1))
+    hot, salts = broadcast_if_small(hot), F.coalesce("salts", F.lit(1))
     dealt = left.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*left.columns), salts))
     copied = right.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("salts"), copied.drop("salts")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """A left or inner join in which each hot key of ``rows`` is shared between tasks."""
+    rows, table = salted(rows, table, keys, ROWS_PER_SALT, key_counts)
+    return rows.join(table, [*keys, "salt"], how).drop("salt")
+
+
+def lookup(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join a stored table to ``rows``: by broadcast if it is measured to fit, and else with salted keys."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how, key_counts)

@@ -1,6 +1,7 @@
 """Questions about paths, answered by the Hadoop file system that Spark itself would use."""
 
 import os
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,6 +20,19 @@ def locate(spark: SparkSession, path: PathLike) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: PathLike) -> str:
+    """A path with its scheme and host spelt out."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_new_file(spark: SparkSession, path: PathLike, content: bytes) -> None:
+    """Create a small file. It is an error if the path is taken."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def exists(spark: SparkSession, path: PathLike) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, location = locate(spark, path)

@@ -7,22 +7,25 @@ library itself deletes.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.session import default_settings
 from kerbline.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+# Once a table is stored, nothing reads the shuffles that led to it, so they need not wait for a collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_made_in_scope: ContextVar[dict[str, SparkSession]] = ContextVar("scratch_folders")
 
-@functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="kerbline-")
+_Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,18 +33,24 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _single_machine_folder()
+    return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """Create an empty shared folder that lasts until the application ends."""
     folder = filesystem.join(shared_folder(spark), f"kerbline-{uuid.uuid4().hex}")
     file_system, location = filesystem.locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Create an empty shared folder that lasts as long as the enclosing scope, or else the application."""
+    folder = application_folder(spark)
+    _made_in_scope.get({})[folder] = spark
     return folder
 
 
@@ -52,21 +61,37 @@ def _give_back(spark: SparkSession, own_folder: str) -> None:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Give back the scratch folders that a block makes when it ends, rather than with the application.
 
     This is for long-lived sessions. Results that were built inside must be written or collected inside.
     """
-    folders = []
-    token = _made_in_scope.set(folders)
+    made = {}
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in folders:
+        for folder, spark in made.items():
             _give_back(spark, folder)
 
 
+def frees_scratch(job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Make a function give back its scratch folders, except those that the table it returns still reads."""
+
+    @functools.wraps(job)
+    def tidy_job(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        enclosing = _made_in_scope.get({})
+        with scratch_scope():
+            result, made = job(*args, **kwargs), _made_in_scope.get()
+            files = "\n".join(result.inputFiles()) if made and isinstance(result, DataFrame) else ""
+            for folder in [folder for folder in made if folder.rpartition("/")[2] in files]:
+                enclosing[folder] = made.pop(folder)
+            return result
+
+    return tidy_job
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A free path called ``name`` in a new scratch folder."""
     return filesystem.join(scratch_folder(spark), name)
@@ -74,7 +99,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def _stored_in(frame: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     path = filesystem.join(folder, "rows")
-    frame.write.parquet(path)
+    with default_settings(frame.sparkSession, _FREE_SHUFFLES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -94,7 +120,7 @@ def staged(frame: DataFrame, read_by: SparkSession | None = None) -> Iterator[Da
     ``read_by`` hands the copy to another session, such as from a stream's to the application's.
     """
     spark = read_by or frame.sparkSession
-    folder = scratch_folder(spark)
+    folder = application_folder(spark)
     try:
         yield _stored_in(frame, folder, spark)
     finally:

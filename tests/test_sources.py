@@ -116,7 +116,7 @@ def test_a_staged_copy_lives_in_the_shared_folder_until_its_block_ends(spark):
 
 def test_a_scope_gives_back_only_the_scratch_folders_made_inside_it(spark):
     outside = Path(scratch.scratch_folder(spark))
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope():
         inside = Path(scratch.scratch_folder(spark))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
