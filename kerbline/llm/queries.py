@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.exact_dedup import find_exact_copies
 from kerbline.llm.language_id import fit_language_model, identify_languages
+from kerbline.llm.line_dedup import remove_repeated_lines
+from kerbline.llm.mixing import Flattened, Mixture, mix, mixing_features
 from kerbline.llm.packing import pack_pieces
 from kerbline.llm.quality_rules import judge_quality
+from kerbline.llm.sharding import document_bytes, write_shards
 from kerbline.llm.simhash import find_near_copies
+from kerbline.llm.substring_dedup import remove_repeated_passages
 from kerbline.llm.tokenizing import token_pieces, tokenizer_file
+from kerbline.llm.url_filter import SiteRule, judge_urls, mine_url_rules, url_host
 from kerbline.sources import filesystem
+from kerbline.sources.scratch import scratch_path
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
@@ -21,6 +27,20 @@ END_OF_DOCUMENT = 0
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 
+SHARD_BYTES = 16 << 20
+
+MIXTURE = Mixture({"topic": Flattened(0.7), "lang": Flattened(0.7), "source": Flattened(0.7)}, budget_share=0.6)
+
+SITE_RULES = (
+    SiteRule("block", "net", "/"),
+    SiteRule("allow", "example.net", "/en/"),
+    SiteRule("block", "example.com", "/de/"),
+    SiteRule("allow", "org", "/fr/"),
+)
+
+# Words in a host name that make a labelled page unwanted, however its text was rated.
+SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables of a data folder."""
@@ -40,8 +60,17 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays among those of the same text."""
-    copies = find_exact_copies(read_corpus_table(spark, data_dir))
-    return copies.drop("recipe")
+    return find_exact_copies(read_corpus_table(spark, data_dir)).drop("recipe")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that it repeats from an earlier one."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of three lines or more that occurred earlier."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +85,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus_table(spark, data_dir), host="source")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by the site rules, or else by rules mined from the pages whose id has a label."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    ratings = labels.selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS rated_bad")
+    spam_host = F.arrays_overlap(F.split(url_host(), "[^a-z]+"), F.lit(list(SPAM_WORDS)))
+    labelled = pages.join(ratings, "page_id").withColumn("unwanted", F.col("rated_bad") | spam_host)
+    return judge_urls(pages, mine_url_rules(labelled), SITE_RULES)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_pieces(checksummed_pieces(read_corpus_table(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as shards of at most 16 MiB, and list what each of the files holds."""
+    stored = write_shards(read_corpus_table(spark, data_dir), scratch_path(spark, "shards"), SHARD_BYTES)
+    prefix = F.expr("substring(bin(shard_id), 2)")
+    return stored.select("doc_id", "shard_id", prefix.alias("hash_prefix"), document_bytes().alias("n_bytes"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance in a mixture that evens out sources, languages and topics, and its draw."""
+    return mix(mixing_features(read_corpus_table(spark, data_dir)), MIXTURE)
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     return find_near_copies(read_corpus_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
