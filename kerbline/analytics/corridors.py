@@ -14,7 +14,7 @@ from kerbline.functions.text import trimmed
 from kerbline.operators.components import with_regions
 from kerbline.operators.crashes import each_once
 from kerbline.operators.ordering import with_running_totals
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import frees_scratch, materialize
 
 # Crashes are merged into spots of about 10 metres.
 _SPOTS_PER_DEGREE = 10_000
@@ -54,7 +54,7 @@ def _spots(reports: DataFrame, street_names: DataFrame) -> DataFrame:
 def _on_roads(spots: DataFrame) -> DataFrame:
     """Add ``road``, which tells apart distant streets of the same name and stray positions."""
     cell = ["street", "cell_row", "cell_column"]
-    roads = with_regions(spots.select(*cell).distinct(), ["street"])
+    roads = materialize(with_regions(spots.select(*cell).distinct(), ["street"]))
     return spots.join(roads, cell).withColumnRenamed("region", "road").drop("cell_row", "cell_column")
 
 
@@ -122,6 +122,7 @@ def _stretches(blocks: DataFrame, window_blocks: int, block_m: int) -> DataFrame
     )
 
 
+@frees_scratch
 def high_injury_corridors(
     reports: DataFrame,
     street_names: DataFrame,
@@ -138,7 +139,7 @@ def high_injury_corridors(
 
     A road is measured along a straight axis, which understates the length of one that bends sharply.
     """
-    spots = materialize(_on_roads(materialize(_spots(reports, street_names))))
+    spots = _on_roads(materialize(_spots(reports, street_names)))
     blocks = materialize(_scored(_blocks(spots, block_m), window_blocks))
     network_m = blocks.groupBy("road").agg(_length_m(block_m)).agg(F.sum("length_m")).first()[0]
     harmful = blocks.where(_casualties() > 0)

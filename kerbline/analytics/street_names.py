@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import row_count, summed
-from kerbline.functions.geo import map_cell
+from kerbline.functions.geo import map_cell, with_cells_around
 from kerbline.functions.streets import (
     address_street,
     matching_key,
@@ -19,16 +19,13 @@ from kerbline.functions.streets import (
 )
 from kerbline.functions.text import street_label
 from kerbline.operators.crashes import each_once
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import frees_scratch, materialize
 
-# Places are compared in cells of about 200 metres.
+# Places are compared in cells of about 200 metres. Cells that touch count as the same place.
 _CELLS_PER_DEGREE = 500
 _CELL = ["cell_row", "cell_column"]
 _OFF_THE_MAP = 360 * _CELLS_PER_DEGREE
 
-# A name with no more located mentions than this has too few for a comparison of places.
-_FEW_PLACES = 3
-
 
 def _mentions(raw: DataFrame) -> DataFrame:
     """How often each ``street_name`` is written in each map cell, as a crossing or in an address."""
@@ -56,7 +53,7 @@ def _typos(keys: DataFrame, places: DataFrame, dominance: int) -> DataFrame:
     """Each misspelt ``key`` with the ``target`` that it stands for.
 
     A key is compared only with the commonest of its look-alikes in each place, never with all of them.
-    All keys also meet in one extra place, for those that have too few places of their own.
+    All keys also meet in one extra place, for those that were never reported with a position.
     """
     anywhere = keys.select("key", *[F.lit(_OFF_THE_MAP)] * len(_CELL), F.lit(0))
     sightings = materialize(_look_alikes(keys).join(places.union(anywhere), "key"))
@@ -64,13 +61,14 @@ def _typos(keys: DataFrame, places: DataFrame, dominance: int) -> DataFrame:
     leaders = sightings.groupBy("signature", *_CELL).agg(leader.alias("leader"))
     shared, located = F.col("shared"), F.col("located")
     return (
-        sightings.join(leaders, ["signature", *_CELL])
+        with_cells_around(sightings.withColumn("place", F.struct(*_CELL)))
+        .join(leaders, ["signature", *_CELL])
         .where(F.col("leader.target_mentions") >= F.col("mentions") * dominance)
-        .select("key", "located", "leader", *_CELL, "mentions_here")
+        .select("key", "located", "leader", "place", "mentions_here")
         .distinct()
         .groupBy("key", "located", "leader")
         .agg(F.sum("mentions_here").alias("shared"))
-        .where((located <= _FEW_PLACES) | (shared * 2 >= located))
+        .where(shared * 2 >= located)
         .groupBy("key")
         .agg(F.max_by("leader.target", F.struct(shared, "leader")).alias("target"))
     )
@@ -86,6 +84,7 @@ def _follow_chains(corrections: DataFrame) -> DataFrame:
         corrections = onward.select("key", F.coalesce("next_target", "target").alias("target"))
 
 
+@frees_scratch
 def resolve_street_names(raw: DataFrame, dominance: int = 5) -> DataFrame:
     """One row per ``street_name`` as written, with its ``canonical_street``, ready to be joined to reports.
 

@@ -71,7 +71,7 @@ def zip_sensitivity(
 
     return (
         daily.where("zip_code IS NOT NULL")
-        .join(F.broadcast(days), "date")
+        .join(days, "date")
         .groupBy("zip_code")
         .agg(
             F.sum(count).alias("crashes"),

@@ -35,6 +35,13 @@ def map_cell(cells_per_degree: int) -> list[Column]:
     ]
 
 
+def with_cells_around(cells: DataFrame) -> DataFrame:
+    """Each row nine times, with ``cell_row`` and ``cell_column`` set to its own cell and those it touches."""
+    for axis in ("cell_row", "cell_column"):
+        cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    return cells
+
+
 @dataclass(frozen=True)
 class SearchGrid:
     """Turns "within ``radius_m``" into a join on equal values of ``cell``.

@@ -31,7 +31,7 @@ def _borough_days(crashes: DataFrame, holidays: DataFrame, weather: DataFrame, f
     days = described_days(span, holidays, weather).where(F.col("weather_condition") != UNKNOWN_WEATHER)
     return (
         fill_calendar(totals, "borough", "date", span.each_day())
-        .join(F.broadcast(days), "date")
+        .join(days, "date")
         .withColumns({"is_day_off": F.col("is_weekend") | F.col("is_holiday"), **month_keys()})
     )
 

@@ -17,9 +17,8 @@ from kerbline.sources.scratch import materialize
 
 INTERCEPT = "intercept"
 
-# Newton's method needs under ten steps where a finite fit exists. Where none does, some coefficient
-# falls by about one with every step.
-_MAX_STEPS = 25
+# Newton's method usually needs under ten steps. Reaching this many is an error.
+_STEP_LIMIT = 1000
 
 
 def _terms(first_year: int) -> dict[str, Column]:
@@ -41,13 +40,47 @@ def _are_independent(covariance: np.ndarray) -> bool:
     return np.linalg.matrix_rank(covariance / np.outer(scale, scale), tol=1e-10) == len(covariance)
 
 
+def _is_in_cone(target: np.ndarray, rays: np.ndarray) -> bool:
+    """Whether ``target`` is a non-negative combination of ``rays``, by Lawson and Hanson's least squares."""
+    weights, tolerance = np.zeros(len(rays)), 1e-7 * (1 + np.linalg.norm(target))
+    while (pull := rays @ (target - weights @ rays)).max() > tolerance:
+        active = weights > 0
+        active[pull.argmax()] = True
+        while (best := np.linalg.lstsq(rays[active].T, target)[0]).min() <= 0:
+            held = weights[active]
+            weights[active] = held + (best - held) * (held / (held - best))[best <= 0].min()
+            active &= weights > 1e-12
+        weights[~active], weights[active] = 0, best
+    return np.linalg.norm(target - weights @ rays) <= 100 * tolerance
+
+
+def _has_finite_fit(design: DataFrame, terms: Sequence[str]) -> bool:
+    """Whether the likelihood has a maximum, rather than rising for ever along some direction.
+
+    Such a direction leaves the rate of every day with crashes alone, and lowers that of other days without
+    raising any. Mostly the days with crashes leave no direction free. If they do, there is no such
+    direction exactly when the empty days pull against each other (Stiemke's lemma).
+    """
+    row = [F.lit(1.0), *map(F.col, terms)]
+    products = F.array(*[F.array(*[F.avg(a * b) for b in row]) for a in row])
+    strengths, directions = np.linalg.eigh(design.where("crashes > 0").agg(products).first()[0])
+    free = directions[:, strengths < 1e-13 * strengths.max()]
+    if not free.size:
+        return True
+    # At most one row per calendar day.
+    pulls = np.array(design.where("crashes = 0").select(*row).collect()) @ free
+    return _is_in_cone(-pulls.sum(axis=0), pulls)
+
+
 def _fit(design: DataFrame, terms: Sequence[str]) -> dict[str, float]:
     """The maximum-likelihood coefficients, or none if they run off to infinity."""
+    if not _has_finite_fit(design, terms):
+        return {}
     features = VectorAssembler(inputCols=list(terms), outputCol="features").transform(design)
-    learner = GeneralizedLinearRegression(family="poisson", labelCol="crashes", maxIter=_MAX_STEPS, tol=1e-8)
+    learner = GeneralizedLinearRegression(family="poisson", labelCol="crashes", maxIter=_STEP_LIMIT, tol=1e-8)
     model = learner.fit(features)
-    if model.summary.numIterations >= _MAX_STEPS:
-        return {}
+    if model.summary.numIterations >= _STEP_LIMIT:
+        raise RuntimeError(f"The rate model has a finite fit but did not converge in {_STEP_LIMIT} steps")
     return {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients))}
 
 

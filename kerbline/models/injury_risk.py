@@ -24,6 +24,9 @@ _FEATURE_SLOTS = 2**15
 # The precision of the normal prior on each coefficient. Its pull fades as the data grows.
 _PRIOR_PRECISION = 4.0
 
+# The fit runs to its tolerance, which takes about a hundred iterations. Reaching this many is an error.
+_ITERATION_LIMIT = 10_000
+
 
 def _examples(crashes: DataFrame, holidays: DataFrame, weather: DataFrame) -> DataFrame:
     derived = {
@@ -32,15 +35,15 @@ def _examples(crashes: DataFrame, holidays: DataFrame, weather: DataFrame) -> Da
         "has_casualty": F.col("casualties") > 0,
     }
     in_context = with_day_weather(with_day_type(crashes, holidays), weather).withColumns(derived)
-    return each_once(in_context, "date", "has_casualty", *_CIRCUMSTANCES)
+    comparable = in_context.withColumns({name: category(name) for name in _CIRCUMSTANCES})
+    return each_once(comparable, "date", "has_casualty", *_CIRCUMSTANCES)
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
     vehicles = F.size(F.array_compact(F.array(*VEHICLE_TYPES))).cast("string")
     inputs = [*_CIRCUMSTANCES, "vehicles"]
-    labelled = examples.withColumns({name: category(name) for name in _CIRCUMSTANCES})
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(labelled.withColumn("vehicles", vehicles))
+    return hasher.transform(examples.withColumn("vehicles", vehicles))
 
 
 def _fit(situations: DataFrame, total_crashes: int) -> LogisticRegressionModel:
@@ -48,10 +51,12 @@ def _fit(situations: DataFrame, total_crashes: int) -> LogisticRegressionModel:
         weightCol="crashes",
         regParam=_PRIOR_PRECISION / total_crashes,
         standardization=False,
-        maxIter=30,
+        maxIter=_ITERATION_LIMIT,
         tol=1e-5,
     )
     model = learner.fit(_with_features(situations).withColumn("label", F.col("has_casualty").cast("double")))
+    if model.summary.totalIterations >= _ITERATION_LIMIT:
+        raise RuntimeError(f"The injury model did not converge in {_ITERATION_LIMIT} iterations")
     # A freshly fitted model holds on to the session, which cannot be sent to the executors once it has
     # observed metrics. A stored model does not.
     path = scratch_path(situations.sparkSession, "injury_risk")
@@ -65,7 +70,7 @@ def score_injury_risk(
     """Each crash from ``from_year`` on with ``has_casualty`` and the ``risk`` that earlier years predict.
 
     The model is a logistic regression. Crashes with the same circumstances and outcome are one weighted row
-    to it, so its many passes run over a table that grows far more slowly than the crashes do.
+    to it. That saves little on one city's crashes, and more the more often circumstances repeat.
 
     A missing or unseen value adds nothing to a crash's score. If the earlier crashes all had the same
     outcome, or there are none, every crash gets the same risk.

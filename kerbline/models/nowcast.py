@@ -37,14 +37,20 @@ def _remaining_growth(known: DataFrame) -> DataFrame:
 def nowcast_months(crashes: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """Per month, the crashes known on the day ``as_of`` and the number to expect once all are in.
 
-    By default ``as_of`` is the latest crash date. Reports published after it are not used.
+    By default that is the latest day of publication, so every report counts. An earlier day makes a
+    back-test. A crash that is dated after its own publication is known, but neither grows nor teaches.
     """
-    lag = F.greatest(F.datediff(F.col("published_at").cast("date"), "date"), F.lit(0)).alias("lag")
-    counts = materialize(each_once(crashes, "date", lag).groupBy("date", "lag").agg(row_count("crashes")))
-    today = date_literal(as_of or DateSpan.of(counts).last)
-    known = counts.withColumn("age", F.datediff(today, "date")).where("lag <= age")
+    published = F.col("published_at").cast("date").alias("published")
+    reports = each_once(crashes, "date", published)
+    counts = materialize(reports.groupBy("date", "published").agg(row_count("crashes")))
+    today = date_literal(as_of or DateSpan.of(counts, "published").last)
+    lag = F.datediff("published", "date")
+    known = counts.where(F.col("published") <= today).withColumns(
+        {"lag": lag, "age": F.when(lag >= 0, F.datediff(today, "date"))}
+    )
     return (
-        known.join(F.broadcast(_remaining_growth(known)), "age")
+        known.join(_remaining_growth(known.where("lag >= 0")), "age", "left")
+        .fillna(1.0, ["growth"])
         .groupBy(month_start("date").alias("month_start"))
         .agg(
             F.sum("crashes").alias("known_crashes"),

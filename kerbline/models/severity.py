@@ -8,40 +8,29 @@ from kerbline.operators.crashes import each_once
 from kerbline.schemas import UNKNOWN_BOROUGH
 from kerbline.sources.scratch import materialize
 
-# Poisson quantiles are exact up to this mean, where the counts up to 80 cover all but 1e-12 of the mass.
-_EXACT_POISSON_MEAN = 30
-_LARGEST_EXACT_COUNT = 80
-
-
-def _exact_poisson_quantiles(mean: Column, count: int) -> Column:
-    def add_value(state: Column, value: Column) -> Column:
-        cumulative = state["cumulative"] + state["mass"]
-        repeats = F.floor(cumulative * count + 0.5).cast("int") - F.size(state["quantiles"])
-        return F.struct(
-            (state["mass"] * mean / (value + 1)).alias("mass"),
-            cumulative.alias("cumulative"),
-            F.concat(state["quantiles"], F.array_repeat(value.cast("double"), repeats)).alias("quantiles"),
-        )
 
-    start = F.struct(
-        F.exp(-mean).alias("mass"),
-        F.lit(0.0).alias("cumulative"),
-        F.array().cast("array<double>").alias("quantiles"),
-    )
-    return F.aggregate(F.sequence(F.lit(0), F.lit(_LARGEST_EXACT_COUNT)), start, add_value)["quantiles"]
+def poisson_quantiles(mean: Column, count: int) -> Column:
+    """An array of ``count`` evenly spaced quantiles of the Poisson distribution with this mean.
 
+    The distribution is added up term by term at any mean, over the values that hold all but 1e-10 of it.
+    """
+    reach = 7 * F.sqrt(mean) + 7
+    values = F.sequence(F.greatest(F.floor(mean - reach), F.lit(0)), F.ceil(mean + reach))
 
-def poisson_quantiles(mean: Column, count: int) -> Column:
-    """An array of ``count`` evenly spaced quantiles of the Poisson distribution with this mean."""
+    def state(mass: Column, cumulative: Column, quantiles: Column) -> Column:
+        return F.struct(mass.alias("mass"), cumulative.alias("cumulative"), quantiles.alias("quantiles"))
+
+    def add_up(first_mass: Column, wanted: int) -> Column:
+        def add_value(so_far: Column, value: Column) -> Column:
+            cumulative, quantiles = so_far["cumulative"] + so_far["mass"], so_far["quantiles"]
+            due = F.floor(cumulative * wanted + 0.5).cast("int") - F.size(quantiles)
+            more = F.when(due > 0, F.concat(quantiles, F.array_repeat(value.cast("double"), due)))
+            return state(so_far["mass"] * mean / (value + 1), cumulative, more.otherwise(quantiles))
 
-    def skew_corrected_normal(rank: Column) -> Column:
-        probability = (rank - 0.5) / count
-        # Tukey's lambda approximation of the normal quantile.
-        z = 4.91 * (probability**0.14 - (1 - probability) ** 0.14)
-        return F.rint(mean + F.sqrt(mean) * z + (z**2 - 1) / 6)
+        return F.aggregate(values, state(first_mass, F.lit(0.0), F.array().cast("array<double>")), add_value)
 
-    approximate = F.transform(F.sequence(F.lit(1), F.lit(count)), skew_corrected_normal)
-    return F.when(mean <= _EXACT_POISSON_MEAN, _exact_poisson_quantiles(mean, count)).otherwise(approximate)
+    # The masses are known relative to the first, so one pass finds their sum and the next the quantiles.
+    return add_up(1 / add_up(F.lit(1.0), 0)["cumulative"], count)["quantiles"]
 
 
 def severity_intervals(

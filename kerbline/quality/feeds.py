@@ -77,18 +77,21 @@ def temperature_outliers(
     Far means more than ``deviations`` robust standard deviations, judged from the day's quartiles, and
     more than ``min_gap_c``. Readings come in tenths of a degree, so the exact quartiles need only a few
     hundred counters per day however many stations there are.
+
+    Such readings have the ``verdict`` ``outlier``. A day with fewer than ``min_stations`` readings allows no
+    verdict, and all its readings are listed as ``not_judged``.
     """
     readings = materialize(stations.select("station", "date", "temp_max_c").dropna())
     tenths = F.rint(F.col("temp_max_c") * 10)
-    network = (
-        readings.groupBy("date")
-        .agg(row_count("stations"), F.percentile(tenths, [0.25, 0.5, 0.75]).alias("quartiles"))
-        .where(F.col("stations") >= min_stations)
-    )
+    quartiles = F.percentile(tenths, [0.25, 0.5, 0.75]).alias("quartiles")
+    network = readings.groupBy("date").agg(row_count("stations"), quartiles)
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     limit = F.greatest((upper - lower) * (deviations / _QUARTILES_APART), F.lit(min_gap_c * 10))
+    is_far = F.abs(tenths - median) > limit
+    verdict = F.when(F.col("stations") < min_stations, "not_judged").when(is_far, "outlier")
     return (
-        readings.join(F.broadcast(network), "date")
-        .where(F.abs(tenths - median) > limit)
-        .select("station", "date", "temp_max_c", (median / 10).alias("network_median_c"), "stations")
+        readings.join(network, "date")
+        .withColumns({"network_median_c": median / 10, "verdict": verdict})
+        .where("verdict IS NOT NULL")
+        .select("station", "date", "temp_max_c", "network_median_c", "stations", "verdict")
     )

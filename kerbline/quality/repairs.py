@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import is_located, map_cell
 from kerbline.functions.text import is_full_zip
 from kerbline.operators.crashes import each_once
+from kerbline.operators.salting import lookup
 from kerbline.schemas import UNKNOWN_BOROUGH
+from kerbline.sources.scratch import materialize
 
 
 def backfill_areas(raw: DataFrame, cells_per_degree: int = 200) -> DataFrame:
@@ -20,16 +22,18 @@ def backfill_areas(raw: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     donors = raw.where(is_located() & F.isnotnull("borough") & is_full_zip("zip_code"))
     preference = F.struct(-F.col("count"), "zip_code", "borough")
     commonest = F.min_by(F.struct("zip_code", "borough", "count"), preference)
-    areas = (
+    areas = materialize(
         each_once(donors, *columns)
         .groupBy(*cell, "zip_code", "borough")
         .count()
         .groupBy(*cell)
         .agg(commonest.alias("area"))
     )
+    lacking = materialize(each_once(raw.where(F.isnull("borough") | F.isnull("zip_code")), *columns))
+    # Crashes without a position would all share one key, so they go around the join.
     return (
-        each_once(raw.where(F.isnull("borough") | F.isnull("zip_code")), *columns)
-        .join(areas, cell, "left")
+        lookup(lacking.where("cell_row IS NOT NULL"), areas, cell)
+        .unionByName(lacking.where("cell_row IS NULL"), allowMissingColumns=True)
         .select(
             "collision_id",
             F.coalesce("borough", "area.borough", F.lit(UNKNOWN_BOROUGH)).alias("borough"),

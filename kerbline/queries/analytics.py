@@ -13,6 +13,7 @@ from kerbline.analytics import (
     stations,
     street_names,
     streets,
+    vehicles,
     weather_effects,
     zip_areas,
 )
@@ -129,6 +130,11 @@ def factor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.factor_pairs(Dataset(spark, data_dir).raw())
 
 
+def vehicle_type_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds of a casualty with and without each vehicle type, among crashes of like cause and size."""
+    return vehicles.vehicle_type_odds(Dataset(spark, data_dir).reports())
+
+
 def dangerous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred intersections with most casualties."""
     return streets.dangerous_intersections(Dataset(spark, data_dir).crashes())

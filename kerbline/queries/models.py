@@ -11,6 +11,7 @@ from kerbline.models.hour_clusters import cluster_zips_by_hour
 from kerbline.models.injury_risk import score_injury_risk
 from kerbline.models.level_shifts import level_shifts
 from kerbline.models.nowcast import nowcast_months
+from kerbline.models.site_placement import place_sites
 
 # The predictive models learn from the years before this one and are applied from it on.
 HELD_OUT_FROM = 2025
@@ -62,3 +63,8 @@ def borough_severity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_casualty_rate_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP area's chance that a crash hurts someone, with small areas pulled toward the whole."""
     return severity.smoothed_casualty_rates(Dataset(spark, data_dir).crashes())
+
+
+def place_safety_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred sites, each placed where it covers most casualties that no earlier one covers."""
+    return place_sites(Dataset(spark, data_dir).reports())

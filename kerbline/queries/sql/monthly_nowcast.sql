@@ -1,8 +1,8 @@
 -- uses: unique_crashes
 WITH known AS (
     SELECT
-        date, greatest(published_at::DATE - date, 0) AS lag,
-        (SELECT max(date) FROM unique_crashes) - date AS age
+        date, published_at::DATE - date AS lag,
+        CASE WHEN lag >= 0 THEN (SELECT max(published_at)::DATE FROM unique_crashes) - date END AS age
     FROM unique_crashes
 ), steps AS (
     SELECT step, count(*) / nullif(count(*) FILTER (lag < step), 0) AS factor
@@ -16,6 +16,5 @@ WITH known AS (
 SELECT
     date_trunc('month', date)::DATE AS month_start,
     count(*) AS known_crashes, sum(growth) AS expected_crashes, count(*) / sum(growth) AS known_share
-FROM known JOIN growths USING (age)
-WHERE lag <= age
+FROM known JOIN growths ON known.age IS NOT DISTINCT FROM growths.age
 GROUP BY ALL

@@ -7,6 +7,8 @@ WITH compared AS (
     FROM silver_station_weather
     WHERE temp_max_c IS NOT NULL
 )
-SELECT station, date, temp_max_c, quartiles[2] / 10 AS network_median_c, stations
+SELECT
+    station, date, temp_max_c, quartiles[2] / 10 AS network_median_c, stations,
+    CASE WHEN stations < 5 THEN 'not_judged' ELSE 'outlier' END AS verdict
 FROM compared
-WHERE stations >= 5 AND abs(tenths - quartiles[2]) > greatest(3 * (quartiles[3] - quartiles[1]) / 1.349, 20)
+WHERE stations < 5 OR abs(tenths - quartiles[2]) > greatest(3 * (quartiles[3] - quartiles[1]) / 1.349, 20)

@@ -49,4 +49,6 @@ def many_tasks(spark: SparkSession, settings: Callable[[str, str], None]) -> Spa
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables at their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])

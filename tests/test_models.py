@@ -22,7 +22,8 @@ from kerbline.models.injury_risk import score_injury_risk
 from kerbline.models.level_shifts import level_shifts
 from kerbline.models.nowcast import nowcast_months
 from kerbline.models.severity import poisson_quantiles, severity_intervals
-from kerbline.operators.crashes import each_once
+from kerbline.models.site_placement import place_sites
+from kerbline.operators.crashes import each_once, typed_reports
 from kerbline.queries import models
 from kerbline.schemas import FACTORS, VEHICLE_TYPES
 from tests.builders import (
@@ -111,6 +112,23 @@ def test_without_a_unique_finite_fit_every_ratio_is_null(spark, spoil):
     assert fitted_ratios(spark, spoil(random_days())) == dict.fromkeys(TERMS)
 
 
+def test_a_finite_fit_is_found_although_the_days_with_crashes_do_not_pin_it_down(spark):
+    days = random_days(["Clear"]).assign(is_weekend=False, is_holiday=False, max_temp=5.0, crashes=0).head(299)
+    middle, first = (fitted_ratios(spark, days.assign(crashes=299 * (days.index == at))) for at in (149, 0))
+    assert (middle["intercept"], middle["years"]) == pytest.approx((1, 1))
+    assert first == dict.fromkeys(TERMS)
+
+
+def test_models_that_run_out_of_iterations_say_so(spark, monkeypatch):
+    monkeypatch.setattr("kerbline.models.crash_rate._STEP_LIMIT", 2)
+    monkeypatch.setattr("kerbline.models.injury_risk._ITERATION_LIMIT", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fitted_ratios(spark, random_days())
+    crashes = typed_crashes(spark, [crash(at, injured=at % 2, borough="AB"[at % 2]) for at in range(50)])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        score_injury_risk(crashes, silver_holidays(spark), silver_weather(spark), 2025)
+
+
 def area_under_curve(scores, labels):
     positives = labels.sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
@@ -183,6 +201,35 @@ def test_the_nowcast_comes_close_to_the_count_that_is_published_later(spark, sam
     assert abs(nowcast.expected_crashes - final) < (final - nowcast.known_crashes) / 3
 
 
+def test_the_nowcast_uses_every_report_and_survives_a_mistyped_year(spark):
+    # Counts double on their third day, which February's crashes have not reached when the last report comes.
+    reports = [("1/10/2024", "01-10"), ("1/10/2024", "01-13"), ("2/10/2024", "02-10"), ("2/10/2062", "02-12")]
+    rows = [crash(at, when, published_at=moment(f"2024-{known}")) for at, (when, known) in enumerate(reports)]
+    assert_rows(
+        nowcast_months(typed_crashes(spark, rows)),
+        [(day("2024-01-01"), 2, 2.0, 1.0), (day("2024-02-01"), 1, 2.0, 0.5), (day("2062-02-01"), 1, 1.0, 1.0)],
+    )
+
+
+@pytest.mark.parametrize(("width", "budget"), [(60, 12), (7, 100)], ids=["short list", "runs out"])
+def test_sites_are_those_of_a_greedy_search_over_all_cells(spark, width, budget):
+    rng = random.Random(8)
+    harm = {(rng.randrange(width), rng.randrange(-width, 0)): rng.randrange(-1, 4) for _ in range(1500)}
+    rows = [
+        crash(number, None, injured, latitude=(row + 0.5) / 500, longitude=(column + 0.5) / 500)
+        for number, ((row, column), injured) in enumerate(harm.items())
+    ]
+    left = {cell: injured for cell, injured in harm.items() if injured > 0}
+    blocks = {(r, c): [(r + i, c + j) for i in (-1, 0, 1) for j in (-1, 0, 1)] for r, c in sorted(harm)}
+    total, expected = sum(left.values()), []
+    while left and len(expected) < budget:
+        site = max(blocks, key=lambda cell: sum(left.get(near, 0) for near in blocks[cell]))
+        added = sum(left.pop(near, 0) for near in blocks[site])
+        expected.append((len(expected) + 1, *site, added, 1 - sum(left.values()) / total))
+    reports = typed_reports(raw_crashes(spark, [*rows, *rows[:9], crash(-1, injured=99)]))
+    assert_rows(place_sites(reports, budget), expected)
+
+
 def brute_force_segments(counts, min_days):
     def squared_error(start, end):
         values = counts[start:end]

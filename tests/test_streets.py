@@ -71,6 +71,17 @@ def test_real_streets_with_similar_names_stay_apart(spark):
     assert all(row.street_name == row.canonical_street for row in resolved(spark, town).collect())
 
 
+def test_a_rare_look_alike_is_a_typo_only_nearby_or_without_any_position(spark):
+    town = Town()
+    town.along("HALE ROAD", 100)
+    town.along("HALL ROAD", 3, east=50_000)
+    town.along("HALT ROAD", 1, east=50_000)
+    town.along("HALO ROAD", 1, east=230)
+    town.along("HALF ROAD", 2, latitude=None)
+    typos = resolved(spark, town).where("difference = 'typo'")
+    assert_rows(typos.select("street_name"), [("HALO ROAD",), ("HALF ROAD",)])
+
+
 def test_a_typo_goes_to_the_look_alike_where_it_was_reported(spark):
     town = Town()
     town.along("BRANDALE ROAD", 300, east=5000)
