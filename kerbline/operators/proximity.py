@@ -3,7 +3,8 @@
 An event has an ``event_id``, a position and a ``minute``. Events that are close together in the same
 minute are merged into a *block*, and blocks find each other through a grid over space and time. Two blocks
 that are wholly within range are dealt with as one pair, however many events they hold. Only blocks that the
-rim of the range runs through are opened, so a pile-up does not produce a row for every pair of its events.
+rim of the range runs through are opened, and the same test is repeated on their parts. The work on a pile-up
+of n events therefore grows with n^(5/3) at worst, and not with its number of pairs.
 """
 
 import math
@@ -12,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import row_count, summed
+from kerbline.functions.columns import evaluated_once, row_count, summed
 from kerbline.functions.geo import AXES, METRES_PER_DEGREE, SearchGrid, metres_to
 from kerbline.operators.components import connected_components, merge_components
-from kerbline.operators.salting import salted
-from kerbline.sources.scratch import materialize
+from kerbline.operators.salting import broadcast_if_small, lookup, salted
+from kerbline.sources.scratch import frees_scratch, materialize
 
 # Search cells are this many times wider, in space and in time, than the range looked for. Wider
 # cells copy fewer rows into neighbouring cells, but compare more rows within each.
@@ -29,6 +30,10 @@ _BLOCKS_PER_RADIUS = 4
 # A search cell with more blocks than this is shared out between tasks.
 _BLOCKS_PER_SALT = 500
 
+# A block is cut into parts once it has more events than the cube of this.
+_PART_COARSENESS = 2
+_PART = ["block_id", "part"]
+
 
 def _as_other(rows: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
     return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
@@ -38,25 +43,24 @@ def _distance() -> Column:
     return metres_to("other_latitude", "other_longitude")
 
 
+def _bounds() -> list[Column]:
+    """Aggregates for the centre of some positions, and the ``spread_m`` within which all lie around it."""
+    diagonal = F.hypot(*[F.max(axis) - F.min(axis) for axis in AXES])
+    centre = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES]
+    return [*centre, (diagonal / 2 * METRES_PER_DEGREE).alias("spread_m")]
+
+
 class _Blocks:
     """Events, and a ``summary`` row for each of their blocks. Both have the columns named in ``key``."""
 
     def __init__(self, events: DataFrame, radius_m: float, keys: Sequence[str] = ()) -> None:
         self.radius_m, self.match_keys = radius_m, list(keys)
         self.key = [*keys, "minute", "block_cell"]
-        degrees = radius_m / _BLOCKS_PER_RADIUS / METRES_PER_DEGREE
-        row, column = (F.floor(F.col(axis) / degrees) for axis in AXES)
+        self.degrees = radius_m / _BLOCKS_PER_RADIUS / METRES_PER_DEGREE
+        row, column = (F.floor(F.col(axis) / self.degrees) for axis in AXES)
         self.events = materialize(events.withColumn("block_cell", F.shiftleft(row, 32) + column))
-
-        diagonal = F.hypot(*[F.max(axis) - F.min(axis) for axis in AXES])
-        self.summary = materialize(
-            self.events.groupBy(*self.key).agg(
-                F.min("event_id").alias("block_id"),
-                row_count("events"),
-                *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in AXES],
-                (diagonal / 2 * METRES_PER_DEGREE).alias("spread_m"),
-            )
-        )
+        figures = F.min("event_id").alias("block_id"), row_count("events"), *_bounds()
+        self.summary = materialize(self.events.groupBy(*self.key).agg(*figures))
 
     def close_pairs(self, lags: range) -> DataFrame:
         """Each block with every other one, ``lags`` minutes earlier, that may have an event in range.
@@ -85,23 +89,52 @@ class _Blocks:
             .withColumn("is_inside", _distance() + spread <= self.radius_m)
         )
 
-    def opened(self, pairs: DataFrame) -> DataFrame:
-        """For pairs of ``block_id`` and ``other_block_id``, their pairs of positions that are in range."""
+    def _positions(self, pairs: DataFrame) -> DataFrame:
+        """The different positions in the blocks of some pairs, each in a ``part`` of its block.
+
+        A block of n events is cut into about n^(2/3) parts, which balances the parts that a rim passes
+        against the positions in those that it runs through.
+        """
         block_ids = pairs.selectExpr("explode(array(block_id, other_block_id)) AS block_id").distinct()
-        needed = self.summary.join(block_ids, "block_id", "left_semi").select(*self.key, "block_id")
-        positions = materialize(
+        part_degrees = self.degrees / F.ceil(F.cbrt("events") / _PART_COARSENESS)
+        needed = self.summary.join(block_ids, "block_id", "left_semi")
+        needed = needed.select(*self.key, "block_id", part_degrees.alias("part_degrees"))
+        part = F.xxhash64(*[F.floor(F.col(axis) / F.col("part_degrees")) for axis in AXES])
+        return materialize(
             self.events.join(needed, self.key)
-            .groupBy("block_id", "minute", *AXES)
+            .groupBy("block_id", part.alias("part"), "minute", *AXES)
             .agg(F.min("event_id").alias("event_id"), row_count("events"))
         )
-        # A few bytes of pairs can stand for much work, so they are spread evenly whatever their size.
+
+    def opened(self, pairs: DataFrame) -> DataFrame:
+        """For pairs of ``block_id`` and ``other_block_id``, each position of the one with what it reaches.
+
+        That is a whole part of the other block where it can be, and else a single position.
+        """
+        positions = self._positions(pairs)
+        parts = materialize(
+            positions.groupBy(*_PART, "minute").agg(
+                *_bounds(), F.min("event_id").alias("event_id"), *summed("events")
+            )
+        )
+        bounds = parts.select(*_PART, *AXES, "spread_m")
+        wholes = parts.drop("spread_m").withColumn("is_whole", F.lit(True))
+        targets = positions.withColumn("is_whole", F.lit(False)).unionByName(wholes)
+
+        # A few bytes of pairs can stand for much work, so they are spread by part whatever their size.
         tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            pairs.repartition(tasks, "block_id")
-            .join(positions, "block_id")
-            .join(_as_other(positions), "other_block_id")
-            .where(_distance() <= self.radius_m)
+        work = lookup(pairs, parts.select(*_PART), ["block_id"], "inner")
+        probes = work.repartition(tasks, *_PART).join(broadcast_if_small(positions), _PART)
+        touching = (
+            lookup(probes, _as_other(bounds), ["other_block_id"], "inner")
+            .withColumn("to_centre_m", evaluated_once(_distance()))
+            .where(F.col("to_centre_m") - F.col("other_spread_m") <= self.radius_m)
+            .withColumn("other_is_whole", F.col("to_centre_m") + F.col("other_spread_m") <= self.radius_m)
+            .drop("other_latitude", "other_longitude")
         )
+        on = ["other_block_id", "other_part", "other_is_whole"]
+        reached = touching.join(broadcast_if_small(_as_other(targets)), on)
+        return reached.where(F.col("other_is_whole") | (_distance() <= self.radius_m))
 
 
 def _counted_on_the_rim(blocks: _Blocks, pairs: DataFrame) -> DataFrame:
@@ -116,6 +149,7 @@ def _counted_on_the_rim(blocks: _Blocks, pairs: DataFrame) -> DataFrame:
     return blocks.events.join(per_minute.groupBy(*site).agg(*summed("neighbours"), latest), site)
 
 
+@frees_scratch
 def earlier_neighbours(events: DataFrame, radius_m: float, max_minutes: int) -> DataFrame:
     """Each event that has others within the radius, 1 to ``max_minutes`` minutes earlier.
 
@@ -167,6 +201,7 @@ def _linked_blocks(blocks: _Blocks, max_minutes: int) -> DataFrame:
     return components if undecided.isEmpty() else merge_components(components, blocks.opened(undecided))
 
 
+@frees_scratch
 def linked_groups(
     events: DataFrame, radius_m: float, max_minutes: int, keys: Sequence[str] = ()
 ) -> DataFrame:

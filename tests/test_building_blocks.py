@@ -95,6 +95,18 @@ def test_earlier_neighbours_are_exact_anywhere_on_the_globe(spark, monkeypatch,
     assert_rows(found.withColumn("distance_m", F.round("distance_m", 3)), expected)
 
 
+def test_crowded_blocks_on_the_rim_are_cut_into_parts_and_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr("kerbline.operators.salting.BROADCAST_ROWS", -1)
+    rng = random.Random(8)
+    events = [(at, 41 + rng.random() * 1.3e-3, 7 + rng.random() * 4e-4, at % 2) for at in range(1400)]
+    expected = []
+    for number, *place, _ in events[1::2]:
+        near = [other for other, *spot, _ in events[::2] if metres(place, spot) <= 100]
+        expected.append((number, len(near), near[0]))
+    found = earlier_neighbours(table(spark, EVENTS, events), 100, 5)
+    assert_rows(found.select("event_id", "neighbours", "latest_id"), expected)
+
+
 def test_linked_groups_are_exact_anywhere_on_the_globe(spark):
     events = crowded_events(random.Random(6), 1200, 0.005)
     events += [(-number - 1, north - 1e-4, east, minute) for number, north, east, minute in events[:600]]
