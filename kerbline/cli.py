@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from kerbline.config import load_config
 from kerbline.plans.analysis import open_gold, standard_reports
 from kerbline.plans.layers import GoldFiles
-from kerbline.plans.refresh import run_refresh
+from kerbline.plans.refresh import rebuild_gold, rebuild_silver, run_refresh
 from kerbline.queries.catalog import all_queries
 from kerbline.session import build_session
 from kerbline.sources.writers import replace_table
@@ -15,7 +15,8 @@ from kerbline.sources.writers import replace_table
 
 def _refresh(args: argparse.Namespace) -> None:
     config = load_config(args.config)
-    run_refresh(build_session(args.master), config)
+    job = {None: run_refresh, "silver": rebuild_silver, "gold": rebuild_gold}[args.only]
+    job(build_session(args.master), config)
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = commands.add_parser("refresh", help="rebuild silver and gold from the sources")
     refresh.add_argument("config", help="TOML file with the folders and sources")
+    refresh.add_argument("--only", choices=["silver", "gold"], help="rebuild one layer from the one before")
     refresh.set_defaults(run=_refresh)
 
     report = commands.add_parser("report", help="print the standard reports on a published gold table")

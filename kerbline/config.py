@@ -47,13 +47,13 @@ DEFAULT_LAYOUT = CollisionLayout()
 class ExportSource:
     """A raw export: headed CSV, or a Parquet table with the same columns.
 
-    ``multi_line`` says whether quoted cells hold line breaks. Setting it saves the pass over the
-    file that would find out.
+    Set ``multi_line`` only if quoted cells hold line breaks. Such a file is read by one task, and its
+    damaged lines cannot be set aside.
     """
 
     path: str
     format: Literal["csv", "parquet"] = "csv"
-    multi_line: bool | None = None
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         _require_choice(self.format, ("csv", "parquet"))
@@ -74,7 +74,7 @@ class HolidaySource:
 
 @dataclass(frozen=True)
 class RefreshConfig:
-    """Everything that a full refresh needs. Folders are paths or URIs."""
+    """Everything that a full refresh needs. Folders are paths or URIs, and ``run_log`` is optional."""
 
     bronze: str
     silver: str
@@ -84,6 +84,7 @@ class RefreshConfig:
     weather: ExportSource
     layout: CollisionLayout = DEFAULT_LAYOUT
     first_year: int = FIRST_YEAR
+    run_log: str | None = None
 
 
 def load_config(path: str | PathLike) -> RefreshConfig:

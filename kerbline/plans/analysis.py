@@ -6,9 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import row_count
+from kerbline.config import RefreshConfig
+from kerbline.functions.columns import row_count, summed
 from kerbline.operators.reports import STANDARD_REPORTS
+from kerbline.plans.refresh import silver_paths
+from kerbline.schemas import INJURED, SILVER_COLLISIONS, SILVER_HOLIDAYS, SILVER_WEATHER, gold_schema
+from kerbline.sources import filesystem
 from kerbline.sources.filesystem import PathLike
+from kerbline.sources.readers import read_csv_export, read_table
 
 GOLD_VIEW = "gold_data"
 
@@ -24,6 +29,26 @@ def standard_reports(gold: DataFrame) -> dict[str, DataFrame]:
     return {report.__name__: report(gold) for report in STANDARD_REPORTS}
 
 
+def stored_years(spark: SparkSession, config: RefreshConfig) -> DataFrame:
+    """Rows, days and injuries by year in each silver table and gold copy, to compare one run with another."""
+    silver = silver_paths(config.silver)
+    schemas = {"collisions": SILVER_COLLISIONS, "holidays": SILVER_HOLIDAYS, "weather": SILVER_WEATHER}
+    tables = {name: read_table(spark, path, schemas[name]) for name, path in silver.items()}
+    for name in filesystem.entry_names(spark, config.gold):
+        read = read_csv_export if name.endswith(".csv") else read_table
+        tables[name] = read(spark, filesystem.join(config.gold, name), gold_schema(config.layout.metrics))
+    rows = [
+        table.select(F.lit(name), "date", INJURED if INJURED in table.columns else F.lit(None))
+        for name, table in tables.items()
+    ]
+    return (
+        reduce(DataFrame.union, rows)
+        .toDF("dataset", "date", "injured")
+        .groupBy("dataset", F.year("date").alias("year"))
+        .agg(row_count("row_count"), F.count_distinct("date").alias("days"), *summed("injured"))
+    )
+
+
 def report_sizes(gold: DataFrame) -> DataFrame:
     """The number of rows in the gold view and in each standard report."""
     tables = {GOLD_VIEW: gold, **standard_reports(gold)}

@@ -1,57 +1,93 @@
 """A stored table with the current version of every crash report, kept up to date by merging amendments.
 
-The table is partitioned by the month of the crash. Amendments mostly concern recent crashes, so a merge
-rewrites few partitions. A withdrawn report stays as a hidden marker, or an older amendment that arrives
-later would bring it back. Markers and undated reports are filed under year and month 0.
+The table is a full export, as ``merge=0``, and one small folder for each merge with the versions that it
+brought in. A merge reads only the id ranges that it amends, writes only what changes, and takes effect by
+a single rename, so readers see all of it or none. A withdrawn report stays as a hidden marker, or an older
+amendment that arrives later would bring it back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.versions import amended_versions, latest_versions, published_versions, version_rank
-from kerbline.schemas import MONTH_KEYS, REPORT_VERSIONS
+from kerbline.schemas import REPORT_VERSIONS
+from kerbline.sources import filesystem
+from kerbline.sources.editions import draft, move_all, retirement
 from kerbline.sources.filesystem import PathLike
 from kerbline.sources.readers import read_table
-from kerbline.sources.scratch import staged
-from kerbline.sources.writers import in_months, months_of, replace_months, replace_table
+from kerbline.sources.scratch import frees_scratch, materialize
+from kerbline.sources.writers import replace_table, write_parquet
 
-_NO_MONTH = 0
+# Ids are given out in order, and amendments mostly concern recent reports. So neighbouring ids share a
+# partition, and the partitions wrap around to keep their number bounded.
+ID_RANGE_BITS = 20
+_ID_RANGES = 1024
+
+# More merge folders than this are folded into one, which keeps the cost of listing them flat.
+MAX_MERGE_FOLDERS = 32
 
 
 def _filed(versions: DataFrame) -> DataFrame:
-    return versions.fillna(_NO_MONTH, list(MONTH_KEYS))
+    id_range = F.pmod(F.shiftright("collision_id", ID_RANGE_BITS), F.lit(_ID_RANGES))
+    return versions.withColumn("id_range", id_range.cast("int"))
+
+
+def _stored(spark: SparkSession, table: PathLike) -> DataFrame:
+    return read_table(spark, table, f"{REPORT_VERSIONS}, merge bigint, id_range int")
 
 
 def store_current(raw: DataFrame, table: PathLike) -> None:
     """Start the table afresh from a full crash export."""
-    replace_table(_filed(published_versions(raw)).distinct(), table, MONTH_KEYS)
+    versions = _filed(published_versions(raw).distinct()).withColumn("merge", F.lit(0))
+    replace_table(versions, table, ["merge", "id_range"])
 
 
+def held_versions(incoming: DataFrame, table: PathLike) -> DataFrame:
+    """The table's latest version of each report in ``incoming``. Other id ranges are not read."""
+    ranges = [row.id_range for row in _filed(incoming).select("id_range").distinct().collect()]
+    nearby = _stored(incoming.sparkSession, table).where(F.col("id_range").isin(ranges))
+    return latest_versions(nearby.drop("merge", "id_range").join(incoming, "collision_id", "left_semi"))
+
+
+def newer_versions(incoming: DataFrame, table: PathLike) -> DataFrame:
+    """Of one version per report, those that the table has not caught up with, each beside the one ``held``."""
+    held = held_versions(incoming, table).select(
+        "collision_id", F.struct("*", version_rank().alias("rank")).alias("held")
+    )
+    is_newer = F.isnull("held") | (version_rank() > F.col("held.rank"))
+    return incoming.join(held, "collision_id", "left").where(is_newer)
+
+
+def add_versions(changes: DataFrame, table: PathLike) -> None:
+    """Commit the stored result of :func:`newer_versions` as one merge."""
+    if changes.isEmpty():
+        return
+    spark, versions = changes.sparkSession, changes.drop("held")
+    names = filesystem.entry_names(spark, table)
+    earlier = {int(name.removeprefix("merge=")) for name in names if name.startswith("merge=")} - {0}
+    folded = [f"merge={number}" for number in earlier if len(earlier) >= MAX_MERGE_FOLDERS]
+    if folded:
+        merged = _stored(spark, table).where("merge > 0").drop("merge", "id_range")
+        versions = latest_versions(merged.unionByName(versions))
+    with draft(spark, table) as path:
+        write_parquet(_filed(versions), path, ["id_range"])
+        commit = path, filesystem.join(table, f"merge={max(earlier, default=0) + 1}")
+        move_all(spark, [commit, *retirement(spark, table, folded)])
+
+
+@frees_scratch
 def merge_updates(updates: DataFrame, table: PathLike) -> None:
     """Apply the amendments that are newer than what the table holds.
 
-    Batches may come in any order and more than once. A merge that fails leaves the table readable, and
-    running it again completes it.
+    Batches may come in any order and more than once. A merge that fails leaves the table as it was.
     """
-    stored = read_table(updates.sparkSession, table, REPORT_VERSIONS)
-    with staged(latest_versions(_filed(amended_versions(updates)))) as incoming:
-        held = stored.join(incoming, "collision_id", "left_semi").select(
-            "collision_id", F.struct(version_rank().alias("rank"), *MONTH_KEYS).alias("held")
-        )
-        is_newer = F.isnull("held") | (version_rank() > F.col("held.rank"))
-        with staged(incoming.join(held, "collision_id", "left").where(is_newer)) as changes:
-            months = months_of(changes) | months_of(changes.select("held.*"))
-            if months:
-                unchanged = stored.where(in_months(months)).join(changes, "collision_id", "left_anti")
-                changed = incoming.join(changes, "collision_id", "left_semi")
-                replace_months(unchanged.unionByName(changed), table, months)
+    incoming = materialize(latest_versions(amended_versions(updates)))
+    add_versions(materialize(newer_versions(incoming, table)), table)
 
 
 def read_current(spark: SparkSession, table: PathLike) -> DataFrame:
     """The current version of each report that has not been withdrawn."""
-    return (
-        read_table(spark, table, REPORT_VERSIONS)
-        .where(~F.col("is_deleted"))
-        .drop("is_deleted")
-        .withColumns({key: F.nullif(key, F.lit(_NO_MONTH)) for key in MONTH_KEYS})
-    )
+    stored = _stored(spark, table).drop("id_range")
+    merged = stored.where("merge > 0")
+    unchanged = stored.where("merge = 0").join(merged.select("collision_id"), "collision_id", "left_anti")
+    return unchanged.unionByName(latest_versions(merged)).where("NOT is_deleted").drop("is_deleted", "merge")

@@ -13,9 +13,11 @@ from kerbline.operators.versions import VERSION_ORDER, latest_versions
 from kerbline.schemas import AREA_DAY_KEYS, METRICS, MONTH_KEYS, gold_schema
 from kerbline.sources.filesystem import PathLike
 from kerbline.sources.readers import read_table
-from kerbline.sources.scratch import staged
+from kerbline.sources.scratch import frees_scratch, materialize
 from kerbline.sources.writers import Month, in_months, months_of, replace_months, replace_table
 
+_VERSION_COLUMNS = (*VERSION_ORDER, *AREA_DAY_KEYS, *METRICS, *MONTH_KEYS)
+
 
 def store_monthly_gold(gold: DataFrame, table: PathLike) -> None:
     """Replace the whole table with ``gold``, partitioned by year and month."""
@@ -27,35 +29,35 @@ def read_monthly_gold(spark: SparkSession, table: PathLike) -> DataFrame:
     return read_table(spark, table, gold_schema())
 
 
-def gold_inputs_once(versions: DataFrame) -> DataFrame:
-    """The columns that gold is built from, with repeated deliveries of a version removed."""
-    return each_once(versions, *AREA_DAY_KEYS, *METRICS)
+def store_published(published: DataFrame, table: PathLike) -> DataFrame:
+    """Store what gold needs of each published report, once and by month, and return it as stored."""
+    return replace_table(each_once(published, *_VERSION_COLUMNS), table, MONTH_KEYS)
 
 
 def _replace(gold: DataFrame, table: PathLike, months: set[Month]) -> None:
     if months:
-        with staged(gold.withColumns(month_keys())) as rows:
-            replace_months(rows, table, months)
+        replace_months(gold.withColumns(month_keys()), table, months)
 
 
+@frees_scratch
 def refresh_amended_months(
     published: DataFrame, amended: DataFrame, holidays: DataFrame, weather: DataFrame, table: PathLike
 ) -> set[Month]:
     """Rebuild, and return, the months in which any version of an amended report is dated.
 
-    ``published`` and ``amended`` are all the versions so far. Each report counts once, in its last version.
-    If ``published`` is stored by month, only its ids are read outside the touched months.
+    ``published`` comes from :func:`store_published`, and ``amended`` holds the amendments since. Each report
+    counts once, in its last version. Outside the touched months, only ids are read, and only from files
+    whose range of ids overlaps that of the amendments.
     """
-    columns = (*VERSION_ORDER, *AREA_DAY_KEYS, *METRICS)
-    with staged(each_once(amended)) as amended_ids:
-        originals = each_once(published, *MONTH_KEYS).join(amended_ids, "collision_id", "left_semi")
-        months = months_of(originals) | months_of(amended)
-        # An undated report is in no month, but it still outranks an amendment that is older.
-        reports = each_once(published.where(in_months(months) | F.isnull("year")), *columns)
-        contested = reports.join(amended_ids, "collision_id", "left_semi")
-        winners = latest_versions(contested.union(amended.select(reports.columns)))
-        crashes = reports.join(amended_ids, "collision_id", "left_anti").union(winners)
-        _replace(daily_stats(crashes, holidays, weather), table, months)
+    amended = materialize(amended.select("collision_id", *_VERSION_COLUMNS))
+    ids = amended.select("collision_id")
+    id_range = ids.agg(F.min("collision_id"), F.max("collision_id")).first()
+    originals = published.where(F.col("collision_id").between(*id_range)).join(ids, "collision_id", "left_semi")
+    months = months_of(originals.unionByName(amended))
+    # An undated report is in no month, but it still outranks an amendment that is older.
+    winners = latest_versions(originals.where(in_months(months) | F.isnull("year")).unionByName(amended))
+    unchanged = published.where(in_months(months)).join(ids, "collision_id", "left_anti")
+    _replace(daily_stats(unchanged.unionByName(winners), holidays, weather), table, months)
     return months
 
 

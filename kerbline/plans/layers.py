@@ -14,17 +14,17 @@ from kerbline.config import DEFAULT_LAYOUT, FIRST_YEAR, CollisionLayout
 from kerbline.operators import gold, silver
 from kerbline.schemas import METRICS, MONTH_KEYS
 from kerbline.sources import filesystem
+from kerbline.sources.editions import new_edition
 from kerbline.sources.filesystem import PathLike
 from kerbline.sources.readers import (
     TableOrPath,
     as_table,
+    read_as_stored,
     read_csv_text,
     read_csv_typed,
-    read_json_array,
-    read_table,
+    read_json_records,
 )
-from kerbline.sources.scratch import staged
-from kerbline.sources.writers import replace_table, write_csv, write_parquet
+from kerbline.sources.writers import replace_table, require_only_table, write_csv, write_parquet
 
 
 class GoldFiles(NamedTuple):
@@ -48,8 +48,8 @@ def build_silver_collisions(
 
 
 def build_silver_holidays(spark: SparkSession, source: TableOrPath, target: PathLike) -> DataFrame:
-    """Clean a holiday table or JSON array file, store it by year, and return the stored table."""
-    raw = as_table(source, partial(read_json_array, spark, schema=schemas.HOLIDAY_RECORD), "holidays")
+    """Clean a holiday table, JSON array or JSON Lines, store it by year, and return the stored table."""
+    raw = as_table(source, partial(read_json_records, spark, schema=schemas.HOLIDAY_RECORD), "holidays")
     return replace_table(silver.clean_holidays(raw), target, ["year"])
 
 
@@ -81,11 +81,12 @@ def publish_gold(
 ) -> GoldFiles:
     """Build gold from silver tables or folders, and publish it in date order as Parquet and as CSV.
 
-    Gold is computed once, and in full, before either copy is replaced.
+    Gold is computed and sorted once. Both copies are finished before one rename publishes them, so they
+    always stem from the same run. A folder that holds anything else is refused.
     """
 
     def silver_table(source: TableOrPath, schema: str, name: str) -> DataFrame:
-        return as_table(source, partial(read_table, spark, schema=schema), name)
+        return as_table(source, partial(read_as_stored, spark, schema_if_empty=schema), name)
 
     stats = gold.daily_stats(
         silver_table(collisions, schemas.gold_input_schema(metrics), "collisions"),
@@ -95,7 +96,16 @@ def publish_gold(
         first_year,
     )
     files = GoldFiles.under(folder)
-    with staged(stats) as rows:
-        write_parquet(gold.in_date_order(rows), files.parquet)
-        write_csv(gold.in_date_order(rows), files.csv)
+    for name in filesystem.entry_names(spark, folder):
+        if filesystem.join(folder, name) not in files:
+            raise FileExistsError(f"Will not replace {folder}: {name!r} is not part of gold")
+        require_only_table(spark, filesystem.join(folder, name))
+    # Unlike a scan of the Parquet copy, the cached rows keep the order of their partitions.
+    rows = gold.in_date_order(stats).persist()
+    try:
+        with new_edition(spark, folder) as edition:
+            write_parquet(rows, GoldFiles.under(edition).parquet)
+            write_csv(rows, GoldFiles.under(edition).csv)
+    finally:
+        rows.unpersist()
     return files

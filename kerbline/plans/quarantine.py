@@ -10,8 +10,8 @@ from kerbline.operators.silver import clean_collisions
 from kerbline.schemas import COLLISION_FIELDS, METRICS, MONTH_KEYS
 from kerbline.sources.exports import export_records
 from kerbline.sources.filesystem import PathLike
-from kerbline.sources.scratch import materialize
-from kerbline.sources.writers import write_parquet
+from kerbline.sources.scratch import frees_scratch, materialize
+from kerbline.sources.writers import replace_table
 
 ACCEPTED = "accepted"
 
@@ -28,6 +28,27 @@ def _outcome() -> Column:
     )
 
 
+def judged_records(attempts: DataFrame) -> DataFrame:
+    """The data lines of all complete exports, parsed once and stored, each with its ``outcome``."""
+    return materialize(
+        export_records(attempts, COLLISION_FIELDS)
+        .withColumn("outcome", _outcome())
+        .withColumn("line", F.when(F.col("outcome") != ACCEPTED, F.col("line")))
+    )
+
+
+def accepted_crashes(records: DataFrame) -> DataFrame:
+    """The sound ones of the :func:`judged_records`, as silver crashes."""
+    return clean_collisions(records.where(F.col("outcome") == ACCEPTED))
+
+
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """The other :func:`judged_records`, with their place, reason and text."""
+    rejected = records.where(F.col("outcome") != ACCEPTED)
+    return rejected.selectExpr("fetch_id", "line_no", "outcome AS reason", "line")
+
+
+@frees_scratch
 def load_exports(attempts: DataFrame, silver: PathLike, quarantine: PathLike) -> DataFrame:
     """Replace ``silver`` with the sound records of all complete exports and ``quarantine`` with the others.
 
@@ -35,15 +56,9 @@ def load_exports(attempts: DataFrame, silver: PathLike, quarantine: PathLike) ->
     records of each file and outcome, with the first line concerned. The files are parsed once, before
     either output is touched.
     """
-    is_accepted = F.col("outcome") == ACCEPTED
-    records = materialize(
-        export_records(attempts, COLLISION_FIELDS)
-        .withColumn("outcome", _outcome())
-        .withColumn("line", F.when(~is_accepted, F.col("line")))
-    )
-    write_parquet(clean_collisions(records.where(is_accepted)), silver, MONTH_KEYS)
-    rejected = records.where(~is_accepted).selectExpr("fetch_id", "line_no", "outcome AS reason", "line")
-    write_parquet(rejected, quarantine)
+    records = judged_records(attempts)
+    replace_table(accepted_crashes(records), silver, MONTH_KEYS)
+    replace_table(rejected_lines(records), quarantine)
     return records.groupBy("fetch_id", "outcome").agg(
         row_count("records"), F.min("line_no").alias("first_line")
     )

@@ -2,55 +2,103 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.config import RefreshConfig
 from kerbline.plans import layers
-from kerbline.quality.checks import check_source, nulls_watched, require_rows
+from kerbline.plans.run_log import RunLog
+from kerbline.quality.checks import check_source
 from kerbline.schemas import gold_schema
-from kerbline.sources.filesystem import join
+from kerbline.sources.filesystem import PathLike, join
 from kerbline.sources.holiday_feed import ingest_holidays
 from kerbline.sources.landing import land_once
-from kerbline.sources.readers import read_table
+from kerbline.sources.readers import TableOrPath, read_table
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Feed:
+    """One of the three sources: its name, its place in bronze, and the column without which a row is lost."""
+
+    name: str
+    bronze_name: str
+    date_column: str
+
+
+COLLISIONS = Feed("collisions", "collisions_raw.csv", "CRASH DATE")
+HOLIDAYS = Feed("holidays", "holidays_raw.json", "date")
+WEATHER = Feed("weather", "weather_raw.csv", "DATE")
+FEEDS = (COLLISIONS, HOLIDAYS, WEATHER)
+
+STEPS = (*[f"{layer}_{feed.name}" for layer in ("bronze", "silver") for feed in FEEDS], "gold")
+
+
 def _log_step(step: str) -> None:
     log.info("Finished %s", step)
 
 
+def _land(spark: SparkSession, config: RefreshConfig, feed: Feed, warn: Callable[[str], None]) -> DataFrame:
+    target = join(config.bronze, feed.bronze_name)
+    if feed is HOLIDAYS:
+        return ingest_holidays(spark, config.holidays, target, warn)
+    if feed is WEATHER:
+        return land_once(spark, config.weather, target, str.upper, warn)
+    return land_once(spark, config.collisions, target, warn=warn)
+
+
+def _clean(spark: SparkSession, config: RefreshConfig, feed: Feed, raw: TableOrPath) -> DataFrame:
+    target = join(config.silver, feed.name)
+    if feed is HOLIDAYS:
+        return layers.build_silver_holidays(spark, raw, target)
+    if feed is WEATHER:
+        return layers.build_silver_weather(spark, raw, target, config.first_year)
+    return layers.build_silver_collisions(spark, raw, target, config.layout)
+
+
+def _publish(spark: SparkSession, config: RefreshConfig, *silver: TableOrPath) -> DataFrame:
+    files = layers.publish_gold(spark, *silver, config.gold, config.layout.metrics, config.first_year)
+    return read_table(spark, files.parquet, gold_schema(config.layout.metrics))
+
+
 def run_refresh(
     spark: SparkSession, config: RefreshConfig, after_step: Callable[[str], None] = _log_step
 ) -> DataFrame:
     """Land and check the sources, rebuild silver and gold, and return the stored gold table.
 
-    The first error is raised and leaves all later outputs as they were. To resume, call this again: landed
-    exports are reused and everything else is replaced. ``after_step`` is told of each finished step, and
-    can stop the run by raising.
+    All sources are checked, and their warnings given, before any is cleaned. The first error is raised and
+    leaves all later outputs as they were. To resume, call this again: landed exports are reused and
+    everything else is replaced. ``after_step`` is told of each of ``STEPS`` that has finished, and can stop
+    the run by raising. If the settings name a ``run_log``, the run is added to it however it ends.
     """
-    bronze, silver = partial(join, config.bronze), partial(join, config.silver)
-
-    collisions = land_once(spark, config.collisions, bronze("collisions_raw.csv"))
-    require_rows(collisions, "collisions")
-    holidays = ingest_holidays(spark, config.holidays, bronze("holidays_raw.json"))
-    check_source(holidays, "holidays", ["date"])
-    weather = land_once(spark, config.weather, bronze("weather_raw.csv"), header=str.upper)
-    check_source(weather, "weather", ["DATE"])
-    after_step("bronze")
-
-    # The crash export is by far the largest source, so its nulls are counted while it is cleaned.
-    with nulls_watched(collisions, "collisions", ["CRASH DATE"]) as watched:
-        collisions = layers.build_silver_collisions(spark, watched, silver("collisions"), config.layout)
-    after_step("silver collisions")
-    holidays = layers.build_silver_holidays(spark, holidays, silver("holidays"))
-    after_step("silver holidays")
-    weather = layers.build_silver_weather(spark, weather, silver("weather"), config.first_year)
-    after_step("silver weather")
-
-    metrics = config.layout.metrics
-    files = layers.publish_gold(spark, collisions, holidays, weather, config.gold, metrics, config.first_year)
-    after_step("gold")
-    return read_table(spark, files.parquet, gold_schema(metrics))
+    tables = {}
+    with RunLog(spark, config.run_log, STEPS, after_step) as run:
+        for feed in FEEDS:
+            with run.step(f"bronze_{feed.name}") as step:
+                tables[feed] = _land(spark, config, feed, step.warn)
+                (finding,) = check_source(tables[feed], feed.name, [feed.date_column], step.warn)
+                step.row_count, step.null_dates = finding.row_count, finding.null_count
+        for feed in FEEDS:
+            with run.step(f"silver_{feed.name}") as step:
+                tables[feed] = step.table = _clean(spark, config, feed, tables[feed])
+        with run.step("gold") as step:
+            step.table = _publish(spark, config, *tables.values())
+    return step.table
+
+
+def rebuild_silver(spark: SparkSession, config: RefreshConfig) -> None:
+    """Replace the silver tables from stored bronze alone, as after a change of the cleaning rules."""
+    for feed in FEEDS:
+        _clean(spark, config, feed, join(config.bronze, feed.bronze_name))
+
+
+def rebuild_gold(spark: SparkSession, config: RefreshConfig) -> DataFrame:
+    """Publish gold from stored silver alone, and return it as stored."""
+    return _publish(spark, config, *silver_paths(config.silver).values())
+
+
+def silver_paths(folder: PathLike) -> dict[str, str]:
+    """Where each table of a silver folder is."""
+    return {feed.name: join(folder, feed.name) for feed in FEEDS}

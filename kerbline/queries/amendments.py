@@ -22,9 +22,9 @@ def merge_collision_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold from the published reports, then rebuild only the months that amendments touch."""
     data, table = Dataset(spark, data_dir), scratch_path(spark, "gold")
-    published, holidays, weather = data.published(), data.holidays(), data.weather()
-    first_edition = daily_stats(incremental.gold_inputs_once(published), holidays, weather)
-    incremental.store_monthly_gold(first_edition, table)
+    published = incremental.store_published(data.published(), scratch_path(spark, "published"))
+    holidays, weather = data.holidays(), data.weather()
+    incremental.store_monthly_gold(daily_stats(published, holidays, weather), table)
     incremental.refresh_amended_months(published, data.amended(), holidays, weather, table)
     return incremental.read_monthly_gold(spark, table)
 

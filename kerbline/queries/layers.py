@@ -6,8 +6,9 @@ from kerbline.config import CollisionLayout, ExportSource, HolidaySource
 from kerbline.dataset import Dataset
 from kerbline.operators import gold
 from kerbline.plans import layers
+from kerbline.plans.analysis import stored_years
 from kerbline.plans.quarantine import load_exports
-from kerbline.plans.refresh import run_refresh
+from kerbline.plans.refresh import rebuild_gold, rebuild_silver, run_refresh
 from kerbline.schemas import MONTH_KEYS, gold_schema
 from kerbline.sources import exports, landing
 from kerbline.sources.holiday_feed import ingest_holidays
@@ -36,6 +37,15 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(spark, Dataset(spark, data_dir).refresh_config(scratch_folder(spark)))
 
 
+def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a full refresh, rebuild silver and then gold from the stored layer before, and sum up both."""
+    config = Dataset(spark, data_dir).refresh_config(scratch_folder(spark))
+    run_refresh(spark, config)
+    rebuild_silver(spark, config)
+    rebuild_gold(spark, config)
+    return stored_years(spark, config)
+
+
 def land_collision_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each export file once, and report what became of the attempts to fetch it."""
     attempts = Dataset(spark, data_dir).raw("collision_exports")

@@ -19,9 +19,8 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving reports into silver, and quarantine those without a valid date."""
-    raw, job = _reports(spark, data_dir), StreamJob(scratch_folder(spark))
-    for query in (ingest.start_silver(raw, job), ingest.start_quarantine(raw, job)):
-        query.awaitTermination()
+    job = StreamJob(scratch_folder(spark))
+    ingest.start_silver(_reports(spark, data_dir), job).awaitTermination()
     return ingest.read_silver(spark, job)
 
 

@@ -1,4 +1,4 @@
-"""Questions about paths, answered by the Hadoop file system that Spark itself would use."""
+"""Paths and small files, through the Hadoop file system that Spark itself would use."""
 
 import os
 from contextlib import closing
@@ -33,6 +33,21 @@ def write_new_file(spark: SparkSession, path: PathLike, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: PathLike) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def rename(spark: SparkSession, source: PathLike, target: PathLike) -> None:
+    """Move a file or folder to a free path of the same file system."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def exists(spark: SparkSession, path: PathLike) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, location = locate(spark, path)
@@ -50,9 +65,30 @@ def is_committed(spark: SparkSession, folder: PathLike) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
+def entry_sizes(spark: SparkSession, path: PathLike) -> dict[str, int]:
+    """The bytes of each name directly inside a folder, of a file itself, or nothing if the path is free."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return {}
+    return {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
+
+
 def entry_names(spark: SparkSession, path: PathLike) -> list[str]:
-    """The names directly inside a folder, a file's own name, or nothing if the path is free."""
+    """The names of :func:`entry_sizes`."""
+    return list(entry_sizes(spark, path))
+
+
+def files_below(spark: SparkSession, path: PathLike) -> list[str]:
+    """All files at any depth of a folder, hidden ones too, relative to it. A file gives its own full path."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    to_paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+    as_sequence = spark._jvm.scala.Predef.genericWrapArray
+    # A whole level crosses to Python as one text. A file lists as itself, so the last level repeats.
+    level, listing, previous = location, "", None
+    while listing != previous:
+        level = to_paths(file_system.listStatus(level))
+        previous, listing = listing, as_sequence(level).mkString("\0")
+    root = join(qualified(spark, path), "")
+    return [name.removeprefix(root) for name in listing.split("\0") if name]

@@ -1,11 +1,13 @@
 """The holiday feed, which answers with one JSON array for each country and year."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.config import HolidaySource
+from kerbline.functions.json_text import is_array_of_objects
 from kerbline.schemas import HOLIDAY_RECORD, RAW_RESPONSES
 from kerbline.sources import filesystem
 from kerbline.sources.filesystem import PathLike
@@ -14,8 +16,6 @@ from kerbline.sources.writers import replace_json_lines
 
 log = logging.getLogger(__name__)
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # The feed's field names that differ from the table's column names.
 _COLUMN_NAMES = {
     "localName": "local_name",
@@ -42,22 +42,13 @@ def read_responses(spark: SparkSession, source: HolidaySource) -> DataFrame:
     )
 
 
-def _is_array_of_objects(body: Column) -> Column:
-    objects = F.from_json(body, "array<map<string,string>>", _STRICT_JSON)
-    # from_json ignores whatever follows the first value. Wrapping the body in an array, followed by
-    # a marker that it cannot contain, shows whether it is exactly one value.
-    marker = F.sha2(body, 256)
-    wrapped = F.from_json(F.format_string('[%s,"%s"]', body, marker), "array<string>", _STRICT_JSON)
-    return objects.isNotNull() & F.forall(objects, F.isnotnull) & F.get(wrapped, 1).eqNullSafe(marker)
-
-
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and its ``records`` as JSON texts, none unless it is ``ok``."""
     status, body = F.col("http_status"), F.col("body")
     outcome = (
         F.when(status.isNull(), "no_response")
         .when(status >= 400, "http_error")
-        .when(~_is_array_of_objects(body), "bad_json")
+        .when(~is_array_of_objects(body), "bad_json")
         .when(F.json_array_length(body) == 0, "empty")
         .otherwise("ok")
     )
@@ -78,7 +69,9 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def ingest_holidays(spark: SparkSession, source: HolidaySource, target: PathLike) -> DataFrame:
+def ingest_holidays(
+    spark: SparkSession, source: HolidaySource, target: PathLike, warn: Callable[[str], None] = log.warning
+) -> DataFrame:
     """Store the records of every usable year in bronze as JSON Lines, and return them.
 
     Records keep all their fields, known or not. An unusable year is skipped with a warning. If no
@@ -90,7 +83,7 @@ def ingest_holidays(spark: SparkSession, source: HolidaySource, target: PathLike
     for year in source.years:
         outcome = outcomes.get(year, "no_response")
         if outcome != "ok":
-            log.warning("No holidays for %s in %d: %s", source.country, year, outcome)
+            warn(f"No holidays for {source.country} in {year}: {outcome}")
     if "ok" not in outcomes.values():
         raise RuntimeError(f"No holiday records for {source.country} in any of {list(source.years)}")
 

@@ -5,15 +5,22 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from kerbline.functions.cells import CELL_TYPES, narrowest_type, read_as
+from kerbline.functions.json_text import is_array_of_objects, is_object
+from kerbline.sources import filesystem
+from kerbline.sources.csv_lines import DamagedCsvError, check_lines, require_sound_quoting
 from kerbline.sources.filesystem import PathLike
 
 TableOrPath = DataFrame | PathLike
 
+# The empty files that mark a landed copy as checked, by whether its cells may hold line breaks.
+CHECKED_MARKERS = {False: "_CHECKED_SINGLE_LINE", True: "_CHECKED_MULTI_LINE"}
+
 
 def as_table(source: TableOrPath, read: Callable[[str], DataFrame], name: str) -> DataFrame:
     """Pass a table through, or load a path with ``read``. Anything else is a ``TypeError``."""
@@ -31,20 +38,26 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(row_type))))
 
 
-def _has_line_breaks_in_cells(spark: SparkSession, path: PathLike) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(os.fspath(path)).where(quotes % 2 == 1).isEmpty()
-
-
-def read_csv_text(spark: SparkSession, path: PathLike, multi_line: bool | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: PathLike, multi_line: bool = False) -> DataFrame:
     """Read headed CSV with every cell as text. Empty cells are null; padding and zeros stay.
 
-    ``multi_line`` says whether quoted cells hold line breaks, in which case Spark cannot split a file
-    between tasks. Left open, it is found out by a quick pass over the lines.
+    By default a line is a record, and files are split between tasks. ``multi_line`` lets quoted cells hold
+    line breaks, at the price of one task per file. In both modes, broken quoting or a wrong number of cells
+    is an error. A landed copy has been checked already and knows its mode.
     """
-    if multi_line is None:
-        multi_line = _has_line_breaks_in_cells(spark, path)
-    return spark.read.csv(os.fspath(path), header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    markers = {mode: filesystem.join(path, name) for mode, name in CHECKED_MARKERS.items()}
+    if landed_as := [mode for mode, marker in markers.items() if filesystem.exists(spark, marker)]:
+        multi_line = landed_as[0]
+    elif multi_line:
+        require_sound_quoting(spark, path)
+    elif damaged := check_lines(spark, path).damaged:
+        raise DamagedCsvError(
+            f"{path} has {damaged} damaged lines. Land it to set them aside, "
+            "or set multi_line if its cells hold line breaks"
+        )
+    return spark.read.csv(
+        os.fspath(path), header=True, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
+    )
 
 
 def _converted(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -52,13 +65,13 @@ def _converted(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_csv_typed(
-    spark: SparkSession, path: PathLike, types: Mapping[str, str], multi_line: bool | None = None
+    spark: SparkSession, path: PathLike, types: Mapping[str, str], multi_line: bool = False
 ) -> DataFrame:
     """Read headed CSV and convert the columns named in ``types``. A cell that does not fit is null."""
     return _converted(read_csv_text(spark, path, multi_line), types)
 
 
-def read_csv_inferred(spark: SparkSession, path: PathLike, multi_line: bool | None = None) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: PathLike, multi_line: bool = False) -> DataFrame:
     """Read headed CSV with each column as the first of bigint, double and string that fits all of it.
 
     This takes one extra pass and drops the leading zeros of codes, so it is meant for exploring a
@@ -86,8 +99,17 @@ def read_csv_export(spark: SparkSession, path: PathLike, schema: str | StructTyp
 
 
 def read_json_array(spark: SparkSession, path: PathLike, schema: str | StructType) -> DataFrame:
-    """Read files that each hold one JSON array of objects. A malformed file is an error."""
-    return spark.read.json(os.fspath(path), schema=schema, multiLine=True, mode="FAILFAST")
+    """Read files that each hold one JSON array of objects and fit in memory. Anything else is an error."""
+    body = F.col("value")
+    complaint = F.format_string("%s is not one JSON array of objects", "_metadata.file_path")
+    checked = F.when(is_array_of_objects(body), body).otherwise(F.raise_error(complaint))
+    return (
+        spark.read.text(os.fspath(path), wholetext=True)
+        .withColumn("value", F.regexp_replace(body, r"^\x{FEFF}", ""))
+        .select(F.explode(F.from_json(checked, "array<string>")).alias("text"))
+        .select(F.from_json("text", schema).alias("record"))
+        .select("record.*")
+    )
 
 
 def read_json_lines(spark: SparkSession, path: PathLike, schema: str | StructType) -> DataFrame:
@@ -95,6 +117,13 @@ def read_json_lines(spark: SparkSession, path: PathLike, schema: str | StructTyp
     return spark.read.json(os.fspath(path), schema=schema)
 
 
+def read_json_records(spark: SparkSession, path: PathLike, schema: str | StructType) -> DataFrame:
+    """Read JSON Lines if every line is one object, and else JSON arrays. No file is ever read in part."""
+    lines = spark.read.text(os.fspath(path)).where("trim(value) != ''")
+    read = read_json_lines if lines.where(~is_object(F.col("value"))).isEmpty() else read_json_array
+    return read(spark, path, schema)
+
+
 def read_table(spark: SparkSession, path: PathLike, schema: str | StructType) -> DataFrame:
     """Read a Parquet folder tree with its partition columns, in the column order of ``schema``.
 
@@ -103,3 +132,20 @@ def read_table(spark: SparkSession, path: PathLike, schema: str | StructType) ->
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.read.schema(schema).parquet(os.fspath(path)).to(schema.toNullable())
+
+
+def read_if_present(spark: SparkSession, path: PathLike, schema: str) -> DataFrame:
+    """A job's table, which is empty until the job has first written it."""
+    if filesystem.exists(spark, path):
+        return read_table(spark, path, schema)
+    return small_table(spark, [], schema)
+
+
+def read_as_stored(spark: SparkSession, path: PathLike, schema_if_empty: str) -> DataFrame:
+    """A Parquet folder with the columns that it really has, so that a missing one cannot pass for nulls."""
+    try:
+        return spark.read.parquet(os.fspath(path))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_table(spark, path, schema_if_empty)

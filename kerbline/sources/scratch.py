@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor.
 
-Each scratch folder is created here under a new random name, and these are the only paths that the
-library itself deletes.
+Each scratch folder is created here under a new random name, and only such folders are deleted here.
 """
 
 import functools

@@ -1,45 +1,50 @@
 """Writers that replace a table, or some months of it, such that bad data cannot cost the old rows.
 
-All replacing is left to Spark's own overwrite mode, and a folder whose entries are not those of a
-Spark table is refused.
+A folder is only ever replaced if all that it holds, at every level, was written by Spark for such a table.
 """
 
 import os
+import re
 from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.schemas import MONTH_KEYS
 from kerbline.session import default_settings
 from kerbline.sources import filesystem
+from kerbline.sources.editions import move_all, new_edition, retirement
 from kerbline.sources.filesystem import PathLike
 from kerbline.sources.readers import read_table
-from kerbline.sources.scratch import staged
 
 Month = tuple[int, int]
 
-_SPARK_ENTRY_PREFIXES = ("part-", "_", ".spark-staging")
+# The names that Spark gives to data files, and to its markers and unfinished output.
+_UUID = r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_SPARK_FILE = rf"(part-\d+-{_UUID}[-.]c\d+(\.\w+)+|_SUCCESS)"
+_SPARK_ENTRY = re.compile(rf"{_SPARK_FILE}|\.{_SPARK_FILE}\.crc|(_temporary|\.spark-staging-{_UUID})/.*")
 
 # A partitioned write pays per file, so even little data is worth spreading over all cores.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def overwriter(frame: DataFrame, path: PathLike, partition_mode: str = "static") -> DataFrameWriter:
-    """A writer in overwrite mode, given only if ``path`` is free or holds a table written by Spark."""
-    for name in filesystem.entry_names(frame.sparkSession, path):
-        if not name.startswith(_SPARK_ENTRY_PREFIXES) and "=" not in name:
-            raise FileExistsError(f"Will not replace {path}: {name!r} is not part of a Spark table")
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
-
+def require_only_table(spark: SparkSession, path: PathLike, partition_by: Sequence[str] = ()) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is free or holds nothing but a table with these partitions."""
+    for name in filesystem.files_below(spark, path):
+        inside = name
+        for key in partition_by:
+            inside = re.sub(rf"^{re.escape(key)}=[^/]*/", "", inside)
+        if not _SPARK_ENTRY.fullmatch(inside):
+            raise FileExistsError(f"Will not replace {path}: {name!r} is not part of the table")
 
-def computed_first(frame: DataFrame, path: PathLike) -> AbstractContextManager[DataFrame]:
-    """The rows with which to overwrite ``path``, computed in full if there is something to lose.
 
-    Spark empties the target before it writes, so a bad value would otherwise cost the old table.
-    """
-    return staged(frame) if filesystem.exists(frame.sparkSession, path) else nullcontext(frame)
+def overwriter(
+    frame: DataFrame, path: PathLike, partition_by: Sequence[str] = (), partition_mode: str = "static"
+) -> DataFrameWriter:
+    """A writer in overwrite mode, given only if ``path`` is free or holds a table written by Spark."""
+    require_only_table(frame.sparkSession, path, partition_by)
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
+    return writer.partitionBy(*partition_by)
 
 
 def write_parquet(
@@ -50,7 +55,7 @@ def write_parquet(
         # Rebalancing gives a small partition one file and splits a hot one between many tasks.
         frame = frame.hint("rebalance", *partition_by)
     with default_settings(frame.sparkSession, _PARALLEL_WRITE if partition_by else {}):
-        overwriter(frame, path, partition_mode).partitionBy(*partition_by).parquet(os.fspath(path))
+        overwriter(frame, path, partition_by, partition_mode).parquet(os.fspath(path))
 
 
 def write_csv(frame: DataFrame, path: PathLike) -> None:
@@ -66,17 +71,19 @@ def write_csv(frame: DataFrame, path: PathLike) -> None:
 
 def replace_json_lines(records: DataFrame, path: PathLike) -> None:
     """Replace a JSON Lines folder with ``records``, whose only column holds one JSON object as text."""
-    with computed_first(records, path) as rows:
-        overwriter(rows, path).text(os.fspath(path))
+    require_only_table(records.sparkSession, path)
+    with new_edition(records.sparkSession, path) as edition:
+        records.write.text(edition)
 
 
 def replace_table(frame: DataFrame, path: PathLike, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole Parquet table, stale partitions included, and return it as stored.
 
-    If computing ``frame`` fails, the old table stays as it was.
+    The table is written once, beside the old one, which stays readable until the two are swapped.
     """
-    with computed_first(frame, path) as rows:
-        write_parquet(rows, path, partition_by)
+    require_only_table(frame.sparkSession, path, partition_by)
+    with new_edition(frame.sparkSession, path) as edition:
+        write_parquet(frame, edition, partition_by)
     return read_table(frame.sparkSession, path, frame.schema)
 
 
@@ -93,13 +100,11 @@ def in_months(months: Collection[Month]) -> Column:
 def replace_months(frame: DataFrame, path: PathLike, months: Collection[Month]) -> None:
     """Make ``frame`` the content of the given months of a table, and leave its other files alone.
 
-    Spark swaps the partitions in only after every task has succeeded. A stored month for which ``frame``
-    has no rows keeps its folder, with an empty file in it.
+    Spark swaps the partitions in only after every task has succeeded. A stored month for which it wrote
+    nothing is then retired from the table.
     """
-    emptied = set(months) - months_of(frame)
+    spark, folders = frame.sparkSession, {f"year={year}/month={month}" for year, month in months}
+    old_files = set(filesystem.files_below(spark, path))
     write_parquet(frame, path, MONTH_KEYS, "dynamic")
-    # Dynamic overwrite only knows the months that it has rows for, so the others are written one by one.
-    for year, month in sorted(emptied):
-        folder = filesystem.join(path, f"year={year}", f"month={month}")
-        if filesystem.exists(frame.sparkSession, folder):
-            write_parquet(frame.drop(*MONTH_KEYS).limit(0), folder)
+    unwritten = {name.rpartition("/")[0] for name in old_files & set(filesystem.files_below(spark, path))}
+    move_all(spark, retirement(spark, path, sorted(unwritten & folders)))

@@ -13,9 +13,10 @@ from kerbline.operators.crashes import dated_crashes
 from kerbline.operators.gold import area_totals, with_day_context
 from kerbline.operators.silver import clean_collisions
 from kerbline.schemas import AREA_DAY_KEYS, gold_schema
+from kerbline.sources.readers import read_if_present
 from kerbline.sources.scratch import materialize
 from kerbline.streaming.runtime import StreamJob
-from kerbline.streaming.sinks import maintain_monthly_table, read_if_present, upsert_on
+from kerbline.streaming.sinks import maintain_monthly_table, upsert_on
 
 _FEED_HEALTH = (
     "published_on date, row_count bigint, undated_rows bigint, unplaced_rows bigint, late_rows bigint, "

@@ -1,6 +1,6 @@
 """Streams that follow amendments to crash reports.
 
-Both jobs look earlier versions up in a narrow Parquet log instead of keeping every report in Spark's
+Both jobs look earlier versions up in Parquet tables instead of keeping every report in Spark's
 state. A stateful operator would give all amendments of one report to one task; a batch join is split.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.columns import row_count, summed
+from kerbline.functions.columns import summed
 from kerbline.functions.dates import month_start
 from kerbline.operators.crashes import each_once
 from kerbline.operators.versions import (
@@ -18,13 +18,14 @@ from kerbline.operators.versions import (
     VERSION_ORDER,
     amended_versions,
     latest_versions,
-    monthly_change,
     published_versions,
 )
+from kerbline.plans import current
 from kerbline.schemas import INJURED, KILLED
-from kerbline.sources.writers import replace_table
+from kerbline.sources.readers import read_if_present
+from kerbline.sources.scratch import frees_scratch, materialize, staged
 from kerbline.streaming.runtime import StreamJob
-from kerbline.streaming.sinks import BatchLog, read_if_present
+from kerbline.streaming.sinks import BatchLog
 
 UPGRADE_PERIOD = datetime.timedelta(days=30)
 
@@ -34,61 +35,53 @@ _ALERTS = (
     "added_injured bigint, added_killed bigint"
 )
 
-# The batch number under which the published reports are logged, ahead of all amendments.
+# The batch number under which the published reports are booked, ahead of all amendments.
 _OPENING_BATCH = -1
 
 
-def _opening_balance(reports: DataFrame) -> DataFrame:
+def _booking(versions: DataFrame, sign: int = 1) -> DataFrame:
+    """What some versions add to each month and borough, or with a negative sign, take from it."""
     return (
-        reports.where("date IS NOT NULL")
+        versions.where("date IS NOT NULL")
         .groupBy(month_start("date").alias("month_start"), "borough")
-        .agg(row_count("crashes"), F.sum(INJURED).alias("injured"), F.sum(KILLED).alias("killed"))
+        .agg(
+            (sign * F.count("*")).alias("crashes"),
+            (sign * F.sum(INJURED)).alias("injured"),
+            (sign * F.sum(KILLED)).alias("killed"),
+        )
     )
 
 
-def _booking(logged: DataFrame, batch_id: int) -> DataFrame:
-    """What one batch of logged versions adds to, or takes from, each month and borough."""
-    is_earlier = F.col("batch") < batch_id
-    arrived = logged.where(F.col("batch") == batch_id)
-    earlier = logged.where(is_earlier).join(arrived, "collision_id", "left_semi")
-    differences = [f"{name}_after - {name}_before AS {name}" for name in MONTHLY_FIGURES]
-    change = monthly_change(earlier.unionByName(arrived), was_known=is_earlier)
-    return change.selectExpr("month_start", "borough", *differences)
-
-
 def start_amended_totals(raw: DataFrame, updates: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep crashes, injured and killed by month and borough correct under a stream of amendments.
 
-    ``raw`` is the table of published reports, and is read on the first start only. Each batch books the
-    difference between its reports' current versions before and after it, so a stale or repeated amendment
-    books nothing. The totals are the sum of all bookings.
+    ``raw`` is the table of published reports, and is read on the first start only. Each batch looks its
+    reports up in a current table, of which it reads only their id ranges. It adds the versions that are
+    newer to the previous batch's totals and takes back those that they replace, so a stale or repeated
+    amendment changes nothing. The totals are stored before the versions, which makes a replay harmless.
     """
-    spark = updates.sparkSession
-    columns = (*VERSION_ORDER, "date", "borough", INJURED, KILLED)
-    amendments = amended_versions(updates).select("collision_id", *columns)
-    versions = BatchLog(spark, job.path("versions"), amendments.schema.toDDL())
-    bookings = BatchLog(spark, job.path("bookings"), _TOTALS)
-
-    def publish() -> None:
-        totals = bookings.read().groupBy("month_start", "borough").agg(*summed(*MONTHLY_FIGURES))
-        replace_table(totals.where("crashes > 0"), job.path())
+    spark, reports = updates.sparkSession, job.path("reports")
+    balances = BatchLog(spark, job.path("balances"), _TOTALS)
 
+    @frees_scratch
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions.write(latest_versions(batch), batch_id)
-        bookings.write(_booking(versions.read(), batch_id), batch_id)
-        publish()
+        with staged(latest_versions(batch), read_by=spark) as incoming:
+            changes = materialize(current.newer_versions(incoming, reports))
+        if not balances.has(batch_id):
+            bookings = _booking(changes).union(_booking(changes.select("held.*"), -1))
+            entries = balances.read_batch(batch_id - 1).union(bookings).groupBy("month_start", "borough")
+            balances.write(entries.agg(*summed(*MONTHLY_FIGURES)).where("crashes > 0"), batch_id)
+        current.add_versions(changes, reports)
 
-    if not bookings.has(_OPENING_BATCH):
-        versions.write(each_once(published_versions(raw), *columns), _OPENING_BATCH)
-        bookings.write(_opening_balance(versions.read()), _OPENING_BATCH)
-    if not bookings.has(0):
-        publish()
-    return job.start(spark, amendments.writeStream.foreachBatch(apply))
+    if not balances.has(_OPENING_BATCH):
+        current.store_current(raw, reports)
+        balances.write(_booking(current.read_current(spark, reports)), _OPENING_BATCH)
+    return job.start(spark, amended_versions(updates).writeStream.foreachBatch(apply))
 
 
 def read_amended_totals(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The table that :func:`start_amended_totals` maintains."""
-    return read_if_present(spark, job.path(), _TOTALS)
+    """The latest totals that :func:`start_amended_totals` has stored in full."""
+    return BatchLog(spark, job.path("balances"), _TOTALS).read_last()
 
 
 def _upgrades(versions: DataFrame, period: datetime.timedelta) -> DataFrame:

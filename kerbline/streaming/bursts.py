@@ -16,8 +16,9 @@ from kerbline.functions.columns import evaluated_once, summed
 from kerbline.functions.dates import moment
 from kerbline.operators.crashes import dated_crashes
 from kerbline.schemas import MONTH_KEYS
+from kerbline.sources.readers import read_if_present
 from kerbline.streaming.runtime import StreamJob, first_deliveries
-from kerbline.streaming.sinks import maintain_monthly_table, read_if_present
+from kerbline.streaming.sinks import maintain_monthly_table
 
 MAX_GAP = datetime.timedelta(hours=1)
 

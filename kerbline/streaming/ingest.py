@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kerbline.functions.dates import us_date
 from kerbline.operators.crashes import typed_reports
 from kerbline.operators.silver import clean_collisions
-from kerbline.schemas import MONTH_KEYS, SILVER_COLLISIONS
+from kerbline.plans.quarantine import ACCEPTED
+from kerbline.schemas import MONTH_KEYS, RAW_COLLISIONS, SILVER_COLLISIONS
+from kerbline.sources.readers import read_if_present
 from kerbline.streaming.runtime import StreamJob, first_deliveries
-from kerbline.streaming.sinks import BatchLog, read_if_present
-
-QUARANTINE = "quarantine"
+from kerbline.streaming.sinks import BatchLog
 
 _UNIQUE_REPORTS = (
     "collision_id bigint, published_at timestamp_ntz, date date, borough string, zip_code string, "
@@ -21,26 +20,34 @@ _UNIQUE_REPORTS = (
 
 
 def start_silver(raw: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Append every row with a valid date to silver, by year and month. Repeated rows stay repeated.
+    """Append every row with a valid date to silver, by year and month, and quarantine the others.
 
-    Reports arrive roughly in time order, so a task meets few months and no shuffle is needed.
+    Silver and the quarantine are partitions of one output, so a single commit covers both and they cannot
+    drift apart. Repeated rows stay repeated. Reports arrive roughly in time order, so a task meets few
+    months and no shuffle is needed.
     """
-    silver = clean_collisions(raw, on_invalid="drop", keep=["collision_id"])
-    writer = silver.writeStream.format("parquet").option("path", job.path()).partitionBy(*MONTH_KEYS)
-    return job.start(raw.sparkSession, writer)
-
-
-def start_quarantine(raw: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Append the raw rows that :func:`start_silver` leaves out to the job's quarantine, with a ``reason``."""
+    with_copy = raw.withColumn("raw", F.struct("*"))
+    rows = clean_collisions(with_copy, on_invalid="keep", keep=["collision_id", "raw"])
     reason = F.when(F.isnull("crash_date"), "missing_date").otherwise("invalid_date")
-    rejected = raw.where(us_date("crash_date").isNull()).withColumn("reason", reason)
-    writer = rejected.writeStream.format("parquet").option("path", job.path(QUARANTINE))
-    return job.start(raw.sparkSession, writer, QUARANTINE)
+    is_rejected = F.isnull("date")
+    sorted_out = rows.withColumns(
+        {"outcome": F.when(is_rejected, reason).otherwise(ACCEPTED), "raw": F.when(is_rejected, F.col("raw"))}
+    )
+    writer = sorted_out.writeStream.format("parquet").option("path", job.path())
+    return job.start(raw.sparkSession, writer.partitionBy("outcome", *MONTH_KEYS))
 
 
 def read_silver(spark: SparkSession, job: StreamJob) -> DataFrame:
-    """The rows that :func:`start_silver` has committed."""
-    return read_if_present(spark, job.path(), f"collision_id bigint, {SILVER_COLLISIONS}")
+    """The rows that :func:`start_silver` has accepted."""
+    rows = read_if_present(spark, job.path(), f"collision_id bigint, {SILVER_COLLISIONS}, outcome string")
+    return rows.where(F.col("outcome") == ACCEPTED).drop("outcome")
+
+
+def read_quarantine(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """The raw rows that :func:`start_silver` has set aside, each with its ``reason``."""
+    columns = f"raw struct<{RAW_COLLISIONS}>, outcome string, year int, month int"
+    rows = read_if_present(spark, job.path(), columns)
+    return rows.where(F.col("outcome") != ACCEPTED).selectExpr("raw.*", "outcome AS reason")
 
 
 def start_unique_reports(raw: DataFrame, job: StreamJob) -> StreamingQuery:

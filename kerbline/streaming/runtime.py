@@ -67,8 +67,8 @@ class StreamJob:
         """Where one of the job's tables is; by default its main output."""
         return filesystem.join(self.folder, name)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, name: str = "table") -> StreamingQuery:
-        """Start or resume the query that feeds the table ``name``."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start or resume the job's query."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with default_settings(spark, _STATE_ON_DISK):
-            return writer.trigger(**trigger).start(checkpointLocation=self.path(f"{name}_progress"))
+            return writer.trigger(**trigger).start(checkpointLocation=self.path("table_progress"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.functions.dates import month_keys
 from kerbline.schemas import MONTH_KEYS
 from kerbline.sources import filesystem
-from kerbline.sources.readers import read_table, small_table
+from kerbline.sources.readers import read_if_present, read_table, small_table
 from kerbline.sources.scratch import staged
 from kerbline.sources.writers import in_months, months_of, overwriter, write_parquet
 from kerbline.streaming.runtime import StreamJob
@@ -42,15 +42,18 @@ class BatchLog:
         """All rows so far, each with its ``batch``."""
         return read_if_present(self.spark, self.path, f"{self.schema}, batch bigint")
 
-    def _folder(self, batch_id: int) -> str:
-        return filesystem.join(self.path, f"batch={batch_id}")
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return read_table(self.spark, self._folder(batch_id), self.schema)
 
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch that has been stored in full, or none."""
+        ids = [int(name.removeprefix("batch=")) for name in filesystem.entry_names(self.spark, self.path)]
+        last = next(filter(self.has, sorted(ids, reverse=True)), None)
+        return small_table(self.spark, [], self.schema) if last is None else self.read_batch(last)
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stream's output table, which is empty until its first batch has been written."""
-    if filesystem.exists(spark, path):
-        return read_table(spark, path, schema)
-    return small_table(spark, [], schema)
+    def _folder(self, batch_id: int) -> str:
+        return filesystem.join(self.path, f"batch={batch_id}")
 
 
 def upsert_on(keys: Sequence[str]) -> Reviser:
@@ -85,7 +88,7 @@ class _MonthlyTable:
             if not (filesystem.is_committed(spark, self.journal) and filesystem.exists(spark, entry)):
                 stored = read_table(spark, self.path, rows.schema).where(in_months(months))
                 revised = self.revise(stored, rows).withColumn("batch", F.lit(batch_id))
-                overwriter(revised, self.journal).parquet(self.journal, partitionBy="batch")
+                overwriter(revised, self.journal, ["batch"]).parquet(self.journal)
             write_parquet(read_table(spark, entry, rows.schema), self.path, MONTH_KEYS, "dynamic")
 
 

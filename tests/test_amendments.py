@@ -1,13 +1,14 @@
 """Merging amendments, version history, and refreshing only part of gold."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kerbline.operators import versions
 from kerbline.operators.gold import daily_stats
 from kerbline.plans import current, incremental
 from kerbline.schemas import INJURED
-from kerbline.sources import writers
+from kerbline.sources import filesystem, writers
 from tests.builders import (
     JOB_FAILURE,
     crash,
@@ -23,6 +24,7 @@ from tests.builders import (
     update,
 )
 from tests.comparison import assert_rows
+from tests.failures import failing_call
 
 REPORTS = [
     crash(1, "01/10/2024"),
@@ -74,11 +76,11 @@ def stored(spark, tmp_path):
     "batches", [[UPDATES * 2], [UPDATES[1::2], UPDATES[::2]], [UPDATES[::2], UPDATES[1::2]]]
 )
 def test_any_order_of_batches_gives_the_last_versions(spark, stored, batches):
-    january = data_files(stored / JANUARY)
+    export = data_files(stored / "merge=0")
     for batch in batches:
         current.merge_updates(updates(spark, batch), stored)
     assert_rows(current_rows(spark, stored), MERGED)
-    assert data_files(stored / JANUARY) == january
+    assert export and data_files(stored / "merge=0") == export
 
 
 def test_a_repeated_or_failing_merge_touches_no_file(spark, stored):
@@ -92,18 +94,32 @@ def test_a_repeated_or_failing_merge_touches_no_file(spark, stored):
     assert data_files(stored) == files
 
 
-def test_a_merge_that_died_halfway_is_completed_by_the_next(spark, stored, monkeypatch):
-    def write_one_month_and_die(frame, path, months):
-        writers.replace_months(frame.where("month = 4"), path, [(2024, 4)])
-        raise ConnectionError
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(current, "replace_months", write_one_month_and_die)
-        current.merge_updates(updates(spark), stored)
+def test_a_merge_that_dies_at_any_write_is_invisible_and_can_be_repeated(spark, stored, monkeypatch):
+    before = current_rows(spark, stored).collect()
+    for point in [*[(DataFrameWriter, "parquet", number) for number in (1, 2, 3)], (filesystem, "rename")]:
+        with failing_call(monkeypatch, *point):
+            current.merge_updates(updates(spark), stored)
+        assert_rows(current_rows(spark, stored), before)
     current.merge_updates(updates(spark), stored)
     assert_rows(current_rows(spark, stored), MERGED)
 
 
+def test_many_merges_are_folded_into_one_folder(spark, stored, monkeypatch):
+    monkeypatch.setattr(current, "MAX_MERGE_FOLDERS", 2)
+    for start in range(3):
+        current.merge_updates(updates(spark, UPDATES[start::3]), stored)
+    assert {path.name for path in stored.glob("merge=*")} == {"merge=0", "merge=3"}
+    assert_rows(current_rows(spark, stored), MERGED)
+
+
+def test_a_merge_opens_no_file_outside_the_id_ranges_that_it_amends(spark, tmp_path):
+    current.store_current(raw_crashes(spark, [crash(1), crash(5 << current.ID_RANGE_BITS)]), tmp_path)
+    (far_away,) = tmp_path.glob("merge=0/id_range=5/part-*")
+    far_away.write_text("made unreadable for the test")
+    current.merge_updates(updates(spark, [update(10, 1, hours=1)]), tmp_path)
+    assert len(data_files(tmp_path / "merge=1")) == 1
+
+
 def test_history_is_the_same_when_a_hot_report_is_spread_over_tasks(spark, many_tasks):
     many = [update(100 + number, 1, hours=number % 7 - 2, injured=number) for number in range(300)]
     inputs = (
@@ -114,11 +130,12 @@ def test_history_is_the_same_when_a_hot_report_is_spread_over_tasks(spark, many_
     assert_rows(versions.version_history(*inputs, window_rows=1), in_one_window)
 
 
-def test_amendments_rebuild_only_the_months_they_touch(spark, tmp_path):
-    published = versions.published_versions(raw_crashes(spark, REPORTS))
+def test_amendments_rebuild_only_the_months_they_touch(spark, tmp_path, tmp_path_factory):
+    reports = versions.published_versions(raw_crashes(spark, REPORTS))
+    published = incremental.store_published(reports, tmp_path_factory.mktemp("published"))
     two_holidays = [holiday("2024-04-01"), holiday("2024-04-01", types=["Bank"])]
     lookups = silver_holidays(spark, two_holidays), silver_weather(spark)
-    incremental.store_monthly_gold(daily_stats(incremental.gold_inputs_once(published), *lookups), tmp_path)
+    incremental.store_monthly_gold(daily_stats(published, *lookups), tmp_path)
     january = data_files(tmp_path / JANUARY)
 
     for _ in range(2):
@@ -139,6 +156,7 @@ def test_amendments_rebuild_only_the_months_they_touch(spark, tmp_path):
             ],
         )
     assert data_files(tmp_path / JANUARY) == january
+    assert not (tmp_path / "year=2024/month=2").exists()
     assert writers.months_of(spark.read.parquet(str(tmp_path))) == {(2024, 1), (2024, 3), (2024, 4)}
 
 

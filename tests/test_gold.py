@@ -5,8 +5,9 @@ import csv
 import pytest
 
 from kerbline.operators import gold, reports
-from kerbline.plans import analysis
+from kerbline.plans import analysis, layers
 from kerbline.plans.layers import publish_gold
+from kerbline.queries.layers import gold_daily_stats
 from kerbline.schemas import IMPACT_TAGS, INJURED, MONTH_KEYS, WEATHER_FLAGS, gold_schema
 from kerbline.sources.readers import read_csv_export
 from kerbline.sources.writers import write_parquet
@@ -24,6 +25,7 @@ from tests.builders import (
     table,
 )
 from tests.comparison import assert_rows
+from tests.failures import failing_call
 
 
 def silver(spark, crashes, holidays=(), weather=()):
@@ -99,7 +101,7 @@ def test_counting_once_is_unaffected_by_repeated_rows(tangled):
     assert_rows(gold.counted_once(*[rows.union(rows) for rows in tangled]), gold.counted_once(*tangled))
 
 
-def test_both_published_copies_hold_gold_in_date_order(spark, tmp_path, tangled):
+def test_both_published_copies_hold_gold_in_date_order(spark, many_tasks, tmp_path, tangled):
     folders = [tmp_path / name for name in ("collisions", "holidays", "weather")]
     for rows, folder in zip(tangled, folders):
         write_parquet(rows, folder, MONTH_KEYS)
@@ -127,6 +129,34 @@ def test_a_failed_publication_leaves_the_old_gold(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_a_failed_csv_export_leaves_both_old_copies(spark, tmp_path, monkeypatch):
+    publish_gold(spark, *silver(spark, [crash(1)]), tmp_path)
+    files = data_files(tmp_path)
+    with failing_call(monkeypatch, layers, "write_csv"):
+        publish_gold(spark, *silver(spark, [crash(2, injured=5)]), tmp_path)
+    assert data_files(tmp_path) == files
+
+
+def test_a_gold_folder_with_anything_else_in_it_is_refused(spark, tmp_path):
+    (tmp_path / "stale.csv").write_text("keep me")
+    with pytest.raises(FileExistsError, match="stale.csv"):
+        publish_gold(spark, *silver(spark, [crash(1)]), tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["stale.csv"]
+
+
+def test_stored_silver_that_lacks_a_column_fails_before_gold_is_touched(spark, tmp_path):
+    collisions, *lookups = silver(spark, [crash(1)])
+    write_parquet(collisions.drop("zip_code"), tmp_path / "silver", MONTH_KEYS)
+    with pytest.raises(JOB_FAILURE, match="zip_code"):
+        publish_gold(spark, tmp_path / "silver", *lookups, tmp_path / "gold")
+    assert not (tmp_path / "gold").exists()
+
+
+def test_the_gold_query_returns_its_rows_in_date_order(many_tasks, sample_root):
+    dates = [row.date for row in gold_daily_stats(many_tasks, str(sample_root / "sf0.001")).collect()]
+    assert dates == sorted(dates) and dates[0] < dates[-1]
+
+
 def test_snow_outranks_rain_and_fog_and_no_weather_is_clear(spark):
     crashes = [crash(number, date) for number, date in enumerate(days_from("2024-01-01", 4))]
     weather = [

@@ -15,13 +15,20 @@ WHOLE_JOBS = [name for name, query in QUERIES.items() if query.__module__ != ste
 
 STOP_AT_BAD_VALUES = [
     "full_refresh",
+    "rebuild_from_bronze",
     "silver_collisions",
     "silver_collisions_configured",
     "silver_holidays",
     "silver_weather",
     "cast_strict",
 ]
-STOP_AT_NO_ROWS = ["full_refresh", "ingest_holiday_years", "validate_bronze", "null_audit"]
+STOP_AT_NO_ROWS = [
+    "full_refresh",
+    "rebuild_from_bronze",
+    "ingest_holiday_years",
+    "validate_bronze",
+    "null_audit",
+]
 
 
 @pytest.fixture(scope="module")

@@ -8,8 +8,9 @@ import pytest
 
 from kerbline.dataset import Dataset
 from kerbline.operators.gold import area_totals
+from kerbline.plans import incremental
 from kerbline.plans.layers import build_silver_collisions
-from kerbline.queries import analytics, layers, reports
+from kerbline.queries import amendments, analytics, layers, reports
 from kerbline.sources.writers import in_months
 from tests.builders import crash, raw_crashes
 
@@ -58,6 +59,15 @@ def test_stored_silver_is_pruned_by_year_and_by_month(spark, tmp_path):
     assert re.search(r"PartitionFilters: .*202401", plan_of(silver.where(in_months([(2024, 1)]))))
 
 
+def test_the_incremental_refresh_reads_whole_rows_only_in_the_touched_months(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(incremental, "replace_months", lambda gold, *_: plans.append(plan_of(gold)))
+    amendments.incremental_gold_refresh(spark, folder)
+    scans = [step for step in plans[0].split("\n\n") if "Scan parquet" in step and "/published" in step]
+    assert scans and all("PartitionFilters" in scan for scan in scans)
+    assert "collisions_raw" not in plans[0]
+
+
 def test_copies_of_a_report_are_merged_before_any_shuffle(spark, folder):
     steps = operators(analytics.reporting_delay_triangle(spark, folder))
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"

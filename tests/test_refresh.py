@@ -8,7 +8,8 @@ import pytest
 
 from kerbline import cli
 from kerbline.config import CollisionLayout, ExportSource, load_config
-from kerbline.plans.refresh import run_refresh
+from kerbline.plans.refresh import STEPS, rebuild_gold, rebuild_silver, run_refresh
+from kerbline.plans.run_log import read_run_log
 from kerbline.quality.checks import EmptySourceError, check_source
 from kerbline.schemas import INJURED
 from kerbline.session import default_settings
@@ -65,7 +66,7 @@ def test_files_reach_gold_and_a_rerun_changes_nothing(spark, config, caplog):
     assert {path.name for path in Path(config.gold).iterdir()} == {"daily_stats.parquet", "daily_stats.csv"}
 
 
-@pytest.mark.parametrize("last_step", ["bronze", "silver collisions", "silver weather"])
+@pytest.mark.parametrize("last_step", ["bronze_weather", "silver_collisions", "silver_weather"])
 def test_a_stopped_run_resumes_without_its_sources(spark, config, tmp_path, last_step):
     def stop(step):
         if step == last_step:
@@ -102,6 +103,40 @@ def test_an_export_without_any_date_warns_and_gives_empty_gold(spark, config, ca
     assert "collisions has 1 nulls in 'CRASH DATE' among 1 rows" in caplog.messages
 
 
+def test_each_layer_can_be_rebuilt_from_the_stored_one_before(spark, config, tmp_path):
+    feed = [holiday("2024-05-01", "Kite Day"), holiday("2024-01-01")]
+    (tmp_path / "feed/2024/XA").write_text(json.dumps(feed))
+    run_refresh(spark, config)
+    elsewhere = dataclasses.replace(config, silver=str(tmp_path / "silver2"), gold=str(tmp_path / "gold2"))
+    rebuild_silver(spark, elsewhere)
+    assert spark.read.parquet(f"{elsewhere.silver}/holidays").count() == 2
+    assert_rows(summary(rebuild_gold(spark, elsewhere)), EXPECTED)
+
+
+def test_the_log_keeps_the_warnings_of_a_run_whose_cleaning_fails(spark, config, tmp_path, caplog):
+    # A made-up export with an invalid date, a missing date and a cut-off line.
+    Path(config.collisions.path).write_text(CRASH_HEADER + '02/30/2024,,,,,\n,,,,,x\n1/1/2024,"NOR')
+    config = dataclasses.replace(config, run_log=str(tmp_path / "log"))
+    for _ in range(2):
+        with pytest.raises(JOB_FAILURE, match="02/30/2024"):
+            run_refresh(spark, config)
+
+    log = read_run_log(spark, config.run_log)
+    outcomes = [("warn", 2, 1), ("ok", 1, 0), ("ok", 1, 0), ("failed", None, None), *[("not_run", None, None)] * 3]
+    expected = [(run, step, *outcome) for run in (1, 2) for step, outcome in zip(STEPS, outcomes)]
+    assert_rows(log.select("run_no", "step", "status", "row_count", "null_dates"), expected)
+    steps = log.where("run_no = 2").orderBy("step_no").collect()
+    assert steps[0].warnings == caplog.messages[-2:] and "1 damaged lines" in steps[0].warnings[0]
+    assert "02/30/2024" in steps[3].error and steps[3].seconds > 0 and steps[3].started_at
+
+
+def test_a_missing_date_column_is_warned_of_before_silver_fails(spark, config, caplog):
+    Path(config.collisions.path).write_text("BOROUGH\nNORTH\n")
+    with pytest.raises(ValueError, match="CRASH DATE"):
+        run_refresh(spark, config)
+    assert "collisions lacks its critical column 'CRASH DATE'" in caplog.messages
+
+
 def test_nulls_and_missing_columns_only_warn(spark, caplog):
     raw = raw_crashes(spark, [crash(1, None), crash(2, " ")])
     assert check_source(raw, "feed", ["crash_date", "borough", "absent"]) == [

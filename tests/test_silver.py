@@ -5,7 +5,7 @@ import json
 import pytest
 
 from kerbline.config import CollisionLayout
-from kerbline.operators.silver import clean_collisions, clean_station_weather, clean_weather
+from kerbline.operators.silver import clean_collisions, clean_holidays, clean_station_weather, clean_weather
 from kerbline.plans import layers
 from kerbline.schemas import INJURED, export_header
 from kerbline.sources.writers import write_csv
@@ -107,6 +107,11 @@ def test_holidays_collapse_only_where_date_name_and_tags_agree(spark, tmp_path):
         assert_rows(layers.build_silver_holidays(spark, source, tmp_path / "silver"), expected)
 
 
+def test_holiday_tags_of_another_type_become_text(spark):
+    raw = table(spark, "date string, name string, types array<int>", [("2024-01-01", "Kite Day", [7, None])])
+    assert_rows(clean_holidays(raw).select("types"), [(["7", None],)])
+
+
 def test_weather_is_cut_off_converted_and_flagged(spark, tmp_path):
     (tmp_path / "weather.csv").write_text(
         "DATE,NAME,TMAX,TMIN,PRCP,SNOW,WT01,WT02\n"

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from kerbline.config import ExportSource, HolidaySource
 from kerbline.plans.quarantine import load_exports
 from kerbline.schemas import COLLISION_FIELDS, MONTH_KEYS, export_header
-from kerbline.sources import exports, holiday_feed, landing, readers, scratch, writers
+from kerbline.sources import exports, filesystem, holiday_feed, landing, readers, scratch, writers
+from kerbline.sources.csv_lines import DamagedCsvError
 from tests.builders import JOB_FAILURE, data_files, day, download, holiday, partitions, table, write_table
 from tests.comparison import assert_rows
+from tests.failures import failing_call
 
 # The corrupt files and responses in this module are made up for the tests.
 HARD_TEXTS = ["", None, " a ", "\t", "007", 'say "hi"', "a,b", "a\nb", "a\r\nb", "back\\", "#", "Mør", "null"]
@@ -39,7 +41,7 @@ def test_inference_reads_padded_numbers_and_leaves_dates_and_times_as_text(spark
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("BOROUGH,ZIP CODE\nNORTH,007\n")
     (tmp_path / "b.csv").write_text("ZIP CODE,BOROUGH\n007,NORTH\n")
-    with pytest.raises(JOB_FAILURE):
+    with pytest.raises(DamagedCsvError, match="different headers"):
         readers.read_csv_text(spark, tmp_path).collect()
     by_own_header = exports.read_exports(exports.downloads_from_files(spark, tmp_path))
     assert_rows(by_own_header.select("borough", "zip_code"), [("NORTH", "007")] * 2)
@@ -51,15 +53,17 @@ def test_a_csv_file_is_split_between_tasks_unless_its_cells_hold_line_breaks(
 ):
     settings("spark.sql.files.maxPartitionBytes", "200")
     (tmp_path / "a.csv").write_text("\ufeffid,note\r\n" + f'1,"{note}"\r\n' * 50)
-    rows = readers.read_csv_text(spark, tmp_path)
+    rows = readers.read_csv_text(spark, tmp_path, multi_line=not is_split)
     assert_rows(rows.select("id", "note"), [("1", note)] * 50)
     assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
 
 
-def test_a_cut_off_json_array_is_an_error(spark, tmp_path):
-    (tmp_path / "a.json").write_text('[{"date": "2024-01-01"}, {"da')
-    with pytest.raises(JOB_FAILURE):
-        readers.read_json_array(spark, tmp_path, "date string").collect()
+@pytest.mark.parametrize("read", [readers.read_json_array, readers.read_json_records])
+@pytest.mark.parametrize("text", ['[{"date": "a"}, {"da', "[{}] [{}]", '{"date": "a"}\n{"da', "{} {}", "{},{}"])
+def test_json_that_can_be_read_only_in_part_is_an_error(spark, tmp_path, read, text):
+    (tmp_path / "a.json").write_text(text)
+    with pytest.raises(JOB_FAILURE, match="a.json is not one JSON array"):
+        read(spark, tmp_path, "date string").collect()
 
 
 def test_replacing_a_table_removes_stale_partitions_whatever_the_session_prefers(spark, tmp_path, settings):
@@ -94,6 +98,27 @@ def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["_notes.txt", "part-list.xlsx", "budget=final.txt", "year=2024/readme.txt"])
+def test_foreign_files_that_look_like_a_table_survive(spark, tmp_path, name):
+    rows = table(spark, MONTHLY, [(1, 2024, 1)])
+    writers.write_parquet(rows, tmp_path, MONTH_KEYS)
+    (tmp_path / name).write_text("keep me")
+    for write in (writers.replace_table, writers.write_parquet):
+        with pytest.raises(FileExistsError, match=name):
+            write(rows, tmp_path, MONTH_KEYS)
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_a_replaced_table_is_retired_and_a_failed_swap_is_taken_back(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "numbers"
+    for count in (1, 2):
+        writers.replace_table(spark.range(count), folder)
+    with failing_call(monkeypatch, filesystem, "rename", 2):
+        writers.replace_table(spark.range(3), folder)
+    (retired,) = (tmp_path / "_numbers.editions").iterdir()
+    assert [spark.read.parquet(str(path)).count() for path in (retired, folder)] == [1, 2]
+
+
 def test_replacing_months_rewrites_empties_and_adds_only_those(spark, tmp_path):
     writers.write_parquet(
         table(spark, MONTHLY, [(1, 2024, 1), (2, 2024, 2), (3, 2024, 3)]), tmp_path, MONTH_KEYS
@@ -103,7 +128,7 @@ def test_replacing_months_rewrites_empties_and_adds_only_those(spark, tmp_path):
     writers.replace_months(table(spark, MONTHLY, [(20, 2024, 2), (40, 2024, 4)]), tmp_path, months)
     assert_rows(readers.read_table(spark, tmp_path, MONTHLY), [(1, 2024, 1), (20, 2024, 2), (40, 2024, 4)])
     assert data_files(tmp_path / "year=2024/month=1") == january
-    assert spark.read.parquet(str(tmp_path / "year=2024/month=3")).isEmpty()
+    assert not (tmp_path / "year=2024/month=3").exists()
     assert not (tmp_path / "year=2024/month=5").exists()
 
 
@@ -122,6 +147,19 @@ def test_a_scope_gives_back_only_the_scratch_folders_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    @scratch.frees_scratch
+    def job():
+        return scratch.materialize(scratch.materialize(spark.range(5)).where("id > 2"))
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch.scratch_scope():
+        assert_rows(job(), [(3,), (4,)])
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -152,7 +190,7 @@ def test_a_landing_that_breaks_off_leaves_nothing_and_is_tried_again(spark, tmp_
     source.mkdir()
     (source / "a.csv").write_text("x,y\n1,2\n")
     (source / "b.csv").write_text("y,x\n3,4\n")
-    with pytest.raises(JOB_FAILURE):
+    with pytest.raises(DamagedCsvError):
         landing.land_once(spark, ExportSource(str(source)), tmp_path / "bronze")
     assert not data_files(tmp_path / "bronze")
     (source / "b.csv").write_text("x,y\n3,4\n")

@@ -103,12 +103,12 @@ def test_every_row_reaches_silver_or_the_quarantine_once(spark, tmp_path):
     feed, job = Feed(spark, tmp_path), StreamJob(tmp_path / "job")
     for piece in range(PIECES):
         feed.deliver(piece)
-        for start in (ingest.start_silver, ingest.start_quarantine):
-            start(feed.reports, job).awaitTermination()
-    silver, quarantine = ingest.read_silver(spark, job), spark.read.parquet(job.path(ingest.QUARANTINE))
+        ingest.start_silver(feed.reports, job).awaitTermination()
+    silver, quarantine = ingest.read_silver(spark, job), ingest.read_quarantine(spark, job)
     assert_matches_sql(silver, cross_check_sql("stream_silver_collisions"), feed.data.folder)
     assert silver.count() + quarantine.count() == feed.data.raw().count()
-    assert_rows(quarantine.select("reason").distinct(), [("missing_date",), ("invalid_date",)])
+    kinds = quarantine.selectExpr("reason", "crash_date IS NULL", "published_at IS NULL").distinct()
+    assert_rows(kinds, [("missing_date", True, False), ("invalid_date", False, False)])
 
 
 def test_late_reports_join_bursts_across_months_even_if_a_month_is_lost_midway(spark, tmp_path, monkeypatch):
