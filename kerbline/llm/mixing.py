@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import evaluated_once, quoted
 from kerbline.llm.documents import WORD, doc_id, one_row_per_id, rows_of, uniform_draw
-from kerbline.operators.salting import broadcast_if_small, lookup
+from kerbline.operators.salting import lookup
 from kerbline.sources.readers import small_table
 from kerbline.sources.scratch import frees_scratch, materialize
 
 log = logging.getLogger(__name__)
 
+_CELLS_IN_A_WINDOW = 1_000_000
 _SWEEPS_PER_CHECK = 2
 _LEAST_PROGRESS = 0.02
 _TOPIC_WORD_BYTES = 8
@@ -98,10 +99,10 @@ def _weighted_categories(cells: DataFrame, mixture: Mixture) -> DataFrame:
 def _per_dimension(cells: DataFrame, categories: DataFrame, column: str, dimensions: int) -> DataFrame:
     """The cells with the list of what ``column`` is for each of their categories."""
     found = [f"found_{dimension}" for dimension in range(dimensions)]
-    categories = broadcast_if_small(categories.select(F.struct("dimension", "value").alias("category"), column))
+    categories = categories.select(F.struct("dimension", "value").alias("category"), column)
     for dimension, name in enumerate(found):
         category = F.struct(F.lit(dimension).alias("dimension"), F.col("cell")[dimension].alias("value"))
-        cells = cells.withColumn("category", category).join(categories.toDF("category", name), "category")
+        cells = lookup(cells.withColumn("category", category), categories.toDF("category", name), ["category"])
     return cells.withColumn(column, F.array(*found)).drop("category", *found)
 
 
@@ -138,6 +139,18 @@ def _misplaced_tokens(cells: DataFrame, rate: Column) -> float:
     return max((misplaced for _, misplaced in by_dimension.collect()), default=0.0)
 
 
+def _drawn_by_window(cells: DataFrame, rate: Column) -> DataFrame:
+    """Add the tokens ``drawn`` from each cell's ``category``."""
+    return cells.withColumn("drawn", F.sum(F.col("tokens") * rate).over(Window.partitionBy("category")))
+
+
+def _drawn_by_join(cells: DataFrame, rate: Column) -> DataFrame:
+    """The same for more cells than a task should get, as when every web domain is a source."""
+    cells = materialize(cells)
+    drawn = cells.groupBy("category").agg(F.sum(F.col("tokens") * rate).alias("drawn"))
+    return lookup(cells, materialize(drawn), ["category"])
+
+
 @frees_scratch
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """The sampling ``rate`` of each ``cell`` (a list of categories, with its ``tokens``) that is drawn from.
@@ -157,11 +170,12 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     start = F.when(F.array_contains("goal.spent", True), math.inf).otherwise(budget / max(supply, 1))
     cells = cells.select("cell", "tokens", "goal", start.alias("factor"))
     rate, misplaced = F.least("factor", F.lit(float(mixture.max_epochs))), math.inf
+    with_drawn = _drawn_by_window if weighted.count() <= _CELLS_IN_A_WINDOW else _drawn_by_join
     while misplaced > mixture.tolerance * budget:
         for dimension in list(range(dimensions)) * _SWEEPS_PER_CHECK:
-            drawn = F.sum(F.col("tokens") * rate).over(Window.partitionBy(F.col("cell")[dimension]))
-            step = F.coalesce(F.try_divide(F.col("goal")[dimension]["tokens"], drawn), F.lit(1.0))
-            cells = cells.withColumn("factor", F.col("factor") * step)
+            step = F.coalesce(F.try_divide(F.col("goal")[dimension]["tokens"], "drawn"), F.lit(1.0))
+            cells = with_drawn(cells.withColumn("category", F.slice("cell", dimension + 1, 1)), rate)
+            cells = cells.select("cell", "tokens", "goal", (F.col("factor") * step).alias("factor"))
         cells = materialize(cells)
         before, misplaced = misplaced, _misplaced_tokens(cells, rate)
         if misplaced > (1 - _LEAST_PROGRESS) * before:

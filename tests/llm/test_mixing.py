@@ -20,7 +20,9 @@ def rates(spark, tokens, mixture):
     return {tuple(row.cell): row.rate for row in rake(cells, mixture).collect()}
 
 
-def test_rates_equal_those_of_fitting_a_dense_table(as_if_large):
+@pytest.mark.parametrize("cells_in_a_window", [12, 0], ids=["windows", "joins"])
+def test_rates_equal_those_of_fitting_a_dense_table(spark, monkeypatch, cells_in_a_window):
+    monkeypatch.setattr("kerbline.llm.mixing._CELLS_IN_A_WINDOW", cells_in_a_window)
     counts = np.random.default_rng(1).integers(100, 1000, (3, 2, 2))
     by_topic = counts.sum(axis=(0, 1)) ** 0.5
     shares, fitted = [np.array([0.2, 0.3, 0.5]), np.array([0.7, 0.3]), by_topic / by_topic.sum()], counts
@@ -30,7 +32,7 @@ def test_rates_equal_those_of_fitting_a_dense_table(as_if_large):
 
     names = list(itertools.product("abc", ["en", None], "01"))
     targets = {"source": {"a": 2, "b": 3, "c": 5}, "lang": {"en": 0.7, None: 0.3}, "topic": Flattened(0.5)}
-    found = rates(as_if_large, dict(zip(names, counts.ravel().tolist())), Mixture(targets, 0.1, tolerance=1e-6))
+    found = rates(spark, dict(zip(names, counts.ravel().tolist())), Mixture(targets, 0.1, tolerance=1e-6))
     assert found == pytest.approx(dict(zip(names, (fitted / counts).ravel())), rel=1e-4)
 
 
