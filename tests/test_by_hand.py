@@ -65,7 +65,8 @@ def test_weather_gaps_reach_from_the_first_reported_day_to_the_last_crash(spark)
 
 
 def test_a_zip_code_conflicts_only_beyond_case_and_padding(spark):
-    areas = [("00001", "b"), ("00001", "A"), ("00001", " "), ("00002", "a "), ("00002", "A"), ("3", "A"), ("3", "B")]
+    areas = [("00001", "b"), ("00001", "A"), ("00001", " "), ("00002", "a "), ("00002", "A")]
+    areas += [("3", "A"), ("3", "B")]
     rows = [crash(at, zip_code=code, borough=borough) for at, (code, borough) in enumerate(areas)]
     assert_rows(audits.zip_borough_conflicts(raw_crashes(spark, rows + rows[:1])), [("00001", 2, "A", 2, 1)])
 
