@@ -16,7 +16,7 @@ from kerbline.llm.sharding import document_bytes, write_shards
 from kerbline.llm.simhash import find_near_copies
 from kerbline.llm.substring_dedup import remove_repeated_passages
 from kerbline.llm.tokenizing import token_pieces, tokenizer_file
-from kerbline.llm.url_filter import SiteRule, judge_urls, mine_url_rules, url_host
+from kerbline.llm.url_filter import SiteRule, judge_urls, label_pages, mine_url_rules
 from kerbline.sources import filesystem
 from kerbline.sources.scratch import scratch_path
 
@@ -38,9 +38,6 @@ SITE_RULES = (
     SiteRule("allow", "org", "/fr/"),
 )
 
-# Words in a host name that make a labelled page unwanted, however its text was rated.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables of a data folder."""
@@ -87,12 +84,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict by the site rules, or else by rules mined from the pages whose id has a label."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    pages = read_corpus_table(spark, data_dir, "pages")
     labels = read_corpus_table(spark, data_dir, "labels")
     ratings = labels.selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS rated_bad")
-    spam_host = F.arrays_overlap(F.split(url_host(), "[^a-z]+"), F.lit(list(SPAM_WORDS)))
-    labelled = pages.join(ratings, "page_id").withColumn("unwanted", F.col("rated_bad") | spam_host)
-    return judge_urls(pages, mine_url_rules(labelled), SITE_RULES)
+    return judge_urls(pages, mine_url_rules(label_pages(pages, ratings)), SITE_RULES)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,9 @@ from kerbline.sources.scratch import frees_scratch, materialize
 
 RULES = "tokens array<string>, index_token string, support long, confidence double"
 
+# Words that give away a spam site in its host name.
+SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _TOKENS_PER_BASKET = 12
 
@@ -76,6 +79,18 @@ def url_tokens() -> Column:
     return F.array_distinct(F.concat(words(1, "host"), words(2, "path"), words(3, "query")))
 
 
+def label_pages(pages: DataFrame, ratings: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """The ``url`` of each rated page, ``unwanted`` if it is ``rated_bad`` or has a spam word in its host.
+
+    Ratings judge a page's text, and so miss a well-written page of a spam site. The words only label the
+    rated pages; what is blocked is up to the rules that are mined from these labels.
+    """
+    spam_tokens = F.array(*[F.lit(f"host:{word}") for word in spam_words])
+    unwanted = F.col("rated_bad") | F.arrays_overlap(url_tokens(), spam_tokens)
+    rated = pages.select("page_id", "url").join(ratings.select("page_id", "rated_bad"), "page_id")
+    return rated.select("url", unwanted.alias("unwanted"))
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with ``url_tokens`` beside each stored rule that it satisfies, through the inverted index."""
     postings = urls.withColumn("index_token", F.explode_outer("url_tokens"))

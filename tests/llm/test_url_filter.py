@@ -4,7 +4,7 @@ import itertools
 import random
 
 from kerbline.llm.queries import SITE_RULES
-from kerbline.llm.url_filter import RULES, MiningSettings, judge_urls, mine_url_rules
+from kerbline.llm.url_filter import RULES, MiningSettings, judge_urls, label_pages, mine_url_rules
 from tests.builders import table
 from tests.comparison import assert_rows
 from tests.llm.corpus import with_clashes
@@ -37,6 +37,12 @@ def test_the_longest_site_rule_decides_and_odd_urls_are_allowed(spark):
     assert_rows(judged, [(number, *cases[url], None, None) for number, url in rows])
 
 
+def test_rated_pages_are_labelled_by_their_rating_or_a_whole_spam_word_in_the_host(spark):
+    urls = ["x://Big-Casino.test/", "x://casinos.test/casino", "x://a.test/", "x://b.test/", "x://casino.test/"]
+    ratings = table(spark, "page_id long, rated_bad boolean", enumerate([False, False, True, None]))
+    assert_rows(label_pages(pages(spark, enumerate(urls)), ratings), zip(urls, [True, False, True, None]))
+
+
 def test_mined_rules_are_the_minimal_confident_combinations(as_if_large, monkeypatch):
     monkeypatch.setattr("kerbline.llm.url_filter._TOKENS_PER_BASKET", 4)
     rng, labels = random.Random(1), {}
