@@ -42,11 +42,15 @@ def move_all(spark: SparkSession, moves: Sequence[Move]) -> None:
 def draft(spark: SparkSession, table: PathLike) -> Iterator[str]:
     """A new path beside a table. Whatever the block writes there and does not move away is removed."""
     path = edition_path(spark, table, "draft")
+    file_system, own_location = filesystem.locate(spark, path)
+    editions = path.rpartition("/")[0]
+    makes_editions = not filesystem.exists(spark, editions)
     try:
         yield path
     finally:
-        file_system, own_location = filesystem.locate(spark, path)
         file_system.delete(own_location, True)
+        if makes_editions and not filesystem.entry_names(spark, editions):
+            file_system.delete(own_location.getParent(), False)
 
 
 @contextmanager

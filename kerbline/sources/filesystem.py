@@ -60,9 +60,14 @@ def is_file(spark: SparkSession, path: PathLike) -> bool:
     return file_system.isFile(location)
 
 
+def holds(spark: SparkSession, folder: PathLike, name: str) -> bool:
+    """Whether a path is a folder with an entry of this name."""
+    return not is_file(spark, folder) and exists(spark, join(folder, name))
+
+
 def is_committed(spark: SparkSession, folder: PathLike) -> bool:
     """Whether a Spark write into a folder ran to its end."""
-    return exists(spark, join(folder, "_SUCCESS"))
+    return holds(spark, folder, "_SUCCESS")
 
 
 def entry_sizes(spark: SparkSession, path: PathLike) -> dict[str, int]:

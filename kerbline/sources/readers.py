@@ -45,8 +45,7 @@ def read_csv_text(spark: SparkSession, path: PathLike, multi_line: bool = False)
     line breaks, at the price of one task per file. In both modes, broken quoting or a wrong number of cells
     is an error. A landed copy has been checked already and knows its mode.
     """
-    markers = {mode: filesystem.join(path, name) for mode, name in CHECKED_MARKERS.items()}
-    if landed_as := [mode for mode, marker in markers.items() if filesystem.exists(spark, marker)]:
+    if landed_as := [mode for mode, marker in CHECKED_MARKERS.items() if filesystem.holds(spark, path, marker)]:
         multi_line = landed_as[0]
     elif multi_line:
         require_sound_quoting(spark, path)
