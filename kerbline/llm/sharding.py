@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import quoted
 from kerbline.llm.documents import doc_id, one_row_per_id, text_bytes
-from kerbline.operators.salting import broadcast_if_small
+from kerbline.operators.salting import broadcast_if_small, fits_broadcast
 from kerbline.sources.filesystem import PathLike
 from kerbline.sources.readers import read_table
 from kerbline.sources.scratch import frees_scratch, materialize
@@ -108,25 +108,34 @@ def build_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
     return _directory(one_row_per_id(docs), max_bytes)
 
 
-def _routed(docs: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each document as a ``row`` with its hash ``key`` and its ``shard_id``, by one lookup per level."""
-    row = F.struct(*map(quoted, docs.drop("shard_id").columns)).alias("row")
-    routed = docs.select(row, _key(doc_id()).alias("key"), F.lit(None).cast("long").alias("shard_id"))
-    for (depth,) in directory.select("depth").distinct().collect():
-        level = directory.where(F.col("depth") == depth).selectExpr("entry", "shard_id AS found")
-        routed = (
-            routed.withColumn("entry", _prefix(depth))
-            .join(broadcast_if_small(level), "entry", "left")
-            .selectExpr("row", "key", "coalesce(shard_id, found) AS shard_id")
-        )
-    return routed
+def _routed(docs: DataFrame, max_bytes: int, gather: bool) -> DataFrame:
+    """The documents with their ``shard_id``, and with ``gather``, each shard within one task.
+
+    The join key is the prefix that even the shallowest shard has in full. It reaches all levels of the
+    directory at once and never parts a shard, so texts are shuffled at most once however large that is.
+    """
+    docs = one_row_per_id(docs).drop("shard_id")
+    directory = _directory(docs, max_bytes)
+    bits = directory.agg(F.min("local_depth")).first()[0] or 0
+
+    def with_section(rows: DataFrame, number: str, depth: str | int) -> DataFrame:
+        rows = rows.withColumn("section", F.expr(f"int(shiftright({number}, {depth} - {bits}) - {1 << bits})"))
+        return rows.repartitionById(1 << bits, "section") if gather else rows
+
+    keyed = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), _key(doc_id()).alias("key"))
+    entries = with_section(directory, "entry", "depth").hint("broadcast" if fits_broadcast(directory) else "merge")
+    return (
+        with_section(keyed, "key", HASH_BITS)
+        .join(entries, "section")
+        .where(f"entry = shiftright(key, {HASH_BITS} - depth)")
+        .select("row.*", "shard_id")
+    )
 
 
 @frees_scratch
 def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     """The documents with their ``shard_id`` by :func:`build_directory`, which replaces any of that name."""
-    docs = one_row_per_id(docs)
-    return _routed(docs, _directory(docs, max_bytes)).select("row.*", "shard_id")
+    return _routed(docs, max_bytes, gather=False)
 
 
 @frees_scratch
@@ -135,15 +144,6 @@ def write_shards(docs: DataFrame, path: PathLike, max_bytes: int) -> DataFrame:
 
     ``path`` must be free. Within a shard, documents are in the order of their hashes, which shuffles them.
     """
-    docs = one_row_per_id(docs)
-    directory = _directory(docs, max_bytes)
-    # The shards of one depth are numbered consecutively, so their remainders deal them out evenly.
-    tasks = max(directory.select("shard_id").distinct().count(), 1)
-    sharded = (
-        _routed(docs, directory)
-        .repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
-        .select("row.*", "shard_id")
-        .sortWithinPartitions("shard_id", _key(F.col("doc_id")))
-    )
+    sharded = _routed(docs, max_bytes, gather=True).sortWithinPartitions("shard_id", _key(F.col("doc_id")))
     sharded.write.partitionBy("shard_id").parquet(os.fspath(path))
     return read_table(docs.sparkSession, path, sharded.schema)

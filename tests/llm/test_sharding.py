@@ -6,10 +6,12 @@ import pytest
 import xxhash
 from pyspark.errors import AnalysisException
 
+from kerbline.llm import sharding
 from kerbline.llm.sharding import assign_shards, build_directory, write_shards
 from tests.builders import data_files, partitions
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, texts_by_id
+from tests.test_query_plans import operators
 
 
 def plain_shards(rows, limit):
@@ -52,3 +54,8 @@ def test_each_shard_is_one_file_and_nothing_is_overwritten(spark, tmp_path):
     assert len(data_files(folder)) == len(partitions(folder)) > 5
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(documents(spark, rows[:1]), folder, 3000)
+
+
+def test_texts_are_shuffled_once_even_if_the_directory_is_too_large_to_broadcast(as_if_large):
+    steps = operators(sharding._routed(documents(as_if_large, corpus(200)), 3000, gather=True))
+    assert [step for step in steps if "Join" in step or "Exchange" in step] == ["Exchange"] * 2 + ["SortMergeJoin"]
