@@ -9,7 +9,6 @@ cut into blocks, of which a close pair differs in at most ``max_distance``; for
 blocks, the fingerprints that agree on them share a cell. Every close pair meets in some cell.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import combinations
 
