@@ -14,7 +14,6 @@ from kerbline.quality.profile import profile_columns
 from kerbline.schemas import COLLISION_FIELDS, FACTORS, METRICS, VEHICLE_TYPES, export_header
 from tests.builders import (
     crash,
-    day,
     days_from,
     download,
     holiday,
