@@ -1,25 +1,28 @@
 """Connected components, for graphs in general and for touching map cells."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.operators.salting import broadcast_join, fits_broadcast, lookup, salted_join
 from kerbline.sources.scratch import frees_scratch, materialize
 
+_LeftJoin = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def _undirected(links: DataFrame) -> DataFrame:
     return materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
+def _relabelled(labels: DataFrame, merges: DataFrame, join: _LeftJoin) -> DataFrame:
     """Replace each component by the one that ``merges`` gives for it, if any."""
-    joined = labels.join(merges.toDF("component", "merged_into"), "component", "left")
+    joined = join(labels, merges.toDF("component", "merged_into"), ["component"])
     return joined.selectExpr("node", "coalesce(merged_into, component) AS component")
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, seed: int, join: _LeftJoin) -> DataFrame:
     """Each node with its leader's leader. The first in a hashed order leads a node and its neighbours."""
 
     def priority(node: str) -> Column:
@@ -31,7 +34,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("leader", priority("leader")).alias("component"))
     )
-    return _relabelled(leaders, leaders)
+    return _relabelled(leaders, leaders, join)
 
 
 @frees_scratch
@@ -44,28 +47,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     of passes, and no node's neighbours are ever gathered in one place.
     """
     links, merges = _undirected(links), []
+    # No table of leaders has more than two rows for each of the first links.
+    join = broadcast_join if fits_broadcast(links) else salted_join
     for seed in itertools.count():
-        leaders = _choose_leaders(links, seed)
+        leaders = _choose_leaders(links, seed, join)
         merges.append(leaders)
-        links = _undirected(
-            links.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .selectExpr("leader_a AS a", "leader_b AS b")
-        )
+        for end in ("a", "b"):
+            links = join(links, leaders.toDF(end, f"leader_{end}"), [end])
+        links = _undirected(links.selectExpr("leader_a AS a", "leader_b AS b"))
         if links.isEmpty():
             break
 
     # Going backwards joins the small tables of the late passes first.
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = _relabelled(earlier, labels)
+        labels = _relabelled(earlier, labels, join)
     return materialize(labels)
 
 
 def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after further ``links``, whose ends are components or nodes that had no label yet."""
     merges = connected_components(links)
-    return _relabelled(labels, merges).union(merges.join(labels, "node", "left_anti"))
+    return _relabelled(labels, merges, lookup).union(merges.join(labels, "node", "left_anti"))
 
 
 @frees_scratch

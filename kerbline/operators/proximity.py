@@ -191,7 +191,6 @@ def _linked_blocks(blocks: _Blocks, max_minutes: int) -> DataFrame:
     on_rim = pairs.where("NOT is_inside")
     if on_rim.isEmpty():
         return components
-    components = materialize(components)
     undecided = materialize(
         on_rim.join(components.toDF("block_id", "a"), "block_id", "left")
         .join(components.toDF("other_block_id", "b"), "other_block_id", "left")

@@ -60,6 +60,11 @@ def salted(
     return dealt.drop("salts"), copied.drop("salts")
 
 
+def broadcast_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A join with a table whose size has been checked."""
+    return rows.join(F.broadcast(table), list(keys), how)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -81,5 +86,5 @@ def lookup(
 ) -> DataFrame:
     """Join a stored table to ``rows``: by broadcast if it is measured to fit, and else with salted keys."""
     if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
+        return broadcast_join(rows, stored, keys, how)
     return salted_join(rows, stored, keys, how, key_counts)

@@ -49,7 +49,10 @@ def brute_force_components(links):
     return set(map(frozenset, groups))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("broadcast_rows", [10_000, -1], ids=["broadcast", "salted"])
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("kerbline.operators.salting.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("kerbline.operators.salting.ROWS_PER_SALT", 100)
     rng = random.Random(3)
     links = [
         *itertools.pairwise(range(-600, 0)),
