@@ -2,6 +2,7 @@
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -22,6 +23,10 @@ _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_AT_ONCE = 256
 _REMEMBERED_WORDS = 1_500_000
 
+# ASCII letters followed by any ASCII signs and digits, and examples on which a tokenizer is tried.
+_PLAIN_WORD = re.compile("([A-Za-z]+)([!-@]*)")
+_TRIAL_WORDS = ["a", "Thousandfold", *[f"ISo{chr(sign) * 2}" for sign in range(ord("!"), ord("@") + 1)]]
+
 
 def tokenizer_file(name: str, folder: str | os.PathLike | None = None) -> Path:
     """The path of a vocabulary file in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
@@ -37,6 +42,10 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model, self._ids_of_signs = self._tokenizer.model, functools.lru_cache(4096)(self._ids_of)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trials = [*_TRIAL_WORDS, *[f"x{token}" for token in added]]
+        self._has_shortcut = all(self._ids_by_shortcut(word) == self._ids_of(word) for word in trials)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
@@ -48,6 +57,19 @@ class _Encoder:
             parts.append(pa.array([each.ids for each in encoded], _ID_LISTS))
         return pa.concat_arrays(parts)
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_by_shortcut(self, word: str) -> list[int]:
+        """A plain word goes straight to the vocabulary, past the steps that would only lower-case and split it."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(plain[1].lower())] + self._ids_of_signs(plain[2])
+        return self._ids_of(word)
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        ids_of = self._ids_by_shortcut if self._has_shortcut else self._ids_of
+        return pa.array([ids_of(word.decode(errors="replace")) for word in values(words)], _ID_LISTS)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, the words met last, mostly rare ones, make room."""
         if len(self._words) > _REMEMBERED_WORDS:
@@ -59,9 +81,10 @@ class _Encoder:
         places[asked_as[known]] = known
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
+        groups = [words.take(new[start : start + _TEXTS_AT_ONCE]) for start in range(0, len(new), _TEXTS_AT_ONCE)]
         self._words, self._ids = (
-            pa.concat_arrays([self._words, words.take(new)]),
-            pa.concat_arrays([self._ids, self.whole(words.take(new))]),
+            pa.concat_arrays([self._words, *groups]),
+            pa.concat_arrays([self._ids, *map(self._learn, groups)]),
         )
         return self._ids.take(places)
 

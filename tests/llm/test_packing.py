@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from kerbline.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from kerbline.llm.packing import assemble_sequences, pack_pieces
 from kerbline.llm.queries import VOCABULARY, checksummed_pieces
-from kerbline.llm.tokenizing import token_pieces, tokenizer_file
+from kerbline.llm.tokenizing import _Encoder, token_pieces, tokenizer_file
 from tests.builders import table
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, texts_by_id
@@ -31,6 +32,18 @@ def plain_pieces(rows, vocabulary, size, end_id):
             yield number, piece, start, len(part), part.tobytes()
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return _Encoder(tokenizer_file(VOCABULARY).read_text(encoding="utf-8"))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text("aA's 1,.<\n\x1c\x85\xa0\u0301\u2003İΣ語😀"), min_size=1))
+def test_remembered_words_never_change_the_ids(encoder, texts):
+    column = pa.array([text.encode() for text in texts])
+    assert encoder.by_word(column).equals(encoder.whole(column))
+
+
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark):
     texts = ["a " * 2047, "a " * 2048, "It's 'll  <|endoftext|>x 12,5 \u0301e \u0085ΟΔΟΣ\u3000b"]
     rows = [*enumerate(texts), *ODD_ROWS]
