@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import quoted
 from kerbline.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from kerbline.llm.tasks import ship_library
-from kerbline.operators.salting import broadcast_if_small
 from kerbline.sources.scratch import frees_scratch, materialize
 
 _PIECE = ["doc_id", "piece"]
@@ -57,14 +56,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> Da
 
     ship_library(pieces.sparkSession)
     pools = max(1, math.ceil(count / pool_size))
-    places = materialize(
+    places = (
         pieces.selectExpr("bigint(doc_id) AS doc_id", "int(piece) AS piece", "length")
         .withColumn("pool", F.pmod(F.xxhash64(*_PIECE), F.lit(pools)).cast("int"))
         .repartitionById(pools, "pool")
         .groupBy("pool")
         .applyInArrow(pack, "doc_id long, piece int, sequence_id long, offset long")
     )
-    placed = pieces.join(broadcast_if_small(places), _PIECE)
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    placed = pieces.join(places.hint("merge"), _PIECE)
     return placed.select(*map(quoted, pieces.columns), "sequence_id", "offset")
 
 
