@@ -72,6 +72,17 @@ def merge_anchors(matches: np.ndarray) -> list[Anchor]:
     return sorted(zip(matches[heads, 0].tolist(), matches[heads, 1].tolist(), lengths.tolist()))
 
 
+def fewest_covering(spans: Sequence[tuple[int, int]]) -> list[int]:
+    """The indices of as few ``(start, end)`` spans as cover all that any of them covers."""
+    chosen = []
+    for at in sorted(range(len(spans)), key=lambda at: (spans[at][0], -spans[at][1])):
+        if not chosen or spans[at][1] > spans[chosen[-1]][1]:
+            if len(chosen) > 1 and spans[at][0] <= spans[chosen[-2]][1]:
+                chosen.pop()
+            chosen.append(at)
+    return chosen
+
+
 def chain_scores(anchors: Sequence[Anchor], gap_cost: float = _GAP_COST) -> tuple[list[float], list[int]]:
     """For sorted anchors, the score of the best chain that ends in each, and its predecessor or -1.
 

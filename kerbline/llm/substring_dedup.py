@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from kerbline.llm.chaining import align, chains, merge_anchors
+from kerbline.llm.chaining import Anchor, align, chains, fewest_covering, merge_anchors
 from kerbline.llm.documents import doc_id, one_row_per_id, text_bytes
 from kerbline.llm.tasks import map_rows
 from kerbline.operators.salting import broadcast_if_small, salted_join
@@ -55,8 +55,8 @@ class PassageSettings:
     reach: int = 100
 
     def __post_init__(self) -> None:
-        if not 0 < self.seed_words < self.seed_words + self.window <= self.min_words + 1 <= self.reach + 1:
-            raise ValueError("Settings must satisfy seed_words + window - 1 <= min_words <= reach")
+        if not 0 < self.seed_words < self.seed_words + self.window <= self.min_words <= self.reach:
+            raise ValueError("Settings must satisfy seed_words + window <= min_words <= reach")
 
     @property
     def windows_per_passage(self) -> int:
@@ -127,7 +127,7 @@ def _matches(seed_lists: DataFrame) -> DataFrame:
 
 
 def _anchors(codes: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document and earlier source, their matches as a flat list of start, source start and length."""
+    """Per document, its matches with earlier ones as a flat list of source id, start, source start and length."""
     short = _matches(map_rows(codes, functools.partial(_short_seeds, settings), _SEEDS))
     common = short.where("count > 2").groupBy("doc_id").agg(F.collect_set("seed").alias("common"))
     long = _matches(map_rows(codes.join(common, "doc_id"), functools.partial(_long_seeds, settings), _SEEDS))
@@ -135,17 +135,34 @@ def _anchors(codes: DataFrame, settings: PassageSettings) -> DataFrame:
         short.withColumn("length", F.lit(settings.seed_words))
         .union(long.withColumn("length", F.lit(settings.min_words)))
         .where("source_id < doc_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.flatten(F.collect_list(F.array("start", "source_start", "length"))).alias("anchors"))
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list(F.array("source_id", "start", "source_start", "length"))).alias("anchors"))
     )
 
 
-def _chain(settings: PassageSettings, identifier: int, source_id: int, anchors: np.ndarray) -> Iterator[tuple]:
-    for chain in chains(merge_anchors(anchors.reshape(-1, 3)), settings.reach):
-        start, source_start = (max(place - settings.reach, 0) for place in chain[0][:2])
-        end, source_end = (place + chain[-1][2] + settings.reach for place in chain[-1][:2])
-        local = [each for at, source_at, length in chain for each in (at - start, source_at - source_start, length)]
-        yield identifier, source_id, local, start, end, source_start, source_end
+def _fused(matches: np.ndarray) -> list[tuple[int, Anchor]]:
+    matches = matches[matches[:, 0].argsort()]
+    by_source = np.split(matches, _run_starts(matches[:, 0])[1:-1]) if len(matches) else []
+    return [(int(rows[0, 0]), anchor) for rows in by_source for anchor in merge_anchors(rows[:, 1:])]
+
+
+def _by_source(matches: np.ndarray, settings: PassageSettings) -> dict[int, list[Anchor]]:
+    """Each source's sorted anchors. A long seed is a passage in itself, so those that add no word are left out."""
+    is_long = matches[:, 3] == settings.min_words
+    long, anchors = _fused(matches[is_long]), {}
+    needed = [long[at] for at in fewest_covering([(start, start + length) for _, (start, _, length) in long])]
+    for source_id, anchor in _fused(matches[~is_long]) + needed:
+        anchors.setdefault(source_id, []).append(anchor)
+    return anchors | {source_id: merge_anchors(np.array(anchors[source_id])) for source_id in dict(needed)}
+
+
+def _chain(settings: PassageSettings, identifier: int, matches: np.ndarray) -> Iterator[tuple]:
+    for source_id, anchors in _by_source(matches.reshape(-1, 4), settings).items():
+        for chain in chains(anchors, settings.reach):
+            start, source_start = (max(place - settings.reach, 0) for place in chain[0][:2])
+            end, source_end = (place + chain[-1][2] + settings.reach for place in chain[-1][:2])
+            local = [each for at, there, length in chain for each in (at - start, there - source_start, length)]
+            yield identifier, source_id, local, start, end, source_start, source_end
 
 
 def _align(

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from kerbline.llm.chaining import align, chain_scores, chains, edit_distance, merge_anchors
+from kerbline.llm.chaining import align, chain_scores, chains, edit_distance, fewest_covering, merge_anchors
 from kerbline.llm.substring_dedup import PassageSettings, find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, texts_by_id
 
@@ -43,6 +43,14 @@ def test_wavefronts_give_the_edit_distance(a, b):
     assert edit_distance(a, b) == plain_edit_distance(a, b)
 
 
+@given(ANCHORS)
+def test_a_cover_loses_no_word_and_has_no_span_to_spare(anchors):
+    spans = [(start // 5, start // 5 + length) for start, _, length in anchors]
+    chosen = [set(range(*spans[at])) for at in fewest_covering(spans)]
+    assert set().union(*chosen) == {word for span in spans for word in range(*span)}
+    assert all(span.difference(*(other for other in chosen if other is not span)) for span in chosen)
+
+
 def test_only_anchors_that_touch_on_one_diagonal_are_fused():
     matches = np.array([(5, 2, 5), (3, 0, 20), (23, 20, 5), (29, 26, 5), (4, 9, 5)])
     assert merge_anchors(matches) == [(3, 0, 25), (4, 9, 5), (29, 26, 5)]
