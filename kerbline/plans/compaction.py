@@ -2,7 +2,7 @@
 
 The merged files are written and measured beside the table. Then the renames that swap them
 in are noted in a journal and made. If one fails, all are taken back; if the application dies among them,
-the next compaction completes them first. Nothing else may write to the table meanwhile.
+the next compaction takes them back first. Nothing else may write to the table meanwhile.
 """
 
 import json
@@ -67,18 +67,19 @@ def _merge(rows: DataFrame, sizes: dict[Month, int], path: str, small_bytes: int
     raise RuntimeError(f"The rows cannot be laid out in files of {small_bytes} to {4 * small_bytes} bytes")
 
 
-def _finish_interrupted(spark: SparkSession, table: PathLike) -> None:
+def _undo_interrupted(spark: SparkSession, table: PathLike) -> None:
     journal = filesystem.join(table, _JOURNAL)
     if filesystem.exists(spark, journal):
         moves = json.loads(filesystem.read_file(spark, journal))
-        move_all(spark, [move for move in moves if filesystem.exists(spark, move[0])])
+        back = [(target, source) for source, target in reversed(moves) if filesystem.exists(spark, target)]
+        move_all(spark, back + retirement(spark, table, [_JOURNAL]))
 
 
 def _swap(spark: SparkSession, table: str, merged: str, moves: list[Move]) -> None:
     """Make the moves between putting their journal into the table and retiring it."""
-    moves, journal = moves + retirement(spark, table, [_JOURNAL]), filesystem.join(merged, _JOURNAL)
+    journal = filesystem.join(merged, _JOURNAL)
     filesystem.write_new_file(spark, journal, json.dumps(moves).encode())
-    move_all(spark, [(journal, filesystem.join(table, _JOURNAL)), *moves])
+    move_all(spark, [(journal, filesystem.join(table, _JOURNAL)), *moves, *retirement(spark, table, [_JOURNAL])])
 
 
 def compact_months(spark: SparkSession, table: PathLike, small_bytes: int = SMALL_FILE_BYTES) -> set[Month]:
@@ -89,7 +90,7 @@ def compact_months(spark: SparkSession, table: PathLike, small_bytes: int = SMAL
     because its readers go by the sink's own list of files.
     """
     table = filesystem.qualified(spark, table)
-    _finish_interrupted(spark, table)
+    _undo_interrupted(spark, table)
     require_only_table(spark, table, MONTH_KEYS)
     crowded = file_sizes(spark, table, small_bytes).where("small_files > 1").dropna().collect()
     sizes = {(month.year, month.month): month.small_bytes for month in crowded}

@@ -54,7 +54,7 @@ class ExportLoader:
     def run(self, attempts: DataFrame, holidays: DataFrame, weather: DataFrame) -> None:
         """Land the new downloads, finish a stopped load, and load the files that the ledger lacks."""
         landed = land_exports(attempts, self._path("bronze"))
-        last = len(filesystem.entry_names(self.spark, self._path("ledger")))
+        last = sum(name.startswith("load=") for name in filesystem.entry_names(self.spark, self._path("ledger")))
         if last and not filesystem.exists(self.spark, self._path("ledger", f"load={last}", _DONE)):
             self._load(last, landed, holidays, weather)
 

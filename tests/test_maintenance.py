@@ -1,6 +1,6 @@
 """The scheduled export loader, differences between exports, and compaction."""
 
-import contextlib
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,16 +96,15 @@ def test_a_failed_compaction_is_taken_back(spark, appended, monkeypatch):
     assert data_files(appended) == before and not list(appended.glob("*.json"))
 
 
-def test_a_compaction_whose_application_died_is_completed_by_the_next(spark, appended, monkeypatch):
-    def die_midway(spark, moves):
-        for move in moves[:9]:
-            filesystem.rename(spark, *move)
-        raise ConnectionError
+def test_a_compaction_that_could_not_even_be_taken_back_is_repaired_by_the_next(spark, appended, monkeypatch):
+    def rename_until_the_store_goes_down(*arguments):
+        if next(calls) >= 17:
+            raise ConnectionError
+        rename(*arguments)
 
-    rows = spark.read.parquet(str(appended)).collect()
+    rows, rename, calls = spark.read.parquet(str(appended)).collect(), filesystem.rename, itertools.count()
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(compaction, "move_all", die_midway)
-        patch.setattr(compaction, "draft", lambda *_: contextlib.nullcontext(str(appended.with_name("draft"))))
+        patch.setattr(filesystem, "rename", rename_until_the_store_goes_down)
         compaction.compact_months(spark, appended, SMALL)
-    assert compaction.compact_months(spark, appended, SMALL) == set()
+    assert compaction.compact_months(spark, appended, SMALL) == {(2024, 1)}
     assert_rows(spark.read.parquet(str(appended)), rows)
