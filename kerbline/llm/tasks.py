@@ -17,6 +17,7 @@ from kerbline.sources.scratch import application_folder
 
 BATCH_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "kerbline-for-executors.zip"
 
 
@@ -52,8 +53,14 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def map_batches(
     frame: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str | StructType
 ) -> DataFrame:
-    """Apply a function that turns a batch of a few megabytes into the columns of ``schema``, or into none."""
-    ship_library(frame.sparkSession)
+    """Apply a function that turns a batch of a few megabytes into the columns of ``schema``, or into none.
+
+    Unless the session has chosen a size for Arrow batches, this sets one. Spark's own suits narrow rows, and
+    a batch of texts is held several times over on its way to Python and back.
+    """
+    spark = frame.sparkSession
+    ship_library(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or BATCH_BYTES * 3 // 4)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -61,6 +68,8 @@ def map_batches(
         for batch in batches:
             for columns in filter(None, map(function, _slices(batch))):
                 yield pa.record_batch(list(columns), schema=fields)
+            # A worker outlives its task, and would hold on to its largest need throughout later stages.
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_AT_ONCE = 256
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_BYTES = 48 << 20
 
 # ASCII letters followed by any ASCII signs and digits, and examples on which a tokenizer is tried.
 _PLAIN_WORD = re.compile("([A-Za-z]+)([!-@]*)")
@@ -72,8 +72,8 @@ class _Encoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, the words met last, mostly rare ones, make room."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            kept = _REMEMBERED_WORDS * 3 // 4
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._words) * 7 // 8
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
