@@ -10,6 +10,8 @@ extension leaves uncovered are matched among themselves, so the result is exact
 positions. Everything is built-in Spark SQL.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,24 +33,27 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     return lines.selectExpr("doc_id", "lines.hash AS hashes", "lines.number AS numbers")
 
 
+def _hashes_at(position: str, offsets: Iterable[int]) -> str:
+    """The hashes that exist at these offsets. ``slice`` would copy a document's whole list for each position."""
+    found = ", ".join(f"get(hashes, {position} + {offset})" for offset in offsets)
+    return f"array_compact(CAST(array({found}) AS array<bigint>))"
+
+
 def winnow(lines: DataFrame, min_run: int) -> DataFrame:
     """The ``fingerprint`` at each selected ``position`` of ``hashes``, with those ``behind`` and ``ahead``.
 
-    Both lists run away from the position. Among equal minima of a window, the first is selected.
+    Both lists run away from the position. Among equal minima of a window, the first is selected. The work
+    is linear in a document's lines.
     """
-    window, context = f"slice(hashes, start + 1, {min_run})", min_run - 1
-    minimum = f"start + int(array_position({window}, array_min({window}))) - 1"
-    selected = f"array_distinct(transform(sequence(0, size(hashes) - {min_run}), start -> {minimum}))"
-    return (
-        lines.where(F.size("hashes") >= min_run)
-        .selectExpr("doc_id", "hashes", f"explode({selected}) AS position")
-        .selectExpr(
-            "doc_id",
-            "position",
-            "hashes[position] AS fingerprint",
-            f"reverse(slice(hashes, greatest(position - {context}, 0) + 1, least(position, {context}))) AS behind",
-            f"slice(hashes, position + 2, {context}) AS ahead",
-        )
+    window = ", ".join(f"named_struct('hash', hashes[start + {at}], 'at', start + {at})" for at in range(min_run))
+    selected = f"transform(sequence(0, size(hashes) - {min_run}), start -> array_min(array({window})).at)"
+    place = f"""named_struct(
+        'position', position,
+        'fingerprint', hashes[position],
+        'behind', {_hashes_at("position", range(-1, -min_run, -1))},
+        'ahead', {_hashes_at("position", range(1, min_run))})"""
+    return lines.where(F.size("hashes") >= min_run).selectExpr(
+        "doc_id", f"inline(transform(array_distinct({selected}), position -> {place}))"
     )
 
 

@@ -43,3 +43,10 @@ def test_other_run_lengths_with_salted_fingerprints(as_if_large, min_run):
 def test_winnowing_selects_each_window_minimum_once(spark):
     lines = table(spark, "doc_id long, hashes array<long>", [(1, [7, 2, 9, 4, 4, 8]), (2, [1, 2])])
     assert_rows(winnow(lines, 3), [(1, 1, 2, [7], [9, 4]), (1, 3, 4, [9, 2], [4, 8])])
+
+
+def test_a_text_of_very_many_lines_is_matched_to_its_end(spark):
+    listing = "\n".join(map(str, range(400_000)))
+    cleaned = remove_repeated_lines(documents(spark, [(1, listing), (2, f"head\n{listing}\ntail")]))
+    sizes = cleaned.selectExpr("doc_id", "n_removed_lines", "length(text)")
+    assert_rows(sizes, [(1, 0, len(listing)), (2, 400_000, len("head\ntail"))])
