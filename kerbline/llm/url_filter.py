@@ -6,11 +6,9 @@ Each rule is indexed under its rarest token, so a URL meets only the rules that
 Everything runs in the JVM.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -100,13 +98,13 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _baskets(urls: DataFrame, min_count: int) -> DataFrame:
     """Per unwanted URL, its frequent ``items``. Tokens that mark exactly the same URLs make one item."""
-    postings = urls.select("url", "unwanted", F.explode("url_tokens").alias("token"))
+    postings = urls.select("url_id", "unwanted", F.explode("url_tokens").alias("token"))
     frequent = materialize(
         postings.groupBy("token")
         .agg(
             F.count("*").alias("count"),
             F.count_if("unwanted").alias("support"),
-            F.bit_xor(F.xxhash64("url")).alias("signature"),
+            F.bit_xor(F.xxhash64("url_id")).alias("signature"),
         )
         .where(F.col("support") >= min_count)
         .groupBy("count", "signature")
@@ -115,27 +113,34 @@ def _baskets(urls: DataFrame, min_count: int) -> DataFrame:
     )
     return (
         lookup(postings.where("unwanted"), frequent, ["token"], "inner", key_counts=frequent)
-        .groupBy("url")
-        .agg(F.collect_list(F.struct("count", "twins")).alias("items"))
+        .groupBy("url_id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "twins"))).alias("items"))
     )
 
 
-def _frequent_combinations(baskets: DataFrame, min_count: int, max_tokens: int) -> DataFrame:
-    """The frequent sets of up to ``max_tokens`` items, as ``tokens`` with the rarest first.
+def _short_baskets(baskets: DataFrame, max_tokens: int) -> DataFrame:
+    """Each basket's ``items``, cut into blocks, once per choice of ``max_tokens`` blocks.
 
-    FP-growth lists all subsets of a frequent basket, which for a long URL template is astronomical. So
-    items are dealt into colours, and each basket is mined once per choice of ``max_tokens`` colours. Short
-    baskets need just one choice, and either way every wanted set lies within some choice.
+    A short basket is one choice and stays as it is. Any ``max_tokens`` items of a long one lie in some choice.
     """
-    longest = baskets.agg(F.max(F.size("items"))).first()[0]
-    colours = max(max_tokens, math.ceil(longest * max_tokens / _TOKENS_PER_BASKET))
-    choices = F.lit(json.dumps(list(combinations(range(colours), max_tokens))))
-    chosen = f"filter(items, item -> array_contains(choice, pmod(hash(item.twins), {colours})))"
-    projected = materialize(
-        baskets.withColumn("choice", F.explode(F.from_json(choices, "array<array<int>>"))).selectExpr(
-            f"transform({chosen}, item -> struct(item.count, item.twins, string(choice))) AS items"
+    block = max(1, _TOKENS_PER_BASKET // max_tokens)
+    choices = baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest")
+    for still_to_choose in range(max_tokens, 0, -1):
+        spare = f"greatest(int(ceil(size(rest) / {block})) - {still_to_choose}, 0)"
+        choices = choices.withColumn("skipped", F.expr(f"explode(sequence(0, {spare}))")).selectExpr(
+            f"concat(items, slice(rest, skipped * {block} + 1, {block})) AS items",
+            f"slice(rest, (skipped + 1) * {block} + 1, size(rest)) AS rest",
         )
-    )
+    return choices.select("items")
+
+
+def _candidate_combinations(baskets: DataFrame, min_count: int, max_tokens: int) -> DataFrame:
+    """Sets of up to ``max_tokens`` items, as ``tokens`` with the rarest first, that include all frequent ones.
+
+    FP-growth lists all subsets of a frequent basket, which for a long URL template is astronomical, so it
+    is given short baskets. These can count a set too often but never too seldom.
+    """
+    projected = materialize(_short_baskets(baskets, max_tokens))
     support = (min_count - 0.5) / projected.count()
     return (
         FPGrowth(itemsCol="items", minSupport=support)
@@ -161,19 +166,19 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
         labelled.where("url IS NOT NULL AND unwanted IS NOT NULL")
         .groupBy("url")
         .agg((2 * F.count_if("unwanted") > F.count("*")).alias("unwanted"))
-        .withColumn("url_tokens", url_tokens())
+        .select(F.monotonically_increasing_id().alias("url_id"), "unwanted", url_tokens().alias("url_tokens"))
     )
     min_count = max(1, settings.min_urls, math.ceil(settings.min_support * urls.where("unwanted").count()))
     baskets = materialize(_baskets(urls, min_count))
     if baskets.isEmpty():
         return small_table(labelled.sparkSession, [], RULES)
 
-    frequent = _frequent_combinations(baskets, min_count, settings.max_tokens)
+    candidates = _candidate_combinations(baskets, min_count, settings.max_tokens)
     confident = materialize(
-        _matches(urls, materialize(frequent.withColumn("index_token", F.col("tokens")[0])))
+        _matches(urls, materialize(candidates.withColumn("index_token", F.col("tokens")[0])))
         .groupBy("tokens", "index_token")
         .agg(F.count_if("unwanted").alias("support"), F.avg(F.col("unwanted").cast("int")).alias("confidence"))
-        .where(F.col("confidence") >= settings.min_confidence)
+        .where((F.col("support") >= min_count) & (F.col("confidence") >= settings.min_confidence))
     )
     redundant = _matches(confident.selectExpr("tokens AS url_tokens"), confident).where("tokens != url_tokens")
     return materialize(confident.join(redundant.selectExpr("url_tokens AS tokens"), "tokens", "left_anti"))

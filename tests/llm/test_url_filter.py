@@ -75,3 +75,11 @@ def test_a_long_template_in_a_third_of_the_urls_makes_one_rule(spark):
     rows = [(f"x://h/{number}/{template * (number % 3 == 0)}", number % 3 == 0) for number in range(90)]
     (rule,) = mine_url_rules(table(spark, LABELLED, rows)).collect()
     assert (len(rule.tokens), rule.support, rule.confidence) == (64, 30, 1.0)
+
+
+def test_one_url_of_many_frequent_words_lends_no_support_to_their_combinations(spark):
+    words = list(map("".join, itertools.product("abcdefghi", repeat=2)))
+    rows = [(f"x:///{word}/{number}", number % 2 == 0) for word in words for number in range(40)]
+    rows += [(f"x:///aa/ii/{number}", True) for number in range(4)] + [("x:///" + "/".join(words), True)]
+    (rule,) = mine_url_rules(table(spark, LABELLED, rows)).collect()
+    assert (sorted(rule.tokens), rule.support, rule.confidence) == (["path:aa", "path:ii"], 5, 1.0)
