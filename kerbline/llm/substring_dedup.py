@@ -3,16 +3,18 @@
 1. Each text becomes an array of two-byte word codes, and its k-mer minimisers become seeds.
 2. Every occurrence of a seed is joined to the seed's first one. A passage in a million documents thus
    makes a million matches, and not their square.
-3. Where all seeds of a stretch occur three times or more, their first occurrences may lie in documents
-   that share only a part of it. Such stretches are seeded again, with every window of a passage's length.
-4. The matches of each pair of documents are chained, and each chain is aligned on just the words around it.
-
-Every exact repeat of ``min_words`` is found. An edited one is found if it has a seed in common with its
-source, which ``seed_words + window - 1`` unedited words in a row ensure.
+3. A seed that occurs three times or more may be a mere phrase, first used by an unrelated document, and
+   the larger the corpus, the more seeds are. Such a seed is matched again with the words that flank it.
+4. Where even those are all that common, their first occurrences may lie in documents that share only a
+   part of the stretch. It is seeded once more, with every window of a passage's length.
+5. The matches of each pair of documents are chained, and each chain is aligned on just the words around it.
+
+Every exact repeat of ``min_words`` is found. An edited one is aligned with its source if ``seed_words +
+window - 1`` words in a row are unedited, unless a still earlier place has their flanked seed too.
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,6 +60,11 @@ class PassageSettings:
         if not 0 < self.seed_words < self.seed_words + self.window <= self.min_words <= self.reach:
             raise ValueError("Settings must satisfy seed_words + window <= min_words <= reach")
 
+    @property
+    def flanked_words(self) -> int:
+        """The length to which a seed can grow, on one side or the other, within any window that selects it."""
+        return self.seed_words + self.window // 2
+
     @property
     def windows_per_passage(self) -> int:
         """How many windows lie inside a passage of the least length."""
@@ -92,20 +99,42 @@ def _run_starts(items: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1], [True]]))
 
 
+def _seed_list(identifier: int, kmers: np.ndarray, starts: np.ndarray) -> tuple:
+    """The k-mers that windows chose. One that follows itself, as in a stutter, is sent once with its weight."""
+    starts = starts[_run_starts(starts)[:-1]]
+    runs = _run_starts(kmers[starts]).astype(np.int32)
+    return identifier, kmers[starts[runs[:-1]]], starts[runs[:-1]], runs[1:] - runs[:-1]
+
+
 def _short_seeds(settings: PassageSettings, identifier: int, codes: bytes) -> Iterator[tuple]:
-    """The minimisers of a text. One that follows itself, as in a stutter, is sent once with its weight."""
+    """The minimisers of a text."""
+    kmers = _kmers(codes, settings.seed_words)
+    yield _seed_list(identifier, kmers, _minimisers(kmers, settings.window))
+
+
+def _is_among(seeds: np.ndarray, common: np.ndarray) -> np.ndarray:
+    common = np.sort(common)
+    return common.take(common.searchsorted(seeds), mode="clip") == seeds
+
+
+def _flanked_starts(settings: PassageSettings, starts: np.ndarray) -> np.ndarray:
+    """Where each window's minimiser starts once grown: backwards if the window has room, and else forwards."""
+    earlier = starts - (settings.flanked_words - settings.seed_words)
+    return np.where(earlier >= np.arange(len(starts)), earlier, starts)
+
+
+def _flanked_seeds(settings: PassageSettings, identifier: int, codes: bytes, common: np.ndarray) -> Iterator[tuple]:
+    """The short seeds that are ``common``, grown to ``flanked_words``."""
     kmers = _kmers(codes, settings.seed_words)
     starts = _minimisers(kmers, settings.window)
-    starts = starts[_run_starts(starts)[:-1]]
-    runs = _run_starts(kmers[starts]).astype(np.int32)
-    yield identifier, kmers[starts[runs[:-1]]], starts[runs[:-1]], runs[1:] - runs[:-1]
+    grown = _flanked_starts(settings, starts)[_is_among(kmers[starts], common)]
+    yield _seed_list(identifier, _kmers(codes, settings.flanked_words), np.sort(grown))
 
 
 def _long_seeds(settings: PassageSettings, identifier: int, codes: bytes, common: np.ndarray) -> Iterator[tuple]:
-    """Every stretch of ``min_words`` all of whose short seeds are ``common``."""
-    kmers = _kmers(codes, settings.seed_words)
-    chosen, common = kmers[_minimisers(kmers, settings.window)], np.sort(common)
-    is_common = common.take(common.searchsorted(chosen), mode="clip") == chosen
+    """Every stretch of ``min_words`` all of whose flanked seeds are ``common``."""
+    grown = _flanked_starts(settings, _minimisers(_kmers(codes, settings.seed_words), settings.window))
+    is_common = _is_among(_kmers(codes, settings.flanked_words)[grown], common)
     starts = np.flatnonzero(sliding_window_view(is_common, settings.windows_per_passage).all(axis=1))
     if len(starts):
         seeds = _kmers(codes, settings.min_words)[starts]
@@ -128,11 +157,17 @@ def _matches(seed_lists: DataFrame) -> DataFrame:
 
 def _anchors(codes: DataFrame, settings: PassageSettings) -> DataFrame:
     """Per document, its matches with earlier ones as a flat list of source id, start, source start and length."""
+
+    def reseeded(matches: DataFrame, seeds: Callable[..., Iterator[tuple]]) -> DataFrame:
+        common = matches.where("count > 2").groupBy("doc_id").agg(F.collect_set("seed").alias("common"))
+        return _matches(map_rows(codes.join(common, "doc_id"), functools.partial(seeds, settings), _SEEDS))
+
     short = _matches(map_rows(codes, functools.partial(_short_seeds, settings), _SEEDS))
-    common = short.where("count > 2").groupBy("doc_id").agg(F.collect_set("seed").alias("common"))
-    long = _matches(map_rows(codes.join(common, "doc_id"), functools.partial(_long_seeds, settings), _SEEDS))
+    flanked = reseeded(short, _flanked_seeds)
+    long = reseeded(flanked, _long_seeds)
     return (
         short.withColumn("length", F.lit(settings.seed_words))
+        .union(flanked.withColumn("length", F.lit(settings.flanked_words)))
         .union(long.withColumn("length", F.lit(settings.min_words)))
         .where("source_id < doc_id")
         .groupBy("doc_id")
@@ -175,7 +210,8 @@ def _align(
     source_codes: bytes,
     anchors: np.ndarray,
 ) -> Iterator[tuple]:
-    text, source = (np.frombuffer(each, _CODE).tolist() for each in (codes, source_codes))
+    # Alignment slices both texts at every gap, which on views copies nothing.
+    text, source = (memoryview(each).cast(_CODE.char) for each in (codes, source_codes))
     chain = anchors.reshape(-1, 3).tolist()
     for found in align(text, source, chain, settings.min_words, settings.min_similarity):
         in_source = source_start + found.source_start, source_start + found.source_end

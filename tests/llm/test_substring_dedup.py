@@ -107,6 +107,14 @@ def test_every_exact_repeat_is_covered_and_every_passage_is_similar(as_if_large)
     assert repeated and repeated <= covered
 
 
+def test_an_edited_passage_is_found_though_each_of_its_phrases_occurred_elsewhere_first(spark):
+    words = prose(random.Random(9), 104).split()
+    phrases = [" ".join(words[start : start + 8]) for start in range(len(words))]
+    edited = ["changed" if at % 21 == 20 else word for at, word in enumerate(words)]
+    docs = documents(spark, enumerate([" / ".join(reversed(phrases)), " ".join(words), " ".join(edited)]))
+    assert list(map(tuple, find_repeated_passages(docs).collect())) == [(2, 0, 104, 1, 0, 104, 100 / 104)]
+
+
 def test_settings_that_would_miss_exact_repeats_are_refused():
     with pytest.raises(ValueError, match="min_words"):
         PassageSettings(min_words=19)
