@@ -9,6 +9,7 @@ cut into blocks, of which a close pair differs in at most ``max_distance``; for
 blocks, the fingerprints that agree on them share a cell. Every close pair meets in some cell.
 """
 
+import functools
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -24,6 +25,7 @@ from kerbline.sources.scratch import frees_scratch, materialize
 
 _BITS = 64
 _USUAL_CELL_SIZE = 64
+_CELL = ["mask", "cell"]
 
 
 def cell_masks(count: int, max_distance: int) -> list[int]:
@@ -83,25 +85,54 @@ def _every_part(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def _stray_tiles(crowd: DataFrame, labels: DataFrame, tile_size: int) -> DataFrame:
-    """Tiles in which each member outside its cell's largest component meets every slice of the cell."""
-    crowd = materialize(
-        crowd.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
-    largest = materialize(
-        crowd.groupBy("kind", "cell", "component")
+def _in_cells(nodes: DataFrame, masks: Column, *carried: str) -> DataFrame:
+    """Each ``node`` once per ``mask``, with the bits that put it in its ``cell``."""
+    return nodes.select("node", *carried, F.explode(masks).alias("mask")).withColumn("cell", F.expr("node & mask"))
+
+
+def _finer_masks(blocks: int) -> Column:
+    """A cell's ``mask`` with each of so many blocks of the bits that it leaves free."""
+    free = f"filter(sequence(0, {_BITS - 1}), bit -> getbit(mask, bit) = 0)"
+    block = f"filter({free}, (bit, rank) -> rank % {blocks} = block)"
+    finer = f"aggregate({block}, mask, (bits, bit) -> bits | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {blocks - 1}), block -> {finer})")
+
+
+def _cells_with_strays(crowd: DataFrame, tile_size: int) -> DataFrame:
+    """Each cell's ``largest`` component, its ``slices``, and the ``parties`` that its other members make up."""
+    return (
+        crowd.groupBy(*_CELL, "component")
         .count()
-        .groupBy("kind", "cell")
+        .groupBy(*_CELL)
         .agg(
             F.max_by("component", "count").alias("largest"),
+            F.ceil(F.sum("count") / tile_size).alias("slices"),
             F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("parties"),
         )
         .where("parties > 0")
     )
-    crowd = lookup(crowd, largest, ["kind", "cell"], "inner")
-    residents = crowd.withColumn("party", _every_part("parties"))
-    strays = crowd.where("component != largest").withColumn("party", _part("parties"))
-    return residents.unionByName(strays.withColumn("slice", _every_part("slices")))
+
+
+def _stray_tiles(crowd: DataFrame, labels: DataFrame, max_distance: int, tile_size: int) -> Iterator[DataFrame]:
+    """Tiles in which each member outside its cell's largest component meets every slice of the cell.
+
+    That copies a cell once per party of strays. Where it takes fewer copies, the cell is instead dealt into
+    finer ones by its free bits: a close pair agrees on one of any ``max_distance + 1`` blocks of them.
+    """
+    crowd = crowd.select("node", *_CELL).join(labels, "node", "left")
+    crowd = crowd.withColumn("component", F.coalesce("component", "node"))
+    copies = blocks = max_distance + 1
+    while True:
+        crowd, finer = materialize(crowd), F.when(F.col("parties") > copies, _finer_masks(blocks))
+        cells = materialize(_cells_with_strays(crowd, tile_size).withColumn("finer", finer))
+        crowd = lookup(crowd, cells, _CELL, "inner")
+        residents = crowd.where("finer IS NULL")
+        strays = residents.where("component != largest")
+        yield residents.select("node", *_CELL, _part("slices").alias("slice"), _every_part("parties").alias("party"))
+        yield strays.select("node", *_CELL, _every_part("slices").alias("slice"), _part("parties").alias("party"))
+        if cells.where("finer IS NOT NULL").isEmpty():
+            return
+        crowd, copies = _in_cells(crowd, F.col("finer"), "component"), copies * blocks
 
 
 @frees_scratch
@@ -110,14 +141,15 @@ def hamming_components(nodes: DataFrame, max_distance: int, pivots: int = 32, ti
 
     A cell of more than ``tile_size`` fingerprints, as a large family of near copies makes, is split into
     slices that are linked separately. Such a family is then one component, whose members need not meet
-    again, and only the rest of the cell is compared with every slice. No link between components is lost.
+    again, and only the rest of the cell is compared with every slice. If that rest is large, as with pages
+    of one template, the cell is first divided by further bits. No link between components is lost.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
     references = np.random.default_rng(0).integers(1 << _BITS, size=pivots, dtype=np.uint64)
 
     def links_within(members: DataFrame, *keys: str) -> DataFrame:
-        tiles = members.groupBy("kind", "cell", *keys).agg(F.collect_list("node").alias("nodes"))
+        tiles = members.groupBy(*_CELL, *keys).agg(F.collect_list("node").alias("nodes"))
         return map_batches(
             tiles.where("size(nodes) > 1").select("nodes"),
             lambda batch: spanning_links(batch["nodes"], references, max_distance),
@@ -125,16 +157,16 @@ def hamming_components(nodes: DataFrame, max_distance: int, pivots: int = 32, ti
         )
 
     masks = F.array(*[F.lit(mask).cast("long") for mask in cell_masks(nodes.count(), max_distance)])
-    members = nodes.select("node", F.posexplode(masks).alias("kind", "mask"))
-    members = members.selectExpr("node", "kind", "node & mask AS cell")
-    crowded = materialize(members.groupBy("kind", "cell").count().where(F.col("count") > tile_size))
+    members = _in_cells(nodes, masks)
+    crowded = materialize(members.groupBy(*_CELL).count().where(F.col("count") > tile_size))
     if crowded.isEmpty():
         return connected_components(links_within(members))
 
-    slices = crowded.select("kind", "cell", F.ceil(F.col("count") / tile_size).alias("slices"))
-    members = lookup(members, slices, ["kind", "cell"], key_counts=crowded).withColumn("slice", _part("slices"))
+    slices = crowded.select(*_CELL, F.ceil(F.col("count") / tile_size).alias("slices"))
+    members = lookup(members, slices, _CELL, key_counts=crowded).withColumn("slice", _part("slices"))
     labels = connected_components(links_within(members, "slice"))
-    links = links_within(_stray_tiles(members.where("slices > 1"), labels, tile_size), "slice", "party")
+    tiles = _stray_tiles(members.where("slices > 1"), labels, max_distance, tile_size)
+    links = links_within(functools.reduce(DataFrame.union, tiles), "slice", "party")
     for end in ("a", "b"):
         links = links.join(labels.toDF(end, "component"), end, "left")
         links = links.withColumn(end, F.coalesce("component", end)).drop("component")

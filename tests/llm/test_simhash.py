@@ -57,6 +57,14 @@ def test_splitting_crowded_cells_loses_no_link(as_if_large):
     assert groups_of(found.collect()) == brute_force_components(links)
 
 
+def test_a_cell_full_of_unrelated_fingerprints_is_divided_and_keeps_its_pairs(spark):
+    rng, free_bits = random.Random(7), [bit for bit in range(63) if bit % 5]
+    prints = [sum(1 << bit for bit in free_bits if rng.random() < 0.5) for _ in range(20_000)]
+    pairs = [(each, each ^ sum(1 << bit for bit in rng.sample(free_bits, 4))) for each in prints[:2000]]
+    nodes = table(spark, "node long", [(each,) for each in [*prints, *dict(pairs).values()]])
+    assert groups_of(hamming_components(nodes, 4, tile_size=8).collect()) == brute_force_components(pairs)
+
+
 def test_dropping_keeps_the_first_whole_row_of_each_group(spark):
     text, other = prose(random.Random(5), 3000), prose(random.Random(6), 50)
     docs = documents(spark, [(2, text + " more"), (1, text), (1, text), (3, other), (4, None), (5, "")])
