@@ -11,7 +11,7 @@ from kerbline.queries.catalog import cross_check_sql
 from kerbline.sources.scratch import materialize
 from tests.builders import write_table
 from tests.comparison import assert_matches_sql
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, texts_by_id
 
 SQL_FOLDER = Path(queries.__file__).with_name("sql")
 
@@ -25,12 +25,16 @@ def test_on_the_sample_tables(spark, sample_root, query):
 @pytest.mark.parametrize(
     "query",
     [
+        queries.exact_copies,
         queries.repeated_passages,
         queries.repeated_lines,
         queries.document_languages,
         queries.document_quality,
         queries.url_verdicts,
+        queries.packed_sequences,
         queries.document_shards,
+        queries.source_mixture,
+        queries.near_copies,
         corpus_pipeline.run,
     ],
 )
@@ -41,6 +45,15 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [(corpus_pipeline.exact_dedup, {9001}), (corpus_pipeline.near_dedup, {9002, 9003}), (corpus_pipeline.packing, ())],
+)
+def test_later_stages_settle_odd_rows_by_themselves(spark, stage, dropped):
+    kept = stage(spark, documents(spark, ODD_ROWS), "").select("doc_id").collect()
+    assert {row.doc_id for row in kept} == set(texts_by_id(ODD_ROWS)).difference(dropped)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rng = random.Random(1)
     clean = [(number, prose(rng, 60), "en", f"site{number % 3 // 2}") for number in range(200)]
