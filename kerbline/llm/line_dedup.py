@@ -7,10 +7,12 @@ within a window of it: the extensions of neighbouring fingerprints overlap, and
 
 A run may share its fingerprint with an earlier place that goes on differently. The windows that such an
 extension leaves uncovered are matched among themselves, so the result is exact without pairing all
-positions. Everything is built-in Spark SQL.
+positions. Repeats of fewer lines, such as a lone line of boilerplate, are looked up by their own hashes.
+Everything is built-in Spark SQL.
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +25,22 @@ from kerbline.sources.scratch import frees_scratch, materialize
 _HASHED_LINES = r"""
     filter(
         transform(split(text, '\n'), (line, number) ->
-            named_struct('number', number, 'hash', if(line RLIKE '\\S', xxhash64(line), NULL))),
+            named_struct('number', number, 'chars', length(line), 'hash', if(line RLIKE '\\S', xxhash64(line), NULL))),
         line -> line.hash IS NOT NULL)"""
 
 
+@dataclass(frozen=True)
+class ShortRepeats:
+    """When a repeat of too few lines for a run is no accident: it has ``min_chars``, or occurs ``min_count`` times."""
+
+    min_chars: int
+    min_count: int
+
+
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Per document, the ``hashes`` and the line ``numbers`` of its lines that are not blank."""
+    """Per document, the ``hashes``, line ``numbers`` and ``chars`` of its lines that are not blank."""
     lines = docs.select(doc_id(), evaluated_once(F.expr(_HASHED_LINES)).alias("lines"))
-    return lines.selectExpr("doc_id", "lines.hash AS hashes", "lines.number AS numbers")
+    return lines.selectExpr("doc_id", "lines.hash AS hashes", "lines.number AS numbers", "lines.chars AS chars")
 
 
 def _hashes_at(position: str, offsets: Iterable[int]) -> str:
@@ -93,10 +103,32 @@ def _repeated_runs(lines: DataFrame, min_run: int) -> DataFrame:
     return extended.where(f"last - first >= {context}").select("doc_id", "first", "last").union(matched)
 
 
+def _stretches(size: int, min_chars: int) -> str:
+    """A document's stretches of ``size`` lines. One of several long lines is left out, as each counts by itself."""
+    hashes, chars = ([f"{column}[start + {at}]" for at in range(size)] for column in ("hashes", "chars"))
+    starts = f"if(size(hashes) < {size}, array(), sequence(0, size(hashes) - {size}))"
+    if size > 1:
+        starts = f"filter({starts}, start -> least({', '.join(chars)}) < {min_chars})"
+    return f"""transform({starts}, start -> named_struct(
+        'position', start,
+        'last', start + {size - 1},
+        'stretch', xxhash64({", ".join(hashes)}),
+        'is_long', {" + ".join(chars)} >= {min_chars}))"""
+
+
+def _short_repeats(lines: DataFrame, min_run: int, rule: ShortRepeats) -> DataFrame:
+    """Repeats of fewer than ``min_run`` lines that meet the rule, in the form of :func:`_repeated_runs`."""
+    stretches = ", ".join(_stretches(size, rule.min_chars) for size in range(1, min_run))
+    later = _later_occurrences(lines.selectExpr("doc_id", f"inline(concat({stretches}))"), "stretch")
+    return later.where(f"is_long OR count >= {rule.min_count}").selectExpr("doc_id", "position AS first", "last")
+
+
 @frees_scratch
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 3, short_repeats: ShortRepeats | None = None) -> DataFrame:
     """Delete each line in a run of ``min_run`` or more that also starts at an earlier place.
 
+    With ``short_repeats``, shorter runs down to a single line go too, unless they are both brief and rare.
+
     Earlier means in a document with a smaller id or higher up in the same one, so the first of equal runs
     stays. Lines are split at ``\\n`` and compared exactly, by 64-bit hashes. Blank lines are skipped over
     and never deleted. Returns a row per document: ``doc_id``, ``n_removed_lines``, ``removed_lines``
@@ -110,9 +142,11 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
         raise ValueError("min_run must be at least 1")
     docs = one_row_per_id(docs).select(doc_id(), F.col("text").cast("string"))
     lines = materialize(_hashed_lines(docs))
+    repeats = _repeated_runs(lines, min_run)
+    if short_repeats and min_run > 1:
+        repeats = repeats.union(_short_repeats(lines, min_run, short_repeats))
     removed = materialize(
-        _repeated_runs(lines, min_run)
-        .selectExpr("doc_id", "explode(sequence(first, last)) AS position")
+        repeats.selectExpr("doc_id", "explode(sequence(first, last)) AS position")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("position")).alias("positions"))
         .join(lines, "doc_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.exact_dedup import find_exact_copies
 from kerbline.llm.language_id import fit_language_model, identify_languages
-from kerbline.llm.line_dedup import remove_repeated_lines
+from kerbline.llm.line_dedup import ShortRepeats, remove_repeated_lines
 from kerbline.llm.mixing import Flattened, Mixture, mix, mixing_features
 from kerbline.llm.packing import pack_pieces
 from kerbline.llm.quality_rules import judge_quality
@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 
+SHORT_REPEATS = ShortRepeats(min_chars=20, min_count=3)
+
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 
@@ -66,8 +68,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three lines or more that occurred earlier."""
-    return remove_repeated_lines(read_corpus_table(spark, data_dir))
+    """Each document without the lines that occurred earlier, but for brief ones that recur once by chance."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir), short_repeats=SHORT_REPEATS)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

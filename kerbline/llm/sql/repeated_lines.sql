@@ -10,8 +10,17 @@ WITH lines AS (
     SELECT doc_id, numbers FROM runs
     WHERE len(run) = 3
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+), short_runs AS (
+    SELECT doc_id, number, run[:size] AS run, numbers[:size] AS numbers
+    FROM runs, (VALUES (1), (2)) AS sizes(size)
+    WHERE len(runs.run) >= size
+), later_short_runs AS (
+    SELECT doc_id, numbers FROM short_runs
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+        AND (length(array_to_string(run, '')) >= 20 OR count(*) OVER (PARTITION BY run) >= 3)
 ), removed AS (
-    SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS is_removed FROM later_runs
+    SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS is_removed
+    FROM (SELECT * FROM later_runs UNION ALL SELECT * FROM later_short_runs)
 )
 SELECT
     doc_id, count(is_removed) AS n_removed_lines,

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from kerbline.llm import queries
 from kerbline.llm.line_dedup import remove_repeated_lines, winnow
 from tests.builders import table
 from tests.comparison import assert_rows
@@ -40,6 +41,21 @@ def test_other_run_lengths_with_salted_fingerprints(as_if_large, min_run):
     assert_rows(remove_repeated_lines(documents(as_if_large, rows), min_run), expected(rows, min_run))
 
 
+def test_repeats_of_one_or_two_lines_go_unless_they_are_brief_and_rare(as_if_large, tmp_path):
+    # The notice and all other lines are made up for the test.
+    notice = "Free to share under the Example Licence."
+    rows = [
+        (1, f"{notice}\nYes.\nTop\nBack to home\nWrite to us"),
+        (2, notice),
+        (3, f"Top\nown\nYes.\n\n{notice}"),
+        (4, "Back to home\n\nWrite to us"),
+        (5, "other\nTop"),
+    ]
+    documents(as_if_large, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = [(2, 1, [0], ""), (3, 2, [0, 4], "own\nYes.\n"), (4, 2, [0, 2], ""), (5, 1, [1], "other")]
+    assert_rows(queries.repeated_lines(as_if_large, str(tmp_path)), [(1, 0, [], rows[0][1]), *cleaned])
+
+
 def test_winnowing_selects_each_window_minimum_once(spark):
     lines = table(spark, "doc_id long, hashes array<long>", [(1, [7, 2, 9, 4, 4, 8]), (2, [1, 2])])
     assert_rows(winnow(lines, 3), [(1, 1, 2, [7], [9, 4]), (1, 3, 4, [9, 2], [4, 8])])
