@@ -21,6 +21,8 @@ _GAP_COST = 0.04
 _EDIT_COST = 3
 _PATIENCE = 3
 
+_ROUNDING = 1e-3
+
 
 class Alignment(NamedTuple):
     """Matching word ranges of a text and its source, and the edits on a path from one to the other."""
@@ -183,9 +185,7 @@ def _without_overlaps(runs: Sequence[Alignment]) -> list[Alignment]:
     return path
 
 
-def _widened(text: Words, source: Words, core: Alignment, patience: int) -> Alignment:
-    before = _open_end(text[: core.start][::-1], source[: core.source_start][::-1], patience)
-    after = _open_end(text[core.end :], source[core.source_end :], patience)
+def _with_ends(core: Alignment, before: Sequence[int], after: Sequence[int]) -> Alignment:
     return Alignment(
         core.start - before[0],
         core.end + after[0],
@@ -195,6 +195,12 @@ def _widened(text: Words, source: Words, core: Alignment, patience: int) -> Alig
     )
 
 
+def _widened(text: Words, source: Words, core: Alignment, patience: int) -> Alignment:
+    before = _open_end(text[: core.start][::-1], source[: core.source_start][::-1], patience)
+    after = _open_end(text[core.end :], source[core.source_end :], patience)
+    return _with_ends(core, before, after)
+
+
 def _similar_parts(text: Words, source: Words, path: list[Alignment], least: float) -> Iterator[Alignment]:
     """A path of exact runs as one alignment, or cut at its costliest gaps until each part is similar enough."""
     costs = [edit_distance(text[a.end : b.start], source[a.source_end : b.source_start]) for a, b in pairwise(path)]
@@ -211,13 +217,81 @@ def _similar_parts(text: Words, source: Words, path: list[Alignment], least: flo
             parts += [(low, worst), (worst + 1, high)]
 
 
+def may_be_in_passage(is_shared: np.ndarray, k: int, min_words: int, min_similarity: float) -> np.ndarray:
+    """Which k-mers of a text lie in a stretch that shares enough of them to be a passage.
+
+    An edit spoils at most ``k`` k-mers, so no passage is ruled out.
+    """
+    allowed = k * (1 - min_similarity)
+    places = np.arange(len(is_shared) + 1)
+    credit = np.concatenate([[0], is_shared.cumsum()]) - (1 - allowed) * places
+    best_ahead = np.maximum.accumulate(credit[::-1])
+    ends = len(is_shared) - best_ahead.searchsorted(credit - (allowed * (k - 1) + _ROUNDING))
+    return (np.maximum.accumulate(ends * (ends - places > min_words - k)) > places)[:-1]
+
+
+def _shared_word_pairs(text: Words, source: Words) -> np.ndarray:
+    here, there = ((words[:-1] << 32) + words[1:] for words in (np.array(text, np.int64), np.array(source, np.int64)))
+    there.sort()
+    return there.take(there.searchsorted(here), mode="clip") == here
+
+
+def _possible_ends(text: np.ndarray, source: np.ndarray, least: float) -> np.ndarray:
+    """Where two texts that start together may end on equal words, as columns of words, source words and edits.
+
+    The whole table of edit distances is filled. Each word keeps the partner that is best if the text is the
+    longer range, and the one that is best if the source is.
+    """
+    ends, is_equal = [np.zeros((3, 1), int)], text[:, None] == source
+    if len(rows := np.flatnonzero(is_equal.any(axis=1))):
+        # Edits saved against deleting and inserting every word, which unlike the edits never fall along a row.
+        saved = np.zeros((len(text) + 1, len(source) + 1), int)
+        for above, row, saving in zip(saved, saved[1:], is_equal + 1):
+            np.maximum.accumulate(np.maximum(above[1:], above[:-1] + saving), out=row[1:])
+        source_words = np.arange(1, len(source) + 1)
+        edits = rows[:, None] + 1 + source_words - saved[rows + 1, 1:]
+        for cost in (edits, edits - (1 - least) * source_words):
+            best = np.where(is_equal[rows], cost, np.inf).argmin(axis=1)
+            ends.append([rows + 1, best + 1, edits[np.arange(len(rows)), best]])
+    return np.hstack(ends)
+
+
+def _passage_around(text: Words, source: Words, run: Alignment, min_words: int, least: float) -> Alignment | None:
+    """The best passage that holds an exact run, of all that end within twice ``min_words`` on either side."""
+    text, source, far = np.asarray(text), np.asarray(source), 2 * min_words
+    before = _possible_ends(text[: run.start][::-1][:far], source[: run.source_start][::-1][:far], least)
+    after = _possible_ends(text[run.end :][:far], source[run.source_end :][:far], least)
+    words, source_words, edits = before[:, :, None] + after[:, None, :]
+    size = run.end - run.start
+    longer = np.maximum(words, source_words) + size
+    is_passage = (words + size >= min_words) & ((longer - edits) / longer >= least)
+    if not is_passage.any():
+        return None
+    gains = np.where(is_passage, np.minimum(words, source_words) - _EDIT_COST * edits, -np.inf)
+    left, right = np.unravel_index(gains.argmax(), gains.shape)
+    return _with_ends(run, before[:, left].tolist(), after[:, right].tolist())
+
+
 def align(
     text: Words, source: Words, chain: Sequence[Anchor], min_words: int, min_similarity: float
 ) -> list[Alignment]:
-    """The passages along a chain that are long and similar enough. No long exact run is left uncovered."""
+    """The passages along a chain that are long and similar enough. No long exact run is left uncovered.
+
+    A passage starts and ends on equal words. Following the chain finds most of them quickly, and around each
+    exact run that this leaves out, every start and end is tried.
+    """
+    is_possible = may_be_in_passage(_shared_word_pairs(text, source), 2, min_words, min_similarity)
+    if not is_possible.any():
+        return []
     runs, found = _exact_runs(text, source, chain), []
     for passage in [*_similar_parts(text, source, _without_overlaps(runs), min_similarity), *runs]:
         known = any(other.start <= passage.start and passage.end <= other.end for other in found)
         if passage.end - passage.start >= min_words and not known:
             found.append(passage)
+    for run in runs:
+        known = any(other.start <= run.start and run.end <= other.end for other in found)
+        if not known and is_possible[max(run.start - 1, 0) : run.end].any():
+            if passage := _passage_around(text, source, run, min_words, min_similarity):
+                found = [other for other in found if other.start < passage.start or passage.end < other.end]
+                found.append(passage)
     return found
