@@ -1,30 +1,31 @@
 """Removing passages that repeat an earlier document, word for word or nearly, by seeding and chaining.
 
-1. Each text becomes an array of two-byte word codes, and its k-mer minimisers become seeds.
+1. Each text becomes an array of two-byte word codes, and every k-mer of it is a seed.
 2. Every occurrence of a seed is joined to the seed's first one. A passage in a million documents thus
    makes a million matches, and not their square.
 3. A seed that occurs three times or more may be a mere phrase, first used by an unrelated document, and
-   the larger the corpus, the more seeds are. Such a seed is matched again with the words that flank it.
-4. Where even those are all that common, their first occurrences may lie in documents that share only a
-   part of the stretch. It is seeded once more, with every window of a passage's length.
+   the larger the corpus, the more seeds are. Such a seed is matched again in a pair with each such seed
+   nearby. The words between the two, and their number, may differ, so a pair survives edits.
+4. A stretch of a passage's length that has only such seeds is also matched as a whole.
 5. The matches of each pair of documents are chained, and each chain is aligned on just the words around it.
 
-Every exact repeat of ``min_words`` is found. An edited one is aligned with its source if ``seed_words +
-window - 1`` words in a row are unedited, unless a still earlier place has their flanked seed too.
+Every exact repeat of ``min_words`` is found. With the default settings every edited one shares a seed with its
+source, as 10 edits leave four of 50 words in a row. The two are aligned unless each seed and each pair that
+they share occurs at a still earlier place too; the passage is then aligned with those places only.
 """
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from kerbline.llm.chaining import Anchor, align, chains, fewest_covering, merge_anchors
+from kerbline.llm.chaining import Anchor, align, chains, fewest_covering, may_be_in_passage, merge_anchors
 from kerbline.llm.documents import doc_id, one_row_per_id, text_bytes
+from kerbline.llm.seed_matching import match_seeds, scrambled, seed_table
 from kerbline.llm.tasks import map_rows
 from kerbline.operators.salting import broadcast_if_small, salted_join
 from kerbline.sources.scratch import frees_scratch, materialize
@@ -34,7 +35,7 @@ _CODE = np.dtype("<u2")
 
 _IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
-_SEEDS = "doc_id long, seed array<long>, start array<int>, weight array<int>"
+_RUNS = "doc_id long, anchors array<long>, is_common array<boolean>"
 _CHAINS = "doc_id long, source_id long, anchors array<int>, start int, end int, source_start int, source_end int"
 _PASSAGES = (
     "doc_id long, start_word int, end_word int, "
@@ -46,13 +47,14 @@ _PASSAGES = (
 class PassageSettings:
     """What counts as a repeated passage, and how densely it is looked for.
 
-    Similarity is one minus the word edits per word. Of each ``window`` consecutive k-mers of ``seed_words``,
-    the least is a seed. A chain bridges ``reach`` words without a seed, and is aligned as far past its ends.
+    Similarity is one minus the word edits per word, and a passage starts and ends on equal words. Every k-mer of
+    ``seed_words`` is a seed, and a common one is paired with the ``window`` seeds that follow its end. A chain
+    bridges ``reach`` words without a seed, and is aligned as far past its ends.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
-    seed_words: int = 5
+    seed_words: int = 4
     window: int = 16
     reach: int = 100
 
@@ -61,14 +63,9 @@ class PassageSettings:
             raise ValueError("Settings must satisfy seed_words + window <= min_words <= reach")
 
     @property
-    def flanked_words(self) -> int:
-        """The length to which a seed can grow, on one side or the other, within any window that selects it."""
-        return self.seed_words + self.window // 2
-
-    @property
-    def windows_per_passage(self) -> int:
-        """How many windows lie inside a passage of the least length."""
-        return self.min_words - self.seed_words - self.window + 2
+    def seeds_per_passage(self) -> int:
+        """How many seeds lie inside a passage of the least length."""
+        return self.min_words - self.seed_words + 1
 
 
 @functools.cache
@@ -76,22 +73,14 @@ def _multipliers(length: int) -> np.ndarray:
     return np.random.default_rng(length).integers(1 << 64, size=length, dtype=np.uint64)
 
 
-def _kmers(codes: bytes, length: int) -> np.ndarray:
-    return np.correlate(np.frombuffer(codes, _CODE).astype(np.uint64), _multipliers(length)).view(np.int64)
-
-
-def _minimisers(kmers: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the position of its least k-mer, the leftmost among equals."""
-    least, covered = kmers >> 32 << 32 | np.arange(len(kmers)), 1
-    while covered < window:
-        step = min(covered, window - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least.astype(np.int32)
+def _kmers(items: np.ndarray, length: int) -> np.ndarray:
+    return np.correlate(items.astype(np.uint64), _multipliers(length)).view(np.int64)
 
 
 def _encode(settings: PassageSettings, identifier: int, text: bytes) -> Iterator[tuple]:
     words = text.lower().split()
-    if len(words) >= settings.min_words:
+    # A source may be shorter than the passage, by as many words as may be inserted.
+    if len(words) >= max(int(settings.min_words * settings.min_similarity), settings.seed_words, 2):
         yield identifier, np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)).astype(_CODE).tobytes()
 
 
@@ -99,80 +88,67 @@ def _run_starts(items: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1], [True]]))
 
 
-def _seed_list(identifier: int, kmers: np.ndarray, starts: np.ndarray) -> tuple:
-    """The k-mers that windows chose. One that follows itself, as in a stutter, is sent once with its weight."""
-    starts = starts[_run_starts(starts)[:-1]]
-    runs = _run_starts(kmers[starts]).astype(np.int32)
-    return identifier, kmers[starts[runs[:-1]]], starts[runs[:-1]], runs[1:] - runs[:-1]
-
-
 def _short_seeds(settings: PassageSettings, identifier: int, codes: bytes) -> Iterator[tuple]:
-    """The minimisers of a text."""
-    kmers = _kmers(codes, settings.seed_words)
-    yield _seed_list(identifier, kmers, _minimisers(kmers, settings.window))
-
-
-def _is_among(seeds: np.ndarray, common: np.ndarray) -> np.ndarray:
-    common = np.sort(common)
-    return common.take(common.searchsorted(seeds), mode="clip") == seeds
-
+    """Every k-mer of a text."""
+    kmers = _kmers(np.frombuffer(codes, _CODE), settings.seed_words)
+    yield seed_table(identifier, kmers, np.arange(len(kmers)), settings.seed_words)
 
-def _flanked_starts(settings: PassageSettings, starts: np.ndarray) -> np.ndarray:
-    """Where each window's minimiser starts once grown: backwards if the window has room, and else forwards."""
-    earlier = starts - (settings.flanked_words - settings.seed_words)
-    return np.where(earlier >= np.arange(len(starts)), earlier, starts)
 
+def _runs(identifier: int, matches: np.ndarray) -> tuple:
+    """Matches that follow each other word by word in both texts as one anchor, and which matches are common."""
+    matches = matches[np.lexsort((matches[:, 1], matches[:, 2] - matches[:, 1], matches[:, 0], matches[:, 3]))]
+    steps = np.diff(matches[:, :4], axis=0)
+    heads = np.flatnonzero(np.append(True, (steps != (0, 1, 1, 0)).any(axis=1) & steps.any(axis=1)))
+    anchors = matches[heads, :4]
+    anchors[:, 3] += np.maximum.reduceat(matches[:, 1], heads) - anchors[:, 1]
+    return identifier, anchors.ravel(), matches[:, 4] > 2
 
-def _flanked_seeds(settings: PassageSettings, identifier: int, codes: bytes, common: np.ndarray) -> Iterator[tuple]:
-    """The short seeds that are ``common``, grown to ``flanked_words``."""
-    kmers = _kmers(codes, settings.seed_words)
-    starts = _minimisers(kmers, settings.window)
-    grown = _flanked_starts(settings, starts)[_is_among(kmers[starts], common)]
-    yield _seed_list(identifier, _kmers(codes, settings.flanked_words), np.sort(grown))
 
+def _context_seeds(
+    settings: PassageSettings, identifier: int, anchors: np.ndarray, is_common: np.ndarray
+) -> Iterator[tuple]:
+    """Pairs of nearby common seeds, and stretches of ``min_words`` that have no others.
 
-def _long_seeds(settings: PassageSettings, identifier: int, codes: bytes, common: np.ndarray) -> Iterator[tuple]:
-    """Every stretch of ``min_words`` all of whose flanked seeds are ``common``."""
-    grown = _flanked_starts(settings, _minimisers(_kmers(codes, settings.seed_words), settings.window))
-    is_common = _is_among(_kmers(codes, settings.flanked_words)[grown], common)
-    starts = np.flatnonzero(sliding_window_view(is_common, settings.windows_per_passage).all(axis=1))
-    if len(starts):
-        seeds = _kmers(codes, settings.min_words)[starts]
-        yield identifier, seeds, starts.astype(np.int32), np.ones(len(starts), np.int32)
+    A seed is known by its first place. What lies within one anchor has met its first occurrence already.
+    """
+    source_ids, starts, source_starts, lengths = anchors.reshape(-1, 4).T
+    counts = lengths - settings.seed_words + 1
+    anchor = np.repeat(np.arange(len(counts)), counts)[is_common]
+    offsets = np.flatnonzero(is_common) - (counts.cumsum() - counts)[anchor]
+    order = (starts[anchor] + offsets).argsort()
+    anchor, offsets = anchor[order], offsets[order]
+    starts = starts[anchor] + offsets
+    seeds = scrambled(scrambled(source_ids)[anchor] + source_starts[anchor] + offsets)
+
+    nearest = starts.searchsorted(starts + settings.seed_words)
+    partners = nearest[:, None] + np.arange(settings.window)
+    is_near = partners < starts.searchsorted(starts + settings.seed_words + settings.window)[:, None]
+    first, step = np.nonzero(is_near & (anchor.take(partners, mode="clip") != anchor[:, None]))
+    if len(first):
+        pairs = scrambled(seeds)[first] + seeds[partners[first, step]]
+        yield seed_table(identifier, pairs, starts[first], settings.seed_words)
+
+    span = settings.seeds_per_passage - 1
+    whole = np.flatnonzero((starts[span:] - starts[:-span] == span) & (anchor[span:] != anchor[:-span]))
+    if len(whole):
+        yield seed_table(identifier, _kmers(seeds, span + 1)[whole], starts[whole], settings.min_words)
 
 
-@frees_scratch
-def _matches(seed_lists: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that several documents share, with the seed's first one and its count."""
-    seeds = materialize(seed_lists).selectExpr("doc_id", "inline(arrays_zip(seed, start, weight))")
-    place = F.struct("doc_id", "start")
-    shared = materialize(
-        seeds.groupBy("seed")
-        .agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id"), F.sum("weight").alias("count"))
-        .where("first.doc_id < last_id")
-        .selectExpr("seed", "first.doc_id AS source_id", "first.start AS source_start", "count")
-    )
-    return materialize(salted_join(seeds.drop("weight"), shared, ["seed"], "inner", key_counts=shared))
+def _anchors(codes: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Per document, its matches with earlier places as a flat list of source id, start, source start and length."""
+    words = (codes.agg(F.sum(F.length("all_codes"))).first()[0] or 0) // _CODE.itemsize
+    short = match_seeds(codes, functools.partial(_short_seeds, settings), _runs, _RUNS, words, turns=3)
+    in_context = match_seeds(short, functools.partial(_context_seeds, settings), _runs, _RUNS, words, turns=2)
+    return short.union(in_context).groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
 
 
-def _anchors(codes: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document, its matches with earlier ones as a flat list of source id, start, source start and length."""
-
-    def reseeded(matches: DataFrame, seeds: Callable[..., Iterator[tuple]]) -> DataFrame:
-        common = matches.where("count > 2").groupBy("doc_id").agg(F.collect_set("seed").alias("common"))
-        return _matches(map_rows(codes.join(common, "doc_id"), functools.partial(seeds, settings), _SEEDS))
-
-    short = _matches(map_rows(codes, functools.partial(_short_seeds, settings), _SEEDS))
-    flanked = reseeded(short, _flanked_seeds)
-    long = reseeded(flanked, _long_seeds)
-    return (
-        short.withColumn("length", F.lit(settings.seed_words))
-        .union(flanked.withColumn("length", F.lit(settings.flanked_words)))
-        .union(long.withColumn("length", F.lit(settings.min_words)))
-        .where("source_id < doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(F.array("source_id", "start", "source_start", "length"))).alias("anchors"))
-    )
+def _promising(matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """The matches in stretches where enough seeds occurred before, in whichever source, to allow a passage."""
+    starts, ends = matches[:, 1], matches[:, 1] + matches[:, 3] - settings.seed_words + 1
+    size = ends.max(initial=0) + settings.min_words
+    is_shared = (np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)).cumsum() > 0
+    is_possible = may_be_in_passage(is_shared, settings.seed_words, settings.min_words, settings.min_similarity)
+    return matches[is_possible[starts]]
 
 
 def _fused(matches: np.ndarray) -> list[tuple[int, Anchor]]:
@@ -192,7 +168,8 @@ def _by_source(matches: np.ndarray, settings: PassageSettings) -> dict[int, list
 
 
 def _chain(settings: PassageSettings, identifier: int, matches: np.ndarray) -> Iterator[tuple]:
-    for source_id, anchors in _by_source(matches.reshape(-1, 4), settings).items():
+    matches = matches.reshape(-1, 4)
+    for source_id, anchors in _by_source(_promising(matches[matches[:, 0] < identifier], settings), settings).items():
         for chain in chains(anchors, settings.reach):
             start, source_start = (max(place - settings.reach, 0) for place in chain[0][:2])
             end, source_end = (place + chain[-1][2] + settings.reach for place in chain[-1][:2])

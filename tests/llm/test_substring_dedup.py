@@ -115,6 +115,37 @@ def test_an_edited_passage_is_found_though_each_of_its_phrases_occurred_elsewher
     assert list(map(tuple, find_repeated_passages(docs).collect())) == [(2, 0, 104, 1, 0, 104, 100 / 104)]
 
 
+@pytest.mark.parametrize("step", [6, 12])
+def test_a_passage_with_only_short_intact_phrases_is_found_though_all_occurred_earlier(spark, monkeypatch, step):
+    monkeypatch.setattr("kerbline.llm.seed_matching.SEEDS_PER_BUCKET", 1000)
+    # Made-up words, edited on purpose.
+    rng = random.Random(10)
+    words = prose(rng, 203).split()
+    phrases = [" ".join([*words[start : start + 7], prose(rng, 50)]) for start in range(len(words))]
+    edited = ["changed" if at % step == step - 1 else word for at, word in enumerate(words)]
+    docs = documents(spark, [*enumerate(phrases), (500, " ".join(words)), (501, " ".join(edited))])
+    similarity = (203 - edited.count("changed")) / 203
+    assert list(map(tuple, find_repeated_passages(docs).collect())) == [(501, 0, 203, 500, 0, 203, similarity)]
+
+
+def test_every_passage_at_the_least_length_and_similarity_is_found(spark):
+    # Made-up words, edited on purpose: first every fifth, and then a fifth of them at random.
+    rng, texts = random.Random(11), []
+    for trial, size in enumerate([54, *[50, 55, 60, 100] * 50]):
+        words = prose(rng, size).split()
+        source = [[word] for word in words]
+        for at in rng.sample(range(1, size - 1), size // 5) if trial else range(4, size, 5):
+            source[at] = rng.choice([["changed"], [], ["added", words[at]]]) if trial % 3 else ["changed"]
+        texts += [["before", *sum(source, []), "after"], ["head", *words, "tail"]]
+    found = find_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert {(row.doc_id, row.source_id) for row in found} == {(at, at - 1) for at in range(1, len(texts), 2)}
+    for row in found:
+        here = texts[row.doc_id][row.start_word : row.end_word]
+        there = texts[row.source_id][row.source_start_word : row.source_end_word]
+        assert len(here) >= 50 and (here[0], here[-1]) == (there[0], there[-1])
+        assert 5 * plain_edit_distance(here, there) <= max(len(here), len(there))
+
+
 def test_settings_that_would_miss_exact_repeats_are_refused():
     with pytest.raises(ValueError, match="min_words"):
         PassageSettings(min_words=19)
