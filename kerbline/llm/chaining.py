@@ -2,15 +2,18 @@
 
 An anchor ``(start, source_start, length)`` is a stretch of words that a text and its source have in common.
 Chaining picks anchors that advance in both texts, and alignment measures what lies between and around them.
+Most chains are short, so thousands are aligned at a time, as the rows of arrays.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
+from kerbline.llm.segments import segments
+
 Anchor = tuple[int, int, int]
 Words = Sequence[int]
 
@@ -23,6 +26,10 @@ _PATIENCE = 3
 
 _ROUNDING = 1e-3
 
+# How many wavefronts are held at a time, and around how many runs tables of distances are filled at a time.
+_FRONTS_AT_ONCE = 8192
+_RUNS_AT_ONCE = 416
+
 
 class Alignment(NamedTuple):
     """Matching word ranges of a text and its source, and the edits on a path from one to the other."""
@@ -33,11 +40,12 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int
 
-    @property
-    def similarity(self) -> float:
-        """One minus the edits per word of the longer range."""
-        longer = max(self.end - self.start, self.source_end - self.source_start)
-        return (longer - self.edits) / longer
+
+def similarities(alignments: np.ndarray) -> np.ndarray:
+    """For rows with the fields of :class:`Alignment`, one minus the edits per word of the longer range."""
+    starts, ends, source_starts, source_ends, edits = alignments.T
+    longer = np.maximum(ends - starts, source_ends - source_starts)
+    return (longer - edits) / longer
 
 
 class _PrefixMaxima:
@@ -60,18 +68,18 @@ class _PrefixMaxima:
         return found
 
 
+def fused(matches: np.ndarray) -> np.ndarray:
+    """The rows ``(start, source_start, length)``, with those that touch on one diagonal as one."""
+    starts, diagonals, ends = matches[:, 0], matches[:, 1] - matches[:, 0], matches[:, 0] + matches[:, 2]
+    order = np.lexsort((starts, diagonals))
+    starts, diagonals, ends = starts[order], diagonals[order], ends[np.lexsort((ends, diagonals))]
+    heads, counts = segments(diagonals, (starts > np.roll(ends, 1)).cumsum())
+    return np.column_stack([starts[heads], (starts + diagonals)[heads], ends[heads + counts - 1] - starts[heads]])
+
+
 def merge_anchors(matches: np.ndarray) -> list[Anchor]:
-    """Fuse the rows ``(start, source_start, length)`` that touch on one diagonal, and sort them."""
-    if len(matches) == 1:
-        return [tuple(matches[0].tolist())]
-    matches = matches.astype(np.int64)
-    along_diagonals = ((matches[:, 1] - matches[:, 0]) << 32) + matches[:, 0]
-    order = along_diagonals.argsort()
-    matches, begins = matches[order], along_diagonals[order]
-    ends = np.maximum.accumulate(begins + matches[:, 2])
-    heads = np.flatnonzero(np.append(True, begins[1:] > ends[:-1]))
-    lengths = np.maximum.reduceat(ends, heads) - begins[heads]
-    return sorted(zip(matches[heads, 0].tolist(), matches[heads, 1].tolist(), lengths.tolist()))
+    """The :func:`fused` rows as sorted anchors."""
+    return sorted(map(tuple, fused(matches).tolist()))
 
 
 def fewest_covering(spans: Sequence[tuple[int, int]]) -> list[int]:
@@ -123,104 +131,11 @@ def chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
-def _wavefronts(text: Words, source: Words) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2, ... edits, how far into ``text`` each diagonal reaches (Ukkonen, 1985)."""
-    front, size, source_size = {0: 0}, len(text), len(source)
-    while front:
-        following = {}
-        for diagonal, at in front.items():
-            while at < size and at + diagonal < source_size and text[at] == source[at + diagonal]:
-                at += 1
-            front[diagonal] = at
-            for onto, reach in ((diagonal - 1, at + 1), (diagonal, at + 1), (diagonal + 1, at)):
-                if following.get(onto, -1) < reach <= size and reach + onto <= source_size:
-                    following[onto] = reach
-        yield front
-        front = following
-
-
-def edit_distance(text: Words, source: Words) -> int:
-    """The fewest words to insert, delete or replace."""
-    if text == source:
-        return 0
-    goal = len(source) - len(text)
-    return next(edits for edits, front in enumerate(_wavefronts(text, source)) if front.get(goal) == len(text))
-
-
-def _open_end(text: Words, source: Words, patience: int) -> tuple[int, int, int]:
-    """How far two texts that start together stay alike: the words of each, and the edits."""
-    best_gain, best = 0, (0, 0, 0)
-    for edits, front in enumerate(_wavefronts(text, source)):
-        for diagonal, at in front.items():
-            if (gain := min(at, at + diagonal) - _EDIT_COST * edits) > best_gain:
-                best_gain, best = gain, (at, at + diagonal, edits)
-        if edits >= best[2] + patience:
-            break
-    return best
-
-
-def _exact_runs(text: Words, source: Words, chain: Sequence[Anchor]) -> list[Alignment]:
-    """The anchors grown in both directions for as long as the words are equal."""
-    runs = []
-    for start, source_start, _ in chain:
-        shift, end = source_start - start, start
-        if runs and runs[-1].source_start - runs[-1].start == shift and start < runs[-1].end:
-            continue
-        while min(start, start + shift) > 0 and text[start - 1] == source[start + shift - 1]:
-            start -= 1
-        stop = min(len(text), len(source) - shift)
-        while end < stop and text[end] == source[end + shift]:
-            end += 1
-        if end > start:
-            runs.append(Alignment(start, end, start + shift, end + shift, 0))
-    return runs
-
-
-def _without_overlaps(runs: Sequence[Alignment]) -> list[Alignment]:
-    path = list(runs[:1])
-    for run in runs[1:]:
-        overlap = max(path[-1].end - run.start, path[-1].source_end - run.source_start, 0)
-        if overlap < run.end - run.start:
-            path.append(run._replace(start=run.start + overlap, source_start=run.source_start + overlap))
-    return path
-
-
-def _with_ends(core: Alignment, before: Sequence[int], after: Sequence[int]) -> Alignment:
-    return Alignment(
-        core.start - before[0],
-        core.end + after[0],
-        core.source_start - before[1],
-        core.source_end + after[1],
-        core.edits + before[2] + after[2],
-    )
-
-
-def _widened(text: Words, source: Words, core: Alignment, patience: int) -> Alignment:
-    before = _open_end(text[: core.start][::-1], source[: core.source_start][::-1], patience)
-    after = _open_end(text[core.end :], source[core.source_end :], patience)
-    return _with_ends(core, before, after)
-
-
-def _similar_parts(text: Words, source: Words, path: list[Alignment], least: float) -> Iterator[Alignment]:
-    """A path of exact runs as one alignment, or cut at its costliest gaps until each part is similar enough."""
-    costs = [edit_distance(text[a.end : b.start], source[a.source_end : b.source_start]) for a, b in pairwise(path)]
-    parts = [(0, len(path) - 1)] if path else []
-    while parts:
-        low, high = parts.pop()
-        first, last = path[low], path[high]
-        core = Alignment(first.start, last.end, first.source_start, last.source_end, sum(costs[low:high]))
-        attempts = (_widened(text, source, core, patience) for patience in (_PATIENCE, 0))
-        if accepted := next((each for each in attempts if each.similarity >= least), None):
-            yield accepted
-        else:
-            worst = max(range(low, high), key=costs.__getitem__)
-            parts += [(low, worst), (worst + 1, high)]
-
-
 def may_be_in_passage(is_shared: np.ndarray, k: int, min_words: int, min_similarity: float) -> np.ndarray:
     """Which k-mers of a text lie in a stretch that shares enough of them to be a passage.
 
-    An edit spoils at most ``k`` k-mers, so no passage is ruled out.
+    An edit spoils at most ``k`` k-mers, so no passage is ruled out. Texts can be judged end to end: no stretch
+    crosses an entry that is more negative than any text is long.
     """
     allowed = k * (1 - min_similarity)
     places = np.arange(len(is_shared) + 1)
@@ -230,68 +145,335 @@ def may_be_in_passage(is_shared: np.ndarray, k: int, min_words: int, min_similar
     return (np.maximum.accumulate(ends * (ends - places > min_words - k)) > places)[:-1]
 
 
-def _shared_word_pairs(text: Words, source: Words) -> np.ndarray:
-    here, there = ((words[:-1] << 32) + words[1:] for words in (np.array(text, np.int64), np.array(source, np.int64)))
-    there.sort()
-    return there.take(there.searchsorted(here), mode="clip") == here
+def _diagonals(front: np.ndarray) -> np.ndarray:
+    return np.arange(front.shape[1]) - front.shape[1] // 2
+
+
+def _in_portions(function: Callable[..., np.ndarray], stretches: np.ndarray, *arguments: int) -> np.ndarray:
+    portions = np.array_split(stretches, len(stretches) // _FRONTS_AT_ONCE + 1)
+    return np.concatenate([function(portion, *arguments) for portion in portions])
+
+
+def _few_at_a_time(runs: np.ndarray) -> Iterator[np.ndarray]:
+    return (runs[low : low + _RUNS_AT_ONCE] for low in range(0, len(runs), _RUNS_AT_ONCE))
+
 
+class _Texts:
+    """A text and a source, compared in many stretches at once and ``width`` words at a time.
+
+    A stretch is a row of start, source start, words and source words. Each text is followed by its mirror image,
+    so that a stretch that is read backwards is one like any other.
+    """
+
+    def __init__(self, text: Words, source: Words, width: int) -> None:
+        self._width, self._mirrors = width, (2 * len(text), 2 * len(source))
+        self._number = np.min_scalar_type(2 * width + 1)
+        self._text, self._source = (
+            np.lib.stride_tricks.sliding_window_view(np.pad(np.concatenate([words, words[::-1]]), (0, width)), width)
+            for words in (text, source)
+        )
+
+    def outward(self, cores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The stretches from the start of each alignment back to its bounds, and then those from each end onward."""
+        starts, ends = cores[:, [0, 2]], cores[:, [1, 3]]
+        return np.block([[self._mirrors - starts, starts - bounds[:, [0, 2]]], [ends, bounds[:, [1, 3]] - ends]])
+
+    def equal_words(self, starts: np.ndarray, source_starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """How many words in a row are equal from each pair of starts, up to its limit."""
+        counts, live = np.zeros(len(starts), int), np.flatnonzero(limits > 0)
+        live = live[self._text[:, 0][starts[live]] == self._source[:, 0][source_starts[live]]]
+        while len(live):
+            differs = self._text[starts[live] + counts[live]] != self._source[source_starts[live] + counts[live]]
+            first = differs.argmax(axis=1)
+            stops = differs[np.arange(len(live)), first]
+            counts[live] = np.minimum(counts[live] + np.where(stops, first, self._width), limits[live])
+            live = live[~stops & (counts[live] < limits[live])]
+        return counts
+
+    def _wavefront(self, stretches: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
+        """With no edit, or one more than ``previous``: how far each diagonal reaches, or -1 (Ukkonen, 1985)."""
+        start, source_start, size, source_size = stretches.T[:, :, None]
+        if previous is None:
+            front = np.zeros((len(stretches), 1), int)
+        else:
+            has_source = previous + _diagonals(previous) < source_size
+            further = np.where((previous >= 0) & (previous < size), previous + 1, -1)
+            front = np.hstack([further, np.full((len(stretches), 2), -1)])
+            np.maximum(front[:, 1:-1], np.where(has_source, further, -1), out=front[:, 1:-1])
+            np.maximum(front[:, 2:], np.where(has_source, previous, -1), out=front[:, 2:])
+        there = front + _diagonals(front)
+        limits = np.minimum(size - front, source_size - there) * (front >= 0)
+        slides = self.equal_words((start + front).ravel(), (source_start + there).ravel(), limits.ravel())
+        return front + slides.reshape(front.shape)
+
+    def edit_distances(self, stretches: np.ndarray) -> np.ndarray:
+        """The fewest words to insert, delete or replace in each stretch."""
+        distances, live, front = np.zeros(len(stretches), int), np.arange(len(stretches)), None
+        while len(live):
+            left = stretches[live]
+            front = self._wavefront(left, front)
+            goes_on = ~((front == left[:, [2]]) & (front + _diagonals(front) == left[:, [3]])).any(axis=1)
+            live, front = live[goes_on], front[goes_on]
+            distances[live] += 1
+        return distances
+
+    def open_ends(self, stretches: np.ndarray, patience: int) -> np.ndarray:
+        """How far the texts stay alike in each stretch: the words of each, and the edits."""
+        best, best_gains = np.zeros((len(stretches), 3), int), np.zeros(len(stretches), int)
+        live, front = np.arange(len(stretches)), None
+        for edits in count():
+            if not len(live):
+                break
+            front = self._wavefront(stretches[live], front)
+            gains = front + (np.minimum(_diagonals(front), 0) - _EDIT_COST * edits)
+            tops = gains.argmax(axis=1)
+            rows = np.flatnonzero(gains[np.arange(len(live)), tops] > best_gains[live])
+            words, best_gains[live[rows]] = front[rows, tops[rows]], gains[rows, tops[rows]]
+            best[live[rows]] = np.column_stack([words, words + tops[rows] - edits, np.full(len(rows), edits)])
+            goes_on = edits < best[live, 2] + patience
+            live, front = live[goes_on], front[goes_on]
+        return best
+
+    def _beginnings(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first words of both texts with a column per stretch, filled up with words that differ."""
+        text, source = self._text[stretches[:, 0]].T.copy(), self._source[stretches[:, 1]].T.copy()
+        steps = np.arange(self._width, dtype=self._number)[:, None]
+        words, source_words = np.minimum(stretches[:, 2:], self._width).T.astype(self._number, order="C")
+        return text * (steps < words), source * (steps < source_words) + (steps >= source_words)
+
+    def _anti_diagonals(self, stretches: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """For each total of words and source words: the range of the words, and where the last ones are equal.
+
+        In a table of distances such cells do not depend on each other, so they can be filled at once.
+        """
+        (text, source), width = self._beginnings(stretches), self._width
+        backwards = source[::-1].copy()
+        for total in range(2, 2 * width + 1):
+            low, high = max(total - width, 1), min(total, width + 1)
+            is_equal = text[low - 1 : high - 1] == backwards[width - total + low : width - total + high]
+            yield total, low, high, is_equal.view(np.uint8)
+
+    def common_words(self, stretches: np.ndarray) -> np.ndarray:
+        """The longest common subsequence of the first so many words of both texts, by words and stretch."""
+        older, old, new, common = np.zeros((4, self._width + 1, len(stretches)), self._number)
+        for total, low, high, is_equal in self._anti_diagonals(stretches):
+            cells = np.add(older[low - 1 : high - 1], is_equal, out=new[low:high])
+            np.maximum(cells, old[low - 1 : high - 1], out=cells)
+            np.maximum(cells, old[low:high], out=cells)
+            if total % 2 == 0:
+                common[total // 2] = new[total // 2]
+            older, old, new = old, new, older
+        return common
+
+    def edit_tables(self, stretches: np.ndarray) -> np.ndarray:
+        """The edit distances of all beginnings of the stretches, by words, source words and stretch.
+
+        A beginning that does not end on equal words has the greatest number of the type instead.
+        """
+        width = self._width
+        tables = np.empty((width + 1, width + 1, len(stretches)), self._number)
+        tables[0] = tables[:, 0] = np.iinfo(self._number).max
+        tables[0, 0] = 0
+        cells = tables.reshape(-1, len(stretches))
+        older, old, new = (np.full(tables.shape[1:], words, self._number) for words in range(3))
+        for total, low, high, is_equal in self._anti_diagonals(stretches):
+            edits = np.minimum(old[low - 1 : high - 1], old[low:high], out=new[low:high])
+            edits += 1
+            np.minimum(edits, older[low - 1 : high - 1] + (1 - is_equal), out=edits)
+            diagonal = cells[low * width + total : high * width + total : width]
+            np.bitwise_or(edits, np.subtract(is_equal, 1, dtype=self._number), out=diagonal)
+            if total <= width:
+                new[0] = new[total] = total
+            older, old, new = old, new, older
+        return tables
 
-def _possible_ends(text: np.ndarray, source: np.ndarray, least: float) -> np.ndarray:
-    """Where two texts that start together may end on equal words, as columns of words, source words and edits.
 
-    The whole table of edit distances is filled. Each word keeps the partner that is best if the text is the
-    longer range, and the one that is best if the source is.
+def edit_distance(text: Words, source: Words) -> int:
+    """The fewest words to insert, delete or replace."""
+    return _Texts(text, source, len(text) + 1).edit_distances(np.array([[0, 0, len(text), len(source)]])).item()
+
+
+def _exact_runs(texts: _Texts, anchors: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The anchors grown in both directions for as long as the words are equal, and the chain of each such run."""
+    starts, source_starts = anchors[:, 0], anchors[:, 1]
+    limits = (bounds[owners][:, [1, 3]] - anchors[:, :2]).min(axis=1)
+    # An anchor grows only as far as the next one on its diagonal, which takes over from there.
+    followed = np.flatnonzero((np.diff(owners) == 0) & (np.diff(source_starts - starts) == 0))
+    limits[followed] = np.diff(starts)[followed]
+    lengths = texts.equal_words(starts, source_starts, limits)
+    is_head = np.ones(len(starts), bool)
+    is_head[followed + 1] = (lengths < limits)[followed]
+    heads, counts = segments(is_head.cumsum())
+    tails, owners = heads + counts - 1, owners[heads]
+    runs = np.zeros((len(heads), 5), int)
+    runs[:, [0, 2]], runs[:, [1, 3]] = anchors[heads, :2], anchors[tails, :2] + lengths[tails, None]
+    before = texts.outward(runs, bounds[owners])[: len(runs)]
+    runs[:, [0, 2]] -= texts.equal_words(before[:, 0], before[:, 1], before[:, 2:].min(axis=1))[:, None]
+    has_words = runs[:, 1] > runs[:, 0]
+    return runs[has_words], owners[has_words]
+
+
+def _without_overlaps(runs: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    path, (heads, counts) = runs.copy(), segments(owners)
+    for head, size in zip(heads[counts > 1].tolist(), counts[counts > 1].tolist()):
+        last_end = last_source_end = 0
+        for at, (start, end, source_start, source_end, _) in enumerate(runs[head : head + size].tolist(), head):
+            if overlap := max(last_end - start, last_source_end - source_start, 0):
+                path[at, 0], path[at, 2] = start + overlap, source_start + overlap
+            if overlap < end - start:
+                last_end, last_source_end = end, source_end
+    has_words = path[:, 1] > path[:, 0]
+    return path[has_words], owners[has_words]
+
+
+def _with_ends(cores: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    before, after = before.T, after.T
+    return cores + np.array([-before[0], after[0], -before[1], after[1], before[2] + after[2]]).T
+
+
+def _similar_parts(
+    texts: _Texts, path: np.ndarray, owners: np.ndarray, bounds: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each chain's path of exact runs as one alignment, or cut at its costliest gaps until each part is similar enough.
+
+    The parts come last first, along with their chains.
     """
-    ends, is_equal = [np.zeros((3, 1), int)], text[:, None] == source
-    if len(rows := np.flatnonzero(is_equal.any(axis=1))):
-        # Edits saved against deleting and inserting every word, which unlike the edits never fall along a row.
-        saved = np.zeros((len(text) + 1, len(source) + 1), int)
-        for above, row, saving in zip(saved, saved[1:], is_equal + 1):
-            np.maximum.accumulate(np.maximum(above[1:], above[:-1] + saving), out=row[1:])
-        source_words = np.arange(1, len(source) + 1)
-        edits = rows[:, None] + 1 + source_words - saved[rows + 1, 1:]
-        for cost in (edits, edits - (1 - least) * source_words):
-            best = np.where(is_equal[rows], cost, np.inf).argmin(axis=1)
-            ends.append([rows + 1, best + 1, edits[np.arange(len(rows)), best]])
-    return np.hstack(ends)
-
-
-def _passage_around(text: Words, source: Words, run: Alignment, min_words: int, least: float) -> Alignment | None:
-    """The best passage that holds an exact run, of all that end within twice ``min_words`` on either side."""
-    text, source, far = np.asarray(text), np.asarray(source), 2 * min_words
-    before = _possible_ends(text[: run.start][::-1][:far], source[: run.source_start][::-1][:far], least)
-    after = _possible_ends(text[run.end :][:far], source[run.source_end :][:far], least)
-    words, source_words, edits = before[:, :, None] + after[:, None, :]
-    size = run.end - run.start
-    longer = np.maximum(words, source_words) + size
-    is_passage = (words + size >= min_words) & ((longer - edits) / longer >= least)
-    if not is_passage.any():
-        return None
-    gains = np.where(is_passage, np.minimum(words, source_words) - _EDIT_COST * edits, -np.inf)
-    left, right = np.unravel_index(gains.argmax(), gains.shape)
-    return _with_ends(run, before[:, left].tolist(), after[:, right].tolist())
+    gaps, costs = np.flatnonzero(np.diff(owners) == 0), np.zeros(len(path), int)
+    ends = path[gaps][:, [1, 3]]
+    costs[gaps] = _in_portions(texts.edit_distances, np.hstack([ends, path[gaps + 1][:, [0, 2]] - ends]))
+    spent, (lows, counts) = costs.cumsum() - costs, segments(owners)
+    highs, parts = lows + counts - 1, np.zeros_like(path)
+    while len(lows):
+        cores = path[lows]
+        cores[:, [1, 3]], cores[:, 4] = path[highs][:, [1, 3]], spent[highs] - spent[lows]
+        for patience in (_PATIENCE, 0):
+            open_ends = _in_portions(texts.open_ends, texts.outward(cores, bounds[owners[lows]]), patience)
+            widened = _with_ends(cores, *np.split(open_ends, 2))
+            fails = similarities(widened) < least
+            parts[lows[~fails]] = widened[~fails]
+            lows, highs, cores = lows[fails], highs[fails], cores[fails]
+        worst = np.array([low + costs[low:high].argmax() for low, high in zip(lows, highs)], int)
+        lows, highs = np.append(lows, worst + 1), np.append(worst, highs)
+    accepted = np.flatnonzero(parts[:, 1])[::-1]
+    return parts[accepted], owners[accepted]
+
+
+def _possible_ends(table: np.ndarray, words: np.ndarray, least: float) -> np.ndarray:
+    """Where a stretch may end on equal words after any of so many ``words``, as rows of words, source words and edits.
+
+    Each word keeps the partner that is best if the text is the longer range, and the one that is best if the source is.
+    """
+    edits = table[words]
+    nearest, further = edits.argmin(axis=1), (edits - (1 - least) * np.arange(edits.shape[1])).argmin(axis=1)
+    (others,) = (further != nearest).nonzero()
+    rows, partners = np.concatenate([np.arange(len(words)), others]), np.concatenate([nearest, further[others]])
+    ends = np.array([words[rows], partners, edits[rows, partners]]).T
+    return ends[ends[:, 2] < np.iinfo(table.dtype).max]
 
 
-def align(
-    text: Words, source: Words, chain: Sequence[Anchor], min_words: int, min_similarity: float
-) -> list[Alignment]:
-    """The passages along a chain that are long and similar enough. No long exact run is left uncovered.
+def _hopeful_ends(credit: np.ndarray, sizes: np.ndarray, min_words: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that may lie in a passage, and for each of their sides whether it may end after so many words.
 
-    A passage starts and ends on equal words. Following the chain finds most of them quickly, and around each
+    ``credit`` is, by words and stretch, at least the edits that a side is allowed less those that it takes.
+    """
+    steps, credit = np.arange(len(credit))[:, None], credit.reshape(len(credit), 2, len(sizes))
+    needed = -(1 - least) * sizes - _ROUNDING
+    # One of the two sides has at least half of the missing words.
+    longer_side = np.where(2 * steps[:, None] >= min_words - sizes, credit, -np.inf).max(axis=0)
+    runs = np.flatnonzero((longer_side + credit.max(axis=0)[::-1] >= needed).any(axis=0))
+    credit = credit[:, :, runs]
+    other_side = np.maximum.accumulate(credit[::-1, ::-1])[::-1]
+    missing = np.maximum(min_words - sizes[runs] - steps, 0)[:, None]
+    is_hopeful = (credit + np.take_along_axis(other_side, missing, axis=0) >= needed[runs]).T
+    has_ends = is_hopeful.any(axis=(1, 2))
+    return runs[has_ends], is_hopeful[has_ends]
+
+
+def _hopeful_runs(texts: _Texts, runs: np.ndarray, bounds: np.ndarray, min_words: int, least: float) -> np.ndarray:
+    """The indices of the runs with enough common words around them. Any other word is an edit, so none is lost."""
+    common = texts.common_words(texts.outward(runs, bounds))
+    credit = common - least * np.arange(len(common))[:, None]
+    return _hopeful_ends(credit, runs[:, 1] - runs[:, 0], min_words, least)[0]
+
+
+def _passages_around(
+    texts: _Texts, runs: np.ndarray, bounds: np.ndarray, min_words: int, least: float
+) -> Iterator[tuple[int, Alignment]]:
+    """By index, the best passage that holds an exact run, of all that end within twice ``min_words`` on either side."""
+    stretches, sizes = texts.outward(runs, bounds), runs[:, 1] - runs[:, 0]
+    tables = texts.edit_tables(stretches)
+    # The source's range exceeds the text's by no more than the edits.
+    credit = (1 - least) * np.arange(len(tables))[:, None] - least * tables.min(axis=1)
+    for at, may_end in zip(*_hopeful_ends(credit, sizes, min_words, least)):
+        before, after = (
+            _possible_ends(tables[:, : stretches[side, 3] + 1, side], steps[steps <= stretches[side, 2]], least)
+            for side, steps in zip((at, at + len(runs)), map(np.flatnonzero, may_end))
+        )
+        words, source_words, edits = before.T[:, :, None] + after.T[:, None, :]
+        longer = np.maximum(words, source_words) + sizes[at]
+        is_passage = (words + sizes[at] >= min_words) & ((longer - edits) / longer >= least)
+        if is_passage.any():
+            gains = np.where(is_passage, np.minimum(words, source_words) - _EDIT_COST * edits, -np.inf)
+            left, right = divmod(gains.argmax(), len(after))
+            yield at, Alignment(*_with_ends(runs[at], before[left], after[right]).tolist())
+
+
+def _is_inside(runs: np.ndarray, owners: np.ndarray, others: np.ndarray, other_owners: np.ndarray) -> np.ndarray:
+    """Whether the words of each run lie within one of some other alignments of its chain."""
+    starts, ends = (owners << 32) + runs[:, :2].T
+    other_starts, other_ends = (other_owners << 32) + others[:, :2].T
+    order = other_starts.argsort()
+    reached = np.maximum.accumulate(np.append(0, other_ends[order]))
+    return reached[other_starts[order].searchsorted(starts, "right")] >= ends
+
+
+def align_chains(
+    text: Words,
+    source: Words,
+    anchors: np.ndarray,
+    owners: np.ndarray,
+    bounds: np.ndarray,
+    min_words: int,
+    min_similarity: float,
+) -> dict[int, list[Alignment]]:
+    """The passages along each chain that are long and similar enough. No long exact run is left uncovered.
+
+    ``anchors`` holds one chain after the other, and ``owners`` the number of each anchor's chain. A chain is
+    aligned within its row of ``bounds``: start, end, source start and source end.
+
+    A passage starts and ends on equal words. Following a chain finds most of them quickly, and around each
     exact run that this leaves out, every start and end is tried.
     """
-    is_possible = may_be_in_passage(_shared_word_pairs(text, source), 2, min_words, min_similarity)
-    if not is_possible.any():
-        return []
-    runs, found = _exact_runs(text, source, chain), []
-    for passage in [*_similar_parts(text, source, _without_overlaps(runs), min_similarity), *runs]:
-        known = any(other.start <= passage.start and passage.end <= other.end for other in found)
-        if passage.end - passage.start >= min_words and not known:
-            found.append(passage)
-    for run in runs:
-        known = any(other.start <= run.start and run.end <= other.end for other in found)
-        if not known and is_possible[max(run.start - 1, 0) : run.end].any():
-            if passage := _passage_around(text, source, run, min_words, min_similarity):
-                found = [other for other in found if other.start < passage.start or passage.end < other.end]
-                found.append(passage)
+    texts, found = _Texts(text, source, 2 * min_words), {}
+
+    def is_known(owner: int, start: int, end: int) -> bool:
+        return owner in found and any(other.start <= start and end <= other.end for other in found[owner])
+
+    runs, owners = _exact_runs(texts, anchors, owners, bounds)
+    parts, part_owners = _similar_parts(texts, *_without_overlaps(runs, owners), bounds, min_similarity)
+    is_long = parts[:, 1] - parts[:, 0] >= min_words
+    parts, part_owners = parts[is_long], part_owners[is_long]
+    is_left, is_long = ~_is_inside(runs, owners, parts, part_owners), runs[:, 1] - runs[:, 0] >= min_words
+    long, short = np.flatnonzero(is_left & is_long), np.flatnonzero(is_left & ~is_long)
+    for owner, fields in zip(np.append(part_owners, owners[long]).tolist(), np.vstack([parts, runs[long]]).tolist()):
+        if not is_known(owner, fields[0], fields[1]):
+            found.setdefault(owner, []).append(Alignment(*fields))
+    hopeful = [
+        run
+        for some in _few_at_a_time(short)
+        for run in some[_hopeful_runs(texts, runs[some], bounds[owners[some]], min_words, min_similarity)]
+    ]
+    for some in _few_at_a_time(np.array(hopeful)):
+        for at, passage in _passages_around(texts, runs[some], bounds[owners[some]], min_words, min_similarity):
+            if not is_known(owner := int(owners[some[at]]), *runs[some[at], :2]):
+                kept = [each for each in found.get(owner, []) if each.start < passage.start or passage.end < each.end]
+                found[owner] = [*kept, passage]
     return found
+
+
+def align(
+    text: Words, source: Words, chain: Sequence[Anchor], min_words: int, min_similarity: float
+) -> list[Alignment]:
+    """What :func:`align_chains` finds along a single chain between two whole texts."""
+    owners, bounds = np.zeros(len(chain), int), np.array([[0, len(text), 0, len(source)]])
+    return align_chains(text, source, np.array(chain), owners, bounds, min_words, min_similarity).get(0, [])

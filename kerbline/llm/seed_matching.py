@@ -1,37 +1,90 @@
 """Matching each seed of a corpus with its first occurrence, when there are as many seeds as words.
 
-Seeds are dealt into buckets by their value and travel in packed pieces, which costs far less than a row
-each. A seed that is frequent enough to overfill its bucket goes through a salted join instead.
+Documents are stored in blocks of neighbouring ids. A block reports each of its different seeds once, so even the
+most frequent seed overfills no bucket, and learns where those that other blocks have too occur first.
 
-Tables are numpy arrays with one row per field. Seeds have ``_SEED_FIELDS`` and matches ``_MATCH_FIELDS``.
+Reports and answers are rows of 64-bit integers. They travel in packed pieces, which costs far less than a Spark
+row each. A batch is cut into a fixed number of pieces, and more buckets than that are reached in several passes.
 """
 
 import functools
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbline.llm.segments import segments
 from kerbline.llm.tasks import map_batches, values
-from kerbline.operators import salting
+from kerbline.operators.ordering import with_running_totals
 from kerbline.sources.scratch import frees_scratch, materialize
 
-SEEDS_PER_BUCKET = 250_000
+SEEDS_PER_BUCKET = 2_500_000
+FAN_OUT = 256
+
+# A block has fewer words than a bucket has seeds, since one word may start many seeds.
+_SEEDS_PER_WORD = 10
+_WORDS_PER_SLOT = 32
 
-_SEED_FIELDS = ("seed", "doc_id", "start", "length")
-_MATCH_FIELDS = ("doc_id", "source_id", "start", "source_start", "length", "count")
-_SEEDS = ", ".join(f"{name} long" for name in _SEED_FIELDS)
 _PIECES = "bucket long, piece binary"
+_REPORT = ("seed", "place_and_is_repeated")
+_ANSWER = ("block", "seed", "first_and_is_common")
+
+
+class Seeds(NamedTuple):
+    """The seeds of a block, each with its place and the number of words that it stands for."""
+
+    hashes: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
 
-# A sample tells which seeds are hot. That decides only the way they take, and never their matches.
-_SAMPLED_PER_HOT_SEED = 500
-_MAX_HOT_SEEDS = 10_000
 
-Seeder = Callable[..., Iterable[np.ndarray]]
+Seeder = Callable[..., Seeds]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Gives each word of a corpus one number, its place, which rises with the document's id and then along its text.
+
+    Documents take up slots in proportion to their words. A place holds the number of a document's first slot, and
+    in its low ``start_bits`` the index of the word. The place of a document's first word is its origin.
+    """
+
+    words: int
+    start_bits: int
+    slots_per_block: int
+    blocks: int
+
+    def origin(self, places: np.ndarray) -> np.ndarray:
+        """The origin of the document of each place."""
+        return places >> self.start_bits << self.start_bits
+
+    def block(self, places: np.ndarray) -> np.ndarray:
+        """The block of each place."""
+        return (places >> self.start_bits) // self.slots_per_block
+
+
+def lay_out(sizes: DataFrame, spacing: int) -> tuple[Layout, DataFrame]:
+    """From the ``doc_id`` and ``words`` of stored documents, their layout and each one's ``block`` and ``origin``.
+
+    Places of different documents are more than ``spacing`` apart.
+    """
+    slots = F.ceil(F.col("words") / _WORDS_PER_SLOT)
+    words, longest, total = (each or 0 for each in sizes.agg(F.sum("words"), F.max("words"), F.sum(slots)).first())
+    per_block = SEEDS_PER_BUCKET // (_SEEDS_PER_WORD * _WORDS_PER_SLOT) + 1
+    layout = Layout(words, (longest + spacing).bit_length(), per_block, total // per_block + 1)
+    if total.bit_length() + layout.start_bits > 62:
+        raise ValueError(f"A corpus of {words} words with a text of {longest} has too many places for 64 bits")
+    first = F.col("slots_so_far") - slots
+    return layout, with_running_totals(sizes, [], ["doc_id"], {"slots_so_far": slots}).select(
+        "doc_id", F.floor(first / per_block).alias("block"), F.shiftleft(first, layout.start_bits).alias("origin")
+    )
 
 
 def scrambled(numbers: np.ndarray) -> np.ndarray:
@@ -43,110 +96,117 @@ def scrambled(numbers: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def seed_table(identifier: int, seeds: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The seeds of one document, each standing for ``length`` words from its start."""
-    table = np.empty((len(_SEED_FIELDS), len(seeds)), np.int64)
-    table[0], table[1], table[2], table[3] = seeds, identifier, starts, length
-    return table
-
-
-def _heads(keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
-
+def _share(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """A number below ``shares`` from the low 32 bits of each hash."""
+    return (hashes & 0xFFFFFFFF) * shares >> 32
 
-def _grouped(table: np.ndarray, keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
-    order = keys.argsort(kind="stable")
-    for members in np.split(order, _heads(keys[order]))[1:]:
-        yield int(keys[members[0]]), table.take(members, axis=1)
 
+def _unpacked(pieces: pa.Table | pa.RecordBatch, fields: tuple) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces["piece"].to_pylist()), np.int64).reshape(-1, len(fields))
 
-def _packed(table: np.ndarray, buckets: int) -> list[tuple]:
-    """The columns of ``_PIECES`` for a table that is dealt out by its first field."""
-    keys = (scrambled(table[0]) % buckets).astype(np.min_scalar_type(buckets))
-    return list(zip(*((bucket, part.tobytes()) for bucket, part in _grouped(table, keys))))
 
+def _as_table(schema: pa.Schema, columns: Sequence) -> pa.Table:
+    return pa.table(list(columns), schema=schema) if columns else schema.empty_table()
 
-def _by_bucket(pieces: DataFrame, fields: tuple, function: Callable[[np.ndarray], list], schema: str) -> DataFrame:
-    """Apply a function that turns the table of one bucket into the columns of ``schema``, or into none."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(piece, np.int64).reshape(len(fields), -1) for piece in group["piece"].to_pylist()]
-        made = function(np.hstack(parts))
-        return pa.table(made, schema=columns) if made else columns.empty_table()
+@dataclass(frozen=True)
+class _Route:
+    """The way of rows with some ``fields`` to their buckets, on which no pass has more than ``fan_out`` branches."""
 
-    return pieces.groupBy("bucket").applyInArrow(run, schema)
+    fields: tuple
+    bucket_of: Callable[[np.ndarray], np.ndarray]
+    buckets: int
+    fan_out: int
 
+    def packed(self, rows: np.ndarray, passes: int = 1) -> list:
+        """The columns of ``_PIECES`` for rows that are dealt out by their first field."""
+        keys = self.bucket_of(rows[:, 0]) % self.fan_out**passes
+        order = keys.astype(np.min_scalar_type(self.buckets)).argsort(kind="stable")
+        rows, keys = rows.take(order, axis=0), keys[order]
+        heads, _ = segments(keys)
+        return [keys[heads], [rows[low:high].tobytes() for low, high in pairwise([*heads.tolist(), len(rows)])]]
 
-def _seeds(seeder: Seeder, is_wanted: Callable[[np.ndarray], np.ndarray] | None, batch: pa.RecordBatch) -> np.ndarray:
-    tables = (table for row in zip(*map(values, batch.columns)) for table in seeder(*row))
-    table = np.hstack([np.empty((len(_SEED_FIELDS), 0), np.int64), *tables])
-    return table.compress(is_wanted(table[0]), axis=1) if is_wanted else table
+    def grouped(self, pieces: DataFrame, passes: int = 1) -> GroupedData:
+        """Packed pieces, divided further until each holds rows of one bucket, and grouped by that."""
+        if self.fan_out**passes >= self.buckets:
+            return pieces.groupBy("bucket")
+        arrived = pieces.repartition("bucket").sortWithinPartitions("bucket")
+        finer = map_batches(arrived, lambda batch: self.packed(_unpacked(batch, self.fields), passes + 1), _PIECES)
+        return self.grouped(finer, passes + 1)
 
 
-def _matched(table: np.ndarray) -> np.ndarray:
-    """The matches among seeds of which the table holds every occurrence."""
-    seeds, ids, starts, lengths = table.take(table[0].argsort(), axis=1)
-    heads = _heads(seeds)
-    counts = np.diff(heads, append=len(seeds))
-    first_ids, last_ids = (extreme.reduceat(ids, heads).repeat(counts) for extreme in (np.minimum, np.maximum))
-    first_starts = np.minimum.reduceat(np.where(ids == first_ids, starts, starts.max()), heads).repeat(counts)
-    later = np.flatnonzero((first_ids < last_ids) & ((ids != first_ids) | (starts != first_starts)))
-    return np.array([field[later] for field in (ids, first_ids, starts, first_starts, lengths, counts.repeat(counts))])
+def _reports(seeds: Seeds, turn: int, turns: int) -> np.ndarray:
+    """A ``_REPORT`` for each different seed of a block whose turn it is."""
+    wanted = np.flatnonzero(_share(seeds.hashes, turns) == turn)
+    order = wanted[seeds.hashes[wanted].argsort()]
+    hashes = seeds.hashes[order]
+    heads, counts = segments(hashes)
+    return np.column_stack([hashes[heads], np.minimum.reduceat(seeds.places[order], heads) << 1 | (counts > 1)])
 
 
-def _hot_seeds(rows: DataFrame, seeder: Seeder) -> np.ndarray:
-    share = min(1.0, _SAMPLED_PER_HOT_SEED / salting.ROWS_PER_SALT)
-    sample = map_batches(rows.sample(share, seed=0), lambda batch: list(_seeds(seeder, None, batch)), _SEEDS)
-    hot = sample.groupBy("seed").count().where(F.col("count") > share * salting.ROWS_PER_SALT)
-    return np.array([row.seed for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_SEEDS)], np.int64)
+def _answers(reports: np.ndarray, layout: Layout) -> np.ndarray:
+    """An ``_ANSWER`` to each of a bucket's reports that stands for a later occurrence of a seed of several blocks."""
+    hashes, marked = reports.take(reports[:, 0].argsort(), axis=0).T
+    _, counts = segments(hashes)
+    shared = np.flatnonzero((counts > 1).repeat(counts))
+    hashes, places, is_repeated = hashes[shared], marked[shared] >> 1, marked[shared] & 1
+    heads, counts = segments(hashes)
+    firsts = np.minimum.reduceat(places, heads).repeat(counts)
+    is_common = (counts + np.add.reduceat(is_repeated, heads) > 2).repeat(counts)
+    answers = np.column_stack([layout.block(places), hashes, firsts << 1 | is_common])
+    return answers.compress((places > firsts) | (is_repeated > 0), axis=0)
 
 
-def _hot_matches(rows: DataFrame, seeder: Seeder, hot: np.ndarray, buckets: int) -> DataFrame:
-    is_hot = functools.partial(np.isin, test_elements=hot)
-    seeds = materialize(map_batches(rows, lambda batch: list(_seeds(seeder, is_hot, batch)), _SEEDS))
-    place = F.struct("doc_id", "start")
-    shared = materialize(
-        seeds.groupBy("seed")
-        .agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id"), F.count("*").alias("count"))
-        .where("first.doc_id < last_id")
-        .selectExpr("seed", "first.doc_id AS source_id", "first.start AS source_start", "count")
-    )
-    joined = salting.salted_join(seeds, shared, ["seed"], "inner", key_counts=shared)
-    later = joined.where("source_id != doc_id OR source_start != start").select(*_MATCH_FIELDS)
-    return map_batches(later, lambda batch: _packed(np.array(batch.columns), buckets), _PIECES)
-
-
-def _other_matches(rows: DataFrame, seeder: Seeder, hot: np.ndarray, buckets: int, turn: int, turns: int) -> DataFrame:
-    def is_wanted(seeds: np.ndarray) -> np.ndarray:
-        return (seeds % turns == turn) & ~np.isin(seeds, hot)
-
-    pieces = map_batches(rows, lambda batch: _packed(_seeds(seeder, is_wanted, batch), buckets), _PIECES)
-    return materialize(_by_bucket(pieces, _SEED_FIELDS, lambda table: _packed(_matched(table), buckets), _PIECES))
+def _matches(seeds: Seeds, answers: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """The matches of a block, and which are common. A seed without an answer is settled within the block."""
+    order = seeds.hashes.argsort()
+    hashes, places = seeds.hashes[order], seeds.places[order]
+    heads, counts = segments(hashes)
+    firsts, lasts = np.minimum.reduceat(places, heads), np.maximum.reduceat(places, heads)
+    known = np.where(firsts < layout.origin(lasts), firsts << 1 | (counts > 2), np.iinfo(np.int64).max)
+    _, answered, elsewhere = answers.take(answers[:, 1].argsort(), axis=0).T
+    known[hashes[heads].searchsorted(answered)] = elsewhere
+    marked = np.empty_like(order)
+    marked[order] = known.repeat(counts)
+    later = np.flatnonzero(marked >> 1 < seeds.places)
+    marked = marked[later]
+    return np.column_stack([seeds.places[later], marked >> 1, seeds.lengths[later]]), marked & 1 > 0
 
 
 @frees_scratch
 def match_seeds(
-    rows: DataFrame,
+    blocks: DataFrame,
+    layout: Layout,
     seeder: Seeder,
-    summary: Callable[[int, np.ndarray], tuple],
+    summary: Callable[..., Sequence],
     schema: str,
     expected_seeds: int,
     turns: int = 1,
 ) -> DataFrame:
-    """Match every later occurrence of a seed that several documents share, and store a ``summary`` per document.
+    """Match every later occurrence of a seed that several documents share, and store a ``summary`` of each block.
 
-    ``seeder`` yields the :func:`seed_table` of each of the stored ``rows``. ``summary`` gets a document's id
-    and a row of source id, start, source start, length and the seed's count for each of its matches. The seeds
-    are shuffled in up to so many ``turns``, so that only a part of them is on disk at a time.
+    ``blocks`` is stored and has one row per ``block``, from whose values ``seeder`` makes its seeds. ``summary``
+    returns the columns of ``schema``, or none. It gets a row of place, first place and length for each match, in
+    the order of the seeds, then whether each one's seed occurs three times or more, and then the block's values.
+    The seeds are shuffled in up to so many ``turns``, so that only a part of them is on disk at a time.
     """
-
-    def summaries(table: np.ndarray) -> list[tuple]:
-        return list(zip(*(summary(identifier, part.T) for identifier, part in _grouped(table[1:], table[0]))))
-
-    hot, buckets = _hot_seeds(rows, seeder), expected_seeds // SEEDS_PER_BUCKET + 1
-    turns = min(turns, buckets)
-    parts = [_other_matches(rows, seeder, hot, buckets, turn, turns) for turn in range(turns)]
-    if len(hot):
-        parts.append(_hot_matches(rows, seeder, hot, buckets))
-    return materialize(_by_bucket(functools.reduce(DataFrame.union, parts), _MATCH_FIELDS, summaries, schema))
+    turns = min(turns, layout.blocks)
+    buckets = max(expected_seeds // (turns * SEEDS_PER_BUCKET) + 1, FAN_OUT)
+    out = _Route(_REPORT, lambda hashes: _share(hashes >> 32, buckets), buckets, FAN_OUT)
+    back = _Route(_ANSWER, lambda block: block, layout.blocks, FAN_OUT)
+    piece_fields, summary_fields = (to_arrow_schema(StructType.fromDDL(each)) for each in (_PIECES, schema))
+
+    def report(turn: int, batch: pa.RecordBatch) -> list:
+        return out.packed(np.vstack([_reports(seeder(*row), turn, turns) for row in zip(*map(values, batch.columns))]))
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        return _as_table(piece_fields, back.packed(_answers(_unpacked(bucket, _REPORT), layout)))
+
+    def summarise(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = [values(column)[0] for column in block.columns]
+        return _as_table(summary_fields, summary(*_matches(seeder(*row), _unpacked(answers, _ANSWER), layout), *row))
+
+    reported = (map_batches(blocks, functools.partial(report, turn), _PIECES) for turn in range(turns))
+    answered = [materialize(out.grouped(pieces).applyInArrow(answer, _PIECES)) for pieces in reported]
+    returned = back.grouped(functools.reduce(DataFrame.union, answered))
+    return materialize(blocks.groupBy("block").cogroup(returned).applyInArrow(summarise, schema))

@@ -15,28 +15,47 @@ they share occurs at a still earlier place too; the passage is then aligned with
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from kerbline.llm.chaining import Anchor, align, chains, fewest_covering, may_be_in_passage, merge_anchors
+from kerbline.llm.chaining import (
+    align_chains,
+    chains,
+    fewest_covering,
+    fused,
+    may_be_in_passage,
+    merge_anchors,
+    similarities,
+)
 from kerbline.llm.documents import doc_id, one_row_per_id, text_bytes
-from kerbline.llm.seed_matching import match_seeds, scrambled, seed_table
-from kerbline.llm.tasks import map_rows
+from kerbline.llm.seed_matching import Layout, Seeds, lay_out, match_seeds, scrambled
+from kerbline.llm.segments import offsets, ranges, segments
+from kerbline.llm.tasks import map_batches, map_rows, values
 from kerbline.operators.salting import broadcast_if_small, salted_join
-from kerbline.sources.scratch import frees_scratch, materialize
+from kerbline.sources.scratch import frees_scratch, materialize, staged
 
 # Two different words share a code once in 65,536 times, and then count as equal in an alignment.
 _CODE = np.dtype("<u2")
 
 _IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
-_RUNS = "doc_id long, anchors array<long>, is_common array<boolean>"
-_CHAINS = "doc_id long, source_id long, anchors array<int>, start int, end int, source_start int, source_end int"
+# Chains between two documents that start within a square of so many words fetch their words together.
+_BUNDLE_WORDS = 512
+
+# The words of sources are fetched in turns, each of so many per word of the corpus, which bounds the disk they take.
+_FETCHED_PER_WORD = 3
+_FETCHED_AT_LEAST = 10_000_000
+_FETCHED = ("codes", "source_codes")
+
+_RUNS = "block long, anchors binary, is_common binary, context_seeds long"
+_BUNDLES = "origin long, source_origin long, start int, source_start int, end int, source_end int, anchors binary"
 _PASSAGES = (
     "doc_id long, start_word int, end_word int, "
     "source_id long, source_start_word int, source_end_word int, similarity double"
@@ -81,138 +100,215 @@ def _encode(settings: PassageSettings, identifier: int, text: bytes) -> Iterator
     words = text.lower().split()
     # A source may be shorter than the passage, by as many words as may be inserted.
     if len(words) >= max(int(settings.min_words * settings.min_similarity), settings.seed_words, 2):
-        yield identifier, np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)).astype(_CODE).tobytes()
+        codes = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)).astype(_CODE)
+        yield identifier, len(codes), codes.tobytes()
+
+
+def _end_to_end(parts: Sequence[bytes], item: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(parts), item), np.fromiter(map(len, parts), int) // item.itemsize
+
 
+def _short_seeds(settings: PassageSettings, _block: int, origins: np.ndarray, texts: Sequence[bytes]) -> Seeds:
+    """Every k-mer of the texts of a block."""
+    codes, words = _end_to_end(texts, _CODE)
+    counts = words - settings.seed_words + 1
+    kmers = _kmers(codes, settings.seed_words)[ranges(offsets(words), counts)]
+    return Seeds(kmers, ranges(origins, counts), np.broadcast_to(settings.seed_words, len(kmers)))
 
-def _run_starts(items: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1], [True]]))
 
+def _common_seeds(settings: PassageSettings, anchors: bytes, is_common: bytes) -> tuple[np.ndarray, ...]:
+    """For each common seed of a block: its place, its first place, and the place after the last seed of its anchor."""
+    starts, source_starts, lengths = np.frombuffer(anchors, np.int64).reshape(-1, 3).T
+    counts, common = lengths - settings.seed_words + 1, np.flatnonzero(np.frombuffer(is_common, bool))
+    anchor_ends = (starts + counts).repeat(counts)
+    return ranges(starts, counts)[common], ranges(source_starts, counts)[common], anchor_ends[common]
 
-def _short_seeds(settings: PassageSettings, identifier: int, codes: bytes) -> Iterator[tuple]:
-    """Every k-mer of a text."""
-    kmers = _kmers(np.frombuffer(codes, _CODE), settings.seed_words)
-    yield seed_table(identifier, kmers, np.arange(len(kmers)), settings.seed_words)
 
+def _partners(settings: PassageSettings, places: np.ndarray, anchor_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each common seed, the index of the first one that it is paired with, and their number."""
+    nearest = places.searchsorted(np.maximum(places + settings.seed_words, anchor_ends))
+    return nearest, np.maximum(places.searchsorted(places + settings.seed_words + settings.window) - nearest, 0)
 
-def _runs(identifier: int, matches: np.ndarray) -> tuple:
+
+def _runs(settings: PassageSettings, matches: np.ndarray, is_common: np.ndarray, block: int, *_: object) -> list:
     """Matches that follow each other word by word in both texts as one anchor, and which matches are common."""
-    matches = matches[np.lexsort((matches[:, 1], matches[:, 2] - matches[:, 1], matches[:, 0], matches[:, 3]))]
-    steps = np.diff(matches[:, :4], axis=0)
-    heads = np.flatnonzero(np.append(True, (steps != (0, 1, 1, 0)).any(axis=1) & steps.any(axis=1)))
-    anchors = matches[heads, :4]
-    anchors[:, 3] += np.maximum.reduceat(matches[:, 1], heads) - anchors[:, 1]
-    return identifier, anchors.ravel(), matches[:, 4] > 2
+    heads, counts = segments(*(matches[:, :2].T - np.arange(len(matches))))
+    anchors = matches[heads]
+    anchors[:, 2] += counts - 1
+    packed = anchors.tobytes(), is_common.tobytes()
+    places, _, anchor_ends = _common_seeds(settings, *packed)
+    return [[each] for each in (block, *packed, len(places) + _partners(settings, places, anchor_ends)[1].sum())]
 
 
-def _context_seeds(
-    settings: PassageSettings, identifier: int, anchors: np.ndarray, is_common: np.ndarray
-) -> Iterator[tuple]:
+def _context_seeds(settings: PassageSettings, _block: int, anchors: bytes, is_common: bytes) -> Seeds:
     """Pairs of nearby common seeds, and stretches of ``min_words`` that have no others.
 
     A seed is known by its first place. What lies within one anchor has met its first occurrence already.
     """
-    source_ids, starts, source_starts, lengths = anchors.reshape(-1, 4).T
-    counts = lengths - settings.seed_words + 1
-    anchor = np.repeat(np.arange(len(counts)), counts)[is_common]
-    offsets = np.flatnonzero(is_common) - (counts.cumsum() - counts)[anchor]
-    order = (starts[anchor] + offsets).argsort()
-    anchor, offsets = anchor[order], offsets[order]
-    starts = starts[anchor] + offsets
-    seeds = scrambled(scrambled(source_ids)[anchor] + source_starts[anchor] + offsets)
-
-    nearest = starts.searchsorted(starts + settings.seed_words)
-    partners = nearest[:, None] + np.arange(settings.window)
-    is_near = partners < starts.searchsorted(starts + settings.seed_words + settings.window)[:, None]
-    first, step = np.nonzero(is_near & (anchor.take(partners, mode="clip") != anchor[:, None]))
-    if len(first):
-        pairs = scrambled(seeds)[first] + seeds[partners[first, step]]
-        yield seed_table(identifier, pairs, starts[first], settings.seed_words)
+    places, firsts, anchor_ends = _common_seeds(settings, anchors, is_common)
+    seeds, (nearest, counts) = scrambled(firsts), _partners(settings, places, anchor_ends)
+    pairs = scrambled(seeds).repeat(counts) + seeds[ranges(nearest, counts)]
 
     span = settings.seeds_per_passage - 1
-    whole = np.flatnonzero((starts[span:] - starts[:-span] == span) & (anchor[span:] != anchor[:-span]))
-    if len(whole):
-        yield seed_table(identifier, _kmers(seeds, span + 1)[whole], starts[whole], settings.min_words)
+    whole = np.flatnonzero((places[span:] - places[:-span] == span) & (places[span:] >= anchor_ends[:-span]))
+    return Seeds(
+        np.append(pairs, _kmers(seeds, span + 1)[whole]) if len(whole) else pairs,
+        np.append(places.repeat(counts), places[whole]),
+        np.array([settings.seed_words, settings.min_words], np.int32).repeat([len(pairs), len(whole)]),
+    )
 
 
-def _anchors(codes: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document, its matches with earlier places as a flat list of source id, start, source start and length."""
-    words = (codes.agg(F.sum(F.length("all_codes"))).first()[0] or 0) // _CODE.itemsize
-    short = match_seeds(codes, functools.partial(_short_seeds, settings), _runs, _RUNS, words, turns=3)
-    in_context = match_seeds(short, functools.partial(_context_seeds, settings), _runs, _RUNS, words, turns=2)
-    return short.union(in_context).groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+def _context_runs(matches: np.ndarray, length: int) -> np.ndarray:
+    """Like :func:`_runs` for the matches of one length, of which a place may have several."""
+    to_one_word = (0, 0, length - 1)
+    return fused(matches[matches[:, 2] == length] - to_one_word) + to_one_word
 
 
-def _promising(matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
+def _promising(matches: np.ndarray, layout: Layout, settings: PassageSettings) -> np.ndarray:
     """The matches in stretches where enough seeds occurred before, in whichever source, to allow a passage."""
-    starts, ends = matches[:, 1], matches[:, 1] + matches[:, 3] - settings.seed_words + 1
-    size = ends.max(initial=0) + settings.min_words
-    is_shared = (np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)).cumsum() > 0
-    is_possible = may_be_in_passage(is_shared, settings.seed_words, settings.min_words, settings.min_similarity)
-    return matches[is_possible[starts]]
-
-
-def _fused(matches: np.ndarray) -> list[tuple[int, Anchor]]:
     matches = matches[matches[:, 0].argsort()]
-    by_source = np.split(matches, _run_starts(matches[:, 0])[1:-1]) if len(matches) else []
-    return [(int(rows[0, 0]), anchor) for rows in by_source for anchor in merge_anchors(rows[:, 1:])]
-
-
-def _by_source(matches: np.ndarray, settings: PassageSettings) -> dict[int, list[Anchor]]:
-    """Each source's sorted anchors. A long seed is a passage in itself, so those that add no word are left out."""
-    is_long = matches[:, 3] == settings.min_words
-    long, anchors = _fused(matches[is_long]), {}
-    needed = [long[at] for at in fewest_covering([(start, start + length) for _, (start, _, length) in long])]
-    for source_id, anchor in _fused(matches[~is_long]) + needed:
-        anchors.setdefault(source_id, []).append(anchor)
-    return anchors | {source_id: merge_anchors(np.array(anchors[source_id])) for source_id in dict(needed)}
-
-
-def _chain(settings: PassageSettings, identifier: int, matches: np.ndarray) -> Iterator[tuple]:
-    matches = matches.reshape(-1, 4)
-    for source_id, anchors in _by_source(_promising(matches[matches[:, 0] < identifier], settings), settings).items():
-        for chain in chains(anchors, settings.reach):
-            start, source_start = (max(place - settings.reach, 0) for place in chain[0][:2])
-            end, source_end = (place + chain[-1][2] + settings.reach for place in chain[-1][:2])
-            local = [each for at, there, length in chain for each in (at - start, there - source_start, length)]
-            yield identifier, source_id, local, start, end, source_start, source_end
+    origins = layout.origin(matches[:, 0])
+    starts, seeds, (heads, counts) = matches[:, 0] - origins, matches[:, 2] - settings.seed_words + 1, segments(origins)
+    sizes = np.maximum.reduceat(starts + seeds, heads) + settings.min_words + 1
+    starts, size = starts + offsets(sizes).repeat(counts), sizes.sum()
+    shared = np.sign((np.bincount(starts, minlength=size) - np.bincount(starts + seeds, minlength=size)).cumsum())
+    shared[sizes.cumsum() - 1] = -size
+    is_possible = may_be_in_passage(shared, settings.seed_words, settings.min_words, settings.min_similarity)
+    return matches[is_possible[starts]]
 
 
-def _align(
+def _needed(matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    """The matches as anchors. A long seed is a passage in itself, so those that add no word are left out."""
+    is_long = matches[:, 2] == settings.min_words
+    long = merge_anchors(matches[is_long])
+    needed = [long[at] for at in fewest_covering([(start, start + length) for start, _, length in long])]
+    return fused(np.vstack([matches[~is_long], np.array(needed, np.int64).reshape(-1, 3)]))
+
+
+def _chained(anchors: np.ndarray, layout: Layout, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors chain after chain, and how many each chain has."""
+    origins = layout.origin(anchors[:, :2])
+    order = np.lexsort((anchors[:, 1], anchors[:, 0], origins[:, 1], origins[:, 0]))
+    anchors, origins = anchors[order], np.pad(origins[order], ((0, 0), (0, 1)))
+    heads, counts = segments(origins[:, 0], origins[:, 1])
+    # If all anchors of two documents overlap in the source, each is a chain of its own.
+    can_link = np.minimum.reduceat(anchors[:, 1] + anchors[:, 2], heads) <= np.maximum.reduceat(anchors[:, 1], heads)
+    is_head = np.ones(len(anchors), bool)
+    for low, high in zip(heads[can_link].tolist(), (heads + counts)[can_link].tolist()):
+        found = list(chains((anchors[low:high] - origins[low]).tolist(), reach))
+        anchors[low:high] = [anchor for chain in found for anchor in chain] + origins[low]
+        is_head[low:high] = [at == 0 for chain in found for at in range(len(chain))]
+    return anchors, segments(is_head.cumsum())[1]
+
+
+def _bundled(anchors: np.ndarray, sizes: np.ndarray, layout: Layout, reach: int) -> list:
+    """The columns of ``_BUNDLES``. An anchor is packed as start, source start, length and whether it starts a chain."""
+    heads = offsets(sizes)
+    origins, lasts = layout.origin(anchors[heads, :2]), anchors[heads + sizes - 1]
+    starts, ends = np.maximum(anchors[heads, :2] - origins - reach, 0), lasts[:, :2] + lasts[:, 2:] - origins + reach
+    packed = np.zeros((len(anchors), 4), np.int32)
+    packed[:, :2], packed[:, 2], packed[heads, 3] = anchors[:, :2] - origins.repeat(sizes, axis=0), anchors[:, 2], 1
+
+    keys = np.hstack([origins, starts // _BUNDLE_WORDS])
+    order = np.lexsort(keys.T[::-1])
+    firsts, _ = segments(*keys[order].T)
+    content = packed[ranges(heads[order], sizes[order])].tobytes()
+    edges = (np.append(offsets(sizes[order])[firsts], len(packed)) * packed.strides[0]).tolist()
+    return [
+        *origins[order[firsts]].T,
+        *np.minimum.reduceat(starts[order], firsts).T,
+        *np.maximum.reduceat(ends[order], firsts).T,
+        [content[low:high] for low, high in pairwise(edges)],
+    ]
+
+
+def _chain(
     settings: PassageSettings,
-    identifier: int,
-    start: int,
-    codes: bytes,
-    source_id: int,
-    source_start: int,
-    source_codes: bytes,
-    anchors: np.ndarray,
-) -> Iterator[tuple]:
-    # Alignment slices both texts at every gap, which on views copies nothing.
-    text, source = (memoryview(each).cast(_CODE.char) for each in (codes, source_codes))
-    chain = anchors.reshape(-1, 3).tolist()
-    for found in align(text, source, chain, settings.min_words, settings.min_similarity):
-        in_source = source_start + found.source_start, source_start + found.source_end
-        yield identifier, start + found.start, start + found.end, source_id, *in_source, found.similarity
-
-
-def _codes_between(start: str, end: str) -> str:
-    return f"substring(all_codes, {_CODE.itemsize} * {start} + 1, {_CODE.itemsize} * (`{end}` - {start}))"
+    layout: Layout,
+    in_context: np.ndarray,
+    _is_common: np.ndarray,
+    _block: int,
+    anchors: bytes,
+    *_: object,
+) -> list:
+    """The chains that lead from the documents of a block to earlier ones."""
+    in_context = in_context[segments(*in_context.T)[0]]
+    runs = [_context_runs(in_context, length) for length in (settings.seed_words, settings.min_words)]
+    matches = np.vstack([np.frombuffer(anchors, np.int64).reshape(-1, 3), *runs])
+    matches = _promising(matches[matches[:, 1] < layout.origin(matches[:, 0])], layout, settings)
+    if not len(matches):
+        return []
+    return _bundled(*_chained(_needed(matches, settings), layout, settings.reach), layout, settings.reach)
 
 
 @frees_scratch
-def _passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    texts = docs.select(doc_id(), text_bytes())
-    codes = materialize(map_rows(texts, functools.partial(_encode, settings), "doc_id long, all_codes binary"))
-    chained = materialize(map_rows(_anchors(codes, settings), functools.partial(_chain, settings), _CHAINS))
+def _bundles(blocks: DataFrame, layout: Layout, settings: PassageSettings) -> DataFrame:
+    texts = blocks.select("block", "docs.origin", "docs.all_codes")
+    seeder, summary = functools.partial(_short_seeds, settings), functools.partial(_runs, settings)
+    short = match_seeds(texts, layout, seeder, summary, _RUNS, layout.words, turns=3)
+    expected = short.agg(F.sum("context_seeds")).first()[0] or 0
+    seeder, summary = functools.partial(_context_seeds, settings), functools.partial(_chain, settings, layout)
+    return match_seeds(short.drop("context_seeds"), layout, seeder, summary, _BUNDLES, expected, turns=2)
+
+
+def _align(settings: PassageSettings, bundles: pa.RecordBatch) -> list:
+    """The columns of ``_PASSAGES``. The words of all bundles are laid end to end, and their chains aligned together."""
+    (text, words), (source, source_words) = (_end_to_end(values(bundles[name]), _CODE) for name in _FETCHED)
+    packed, counts = _end_to_end(values(bundles["anchors"]), np.dtype((np.int32, 4)))
+    lows = np.column_stack([offsets(words), offsets(source_words)])
+    highs = lows + np.column_stack([words, source_words])
+    shifts = lows - np.column_stack([bundles["start"], bundles["source_start"]])
+    anchors = np.column_stack([packed[:, :2] + shifts.repeat(counts, axis=0), packed[:, 2]])
+
+    owners = packed[:, 3].cumsum() - 1
+    heads, sizes = segments(owners)
+    rows, lasts = np.arange(len(bundles)).repeat(counts)[heads], anchors[heads + sizes - 1]
+    bounds = np.empty((len(heads), 4), int)
+    bounds[:, [0, 2]] = np.maximum(anchors[heads, :2] - settings.reach, lows[rows])
+    bounds[:, [1, 3]] = np.minimum(lasts[:, :2] + lasts[:, 2:] + settings.reach, highs[rows])
+    found = align_chains(text, source, anchors, owners, bounds, settings.min_words, settings.min_similarity)
+    if not found:
+        return []
+
+    rows = rows[[owner for owner, passages in found.items() for _ in passages]]
+    passages = np.array([field for each in found.values() for passage in each for field in passage]).reshape(-1, 5)
+    spans = (passages[:, :4] - shifts[rows].repeat(2, axis=1)).T
+    ids, source_ids = (bundles[name].take(rows) for name in ("doc_id", "source_id"))
+    return [ids, *spans[:2], source_ids, *spans[2:], similarities(passages)]
+
+
+def _codes_between(start: str, end: str) -> Column:
+    return F.expr(f"substring(all_codes, {_CODE.itemsize} * {start} + 1, {_CODE.itemsize} * (`{end}` - {start}))")
+
+
+def _aligned(bundles: DataFrame, blocks: DataFrame, settings: PassageSettings) -> DataFrame:
+    codes = blocks.select(F.inline("docs")).hint("merge")
+    sources = codes.withColumnsRenamed({"doc_id": "source_id", "origin": "source_origin"})
     with_words = (
-        salted_join(chained, codes.withColumnRenamed("doc_id", "source_id"), ["source_id"], "inner")
-        .withColumn("source_codes", F.expr(_codes_between("source_start", "source_end")))
+        salted_join(bundles, sources, ["source_origin"], "inner")
+        .withColumn("source_codes", _codes_between("source_start", "source_end"))
         .drop("all_codes")
-        .join(codes, "doc_id")
-        .withColumn("codes", F.expr(_codes_between("start", "end")))
-        .select("doc_id", "start", "codes", "source_id", "source_start", "source_codes", "anchors")
+        .join(codes, "origin")
+        .withColumn("codes", _codes_between("start", "end"))
+        .select("doc_id", "start", "source_id", "source_start", "anchors", *_FETCHED)
     )
-    return materialize(map_rows(with_words, functools.partial(_align, settings), _PASSAGES))
+    return materialize(map_batches(with_words, functools.partial(_align, settings), _PASSAGES))
+
+
+@frees_scratch
+def _passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
+    texts, encode = docs.select(doc_id(), text_bytes()), functools.partial(_encode, settings)
+    with staged(map_rows(texts, encode, "doc_id long, words long, all_codes binary")) as codes:
+        layout, places = lay_out(codes.drop("all_codes"), spacing=settings.min_words)
+        members = F.sort_array(F.collect_list(F.struct("origin", "doc_id", "all_codes"))).alias("docs")
+        placed = codes.join(places.hint("merge"), "doc_id").repartition("block")
+        blocks = materialize(placed.groupBy("block").agg(members))
+    bundles = _bundles(blocks, layout, settings)
+    fetched = bundles.agg(F.sum(F.col("source_end") - F.col("source_start"))).first()[0] or 0
+    turns = fetched // max(_FETCHED_PER_WORD * layout.words, _FETCHED_AT_LEAST) + 1
+    turn = F.pmod(F.xxhash64("origin"), F.lit(turns))
+    parts = [_aligned(bundles.where(turn == number), blocks, settings) for number in range(turns)]
+    return functools.reduce(DataFrame.union, parts)
 
 
 @frees_scratch

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from kerbline.llm import seed_matching
 from kerbline.llm.chaining import align, chain_scores, chains, edit_distance, fewest_covering, merge_anchors
 from kerbline.llm.substring_dedup import PassageSettings, find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, texts_by_id
@@ -146,6 +147,47 @@ def test_every_passage_at_the_least_length_and_similarity_is_found(spark):
         assert 5 * plain_edit_distance(here, there) <= max(len(here), len(there))
 
 
+def stuttering_texts(count):
+    """Made-up texts that share edited phrases and long runs of one word."""
+    rng = random.Random(12)
+    phrases = [prose(rng, 30).split() for _ in range(4)] + [["la"] * size for size in (20, 44, 70)]
+    texts = [sum(rng.choices(phrases, k=3), [f"own{number}"]) for number in range(count)]
+    return list(enumerate(" ".join(word if rng.random() > 0.04 else "changed" for word in words) for words in texts))
+
+
+def test_passages_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    docs = documents(spark, stuttering_texts(30))
+    at_once = sorted(find_repeated_passages(docs).collect())
+    monkeypatch.setattr(seed_matching, "SEEDS_PER_BUCKET", 200)
+    monkeypatch.setattr(seed_matching, "FAN_OUT", 4)
+    monkeypatch.setattr("kerbline.llm.substring_dedup._FETCHED_AT_LEAST", 1)
+    assert at_once and sorted(find_repeated_passages(docs).collect()) == at_once
+
+
+def test_stored_pieces_grow_no_faster_than_the_corpus(spark, monkeypatch):
+    materialize, pieces = seed_matching.materialize, []
+
+    def counting(frame):
+        stored = materialize(frame)
+        pieces[-1] += stored.count()
+        return stored
+
+    monkeypatch.setattr(seed_matching, "materialize", counting)
+    monkeypatch.setattr(seed_matching, "SEEDS_PER_BUCKET", 1000)
+    monkeypatch.setattr(seed_matching, "FAN_OUT", 2, raising=False)
+    for count in (10, 40):
+        # Made-up texts, each of which comes twice.
+        texts = [prose(random.Random(number), 400) for number in range(count)] * 2
+        pieces.append(0)
+        assert find_repeated_passages(documents(spark, enumerate(texts))).count() == count
+    assert pieces[1] <= 5 * pieces[0]
+
+
+def test_a_block_reports_a_frequent_seed_once():
+    seeds = seed_matching.Seeds(np.full(10_000, 7), np.arange(5, 10_005), np.full(10_000, 4))
+    assert seed_matching._reports(seeds, turn=0, turns=1).tolist() == [[7, 5 << 1 | 1]]
+
+
 def test_settings_that_would_miss_exact_repeats_are_refused():
     with pytest.raises(ValueError, match="min_words"):
         PassageSettings(min_words=19)
