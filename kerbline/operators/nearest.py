@@ -4,10 +4,10 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import AXES, SearchGrid, metres_to
+from kerbline.functions.geo import AXES, METRES_PER_DEGREE, SearchGrid, metres_to
 from kerbline.operators.salting import salted
 from kerbline.sources.scratch import materialize
 
@@ -17,14 +17,22 @@ _WIDENING = 4
 # A cell with more points than this is shared out between tasks.
 _POINTS_PER_SALT = 100_000
 
+# More than two machines may differ by in computing one distance.
+_ROUNDING_M = 1e-6
+
 
 def _grid(radius_m: float) -> SearchGrid:
     return SearchGrid(radius_m, cell_m=radius_m * 2)
 
 
-def _search(
-    points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, few_targets: bool
+def _distance() -> Column:
+    return metres_to("target_latitude", "target_longitude")
+
+
+def _pairs(
+    points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, few_targets: bool, within_m: Column
 ) -> DataFrame:
+    """Each point with every target ``within_m`` of it, which is at most the radius, or else with nulls."""
     grid, on = _grid(radius_m), ["cell", *keys]
     homes, reach = grid.with_home_cell(points), grid.with_reached_cells(targets)
     if not few_targets:
@@ -32,18 +40,33 @@ def _search(
         on.append("salt")
     reach = reach.withColumnsRenamed({name: f"target_{name}" for name in (*on, *AXES)})
 
-    distance = metres_to("target_latitude", "target_longitude")
     in_range = [
         *[F.col(name) == F.col(f"target_{name}") for name in on],
-        grid.is_level_with("target_latitude"),
-        distance <= radius_m,
+        # This rules out most pairs without any trigonometry.
+        F.abs(F.col("target_latitude") - F.col("latitude")) * METRES_PER_DEGREE <= within_m * 1.001,
+        _distance() <= within_m,
     ]
-    return (
-        homes.join(reach.hint("broadcast" if few_targets else "merge"), in_range, "left")
+    return homes.join(reach.hint("broadcast" if few_targets else "merge"), in_range, "left")
+
+
+def _search(
+    points: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float, few_targets: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The points that have a target in range, each with its nearest one, and the points that have none.
+
+    Spark keeps the least of some numbers as they stream by, but sorts all rows to find the least of some structs.
+    So the least distance is found first, and only the targets at that distance are compared.
+    """
+    pairs = _pairs(points, targets, keys, radius_m, few_targets, F.lit(radius_m))
+    tried = materialize(pairs.groupBy(*points.columns).agg(F.min(_distance()).alias("distance_m")))
+    least = F.least(F.col("distance_m") + _ROUNDING_M, F.lit(radius_m))
+    found = (
+        _pairs(tried.where("distance_m IS NOT NULL"), targets, keys, radius_m, few_targets, least)
         .groupBy(*points.columns)
-        .agg(F.min(F.struct(distance.alias("distance_m"), "target")).alias("nearest"))
+        .agg(F.min(F.struct(_distance().alias("distance_m"), "target")).alias("nearest"))
         .select(*points.columns, "nearest.*")
     )
+    return found, tried.where("distance_m IS NULL").select(*points.columns)
 
 
 def with_nearest(
@@ -72,9 +95,10 @@ def with_nearest(
     narrower_steps = math.ceil(math.log(max(fullest / crowded_cell, 1), _WIDENING**2))
 
     points = points.distinct() if few_targets else materialize(points.distinct())
-    settled = []
-    for step in range(narrower_steps, 0, -1):
-        tried = materialize(_search(points, targets, keys, radius_m / _WIDENING**step, few_targets))
-        settled.append(tried.where("distance_m IS NOT NULL"))
-        points = tried.where("distance_m IS NULL").select(*points.columns)
-    return reduce(DataFrame.union, settled, _search(points, targets, keys, radius_m, few_targets))
+    # Points without a position share the null cell, and would crowd the tasks of a join for nothing.
+    is_placed = F.isnotnull("latitude") & F.isnotnull("longitude")
+    points, unplaced, settled = points.where(is_placed), points.where(~is_placed), []
+    for step in range(narrower_steps, -1, -1):
+        found, points = _search(points, targets, keys, radius_m / _WIDENING**step, few_targets)
+        settled.append(found)
+    return reduce(DataFrame.union, settled).unionByName(points.union(unplaced), allowMissingColumns=True)

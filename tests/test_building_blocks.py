@@ -13,6 +13,7 @@ from kerbline.operators.nearest import with_nearest
 from kerbline.operators.ordering import with_running_totals
 from kerbline.operators.proximity import earlier_neighbours, linked_groups
 from kerbline.operators.salting import salted
+from kerbline.sources.scratch import materialize
 from tests.builders import table
 from tests.comparison import assert_rows
 
@@ -168,6 +169,29 @@ def test_the_nearest_target_is_found_anywhere_on_the_globe(spark, monkeypatch, o
     assert_rows(found.select("id", F.round("distance_m", 3), "target"), expected)
 
 
+def test_the_memory_of_a_nearest_search_does_not_grow_with_the_targets_in_range(spark, monkeypatch):
+    def peak_bytes(node):
+        own, children = node.metrics().get("peakMemory"), node.children()
+        below = sum(peak_bytes(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    def measured(frame):
+        execution = frame._jdf.queryExecution()
+        execution.toRdd().count()
+        peaks[-1] = max(peaks[-1], peak_bytes(execution.executedPlan()))
+        return frame
+
+    session, peaks = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr("kerbline.operators.nearest.materialize", lambda frame: materialize(measured(frame)))
+    points = session.range(20_000).selectExpr("id", "40 + id / 1e7 AS latitude", "-74d AS longitude")
+    for count in (2, 60):
+        targets = session.range(count).selectExpr("id AS target", "40 + id / 1e4 AS latitude", "-74d AS longitude")
+        peaks.append(0)
+        assert measured(with_nearest(points, targets, [], 5000)).dropna().count() == 20_000
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_carry_across_slices(many_tasks, keys):
     rows = [
