@@ -28,6 +28,15 @@ def test_csv_round_trips_any_text(spark, tmp_path):
     assert_rows(readers.read_csv_export(spark, tmp_path, rows.schema), rows)
 
 
+def test_what_one_task_landed_is_read_by_several(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "1m")
+    rows = spark.range(0, 250_000, 1, 1).select(F.lit("two\nlines").alias("note"))
+    rows.write.parquet(str(tmp_path / "source"))
+    landed = landing.land_once(spark, ExportSource(str(tmp_path / "source"), "parquet"), tmp_path / "bronze")
+    by_task = landed.groupBy(F.spark_partition_id(), "NOTE").count().select("NOTE", "count")
+    assert_rows(by_task, [("two\nlines", count) for count in (100_000, 100_000, 50_000)])
+
+
 def test_inference_reads_padded_numbers_and_leaves_dates_and_times_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         "whole,real,time,day,mixed,none\n  1,1,14:30,2024-01-01,1,\n,2.5,9:00,,x,\n"
