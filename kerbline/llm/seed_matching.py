@@ -5,6 +5,9 @@ most frequent seed overfills no bucket, and learns where those that other blocks
 
 Reports and answers are rows of 64-bit integers. They travel in packed pieces, which costs far less than a Spark
 row each. A batch is cut into a fixed number of pieces, and more buckets than that are reached in several passes.
+
+The larger a corpus, the more of its seeds are shared. So that the shuffles on disk stay in proportion to its words,
+seeds take turns, and all that outlasts a turn are its answers, sorted by block and condensed.
 """
 
 import functools
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbline.llm.segments import segments
+from kerbline.llm.segments import offsets, segments
 from kerbline.llm.tasks import map_batches, values
 from kerbline.operators.ordering import with_running_totals
 from kerbline.sources.scratch import frees_scratch, materialize
@@ -32,9 +35,16 @@ FAN_OUT = 256
 _SEEDS_PER_WORD = 10
 _WORDS_PER_SLOT = 32
 
+# A turn has room for one seed per so many words of the corpus, and in a small corpus for so many buckets.
+_WORDS_PER_SEED_IN_TURN = 3
+_BUCKETS_IN_TURN_AT_LEAST = 4
+
 _PIECES = "bucket long, piece binary"
 _REPORT = ("seed", "place_and_is_repeated")
-_ANSWER = ("block", "seed", "first_and_is_common")
+_INDEXED_REPORT = (*_REPORT, "index")
+
+# The key by which a block knows a seed is its place or, if it shares that with others, its index among the seeds.
+_ANSWER = ("block", "key", "first_and_is_common")
 
 
 class Seeds(NamedTuple):
@@ -101,10 +111,6 @@ def _share(hashes: np.ndarray, shares: int) -> np.ndarray:
     return (hashes & 0xFFFFFFFF) * shares >> 32
 
 
-def _unpacked(pieces: pa.Table | pa.RecordBatch, fields: tuple) -> np.ndarray:
-    return np.frombuffer(b"".join(pieces["piece"].to_pylist()), np.int64).reshape(-1, len(fields))
-
-
 def _as_table(schema: pa.Schema, columns: Sequence) -> pa.Table:
     return pa.table(list(columns), schema=schema) if columns else schema.empty_table()
 
@@ -124,50 +130,90 @@ class _Route:
         order = keys.astype(np.min_scalar_type(self.buckets)).argsort(kind="stable")
         rows, keys = rows.take(order, axis=0), keys[order]
         heads, _ = segments(keys)
-        return [keys[heads], [rows[low:high].tobytes() for low, high in pairwise([*heads.tolist(), len(rows)])]]
+        return [keys[heads], self._cut(rows, heads)]
+
+    def _cut(self, rows: np.ndarray, heads: np.ndarray) -> list[bytes]:
+        return [rows[low:high].tobytes() for low, high in pairwise([*heads.tolist(), len(rows)])]
+
+    def unpacked(self, pieces: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """The rows of some pieces."""
+        return np.frombuffer(b"".join(pieces["piece"].to_pylist()), np.int64).reshape(-1, len(self.fields))
+
+    def repacked(self, pieces: DataFrame, passes: int) -> DataFrame:
+        """The pieces of the pass before, gathered by branch and cut for this one."""
+        arrived = pieces.repartition("bucket").sortWithinPartitions("bucket")
+        return map_batches(arrived, lambda batch: self.packed(self.unpacked(batch), passes), _PIECES)
 
     def grouped(self, pieces: DataFrame, passes: int = 1) -> GroupedData:
         """Packed pieces, divided further until each holds rows of one bucket, and grouped by that."""
         if self.fan_out**passes >= self.buckets:
             return pieces.groupBy("bucket")
-        arrived = pieces.repartition("bucket").sortWithinPartitions("bucket")
-        finer = map_batches(arrived, lambda batch: self.packed(_unpacked(batch, self.fields), passes + 1), _PIECES)
-        return self.grouped(finer, passes + 1)
+        return self.grouped(self.repacked(pieces, passes + 1), passes + 1)
+
 
+class _CondensedRoute(_Route):
+    """A route for rows that differ little once they are sorted by their first two fields.
 
-def _reports(seeds: Seeds, turn: int, turns: int) -> np.ndarray:
-    """A ``_REPORT`` for each different seed of a block whose turn it is."""
+    A piece holds the steps from row to row, with the sign in the lowest bit: the first byte of every row, then the
+    second, and so on. That makes long stretches of zeros, which Spark's compression removes.
+    """
+
+    def packed(self, rows: np.ndarray, passes: int = 1) -> list:
+        order = rows[:, 1].argsort()
+        order = order[rows[:, 0].astype(np.min_scalar_type(self.buckets))[order].argsort(kind="stable")]
+        return super().packed(rows.take(order, axis=0), passes)
+
+    def _cut(self, rows: np.ndarray, heads: np.ndarray) -> list[bytes]:
+        steps = np.diff(rows, axis=0, prepend=0)
+        steps[heads] = rows[heads]
+        content = (steps << 1 ^ steps >> 63).view(np.uint8)
+        return [content[low:high].tobytes("F") for low, high in pairwise([*heads.tolist(), len(rows)])]
+
+    def unpacked(self, pieces: pa.Table | pa.RecordBatch) -> np.ndarray:
+        row_bytes = 8 * len(self.fields)
+        parts = [np.frombuffer(piece, np.uint8).reshape(row_bytes, -1) for piece in pieces["piece"].to_pylist()]
+        sizes = np.array([part.shape[1] for part in parts], int)
+        steps = np.concatenate([np.zeros((row_bytes, 1), np.uint8), *parts], axis=1).T.copy().view(np.uint64)
+        totals = (steps >> 1 ^ -(steps & 1)).view(np.int64).cumsum(axis=0)
+        return totals[1:] - totals[offsets(sizes)].repeat(sizes, axis=0)
+
+
+def _reports(seeds: Seeds, turn: int, turns: int, by_index: bool = False) -> np.ndarray:
+    """A ``_REPORT`` or an ``_INDEXED_REPORT`` for each different seed of a block whose turn it is."""
     wanted = np.flatnonzero(_share(seeds.hashes, turns) == turn)
     order = wanted[seeds.hashes[wanted].argsort()]
     hashes = seeds.hashes[order]
     heads, counts = segments(hashes)
-    return np.column_stack([hashes[heads], np.minimum.reduceat(seeds.places[order], heads) << 1 | (counts > 1)])
+    columns = [hashes[heads], np.minimum.reduceat(seeds.places[order], heads) << 1 | (counts > 1)]
+    return np.column_stack([*columns, order[heads]] if by_index else columns)
 
 
 def _answers(reports: np.ndarray, layout: Layout) -> np.ndarray:
     """An ``_ANSWER`` to each of a bucket's reports that stands for a later occurrence of a seed of several blocks."""
-    hashes, marked = reports.take(reports[:, 0].argsort(), axis=0).T
-    _, counts = segments(hashes)
-    shared = np.flatnonzero((counts > 1).repeat(counts))
-    hashes, places, is_repeated = hashes[shared], marked[shared] >> 1, marked[shared] & 1
+    order = reports[:, 0].argsort()
+    hashes = reports[:, 0][order]
+    is_like_previous = np.pad(hashes[1:] == hashes[:-1], 1)
+    hashes, marked, *indices = reports.take(order[is_like_previous[:-1] | is_like_previous[1:]], axis=0).T
+    places, is_repeated = marked >> 1, marked & 1
     heads, counts = segments(hashes)
     firsts = np.minimum.reduceat(places, heads).repeat(counts)
     is_common = (counts + np.add.reduceat(is_repeated, heads) > 2).repeat(counts)
-    answers = np.column_stack([layout.block(places), hashes, firsts << 1 | is_common])
+    answers = np.column_stack([layout.block(places), *(indices or [places]), firsts << 1 | is_common])
     return answers.compress((places > firsts) | (is_repeated > 0), axis=0)
 
 
-def _matches(seeds: Seeds, answers: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+def _matches(seeds: Seeds, answers: np.ndarray, layout: Layout, by_index: bool) -> tuple[np.ndarray, np.ndarray]:
     """The matches of a block, and which are common. A seed without an answer is settled within the block."""
     order = seeds.hashes.argsort()
     hashes, places = seeds.hashes[order], seeds.places[order]
     heads, counts = segments(hashes)
     firsts, lasts = np.minimum.reduceat(places, heads), np.maximum.reduceat(places, heads)
     known = np.where(firsts < layout.origin(lasts), firsts << 1 | (counts > 2), np.iinfo(np.int64).max)
-    _, answered, elsewhere = answers.take(answers[:, 1].argsort(), axis=0).T
-    known[hashes[heads].searchsorted(answered)] = elsewhere
-    marked = np.empty_like(order)
-    marked[order] = known.repeat(counts)
+    kinds = np.empty_like(order)
+    kinds[order] = np.arange(len(heads)).repeat(counts)
+    _, keys, elsewhere = answers.T
+    known[kinds[keys if by_index else seeds.places.searchsorted(keys)]] = elsewhere
+    marked = known[kinds]
     later = np.flatnonzero(marked >> 1 < seeds.places)
     marked = marked[later]
     return np.column_stack([seeds.places[later], marked >> 1, seeds.lengths[later]]), marked & 1 > 0
@@ -181,32 +227,37 @@ def match_seeds(
     summary: Callable[..., Sequence],
     schema: str,
     expected_seeds: int,
-    turns: int = 1,
+    share_places: bool = False,
 ) -> DataFrame:
     """Match every later occurrence of a seed that several documents share, and store a ``summary`` of each block.
 
     ``blocks`` is stored and has one row per ``block``, from whose values ``seeder`` makes its seeds. ``summary``
     returns the columns of ``schema``, or none. It gets a row of place, first place and length for each match, in
     the order of the seeds, then whether each one's seed occurs three times or more, and then the block's values.
-    The seeds are shuffled in up to so many ``turns``, so that only a part of them is on disk at a time.
+    Unless the seeds may ``share_places``, their places must rise.
     """
-    turns = min(turns, layout.blocks)
+    per_turn = max(layout.words // _WORDS_PER_SEED_IN_TURN + 1, _BUCKETS_IN_TURN_AT_LEAST * SEEDS_PER_BUCKET)
+    turns = expected_seeds // per_turn + 1
     buckets = max(expected_seeds // (turns * SEEDS_PER_BUCKET) + 1, FAN_OUT)
-    out = _Route(_REPORT, lambda hashes: _share(hashes >> 32, buckets), buckets, FAN_OUT)
-    back = _Route(_ANSWER, lambda block: block, layout.blocks, FAN_OUT)
+    fields = _INDEXED_REPORT if share_places else _REPORT
+    out = _Route(fields, lambda hashes: _share(hashes >> 32, buckets), buckets, FAN_OUT)
+    back = _CondensedRoute(_ANSWER, lambda block: block, layout.blocks, FAN_OUT)
     piece_fields, summary_fields = (to_arrow_schema(StructType.fromDDL(each)) for each in (_PIECES, schema))
 
     def report(turn: int, batch: pa.RecordBatch) -> list:
-        return out.packed(np.vstack([_reports(seeder(*row), turn, turns) for row in zip(*map(values, batch.columns))]))
+        rows = zip(*map(values, batch.columns))
+        return out.packed(np.vstack([_reports(seeder(*row), turn, turns, share_places) for row in rows]))
 
     def answer(bucket: pa.Table) -> pa.Table:
-        return _as_table(piece_fields, back.packed(_answers(_unpacked(bucket, _REPORT), layout)))
+        return _as_table(piece_fields, back.packed(_answers(out.unpacked(bucket), layout)))
 
     def summarise(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = [values(column)[0] for column in block.columns]
-        return _as_table(summary_fields, summary(*_matches(seeder(*row), _unpacked(answers, _ANSWER), layout), *row))
+        matches = _matches(seeder(*row), back.unpacked(answers), layout, share_places)
+        return _as_table(summary_fields, summary(*matches, *row))
 
     reported = (map_batches(blocks, functools.partial(report, turn), _PIECES) for turn in range(turns))
-    answered = [materialize(out.grouped(pieces).applyInArrow(answer, _PIECES)) for pieces in reported]
-    returned = back.grouped(functools.reduce(DataFrame.union, answered))
+    answered = (out.grouped(pieces).applyInArrow(answer, _PIECES) for pieces in reported)
+    stored = [materialize(back.repacked(pieces, passes=2)) for pieces in answered]
+    returned = back.grouped(functools.reduce(DataFrame.union, stored), passes=2)
     return materialize(blocks.groupBy("block").cogroup(returned).applyInArrow(summarise, schema))

@@ -245,10 +245,10 @@ def _chain(
 def _bundles(blocks: DataFrame, layout: Layout, settings: PassageSettings) -> DataFrame:
     texts = blocks.select("block", "docs.origin", "docs.all_codes")
     seeder, summary = functools.partial(_short_seeds, settings), functools.partial(_runs, settings)
-    short = match_seeds(texts, layout, seeder, summary, _RUNS, layout.words, turns=3)
+    short = match_seeds(texts, layout, seeder, summary, _RUNS, layout.words)
     expected = short.agg(F.sum("context_seeds")).first()[0] or 0
     seeder, summary = functools.partial(_context_seeds, settings), functools.partial(_chain, settings, layout)
-    return match_seeds(short.drop("context_seeds"), layout, seeder, summary, _BUNDLES, expected, turns=2)
+    return match_seeds(short.drop("context_seeds"), layout, seeder, summary, _BUNDLES, expected, share_places=True)
 
 
 def _align(settings: PassageSettings, bundles: pa.RecordBatch) -> list:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -183,6 +184,51 @@ def test_stored_pieces_grow_no_faster_than_the_corpus(spark, monkeypatch):
     assert pieces[1] <= 5 * pieces[0]
 
 
+def test_the_stored_answers_to_copies_take_less_room_than_their_word_codes(spark, monkeypatch):
+    materialize, sizes = seed_matching.materialize, []
+
+    def measuring(frame):
+        stored = materialize(frame)
+        sizes.extend(row.length for row in spark.read.format("binaryFile").load(stored.inputFiles()).collect())
+        return stored
+
+    monkeypatch.setattr(seed_matching, "materialize", measuring)
+    monkeypatch.setattr(seed_matching, "SEEDS_PER_BUCKET", 100_000)
+    # Made-up texts, each of which comes twice.
+    texts = [prose(random.Random(number), 2000) for number in range(20)]
+    found = find_repeated_passages(documents(spark, enumerate(texts * 2))).collect()
+    assert sorted(map(tuple, found)) == [(number + 20, 0, 2000, number, 0, 2000, 1.0) for number in range(20)]
+    assert sum(sizes) < 2 * 20 * 2000
+
+
+def test_a_turn_shuffles_no_more_per_word_when_every_seed_is_common(spark, monkeypatch):
+    map_batches, sizes = seed_matching.map_batches, []
+
+    def measuring(frame, function, schema):
+        pieces = map_batches(frame, function, schema)
+        if "block" in frame.columns:
+            sizes.append(sum(len(row.piece) for row in pieces.collect()))
+        return pieces
+
+    # Made-up texts of so few different words that every seed occurs many times.
+    rng, settings = random.Random(13), PassageSettings(12, 0.8, 3, 2, 20)
+    docs = documents(spark, [(number, " ".join(rng.choices("abcde", k=100))) for number in range(30)])
+    at_once = sorted(find_repeated_passages(docs, settings).collect())
+    monkeypatch.setattr(seed_matching, "map_batches", measuring)
+    monkeypatch.setattr(seed_matching, "SEEDS_PER_BUCKET", 250)
+    monkeypatch.setattr(seed_matching, "FAN_OUT", 8)
+    assert at_once and sorted(find_repeated_passages(docs, settings).collect()) == at_once
+    assert max(sizes) < 10 * 30 * 100
+
+
+@pytest.mark.parametrize("count", [0, 1, 1000])
+def test_condensed_pieces_give_back_their_rows(count):
+    rows = np.random.default_rng(14).integers([300, 2**62, 2**63 - 1], size=(count, 3))
+    route = seed_matching._CondensedRoute(seed_matching._ANSWER, lambda block: block, buckets=300, fan_out=4)
+    _, pieces = route.packed(rows)
+    assert sorted(route.unpacked(pa.table({"piece": pieces})).tolist()) == sorted(rows.tolist())
+
+
 def test_a_block_reports_a_frequent_seed_once():
     seeds = seed_matching.Seeds(np.full(10_000, 7), np.arange(5, 10_005), np.full(10_000, 4))
     assert seed_matching._reports(seeds, turn=0, turns=1).tolist() == [[7, 5 << 1 | 1]]
