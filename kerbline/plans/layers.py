refresh_run_log: count rows while they are written

Symptom: A refresh that keeps a log read each silver table and gold back only to count its rows.
Evidence: On 2 million crashes, the four counts read 2.37 million of 18.19 million rows, in 8 of 64 stages.
Fix: The write counts its rows in its last stage, where a repeated task counts once, and the log takes that figure.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1775 -> 1382 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 20.47 -> 11.72 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6230 -> 6020 s, shuffle 9.87 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 122.14 -> 69.47 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1416 -> 1608 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 20.60 -> 11.72 GB, longest task 18 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,13 +1,14 @@
 """Jobs that build one stored table each. Every input is a table or a path.
 
-A job that fails on bad data leaves its previous output as it was.
+A job that fails on bad data leaves its previous output as it was. An observation passed as ``written`` is told
+the ``row_count`` of the stored table.
 """
 
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbline import schemas
 from kerbline.config import DEFAULT_LAYOUT, FIRST_YEAR, CollisionLayout
@@ -40,25 +41,35 @@ class GoldFiles(NamedTuple):
 
 
 def build_silver_collisions(
-    spark: SparkSession, source: TableOrPath, target: PathLike, layout: CollisionLayout = DEFAULT_LAYOUT
+    spark: SparkSession,
+    source: TableOrPath,
+    target: PathLike,
+    layout: CollisionLayout = DEFAULT_LAYOUT,
+    written: Observation | None = None,
 ) -> DataFrame:
     """Clean a raw crash table or CSV export, store it by year and month, and return the stored table."""
     raw = as_table(source, partial(read_csv_text, spark), "collisions")
-    return replace_table(silver.clean_collisions(raw, layout), target, MONTH_KEYS)
+    return replace_table(silver.clean_collisions(raw, layout), target, MONTH_KEYS, written)
 
 
-def build_silver_holidays(spark: SparkSession, source: TableOrPath, target: PathLike) -> DataFrame:
+def build_silver_holidays(
+    spark: SparkSession, source: TableOrPath, target: PathLike, written: Observation | None = None
+) -> DataFrame:
     """Clean a holiday table, JSON array or JSON Lines, store it by year, and return the stored table."""
     raw = as_table(source, partial(read_json_records, spark, schema=schemas.HOLIDAY_RECORD), "holidays")
-    return replace_table(silver.clean_holidays(raw), target, ["year"])
+    return replace_table(silver.clean_holidays(raw), target, ["year"], written)
 
 
 def build_silver_weather(
-    spark: SparkSession, source: TableOrPath, target: PathLike, first_year: int = FIRST_YEAR
+    spark: SparkSession,
+    source: TableOrPath,
+    target: PathLike,
+    first_year: int = FIRST_YEAR,
+    written: Observation | None = None,
 ) -> DataFrame:
     """Clean a weather table or CSV file, store it by year and month, and return the stored table."""
     raw = as_table(source, partial(read_csv_text, spark), "weather")
-    return replace_table(silver.clean_weather(raw, first_year), target, MONTH_KEYS)
+    return replace_table(silver.clean_weather(raw, first_year), target, MONTH_KEYS, written)
 
 
 def build_silver_stations(
@@ -78,6 +89,7 @@ def publish_gold(
     folder: PathLike,
     metrics: Sequence[str] = METRICS,
     first_year: int = FIRST_YEAR,
+    written: Observation | None = None,
 ) -> GoldFiles:
     """Build gold from silver tables or folders, and publish it in date order as Parquet and as CSV.
 
@@ -104,7 +116,7 @@ def publish_gold(
     rows = gold.in_date_order(stats).persist()
     try:
         with new_edition(spark, folder) as edition:
-            write_parquet(rows, GoldFiles.under(edition).parquet)
+            write_parquet(rows, GoldFiles.under(edition).parquet, written=written)
             write_csv(rows, GoldFiles.under(edition).csv)
     finally:
         rows.unpersist()

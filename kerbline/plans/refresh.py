@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbline.config import RefreshConfig
 from kerbline.plans import layers
@@ -49,17 +49,21 @@ def _land(spark: SparkSession, config: RefreshConfig, feed: Feed, warn: Callable
     return land_once(spark, config.collisions, target, warn=warn)
 
 
-def _clean(spark: SparkSession, config: RefreshConfig, feed: Feed, raw: TableOrPath) -> DataFrame:
+def _clean(
+    spark: SparkSession, config: RefreshConfig, feed: Feed, raw: TableOrPath, written: Observation | None = None
+) -> DataFrame:
     target = join(config.silver, feed.name)
     if feed is HOLIDAYS:
-        return layers.build_silver_holidays(spark, raw, target)
+        return layers.build_silver_holidays(spark, raw, target, written)
     if feed is WEATHER:
-        return layers.build_silver_weather(spark, raw, target, config.first_year)
-    return layers.build_silver_collisions(spark, raw, target, config.layout)
+        return layers.build_silver_weather(spark, raw, target, config.first_year, written)
+    return layers.build_silver_collisions(spark, raw, target, config.layout, written)
 
 
-def _publish(spark: SparkSession, config: RefreshConfig, *silver: TableOrPath) -> DataFrame:
-    files = layers.publish_gold(spark, *silver, config.gold, config.layout.metrics, config.first_year)
+def _publish(
+    spark: SparkSession, config: RefreshConfig, *silver: TableOrPath, written: Observation | None = None
+) -> DataFrame:
+    files = layers.publish_gold(spark, *silver, config.gold, config.layout.metrics, config.first_year, written)
     return read_table(spark, files.parquet, gold_schema(config.layout.metrics))
 
 
@@ -82,10 +86,10 @@ def run_refresh(
                 step.row_count, step.null_dates = finding.row_count, finding.null_count
         for feed in FEEDS:
             with run.step(f"silver_{feed.name}") as step:
-                tables[feed] = step.table = _clean(spark, config, feed, tables[feed])
+                tables[feed] = _clean(spark, config, feed, tables[feed], step.written)
         with run.step("gold") as step:
-            step.table = _publish(spark, config, *tables.values())
-    return step.table
+            gold = _publish(spark, config, *tables.values(), written=step.written)
+    return gold
 
 
 def rebuild_silver(spark: SparkSession, config: RefreshConfig) -> None:

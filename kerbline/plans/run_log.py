@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.sources.filesystem import PathLike
@@ -25,7 +25,7 @@ RUN_LOG = (
 
 @dataclass
 class Step:
-    """What is known of one step. It reports its ``row_count``, or the ``table`` to count if a log is kept."""
+    """What is known of one step. It reports its ``row_count``, or hands ``written`` to the write of its table."""
 
     status: str = "not_run"
     row_count: int | None = None
@@ -33,7 +33,7 @@ class Step:
     seconds: float | None = None
     warnings: list[str] = field(default_factory=list)
     error: str | None = None
-    table: DataFrame | None = None
+    written: Observation | None = None
 
     def warn(self, message: str) -> None:
         """Give a warning at once, and keep it for the log."""
@@ -48,7 +48,7 @@ class RunLog:
         self, spark: SparkSession, path: PathLike | None, steps: Sequence[str], after_step: Callable[[str], None]
     ) -> None:
         self._spark, self._path, self._after_step = spark, path, after_step
-        self._steps = {name: Step() for name in steps}
+        self._steps = {name: Step(written=Observation() if path else None) for name in steps}
         self._started_at = datetime.datetime.now(datetime.UTC).isoformat()
 
     @contextmanager
@@ -57,8 +57,8 @@ class RunLog:
         step, start = self._steps[name], time.monotonic()
         try:
             yield step
-            if self._path and step.table is not None:
-                step.row_count = step.table.count()
+            if step.written and step.row_count is None:
+                step.row_count = step.written.get["row_count"]
             step.status = "warn" if step.warnings else "ok"
         except BaseException as error:
             step.status, step.error = "failed", f"{type(error).__name__}: {error}"

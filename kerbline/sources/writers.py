@@ -7,9 +7,10 @@ import os
 import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import row_count
 from kerbline.schemas import MONTH_KEYS
 from kerbline.session import default_settings
 from kerbline.sources import filesystem
@@ -51,12 +52,22 @@ def overwriter(
 
 
 def write_parquet(
-    frame: DataFrame, path: PathLike, partition_by: Sequence[str] = (), partition_mode: str = "static"
+    frame: DataFrame,
+    path: PathLike,
+    partition_by: Sequence[str] = (),
+    partition_mode: str = "static",
+    written: Observation | None = None,
 ) -> None:
-    """Overwrite a Parquet table, or in ``dynamic`` mode just the partitions that ``frame`` has rows for."""
+    """Overwrite a Parquet table, or in ``dynamic`` mode just the partitions that ``frame`` has rows for.
+
+    ``written`` is told the ``row_count``, which saves reading the table back to count it.
+    """
     if partition_by:
         # Rebalancing gives a small partition one file and splits a hot one between many tasks.
         frame = frame.hint("rebalance", *partition_by)
+    if written:
+        # This must follow the shuffle: only in the last stage does a task that runs twice count once.
+        frame = frame.observe(written, row_count("row_count"))
     with default_settings(frame.sparkSession, _PARALLEL_WRITE if partition_by else {}):
         overwriter(frame, path, partition_by, partition_mode).parquet(os.fspath(path))
 
@@ -79,14 +90,16 @@ def replace_json_lines(records: DataFrame, path: PathLike) -> None:
         records.write.text(edition)
 
 
-def replace_table(frame: DataFrame, path: PathLike, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(
+    frame: DataFrame, path: PathLike, partition_by: Sequence[str] = (), written: Observation | None = None
+) -> DataFrame:
     """Replace a whole Parquet table, stale partitions included, and return it as stored.
 
     The table is written once, beside the old one, which stays readable until the two are swapped.
     """
     require_only_table(frame.sparkSession, path, partition_by)
     with new_edition(frame.sparkSession, path) as edition:
-        write_parquet(frame, edition, partition_by)
+        write_parquet(frame, edition, partition_by, written=written)
     return read_table(frame.sparkSession, path, frame.schema)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from kerbline import cli
 from kerbline.config import CollisionLayout, ExportSource, load_config
-from kerbline.plans.refresh import STEPS, rebuild_gold, rebuild_silver, run_refresh
+from kerbline.plans.refresh import STEPS, rebuild_gold, rebuild_silver, run_refresh, silver_paths
 from kerbline.plans.run_log import read_run_log
 from kerbline.quality.checks import EmptySourceError, check_source
 from kerbline.schemas import INJURED
@@ -59,6 +59,13 @@ def summary(gold):
     return gold.select("date", "zip_code", "holiday_name", "max_temp", "total_accidents", INJURED)
 
 
+def bytes_read_by_step(spark, config):
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    totals = [statistics.getLong("bytesRead")]
+    run_refresh(spark, config, lambda step: totals.append(statistics.getLong("bytesRead")))
+    return {step: after - before for step, before, after in zip(STEPS, totals, totals[1:])}
+
+
 def test_files_reach_gold_and_a_rerun_changes_nothing(spark, config, caplog):
     for _ in range(2):
         assert_rows(summary(run_refresh(spark, config)), EXPECTED)
@@ -130,6 +137,36 @@ def test_the_log_keeps_the_warnings_of_a_run_whose_cleaning_fails(spark, config,
     assert "02/30/2024" in steps[3].error and steps[3].seconds > 0 and steps[3].started_at
 
 
+def test_keeping_a_log_reads_no_table_back(spark, config, tmp_path):
+    unlogged = bytes_read_by_step(spark, config)
+    logged = bytes_read_by_step(spark, dataclasses.replace(config, run_log=str(tmp_path / "log")))
+    for step in ("silver_collisions", "silver_holidays", "silver_weather", "gold"):
+        assert 0 < logged[step] == unlogged[step]
+
+
+@pytest.mark.parametrize(
+    ("crashes", "weather", "counts"),
+    [
+        ("1/1/2024,,,,,\n" * 2 + "2/1/2024,NORTH,,,,\n1/1/2019,,,,,\n,,,,,\n", "2024-01-01,,,,,,\n" * 2, [4, 3, 2, 3]),
+        (",,,,,\n", "2019-01-01,,,,,,\n,,,,,,\n", [0, 3, 0, 0]),
+    ],
+    ids=["repeats_and_nulls", "nothing_left"],
+)
+def test_the_log_counts_the_rows_that_are_stored(spark, config, tmp_path, crashes, weather, counts):
+    # Made-up exports and holidays with repeated and undated rows.
+    Path(config.collisions.path).write_text(CRASH_HEADER + crashes)
+    Path(config.weather.path).write_text(WEATHER_HEADER + weather)
+    feed = [holiday("2024-01-01"), holiday("2024-01-01"), holiday("2024-01-01", "Kite Day"), holiday(None)]
+    (tmp_path / "feed/2024/XA").write_text(json.dumps(feed))
+    config = dataclasses.replace(config, run_log=str(tmp_path / "log"))
+
+    gold = run_refresh(spark, config)
+    silver = [spark.read.schema("date date").parquet(path) for path in silver_paths(config.silver).values()]
+    assert [stored.count() for stored in (*silver, gold)] == counts
+    logged = read_run_log(spark, config.run_log).where("step_no > 3")
+    assert_rows(logged.select("step", "row_count"), list(zip(STEPS[3:], counts)))
+
+
 def test_a_missing_date_column_is_warned_of_before_silver_fails(spark, config, caplog):
     Path(config.collisions.path).write_text("BOROUGH\nNORTH\n")
     with pytest.raises(ValueError, match="CRASH DATE"):

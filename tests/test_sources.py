@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kerbline.config import ExportSource, HolidaySource
@@ -28,6 +29,15 @@ def test_csv_round_trips_any_text(spark, tmp_path):
     assert_rows(readers.read_csv_export(spark, tmp_path, rows.schema), rows)
 
 
+def test_a_counted_write_still_splits_a_crowded_month(spark, settings, tmp_path):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "2024 AS year", "if(id % 100 = 0, 2, 1) AS month")
+    written = Observation()
+    stored = writers.replace_table(rows, tmp_path / "table", MONTH_KEYS, written)
+    assert written.get["row_count"] == stored.count() == 40_000
+    assert len(data_files(tmp_path / "table/year=2024/month=1")) > 1
+
+
 def test_what_one_task_landed_is_read_by_several(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", "1m")
     rows = spark.range(0, 250_000, 1, 1).select(F.lit("two\nlines").alias("note"))
