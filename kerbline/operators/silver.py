refresh_run_log: clean crash counts before the date in the silver job

Symptom: In some refreshes an executor suddenly grew by more than a gigabyte outside its heap and went over 3000 MB.
Evidence: Thread dumps taken as it grew show the JVM compiling one generated method, which held all eight count parsers inside the loop of the date's generator. Two of three runs were stopped for memory.
Fix: Where an invalid date fails the job, no row is dropped later, so the other columns are now cleaned ahead of that loop. The lenient modes keep their plan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1775 -> 1382 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 20.47 -> 11.72 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6230 -> 6020 s, shuffle 9.87 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 122.14 -> 69.47 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1416 -> 1608 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 20.60 -> 11.72 GB, longest task 18 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -64,11 +64,15 @@ def clean_collisions(
     rows = select_by_header(raw, layout.rename_map, keep)
     if on_invalid != "keep":
         rows = rows.where("crash_date IS NOT NULL")
-    rows = rows.withColumn("date", evaluated_once(us_date("crash_date")))
     cleaned = {name: count_or_zero(name) for name in layout.metrics}
     cleaned["borough"] = or_label("borough", UNKNOWN_BOROUGH)
     if "zip_code" in layout.rename_map.values():
         cleaned["zip_code"] = F.expr("string(zip_code)")
+    if on_invalid == "fail":
+        # Every row stays, so cleaning first wastes nothing. After the date, all of it would be generated inside
+        # one loop, which can take the JVM gigabytes to compile.
+        rows, cleaned = rows.withColumns(cleaned), {}
+    rows = rows.withColumn("date", evaluated_once(us_date("crash_date")))
     derived = {"is_weekend": is_weekend("date"), **month_keys()}
     return _screen(rows, {"date": "crash_date"}, on_invalid).withColumns(cleaned | derived)
 

@@ -8,11 +8,13 @@ import pytest
 
 from kerbline.dataset import Dataset
 from kerbline.operators.gold import area_totals
+from kerbline.operators.silver import clean_collisions
 from kerbline.plans import incremental
 from kerbline.plans.layers import build_silver_collisions
 from kerbline.queries import amendments, analytics, layers, reports
 from kerbline.sources.writers import in_months
 from tests.builders import crash, raw_crashes
+from tests.comparison import assert_rows
 
 
 def plan_of(frame):
@@ -53,6 +55,19 @@ def test_a_report_reads_only_the_columns_and_years_that_it_needs(spark, folder):
     assert "GreaterThanOrEqual(date,2020-01-01)" in plan
 
 
+def test_strict_cleaning_parses_counts_outside_the_loop_over_dates(spark, folder):
+    plan = plan_of(clean_collisions(Dataset(spark, folder).raw()))
+    assert plan.rindex("regexp_extract") < plan.index(") Generate")
+
+
+def test_cleaning_gives_the_same_rows_before_and_after_the_date(spark):
+    odd = crash(1, injured=" 2", killed="x", borough=None, zip_code=None)
+    raw = raw_crashes(spark, [odd, odd, crash(2, None), crash(3, injured=None, borough="")])
+    strict, lenient = clean_collisions(raw), clean_collisions(raw, on_invalid="drop")
+    assert strict.dtypes == lenient.dtypes and strict.count() == 3
+    assert_rows(strict, lenient.collect())
+
+
 def test_stored_silver_is_pruned_by_year_and_by_month(spark, tmp_path):
     silver = build_silver_collisions(spark, raw_crashes(spark, [crash(1)]), tmp_path)
     assert re.search(r"PartitionFilters: .*year#\d+ >= 2020", plan_of(area_totals(silver)))
