@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from kerbline.config import RefreshConfig
 from kerbline.plans import layers
 from kerbline.plans.run_log import RunLog
-from kerbline.quality.checks import check_source
+from kerbline.quality.checks import Tally, check_source
 from kerbline.schemas import gold_schema
 from kerbline.sources.filesystem import PathLike, join
 from kerbline.sources.holiday_feed import ingest_holidays
@@ -40,13 +40,15 @@ def _log_step(step: str) -> None:
     log.info("Finished %s", step)
 
 
-def _land(spark: SparkSession, config: RefreshConfig, feed: Feed, warn: Callable[[str], None]) -> DataFrame:
+def _land(
+    spark: SparkSession, config: RefreshConfig, feed: Feed, warn: Callable[[str], None], tally: Tally
+) -> DataFrame:
     target = join(config.bronze, feed.bronze_name)
     if feed is HOLIDAYS:
         return ingest_holidays(spark, config.holidays, target, warn)
     if feed is WEATHER:
-        return land_once(spark, config.weather, target, str.upper, warn)
-    return land_once(spark, config.collisions, target, warn=warn)
+        return land_once(spark, config.weather, target, str.upper, warn, tally)
+    return land_once(spark, config.collisions, target, warn=warn, tally=tally)
 
 
 def _clean(
@@ -81,8 +83,9 @@ def run_refresh(
     with RunLog(spark, config.run_log, STEPS, after_step) as run:
         for feed in FEEDS:
             with run.step(f"bronze_{feed.name}") as step:
-                tables[feed] = _land(spark, config, feed, step.warn)
-                (finding,) = check_source(tables[feed], feed.name, [feed.date_column], step.warn)
+                tally = Tally([feed.date_column])
+                tables[feed] = _land(spark, config, feed, step.warn, tally)
+                (finding,) = check_source(tables[feed], feed.name, [feed.date_column], step.warn, tally)
                 step.row_count, step.null_dates = finding.row_count, finding.null_count
         for feed in FEEDS:
             with run.step(f"silver_{feed.name}") as step:

@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from kerbline import cli
 from kerbline.config import CollisionLayout, ExportSource, load_config
 from kerbline.plans.refresh import STEPS, rebuild_gold, rebuild_silver, run_refresh, silver_paths
 from kerbline.plans.run_log import read_run_log
-from kerbline.quality.checks import EmptySourceError, check_source
+from kerbline.quality.checks import EmptySourceError, Tally, check_source
 from kerbline.schemas import INJURED
 from kerbline.session import default_settings
-from tests.builders import JOB_FAILURE, crash, day, holiday, raw_crashes
+from kerbline.sources.landing import land_once
+from tests.builders import JOB_FAILURE, crash, day, holiday, raw_crashes, write_table
 from tests.comparison import assert_rows
 
 CRASH_HEADER = "CRASH DATE,BOROUGH,ZIP CODE,HURT,DEAD,OTHER\n"
@@ -174,6 +176,57 @@ def test_a_missing_date_column_is_warned_of_before_silver_fails(spark, config, c
     assert "collisions lacks its critical column 'CRASH DATE'" in caplog.messages
 
 
+def test_a_fresh_copy_is_not_read_back_for_its_check(spark, config):
+    size = Path(config.collisions.path).write_text(CRASH_HEADER + f"1/1/2024,,,,,{'x' * 500}\n" * 10_000)
+    # One pass looks for damaged lines, and one copies.
+    assert round(bytes_read_by_step(spark, config)["bronze_collisions"] / size) == 2
+
+
+def test_a_copy_that_landed_earlier_is_checked_as_it_is_now(spark, config):
+    landed = Path(config.bronze, "collisions_raw.csv")
+    landed.parent.mkdir()
+    landed.write_text(CRASH_HEADER)
+    with pytest.raises(EmptySourceError, match="collisions"):
+        run_refresh(spark, config)
+
+
+def assert_tallied_as_read_back(spark, source, target, saves_pass=True):
+    tally = Tally(["A", "B", "ABSENT"])
+    landed = land_once(spark, source, target, tally=tally)
+    assert bool(tally.counts_of(landed)) == saves_pass
+    check = partial(check_source, landed, "feed", ["A", "B", "ABSENT"])
+    assert check(tally=tally) == check()
+
+
+def test_landed_rows_are_tallied_as_they_read_back(spark, tmp_path):
+    # Made-up cells that CSV could lose or split.
+    cells = [None, "", " ", "\t", "\0", "\ufeff", '"', '""', ",", "\n", "\r", "a\r\nb", "\\", "#", "null", "A", "B"]
+    write_table(tmp_path / "source", "a string, b string", [(a, b) for a in cells for b in cells] * 2)
+    assert_tallied_as_read_back(spark, ExportSource(str(tmp_path / "source"), "parquet"), tmp_path / "one")
+    (tmp_path / "text").write_text('A,B\n"x\ny",\n"",z\n\n,\n,\n')
+    assert_tallied_as_read_back(spark, ExportSource(str(tmp_path / "text"), multi_line=True), tmp_path / "two")
+    write_table(tmp_path / "narrow", "a string", [(cell,) for cell in cells])
+    assert_tallied_as_read_back(spark, ExportSource(str(tmp_path / "narrow"), "parquet"), tmp_path / "three", False)
+
+
+@pytest.mark.parametrize(("header", "saves_pass"), [('\ufeff"A",B', True), ("A", True), ("A,a", False)])
+def test_landed_lines_are_tallied_as_they_read_back(spark, tmp_path, header, saves_pass):
+    # Made-up exports with odd cells, a repeated header, and blank and damaged lines.
+    cells = ["", '""', " ", '" "', "\t", "\0", '""""', '","', '12"', ' ""', "#", "x"]
+    lines = [header, *cells, *[f"{a},{b}" for a in cells for b in cells], header.lstrip("\ufeff"), '"cut', "1,2,3"]
+    (tmp_path / "source").mkdir()
+    for name, ending in (("one.csv", "\n"), ("two.csv", "\r\n")):
+        (tmp_path / "source" / name).write_text(ending.join(lines))
+    assert_tallied_as_read_back(spark, ExportSource(str(tmp_path / "source")), tmp_path / "bronze", saves_pass)
+
+
+def test_an_empty_table_stops_the_run_before_silver(spark, config, tmp_path):
+    write_table(tmp_path / "empty", "collisions_raw", [])
+    with pytest.raises(EmptySourceError, match="collisions"):
+        run_refresh(spark, dataclasses.replace(config, collisions=ExportSource(str(tmp_path / "empty"), "parquet")))
+    assert not Path(config.silver).exists()
+
+
 def test_nulls_and_missing_columns_only_warn(spark, caplog):
     raw = raw_crashes(spark, [crash(1, None), crash(2, " ")])
     assert check_source(raw, "feed", ["crash_date", "borough", "absent"]) == [
