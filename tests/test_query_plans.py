@@ -5,12 +5,14 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.dataset import Dataset
 from kerbline.operators.gold import area_totals
 from kerbline.operators.silver import clean_collisions
 from kerbline.plans import incremental
 from kerbline.plans.layers import build_silver_collisions
+from kerbline.quality.checks import Tally
 from kerbline.queries import amendments, analytics, layers, reports
 from kerbline.sources.writers import in_months
 from tests.builders import crash, raw_crashes
@@ -68,6 +70,12 @@ def test_cleaning_gives_the_same_rows_before_and_after_the_date(spark):
     assert_rows(strict, lenient.collect())
 
 
+def test_a_tally_copies_no_rows(spark, folder):
+    raw = Dataset(spark, folder).raw()
+    watched = Tally(["crash_date"]).watch(raw, raw.columns, F.isnotnull("borough"), F.isnull)
+    assert operators(watched) == ["Scan", "ColumnarToRow", "CollectMetrics"]
+
+
 def test_stored_silver_is_pruned_by_year_and_by_month(spark, tmp_path):
     silver = build_silver_collisions(spark, raw_crashes(spark, [crash(1)]), tmp_path)
     assert re.search(r"PartitionFilters: .*year#\d+ >= 2020", plan_of(area_totals(silver)))
