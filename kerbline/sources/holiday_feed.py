@@ -1,9 +1,9 @@
 """The holiday feed, which answers with one JSON array for each country and year."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.config import HolidaySource
@@ -69,6 +69,17 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _check_years(source: HolidaySource, answers: Iterable[tuple[int, str]], warn: Callable[[str], None]) -> None:
+    # Of a year's several outcomes the last in the alphabet stands, which is "ok" if there is one.
+    outcomes = dict(sorted(answers))
+    for year in source.years:
+        outcome = outcomes.get(year, "no_response")
+        if outcome != "ok":
+            warn(f"No holidays for {source.country} in {year}: {outcome}")
+    if "ok" not in outcomes.values():
+        raise RuntimeError(f"No holiday records for {source.country} in any of {list(source.years)}")
+
+
 def ingest_holidays(
     spark: SparkSession, source: HolidaySource, target: PathLike, warn: Callable[[str], None] = log.warning
 ) -> DataFrame:
@@ -79,13 +90,7 @@ def ingest_holidays(
     """
     wanted = (F.col("country_code") == source.country) & F.col("feed_year").isin(list(source.years))
     responses = classify_responses(read_responses(spark, source).where(wanted))
-    outcomes = dict(responses.groupBy("feed_year").agg(F.max("outcome")).collect())
-    for year in source.years:
-        outcome = outcomes.get(year, "no_response")
-        if outcome != "ok":
-            warn(f"No holidays for {source.country} in {year}: {outcome}")
-    if "ok" not in outcomes.values():
-        raise RuntimeError(f"No holiday records for {source.country} in any of {list(source.years)}")
-
-    replace_json_lines(responses.select(F.explode("records")), target)
+    seen, answers = Observation(), F.collect_set(F.struct("feed_year", "outcome")).alias("answers")
+    records = responses.observe(seen, answers).select(F.explode("records"))
+    replace_json_lines(records, target, lambda: _check_years(source, seen.get["answers"], warn))
     return read_json_lines(spark, target, HOLIDAY_RECORD).withColumnsRenamed(_COLUMN_NAMES)

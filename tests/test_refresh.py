@@ -182,6 +182,12 @@ def test_a_fresh_copy_is_not_read_back_for_its_check(spark, config):
     assert round(bytes_read_by_step(spark, config)["bronze_collisions"] / size) == 2
 
 
+def test_each_run_reads_the_holiday_feed_once(spark, config, tmp_path):
+    size = (tmp_path / "feed/2024/XA").write_text(json.dumps([holiday("2024-01-01")]) + " " * 100_000)
+    for _ in range(2):
+        assert round(bytes_read_by_step(spark, config)["bronze_holidays"] / size) == 1
+
+
 def test_a_copy_that_landed_earlier_is_checked_as_it_is_now(spark, config):
     landed = Path(config.bronze, "collisions_raw.csv")
     landed.parent.mkdir()

@@ -315,6 +315,24 @@ def test_only_a_well_formed_array_of_objects_is_usable(spark):
     assert_rows(audit, [(year, *row[2:]) for year, row in enumerate(answers)])
 
 
+def test_a_holiday_year_loads_if_any_of_its_answers_does(spark, tmp_path, caplog):
+    body = json.dumps([holiday("2023-01-01")])
+    answers = [(2023, 200, body)] * 2 + [(2023, 500, body), (2024, 200, None), (2024, 404, ""), (None, 200, body)]
+    rows = [("p", "XA", *answer) for answer in answers] + [("p", None, 2024, 200, body)]
+    write_table(tmp_path / "feed", "holiday_responses", rows)
+
+    def ingest(years):
+        source = HolidaySource(str(tmp_path / "feed"), "parquet", "XA", years)
+        return holiday_feed.ingest_holidays(spark, source, tmp_path / "bronze")
+
+    stored = ingest([2023, 2024])
+    assert caplog.messages == ["No holidays for XA in 2024: http_error"]
+    for years in ([], [2024], [2030]):
+        with pytest.raises(RuntimeError, match="No holiday records"):
+            ingest(years)
+    assert_rows(stored.select("date"), [("2023-01-01",)] * 2)
+
+
 def test_holiday_years_load_or_are_skipped_with_a_warning(spark, tmp_path, caplog):
     record = holiday("2023-01-01", "Fête", localName="Lanterntide", launchYear=1950, colour="red")
     for year, body in {2023: json.dumps([record] * 2, indent=2), 2024: '[{"date": '}.items():
